@@ -63,5 +63,6 @@ def segment(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     if profiles.isEmpty():
         return profiles.select("household_id", "purchases", F.lit(0).alias("segment_no"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment_no").fit(points)
+    # The block solver fails when there are fewer different profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment_no").fit(points)
     return model.transform(points).select("household_id", "purchases", "segment_no")

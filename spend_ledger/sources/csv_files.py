@@ -15,8 +15,8 @@ from spend_ledger.schemas import LEDGER_COLUMNS, SPEND_CATEGORIES
 # million lines, so longer output continues in further files.
 ROWS_PER_FILE = 1_000_000
 
-# Quotes are doubled and the backslash is ordinary, as in RFC 4180.
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Quotes are doubled and no other character escapes anything, as in RFC 4180.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
