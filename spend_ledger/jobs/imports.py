@@ -131,7 +131,7 @@ def run_import(ledger: Ledger, *sources: CardImport | CashImport, upsert: bool =
     if len({type(source) for source in sources}) < len(sources):
         raise ValueError("Pass the files, and the responses, of one run as one table each.")
     store = ledger.store
-    ledger.stored()
+    ledger.require()
     with Scratch(store.spark) as scratch:
         intakes = map_concurrently(store.spark, lambda source: source.take_in(ledger, scratch), sources)
         writes = [write for intake in intakes for write in intake.writes]

@@ -1,16 +1,24 @@
 """The stored ledger, and the jobs that merge batches of ledger rows into it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.jobs import outputs
 from spend_ledger.operators.audits import batch_verdicts
-from spend_ledger.operators.keyed import skew_join
-from spend_ledger.operators.ledger import keep_winners, ledger_checks, rank_batch_rows, rank_stored_rows, restore
+from spend_ledger.operators.keyed import salted_join, union_all
+from spend_ledger.operators.ledger import (
+    keep_winners,
+    ledger_checks,
+    merge_into_unique,
+    rank_batch_rows,
+    rank_stored_rows,
+    restore,
+)
 from spend_ledger.operators.validation import Checks, require_columns
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, LEDGER_COLUMNS, LEDGER_KEY, TRANSACTION_HISTORY
@@ -34,19 +42,25 @@ class Ledger:
     vocabulary: Vocabulary
     key: Sequence[str] = LEDGER_KEY
 
-    @property
+    @cached_property
     def checks(self) -> Checks:
         return ledger_checks(self.vocabulary)
 
+    def require(self) -> DataFrame:
+        """The table as it lies in the store. Raises if it is missing or lacks a ledger column."""
+        return require_columns(self.store.read(outputs.LEDGER), TRANSACTION_HISTORY)
+
     def stored(self) -> DataFrame:
-        """All stored columns and rows, with upserts applied. A missing ledger is an error."""
-        rows = require_columns(self.store.read(outputs.LEDGER), TRANSACTION_HISTORY)
-        return keep_winners(rows, self.key) if len(self.store.parts(outputs.LEDGER)) > 1 else rows
+        """All stored columns and rows, with upserts applied."""
+        if len(self.store.parts(outputs.LEDGER)) < 2:
+            return self.require()
+        base, *upserts = self.store.read_parts(outputs.LEDGER)
+        return merge_into_unique(base, union_all(upserts), self._merged_under)
 
     def read(self) -> DataFrame:
         """One valid row per key, even if the ledger was taken over and never merged."""
         rows = self.stored()
-        if not _is_merged(rows):
+        if not self._is_merged:
             rows = keep_winners(rank_stored_rows(self.checks.accepted(rows)), self.key)
         return rows.select(*LEDGER_COLUMNS)
 
@@ -55,34 +69,51 @@ class Ledger:
 
         Invalid stored rows move to quarantine. The result is checked again as read back.
         """
-        stored, checks = self.stored(), self.checks
-        invalid = checks.rejected(stored.select(*TRANSACTION_HISTORY.names))
-        candidates = ranked.unionByName(rank_stored_rows(checks.accepted(stored)))
-        return [self._rewrite(candidates), self.store.extend(outputs.REJECTED_LEDGER_ROWS, invalid)]
+        return self._rewrite(ranked, rank_stored_rows)
 
     def upsert(self, ranked: DataFrame) -> list[Write]:
         """Add valid ranked rows without rewriting the ledger, which only happens every ``MAX_PARTS`` upserts.
 
         They compete with earlier ones by precedence, so an old delivery that comes late loses.
         """
-        parts, stored = len(self.store.parts(outputs.LEDGER)), self.store.read(outputs.LEDGER)
-        if not parts or not _is_merged(stored):
+        parts = len(self.store.parts(outputs.LEDGER))
+        if not self._is_merged:
             return self.merge(ranked)
         if parts >= MAX_PARTS:
-            return [self._rewrite(ranked.unionByName(stored.drop("row_id")))]
-        rows = self._numbered_winners(ranked, parts)
-        return [Write(outputs.LEDGER, rows, part=self.store.next_part, check=self.checks.enforce)]
-
-    def _numbered_winners(self, ranked: DataFrame, part: int = 0) -> DataFrame:
-        row_id = F.monotonically_increasing_id() + (part << _PART_BIT)
-        return keep_winners(ranked, self.key).select(row_id.alias("row_id"), "*")
+            return self._rewrite(ranked, lambda stored: stored.drop("row_id"))
+        return [self._write(keep_winners(ranked, self.key), after_parts=parts)]
 
-    def _rewrite(self, ranked: DataFrame) -> Write:
-        return Write(outputs.LEDGER, self._numbered_winners(ranked), check=self.checks.enforce)
+    def amend(self, rows: DataFrame) -> Write:
+        """Replace the ledger by ``rows``, which come from :meth:`stored` with no key changed."""
+        return Write(outputs.LEDGER, rows, notes=self.store.notes(outputs.LEDGER))
 
+    @property
+    def _merged_under(self) -> list[str] | None:
+        return self.store.notes(outputs.LEDGER).get("key")
 
-def _is_merged(rows: DataFrame) -> bool:
-    return "precedence" in rows.columns
+    @property
+    def _is_merged(self) -> bool:
+        return self._merged_under == list(self.key)
+
+    def _rewrite(self, ranked: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> list[Write]:
+        stored = self.stored()
+        invalid = self.checks.rejected(stored.select(*TRANSACTION_HISTORY.names))
+        valid = rank(self.checks.accepted(stored))
+        if self._is_merged:
+            winners = merge_into_unique(valid, ranked, self.key)
+        else:
+            winners = keep_winners(valid.unionByName(ranked), self.key)
+        return [self._write(winners), self.store.extend(outputs.REJECTED_LEDGER_ROWS, invalid)]
+
+    def _write(self, winners: DataFrame, after_parts: int = 0) -> Write:
+        row_id = F.monotonically_increasing_id() + (after_parts << _PART_BIT)
+        return Write(
+            outputs.LEDGER,
+            winners.select(row_id.alias("row_id"), "*"),
+            part=self.store.next_part if after_parts else None,
+            check=self.checks.enforce,
+            notes={"key": list(self.key)},
+        )
 
 
 def create_ledger(store: Store) -> None:
@@ -144,7 +175,7 @@ def gate_batches(store: Store, batches: DataFrame, vocabulary: Vocabulary) -> Da
     """Admit each batch whole or not at all. Returns the verdicts, with ``rows_written`` as read back."""
     checks = ledger_checks(vocabulary)
     failures = checks.violations(batches, *BATCH, "row_id")
-    admitted = skew_join(batches, checks.rejected(batches).select(*BATCH).distinct(), BATCH, "left_anti")
+    admitted = salted_join(batches, checks.rejected(batches).select(*BATCH).distinct(), BATCH, "left_anti")
     store.commit(
         [
             Write(outputs.ADMITTED_BATCHES, admitted),

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.ledger import Ledger
-from spend_ledger.operators.cash import mark_stale_rows
+from spend_ledger.operators.cash import stale_rows
 from spend_ledger.operators.review import restate_categories
-from spend_ledger.schemas import MERCHANT
+from spend_ledger.schemas import CASH_CARD, MERCHANT
+from spend_ledger.session import Scratch
 from spend_ledger.sources.cash_pages import parse_responses
 from spend_ledger.sources.store import Write
 
 
 def remove_stale_cash(ledger: Ledger, responses: DataFrame) -> DataFrame:
     """Take out the cash rows whose entries were since deleted or edited at the source, which a merge never does."""
-    marked = mark_stale_rows(ledger.stored(), parse_responses(responses))
-    stale = F.col("is_stale")
-    ledger.store.commit(
-        [
-            Write(outputs.LEDGER, marked.where(~stale).drop("is_stale")),
-            Write(outputs.REMOVED_ROWS, marked.where(stale).drop("is_stale")),
-        ]
-    )
+    stored, is_cash = ledger.stored(), F.col("card_number").eqNullSafe(CASH_CARD)
+    with Scratch(ledger.store.spark) as scratch:
+        stale = scratch.stage(stale_rows(stored, parse_responses(responses)))
+        kept_cash = stored.where(is_cash).join(stale.select("row_id"), "row_id", "left_anti")
+        kept = stored.where(~is_cash).unionByName(kept_cash)
+        ledger.store.commit([ledger.amend(kept), Write(outputs.REMOVED_ROWS, stale)])
     return ledger.store.read(outputs.REMOVED_ROWS)
 
 
@@ -32,5 +31,5 @@ def recategorize(ledger: Ledger, corrections: DataFrame) -> DataFrame:
         "row_id", *MERCHANT, "debit", F.col("category").alias("old_category"), "new_category"
     )
     rewritten = restated.withColumn("category", F.col("new_category")).drop("new_category")
-    ledger.store.commit([Write(outputs.LEDGER, rewritten), Write(outputs.RESTATED_ROWS, changes)])
+    ledger.store.commit([ledger.amend(rewritten), Write(outputs.RESTATED_ROWS, changes)])
     return ledger.store.read(outputs.RESTATED_ROWS)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.jobs import outputs
-from spend_ledger.operators.categorize import call_failed, extend_map, learned_mappings, resolved, unresolved
+from spend_ledger.operators.categorize import UNDECIDED, call_failed, extend_map, learned_mappings, resolved, unresolved
 from spend_ledger.operators.classify import Classifier, ask
 from spend_ledger.operators.ledger import ledger_checks
 from spend_ledger.operators.review import instruction
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT, MERCHANT_MAP, MODEL_REPLIES
+from spend_ledger.session import Scratch
 from spend_ledger.sources.store import Store, Write
 
 
@@ -51,6 +52,7 @@ def queue_update(categorized: DataFrame) -> Write:
 
 def release_corrected(store: Store, categorized: DataFrame, vocabulary: Vocabulary) -> None:
     """Store the numbered purchases that people settled as rows ready to merge, and keep the rest queued."""
-    released = resolved(categorized.where(F.col("decided_by") == "human"))
-    check = ledger_checks(vocabulary).enforce
-    store.commit([Write(outputs.RELEASED_PURCHASES, released, check=check), queue_update(categorized)])
+    with Scratch(store.spark) as scratch:
+        for_people = scratch.stage(categorized.where(F.col("decided_by").isin("human", UNDECIDED)))
+        released = Write(outputs.RELEASED_PURCHASES, resolved(for_people), check=ledger_checks(vocabulary).enforce)
+        store.commit([released, queue_update(for_people)])

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import words
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import salted_join, skew_join
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CASH_CARD, MERCHANT
+from spend_ledger.session import Scratch
 from spend_ledger.sources.store import Store, Write
 
 # Each token is taken to have been seen this often more, spread over the categories by their priors.
@@ -41,13 +42,15 @@ class CategoryModel:
     @classmethod
     def fit(cls, examples: DataFrame, tokens: Column, vocabulary: Vocabulary) -> CategoryModel:
         """Learn from the rows whose ``category`` is allowed."""
-        examples = examples.where(vocabulary.allows(F.col("category")))
-        seen = dict(examples.groupBy("category").count().collect())
+        # Every example also counts once under the null token, which gives the priors in the same pass.
+        token = F.explode(F.array_append(tokens, F.lit(None))).alias("token")
+        labelled = examples.where(vocabulary.allows(F.col("category"))).select(token, "category")
+        counts = Scratch(examples.sparkSession).stage(labelled.groupBy("token", "category").count())
+        seen = dict(counts.where(F.col("token").isNull()).select("category", "count").collect())
         smoothed_total = sum(seen.values()) + len(vocabulary.categories)
         priors = {category: (seen.get(category, 0) + 1) / smoothed_total for category in vocabulary.categories}
         weight = F.log1p(F.col("count") / (_SMOOTHING * _lookup(priors)[F.col("category")]))
-        counts = examples.select("category", F.explode(tokens).alias("token")).groupBy("token", "category").count()
-        return cls(priors, counts.select("token", "category", weight.alias("weight")))
+        return cls(priors, counts.where(F.col("token").isNotNull()).select("token", "category", weight.alias("weight")))
 
     def save(self, store: Store) -> None:
         priors = store.spark.range(1, numPartitions=1).select(F.explode(_lookup(self.priors)).alias("category", "prior"))
@@ -63,6 +66,7 @@ class CategoryModel:
         Each distinct set of tokens is scored once. Without a known token the priors decide.
         """
         keyed = rows.withColumn("_tokens", tokens).withColumn("_item", F.unhex(F.md5(F.to_json("_tokens"))))
+        keyed = Scratch(rows.sparkSession).stage(keyed)
         evidence = (
             keyed.select("_item", "_tokens")
             .distinct()
@@ -76,7 +80,7 @@ class CategoryModel:
         by_prior = sorted(self.priors.items(), key=lambda entry: -entry[1])
         fallback = F.array(*[F.struct(F.lit(prior), F.lit(category)) for category, prior in by_prior])
         ranking = F.coalesce("ranking", fallback.cast("array<struct<probability: double, category: string>>"))
-        return skew_join(keyed, self._softmax(evidence), ["_item"], "left").select(*rows.columns, ranking.alias("ranking"))
+        return salted_join(keyed, self._softmax(evidence), ["_item"], "left").select(*rows.columns, ranking.alias("ranking"))
 
     def _softmax(self, evidence: DataFrame) -> DataFrame:
         def score(category: Column, log_prior: Column) -> Column:
@@ -113,7 +117,7 @@ def split_by_date(history: DataFrame, vocabulary: Vocabulary, cutoff: date) -> t
         & vocabulary.allows(F.col("category"))
     )
     training, later = labelled.where(F.col("txn_date") < cutoff), labelled.where(F.col("txn_date") >= cutoff)
-    return training, skew_join(later, training.select(*MERCHANT).distinct(), MERCHANT, "left_anti")
+    return training, salted_join(later, training.select(*MERCHANT).distinct(), MERCHANT, "left_anti")
 
 
 def predict(model: CategoryModel, purchases: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def alias_groups(merchants: DataFrame) -> DataFrame:
     """Group all distinct merchant keys that any chain of near-equal spellings connects."""
     scratch = Scratch(merchants.sparkSession)
     key = F.col("business_or_person")
-    keys = _with_stem(merchants.where(key.isNotNull()).select(key).distinct())
+    keys = scratch.stage(_with_stem(merchants.where(key.isNotNull()).select(key).distinct()))
     nodes = _stem_nodes(keys, scratch)
     links = _shared_patterns(nodes).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     grouped = skew_join(keys, with_roots(nodes, connected_components(links, scratch)), ["stem"])

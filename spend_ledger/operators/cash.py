@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import utc_day
 from spend_ledger.functions.text import is_missing
 from spend_ledger.operators.fetches import complete_fetches, consecutive_fetches, current_fetches
-from spend_ledger.operators.keyed import SLICE_ROWS, first_per_key, number_repeats, skew_join
+from spend_ledger.operators.keyed import SLICE_ROWS, first_per_key, number_repeats, salted_join, skew_join
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CASH_CARD, CASH_ENTRY_FIELDS, FETCH
+from spend_ledger.session import Scratch
 from spend_ledger.sources.cash_pages import ENTRIES_PER_PAGE, flatten_entries
 
 _PLACE = ("response_id", "entry_no")
@@ -53,7 +54,8 @@ def number_entries(ledger_rows: DataFrame) -> DataFrame:
     """Count identical entries across all pages of a fetch. A page stored twice counts once."""
     place = F.struct(*_PLACE)
     identified = ledger_rows.withColumn("_anonymous", F.when(F.col("entry_id").isNull(), place))
-    distinct = first_per_key(identified, [*FETCH, "entry_id", "_anonymous"], place)
+    distinct = first_per_key(identified, [*FETCH, "entry_id", "_anonymous"], place).drop("_anonymous")
+    distinct = Scratch(ledger_rows.sparkSession).stage(distinct)
     numbered = number_repeats(
         distinct.withColumn("_amounts", F.struct("debit", "credit")).drop("sequence_no"),
         [*FETCH, "txn_date", "business_or_person_original", "_amounts"],
@@ -73,7 +75,8 @@ def entry_changes(pages: DataFrame) -> DataFrame:
     entries = (
         flatten_entries(pages)
         .where(F.col("entry_id").isNotNull())
-        .select(*FETCH, "entry_id", F.struct(*_PLACE, content).alias("sighting"))
+        .groupBy(*FETCH, "entry_id")
+        .agg(F.min(F.struct(*_PLACE, content)).alias("sighting"))
     )
     is_later = F.col("fetch_id") == F.col("comparison.fetch_id")
     kind = (
@@ -94,29 +97,25 @@ def entry_changes(pages: DataFrame) -> DataFrame:
     )
 
 
-def mark_stale_rows(history: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add ``is_stale`` to every ledger row: true for cash that the source no longer shows.
+def stale_rows(history: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ledger's cash rows that the source no longer shows.
 
     Only a household's last complete fetch is evidence, and only for the days before it was made.
-    Card rows bypass the joins.
     """
-    current = current_fetches(complete_fetches(pages))
+    current = Scratch(history.sparkSession).stage(current_fetches(complete_fetches(pages)))
     entry_key = ["household_id", "txn_date", "business_or_person_original", "_debit"]
     nullable_debit = F.struct("debit")
     listed = (
-        skew_join(flatten_entries(pages), current, FETCH, "left_semi")
+        flatten_entries(skew_join(pages, current, FETCH, "left_semi"))
         .withColumns({"business_or_person_original": F.lower("payee"), "_debit": nullable_debit})
-        .select(*entry_key, F.lit(True).alias("_listed"))
-        .distinct()
+        .select(*entry_key, F.lit(True).alias("listed"))
     )
-    comparable = (
-        F.col("card_number").eqNullSafe(CASH_CARD)
-        & F.col("txn_date").isNotNull()
-        & F.col("business_or_person_original").isNotNull()
+    cash = history.where(F.col("card_number") == CASH_CARD).withColumn("_debit", nullable_debit)
+    unlisted = (
+        listed.unionByName(cash.select(*entry_key, F.lit(False).alias("listed")))
+        .groupBy(*entry_key)
+        .agg(F.bool_or("listed").alias("listed"))
+        .where(~F.col("listed"))
     )
-    fetch_days = current.select("household_id", utc_day("started_at").alias("_fetch_day"))
-    cash = skew_join(history.where(comparable).withColumn("_debit", nullable_debit), listed, entry_key, "left")
-    cash = skew_join(cash, fetch_days, ["household_id"], "left")
-    is_stale = F.col("_listed").isNull() & F.coalesce(F.col("txn_date") < F.col("_fetch_day"), F.lit(False))
-    others = history.where(~comparable).withColumn("is_stale", F.lit(False))
-    return others.unionByName(cash.select(*history.columns, is_stale.alias("is_stale")))
+    gone = skew_join(unlisted, current, ["household_id"]).where(F.col("txn_date") < utc_day("started_at"))
+    return salted_join(cash, gone.select(*entry_key), entry_key, "left_semi").select(*history.columns)

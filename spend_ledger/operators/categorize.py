@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import normalize_label
-from spend_ledger.operators.keyed import skew_join, union_all
+from spend_ledger.operators.keyed import salted_join, union_all
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 
@@ -42,7 +42,7 @@ def mapped_categories(merchant_map: DataFrame, vocabulary: Vocabulary) -> DataFr
 
 def lookup_category(purchases: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the household's stored ``category``, null for merchants that it does not know."""
-    return skew_join(purchases, mapped_categories(merchant_map, vocabulary), MERCHANT, "left")
+    return salted_join(purchases, mapped_categories(merchant_map, vocabulary), MERCHANT, "left")
 
 
 def _opinions(
@@ -105,7 +105,7 @@ def categorize(purchases: DataFrame, sources: CategorySources) -> DataFrame:
     The issuer's own label is never a fallback: households keep this ledger because they disagree
     with it.
     """
-    return skew_join(purchases, merchant_decisions(sources), MERCHANT, "left").withColumns(
+    return salted_join(purchases, merchant_decisions(sources), MERCHANT, "left").withColumns(
         {
             "decided_by": F.coalesce("decided_by", F.lit(UNDECIDED)),
             "reason": F.when(F.col("category").isNull(), F.coalesce("reason", F.lit("not_asked"))),

@@ -1,15 +1,18 @@
 """Joins, winners and numbering that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups with more rows than this are numbered in slices of this many positions.
+from spend_ledger.schemas import ROW_IDS
+
+# A key with more rows than this is hot, and is worked on in slices of about this size.
 SLICE_ROWS = 50_000
 
-_HISTOGRAM_BUCKETS = 1 << 14
+_BUCKETS = 1 << 14
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +20,32 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key as ``rows`` types it, so that it agrees on both sides of a join."""
+    types = rows.schema
+    return F.xxhash64(*[F.col(name).try_cast(types[name].dataType) for name in key])
+
+
+def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.pmod(_key_hash(rows, key), F.lit(_BUCKETS)).cast("int")
+
+
+def _heavy_buckets(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[dict[int, int], float]:
+    """The sizes of the key buckets with more than ``limit`` rows, and the mean size of all buckets.
+
+    The number of buckets is fixed, so this costs a scan of the key but next to no shuffle.
+    """
+    heavy = F.when(F.col("count") > limit, F.struct("bucket", "count"))
+    sizes = rows.groupBy(_bucket(rows, key).alias("bucket")).count()
+    found, overall = sizes.agg(F.collect_list(heavy), F.sum("count")).first()
+    return dict(found), (overall or 0) / _BUCKETS
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key of ``left`` over many tasks.
 
@@ -25,12 +54,34 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     the join. Joining on the key's hash as well gives the join a partitioning of its own. There is
     no hint: Spark still broadcasts a side whose size it finds to be small.
     """
-    types = left.schema
-    key_hash = F.xxhash64(*[F.col(name).try_cast(types[name].dataType) for name in key])
+    key_hash = _key_hash(left, key)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", limit: int = SLICE_ROWS
+) -> DataFrame:
+    """A :func:`skew_join` for transactions, whose hot keys are found by counting rows and then salted.
+
+    Adaptive execution judges skew by compressed bytes, and overlooks a million copies of one row.
+    Here the rows of a hot key are dealt out by their ids, which a retried task does alike, and only
+    the few matching rows of ``right`` are repeated. The count computes the key of ``left`` once
+    more, so ``left`` should be close to a scan. ``how`` is inner, left, left_semi or left_anti.
+    """
+    heavy, mean = ({}, 0) if _will_be_broadcast(right) else _heavy_buckets(left, key, limit)
+    fair_share = max(limit, 4 * mean)
+    hot = {bucket: math.ceil(size / fair_share) for bucket, size in heavy.items() if size > fair_share}
+    if not hot:
+        return skew_join(left, right, key, how)
+    salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.coalesce(F.try_element_at(salts_by_bucket, _bucket(left, key)), F.lit(1))
+    identity = [name for name in left.columns if name in ROW_IDS] or left.columns
+    left = left.withColumn("_salt", F.pmod(F.hash(*identity), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, right, [*key, "_salt"], how).drop("_salt")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column, *measures: Column) -> DataFrame:
     """Keep the row that is smallest by ``order`` for each key, with any further aggregates.
 
@@ -68,14 +119,9 @@ def running_total(
 
 
 def has_hot_group(rows: DataFrame, group: Sequence[str], limit: int = SLICE_ROWS) -> bool:
-    """Tell whether some group may be both longer than ``limit`` and far above an even share.
-
-    Groups are hashed into a fixed number of buckets, so this costs a scan but next to no shuffle.
-    No group is larger than its bucket, so a hot one is never missed.
-    """
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*group), F.lit(_HISTOGRAM_BUCKETS))).count()
-    largest, overall = buckets.agg(F.max("count"), F.sum("count")).first()
-    return overall is not None and largest > max(limit, 4 * overall / _HISTOGRAM_BUCKETS)
+    """Tell whether some group lifts its bucket by more than ``limit`` rows, and by more than chance would."""
+    heavy, mean = _heavy_buckets(rows, group, limit)
+    return any(size - mean > max(limit, 10 * math.sqrt(mean)) for size in heavy.values())
 
 
 def number_repeats(

@@ -12,6 +12,9 @@ from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
 
+# Up to this many incoming rows, their 8-byte key hashes are broadcast.
+SMALL_MERGE_ROWS = 1_000_000
+
 
 class Source(IntEnum):
     """Where a row comes from. A lower value wins a merge."""
@@ -67,6 +70,19 @@ def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFram
     return first_per_key(ranked, key, F.col("precedence"))
 
 
+def merge_into_unique(unique: DataFrame, incoming: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
+    """:func:`keep_winners` over two ranked tables, the first of which has one row per key already.
+
+    If the incoming rows are counted and found few, only the rows that they touch are shuffled.
+    """
+    if incoming.count() > SMALL_MERGE_ROWS:
+        return keep_winners(unique.unionByName(incoming), key)
+    touched = F.broadcast(incoming.select(F.xxhash64(*key).alias("_touched")))
+    is_touched = F.xxhash64(*key) == F.col("_touched")
+    contested = unique.join(touched, is_touched, "left_semi").unionByName(incoming)
+    return unique.join(touched, is_touched, "left_anti").unionByName(keep_winners(contested, key))
+
+
 def reading_order() -> list[Column]:
     """How people read a ledger: newest day first, then by category and merchant."""
     return [F.asc("household_id"), F.desc("txn_date"), F.asc("category"), F.asc("business_or_person"), F.asc("row_id")]

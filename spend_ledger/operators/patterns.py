@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import month_start
 from spend_ledger.functions.money import total
 from spend_ledger.operators.cards import count_occurrences
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import salted_join, skew_join
 from spend_ledger.schemas import MERCHANT, MONEY, TOTAL
 from spend_ledger.session import Scratch
 
@@ -117,7 +117,7 @@ def unusual_purchases(history: DataFrame, deviations: int = 15, min_rows: int =
         .withColumnRenamed("median", "median_deviation")
     )
     return (
-        skew_join(purchases, yardsticks, group)
+        salted_join(purchases, yardsticks, group)
         .where(F.col("debit") - F.col("median_debit") > deviations * F.col("median_deviation"))
         .select(*purchases.columns, "median_debit", "median_deviation")
     )

@@ -9,7 +9,7 @@ from spend_ledger.functions.dates import month_start
 from spend_ledger.functions.money import ratio, total
 from spend_ledger.functions.text import normalize_label
 from spend_ledger.operators.categorize import call_failed, usable_mappings
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import salted_join, skew_join
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CASH_CARD, MERCHANT, TOTAL
 
@@ -95,7 +95,7 @@ def restate_categories(history: DataFrame, corrections: DataFrame, vocabulary: V
     valid = _entries(corrections, vocabulary).where(F.col("choice").isNotNull())
     latest = valid.groupBy(*MERCHANT).agg(F.max("choice")["category"].alias("_latest"))
     new_category = F.coalesce(F.when(F.col("card_number") != CASH_CARD, F.col("_latest")), F.col("category"))
-    return skew_join(history, latest, MERCHANT, "left").select(*history.columns, new_category.alias("new_category"))
+    return salted_join(history, latest, MERCHANT, "left").select(*history.columns, new_category.alias("new_category"))
 
 
 def coverage(categorized: DataFrame) -> DataFrame:

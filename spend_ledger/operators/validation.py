@@ -84,9 +84,9 @@ class Checks:
 
     def enforce(self, rows: DataFrame) -> int:
         """Raise one error that names every broken rule, if there is any. Returns the number of rows checked."""
-        outcomes = require_columns(rows, self.schema).select(F.inline_outer(F.when(self.failed(), self.reasons())))
-        counts = {(column, rule): count for column, rule, count in outcomes.groupBy("column_name", "rule").count().collect()}
-        passed = counts.pop((None, None), 0)
-        if counts:
-            raise ValidationError([f"{name} breaks '{rule}' in {counts[name, rule]} rows" for name, rule in sorted(counts)])
-        return passed
+        tallies = [F.count_if(rule.broken) for rule in self.rules]
+        checked, *counts = require_columns(rows, self.schema).agg(F.count("*"), *tallies).first()
+        broken = [f"{rule.column} breaks '{rule.name}' in {n} rows" for rule, n in zip(self.rules, counts) if n]
+        if broken:
+            raise ValidationError(sorted(broken))
+        return checked

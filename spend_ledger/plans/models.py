@@ -22,6 +22,7 @@ def train_category_classifier(spark: SparkSession, data_dir: str, cutoff: date =
     store = new_store(tables)
     training, test = categories.split_by_date(tables.history, tables.vocabulary, cutoff)
     categories.CategoryModel.fit(training, categories.purchase_tokens(), tables.vocabulary).save(store)
+    test = test.select("row_id", "category", "business_or_person", "category_original")
     predicted = categories.predict(categories.CategoryModel.load(store), test)
     return predicted.select("row_id", "category", "predicted_category", "confidence")
 

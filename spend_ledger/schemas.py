@@ -50,6 +50,9 @@ FILE = ("household_id", "file_id")
 FETCH = ("household_id", "fetch_id")
 BATCH = ("household_id", "batch_id")
 
+# Whichever of these a table of transactions has tell its rows apart.
+ROW_IDS = ("row_id", "file_id", "row_no", "response_id", "entry_no")
+
 # Our name for each statement column, and its heading in the card issuer's CSV download.
 STATEMENT_HEADINGS = {
     "transaction_date": "Transaction Date",

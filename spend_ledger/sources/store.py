@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +39,15 @@ class Write:
 
     Without ``part`` it replaces the table. With it, it is added under that name and replaces only
     an earlier part of the same name, which makes a replay harmless. ``check`` is given the rows as
-    read back, and can stop the commit by raising.
+    read back, and can stop the commit by raising. ``notes`` are kept with the table.
     """
 
     table: str
     rows: DataFrame
     part: str | None = None
     csv: bool = False
-    check: Callable[[DataFrame], None] | None = None
+    check: Callable[[DataFrame], object] | None = None
+    notes: dict = field(default_factory=dict)
 
 
 class Store:
@@ -94,6 +95,9 @@ class Store:
         entry = self._manifest["tables"].get(table, {"parts": {}})
         return {name: f"{self.root}/{folder}" for name, folder in entry["parts"].items()}
 
+    def notes(self, table: str) -> dict:
+        return self._manifest["tables"].get(table, {"notes": {}})["notes"]
+
     def progress(self, job: str) -> int:
         """The last step that ``job`` recorded with a commit; -1 if none."""
         return self._manifest["progress"].get(job, -1)
@@ -112,6 +116,12 @@ class Store:
             raise MissingTable(f"There is no table '{table}' in {self.root}.")
         return empty_table(self.spark, or_empty)
 
+    def read_parts(self, table: str) -> list[DataFrame]:
+        """The parts of a published table, oldest first."""
+        entry = self._manifest["tables"][table]
+        schema = StructType.fromJson(entry["schema"])
+        return [self._scan([location], schema, entry["csv"]) for location in self.parts(table).values()]
+
     def extend(self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Write:
         """A write that adds ``rows`` as a new part, at the cost of those rows alone.
 
@@ -141,7 +151,8 @@ class Store:
         for write, folder in zip(writes, map_concurrently(self.spark, self._write, writes)):
             kept = tables[write.table]["parts"] if write.part and write.table in tables else {}
             parts = {**kept, write.part or self.next_part: folder}
-            tables[write.table] = {"parts": parts, "csv": write.csv, "schema": write.rows.schema.jsonValue()}
+            schema = write.rows.schema.jsonValue()
+            tables[write.table] = {"parts": parts, "csv": write.csv, "schema": schema, "notes": write.notes}
         steps = {**self._manifest["progress"], **(progress or {})}
         return {"version": self.version + 1, "tables": tables, "progress": steps}
 

@@ -1,11 +1,13 @@
 """A live report of violations in arriving statement rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_ledger.functions.dates import utc_day
 from spend_ledger.operators.cards import statement_checks
+from spend_ledger.operators.validation import require_columns
+from spend_ledger.schemas import STATEMENT_ROWS
 from spend_ledger.sources.store import Store, Write
 from spend_ledger.streaming.runner import drain
 
@@ -17,21 +19,26 @@ _REPORT = "arrival_day date, column_name string, rule string, violations long, f
 def track_violations(store: Store, rows: DataFrame) -> None:
     """Count violations per UTC arrival day, column and rule.
 
-    The counts are Spark's own streaming state, a dozen rows per day. Each batch replaces the whole
+    The counts are Spark's own streaming state, one row per day. Each batch replaces the whole
     report, so a replay cannot count twice.
     """
-    checks = statement_checks()
-    # Each row also yields one null outcome, and counting those gives the day's number of rows.
-    outcomes = F.when(checks.failed(), F.array_append(checks.reasons(), F.lit(None)))
+    tallies = [
+        F.struct(
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.name).alias("rule"),
+            F.count_if(rule.broken).alias("violations"),
+            F.min(F.when(rule.broken, F.col("row_id"))).alias("first_row_id"),
+        )
+        for rule in statement_checks().rules
+    ]
     counts = (
-        rows.select(utc_day("arrived_at").alias("arrival_day"), "row_id", F.inline_outer(outcomes))
-        .groupBy("arrival_day", "column_name", "rule")
-        .agg(F.count("*").alias("violations"), F.min("row_id").alias("first_row_id"))
+        require_columns(rows, STATEMENT_ROWS)
+        .groupBy(utc_day("arrived_at").alias("arrival_day"))
+        .agg(F.array(*tallies).alias("tallies"), F.count("*").alias("rows_checked"))
     )
 
-    def publish(tallies: DataFrame, _: int) -> None:
-        checked = F.max(F.when(F.col("rule").isNull(), F.col("violations"))).over(Window.partitionBy("arrival_day"))
-        report = tallies.withColumn("rows_checked", checked).where(F.col("rule").isNotNull())
+    def publish(days: DataFrame, _: int) -> None:
+        report = days.select("arrival_day", F.inline("tallies"), "rows_checked").where(F.col("violations") > 0)
         store.commit([Write(VIOLATION_REPORT, report)])
 
     drain(counts, store, "violation_report", publish, output_mode="complete")

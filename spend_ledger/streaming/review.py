@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from spend_ledger.functions.money import total
 from spend_ledger.operators.cards import clean_purchases
 from spend_ledger.operators.categorize import CategorySources, categorize, unresolved
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import salted_join
 from spend_ledger.operators.review import classifier_requests, human_categories
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, MERCHANT
@@ -64,11 +64,11 @@ def track_backlog(
         arrived, typed = map_concurrently(store.spark, scratch.stage, [arrived, typed])
         held = arrived.unionByName(store.read(WAITING, or_empty=arrived.schema))
         corrected = typed.unionByName(store.read(CORRECTED, or_empty=typed.schema))
-        released = skew_join(held, corrected, MERCHANT).drop("reason").withColumnRenamed("human_category", "category")
+        released = salted_join(held, corrected, MERCHANT).drop("reason").withColumnRenamed("human_category", "category")
         return [
             store.extend(CORRECTED, typed),
             store.extend(RELEASED, released),
-            Write(WAITING, skew_join(held, corrected, MERCHANT, "left_anti")),
+            Write(WAITING, salted_join(held, corrected, MERCHANT, "left_anti")),
         ]
 
     both = purchases.unionByName(corrections.select(*CATEGORY_CORRECTIONS.names), allowMissingColumns=True)
