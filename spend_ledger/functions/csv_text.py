@@ -16,8 +16,8 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def first_line(text: Column) -> Column:
-    """The first line that is not empty."""
-    return F.regexp_extract(text, r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
+    """The first line that is not empty, without a byte order mark."""
+    return F.regexp_extract(text, r"\A\x{FEFF}?(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
 
 
 def records(text: Column) -> Column:

@@ -5,8 +5,8 @@ record of consumed input appear together once all are written, so input never co
 before the ledger holds it, and a run that stops anywhere can simply be started again.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from spend_ledger.operators.classify import Classifier
 from spend_ledger.operators.keyed import union_all
 from spend_ledger.operators.ledger import rank_card_rows, rank_cash_rows
 from spend_ledger.operators.review import first_descriptions
-from spend_ledger.schemas import LEDGER_COLUMNS, LEDGER_KEY, MERCHANT_MAP, MODEL_REPLIES, STATEMENT_HEADINGS
+from spend_ledger.schemas import FILE, LEDGER_COLUMNS, LEDGER_KEY, MERCHANT_MAP, MODEL_REPLIES
 from spend_ledger.session import Scratch, map_concurrently
 from spend_ledger.sources import cash_pages, statements
 from spend_ledger.sources.store import Store, Write
@@ -50,12 +50,12 @@ class CardImport:
     corrections: DataFrame
     run_date: date
     classifier: Classifier | None = None
-    headings: Mapping[str, str] = field(default_factory=STATEMENT_HEADINGS.copy)
+    layout: statements.Layout = statements.CARD_STATEMENT
 
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
         store, vocabulary = ledger.store, ledger.vocabulary
-        files = store.unseen(outputs.CONSUMED_FILES, self.files, ["file_id"])
-        readings = [statements.discover(files, self.headings), statements.read_records(files, self.headings)]
+        files = store.unseen(outputs.CONSUMED_FILES, self.files, FILE)
+        readings = [statements.discover(files, self.layout), statements.read_records(files, self.layout)]
         verdicts, records = map_concurrently(store.spark, scratch.stage, readings)
 
         purchases = cards.number_occurrences(cards.clean_purchases(records), "row_no")
@@ -106,14 +106,14 @@ class CashImport:
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
         store, checks = ledger.store, cash.entry_checks(ledger.vocabulary)
         responses = store.unseen(outputs.CONSUMED_RESPONSES, self.responses, ["response_id"])
-        pages = cash_pages.parse_responses(responses)
-        entries = scratch.stage(cash_pages.flatten_entries(pages))
+        unpacked = scratch.stage(cash_pages.unpack(cash_pages.parse_responses(responses)))
+        entries = cash_pages.entries_of(unpacked)
         rows = cash.to_ledger_rows(checks.accepted(entries))
         no_rows = rows.isEmpty()
-        if no_rows and responses.isEmpty():
+        if no_rows and unpacked.isEmpty():
             return Intake()
         writes = [
-            store.extend(outputs.REJECTED_RESPONSES, cash_pages.unusable_responses(pages)),
+            store.extend(outputs.REJECTED_RESPONSES, cash_pages.failures_of(unpacked)),
             store.extend(outputs.REJECTED_CASH_ENTRIES, checks.rejected(entries)),
             store.extend(outputs.CONSUMED_RESPONSES, responses.select("response_id")),
         ]

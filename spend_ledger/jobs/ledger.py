@@ -125,7 +125,8 @@ def create_ledger(store: Store) -> None:
 def _batch_writes(ledger: Ledger, batches: DataFrame) -> list[Write]:
     store, checks = ledger.store, ledger.checks
     invalid = store.unseen(outputs.REJECTED_BATCH_ROWS, checks.rejected(batches), [*BATCH, "row_id"])
-    return [*ledger.merge(rank_batch_rows(checks.accepted(batches))), store.extend(outputs.REJECTED_BATCH_ROWS, invalid)]
+    merged = ledger.merge(rank_batch_rows(checks.accepted(batches)))
+    return [*merged, store.extend(outputs.REJECTED_BATCH_ROWS, invalid)]
 
 
 def merge_batches(ledger: Ledger, batches: DataFrame) -> None:

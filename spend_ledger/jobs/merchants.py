@@ -20,7 +20,9 @@ def publish_requests(store: Store, requests: DataFrame, vocabulary: Vocabulary)
     store.commit([Write(outputs.CLASSIFIER_REQUESTS, requests), Write(outputs.CLASSIFIER_INSTRUCTION, standing)])
 
 
-def classify_requests(store: Store, requests: DataFrame, classifier: Classifier, concurrency: int | None = None) -> None:
+def classify_requests(
+    store: Store, requests: DataFrame, classifier: Classifier, concurrency: int | None = None
+) -> None:
     """Ask about each merchant that has no stored answer yet, and log answers and failures.
 
     The log is committed at once, so that a later failure does not cost the calls again. Failed
@@ -40,7 +42,7 @@ def map_update(store: Store, categorized: DataFrame, vocabulary: Vocabulary) ->
     A map that was taken over is rewritten once, free of repeats; after that it only grows.
     """
     stored, learned = store.read(outputs.MERCHANT_MAP, or_empty=MERCHANT_MAP), learned_mappings(categorized)
-    if store.parts(outputs.MERCHANT_MAP):
+    if "origin" in stored.columns:
         return store.extend(outputs.MERCHANT_MAP, learned)
     return Write(outputs.MERCHANT_MAP, extend_map(stored, learned, vocabulary))
 

@@ -24,6 +24,7 @@ REJECTED_RESPONSES = "quarantine/cash_responses"
 REJECTED_CASH_ENTRIES = "quarantine/cash_entries"
 REJECTED_BATCH_ROWS = "quarantine/batch_rows"
 REJECTED_LEDGER_ROWS = "quarantine/ledger_rows"
+REJECTED_HISTORY_RECORDS = "quarantine/history_records"
 UNEXPORTED_ROWS = "quarantine/unexported_rows"
 
 SNAPSHOTS = "snapshots"

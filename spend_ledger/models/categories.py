@@ -29,7 +29,8 @@ _WEIGHTS = "models/category_weights"
 
 
 def _lookup(values: dict[str, float]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())).cast("array<double>"))
+    names, numbers = F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())).cast("array<double>")
+    return F.map_from_arrays(names, numbers)
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class CategoryModel:
         return cls(priors, counts.where(F.col("token").isNotNull()).select("token", "category", weight.alias("weight")))
 
     def save(self, store: Store) -> None:
-        priors = store.spark.range(1, numPartitions=1).select(F.explode(_lookup(self.priors)).alias("category", "prior"))
+        one_row = store.spark.range(1, numPartitions=1)
+        priors = one_row.select(F.explode(_lookup(self.priors)).alias("category", "prior"))
         store.commit([Write(_PRIORS, priors), Write(_WEIGHTS, self.weights)])
 
     @classmethod
@@ -80,7 +82,8 @@ class CategoryModel:
         by_prior = sorted(self.priors.items(), key=lambda entry: -entry[1])
         fallback = F.array(*[F.struct(F.lit(prior), F.lit(category)) for category, prior in by_prior])
         ranking = F.coalesce("ranking", fallback.cast("array<struct<probability: double, category: string>>"))
-        return salted_join(keyed, self._softmax(evidence), ["_item"], "left").select(*rows.columns, ranking.alias("ranking"))
+        ranked = salted_join(keyed, self._softmax(evidence), ["_item"], "left")
+        return ranked.select(*rows.columns, ranking.alias("ranking"))
 
     def _softmax(self, evidence: DataFrame) -> DataFrame:
         def score(category: Column, log_prior: Column) -> Column:
@@ -110,7 +113,7 @@ def purchase_tokens() -> Column:
 
 
 def split_by_date(history: DataFrame, vocabulary: Vocabulary, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Labelled card rows before ``cutoff`` to train on, and later ones at merchants new to their household to test on."""
+    """Labelled card rows: those before ``cutoff`` to train on, and later ones at a household's new merchants."""
     labelled = history.where(
         F.col("business_or_person").isNotNull()
         & (F.col("card_number") != CASH_CARD)

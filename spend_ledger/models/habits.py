@@ -44,7 +44,8 @@ def purchase_profiles(history: DataFrame, vocabulary: Vocabulary, min_purchases:
     """Each household's number of ``purchases`` and, as ``profile``, every category's share of it."""
     counts = F.map_from_entries(F.collect_list(F.struct("category", "count")))
     shares = F.transform(
-        vocabulary.as_array(), lambda category: F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("purchases")
+        vocabulary.as_array(),
+        lambda category: F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("purchases"),
     )
     return (
         history.where((F.col("debit") > 0) & vocabulary.allows(F.col("category")))

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import stem
 from spend_ledger.operators.graph import connected_components, with_roots
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import skew_join, union_all
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.session import Scratch
 
 # Shorter names are too often one letter away from a different merchant.
 MIN_STEM_LENGTH = 8
 
+_SPELLING = ("household_id", "node")
+
 
 def _with_stem(keys: DataFrame) -> DataFrame:
     """Add each key's ``stem``, null if it is too short to be linked."""
@@ -69,11 +71,29 @@ def alias_groups(merchants: DataFrame) -> DataFrame:
     return skew_join(grouped, groups, ["root"]).select(*loners.columns).unionByName(loners)
 
 
+def _search(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Breadth-first search from all categorised spellings at once, over ``household_id, node, pattern, category`` rows.
+
+    Categories pass through shared patterns instead of along pairs. A household leaves the search
+    with the first step that reaches nothing in it, so one long chain costs the others nothing.
+    """
+    has_category, meeting = F.col("category").isNotNull(), ["household_id", "pattern"]
+    steps = []
+    while not steps or not members.where(has_category).isEmpty():
+        offers = members.where(has_category).groupBy(*meeting).agg(F.min("category").alias("category"))
+        waiting = members.where(~has_category).drop("category")
+        reached = waiting.join(offers, meeting).groupBy(*_SPELLING).agg(F.min("category").alias("category"))
+        searching = members.where(has_category).select("household_id").distinct()
+        waiting = skew_join(waiting, searching, ["household_id"], "left_semi")
+        members = scratch.stage(waiting.join(reached, list(_SPELLING), "left"))
+        steps.append(members.where(has_category).select(*_SPELLING, "category", F.lit(len(steps) + 1).alias("hops")))
+    return union_all(steps).distinct()
+
+
 def spread_categories(known: DataFrame, unknown: DataFrame) -> DataFrame:
     """Give unknown merchants the category of the household's nearest known spelling, and the ``hops`` to it.
 
-    Patterns are computed once for all households. The search then runs breadth first from all
-    known merchants at once, passing categories through shared patterns instead of along pairs.
+    Patterns are computed once per stem, however many households have it.
     """
     scratch = Scratch(known.sparkSession)
     keys = known.select(*MERCHANT, "category").unionByName(unknown.select(*MERCHANT), allowMissingColumns=True)
@@ -83,26 +103,8 @@ def spread_categories(known: DataFrame, unknown: DataFrame) -> DataFrame:
     own_patterns = nodes.select("node", _pattern(F.col("node"), F.col("node")).alias("pattern"))
     patterns = _shared_patterns(nodes).drop("hub").unionByName(own_patterns)
 
-    spellings = (
-        skew_join(keys, nodes, ["stem"])
-        .groupBy("household_id", "node", F.when(F.col("category").isNotNull(), 0).alias("hops"))
-        .agg(F.min("category").alias("category"))
-    )
-    state = scratch.stage(skew_join(spellings, patterns, ["node"]))
-    spelling, meeting = ["household_id", "node"], ["household_id", "pattern"]
-    hops, unreached = 0, F.col("hops").isNull()
-    while not (frontier := state.where(F.col("hops") == hops)).isEmpty():
-        hops += 1
-        offers = frontier.groupBy(*meeting).agg(F.min("category").alias("offer"))
-        reached = state.where(unreached).join(offers, meeting).groupBy(*spelling).agg(F.min("offer").alias("offer"))
-        updated = (
-            state.where(unreached | (F.col("hops") > 0))
-            .join(reached, spelling, "left")
-            .withColumn("hops", F.when(F.col("offer").isNotNull(), hops).otherwise(F.col("hops")))
-            .withColumn("category", F.coalesce("category", "offer"))
-        )
-        state = scratch.stage(updated.drop("offer"))
-
-    found = state.where(F.col("hops") > 0).select(*spelling, "category", "hops").distinct()
-    asked = skew_join(keys.where(F.col("category").isNull()).drop("category"), nodes, ["stem"], "left")
-    return skew_join(asked, found, spelling, "left").select(*MERCHANT, "category", "hops")
+    spellings = skew_join(keys, nodes, ["stem"], "left")
+    members = skew_join(spellings.select(*_SPELLING, "category").distinct(), patterns, ["node"])
+    found = _search(scratch.stage(members), scratch)
+    asked = spellings.where(F.col("category").isNull()).drop("category")
+    return skew_join(asked, found, _SPELLING, "left").select(*MERCHANT, "category", "hops")

@@ -49,7 +49,8 @@ def coverage_gaps(rows: DataFrame, min_days: int = 21) -> DataFrame:
     Files that start on the same day are merged first, so the sweep sees at most one row per day.
     """
     posted = F.col("posted_date").try_cast("date")
-    files = statement_checks().accepted(rows).groupBy(*FILE).agg(F.min(posted).alias("first"), F.max(posted).alias("last"))
+    valid = statement_checks().accepted(rows)
+    files = valid.groupBy(*FILE).agg(F.min(posted).alias("first"), F.max(posted).alias("last"))
     spans = files.groupBy("household_id", "first").agg(F.max("last").alias("last"))
     earlier = Window.partitionBy("household_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -80,7 +81,7 @@ def category_usage(categories: DataFrame, merchant_map: DataFrame, history: Data
     """Every category that is allowed or in use, with the rows and households that carry it."""
     mentions = union_all(
         [
-            categories.select("category", F.lit(None).cast("long").alias("household_id"), F.lit("list").alias("seen_in")),
+            categories.select("category", F.lit(None).alias("household_id"), F.lit("list").alias("seen_in")),
             merchant_map.select("category", "household_id", F.lit("map").alias("seen_in")),
             history.select("category", "household_id", F.lit("ledger").alias("seen_in")),
         ]

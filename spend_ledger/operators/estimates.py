@@ -43,7 +43,12 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("households")).alias("households_estimate"),
         )
         .select(
-            "category", kind.alias("period_kind"), "spend_year", "transactions", "merchants_estimate", "households_estimate"
+            "category",
+            kind.alias("period_kind"),
+            "spend_year",
+            "transactions",
+            "merchants_estimate",
+            "households_estimate",
         )
     )
 
@@ -73,7 +78,8 @@ def frequent_merchants(history: DataFrame, min_share: float = 0.002) -> DataFram
     """The merchants with more than ``min_share`` of all purchases, without shuffling the long tail.
 
     A frequent-items sketch names at most ``2 / min_share`` candidates and misses none. A second
-    scan counts those exactly, and lumps all other merchants together for the total.
+    scan counts those exactly, and lumps all other merchants into one more row, so the total is
+    summed over that few rows.
     """
     key = F.col("business_or_person")
     names = history.where(key.isNotNull() & F.col("debit").isNotNull()).select(key, F.xxhash64(key).alias("hashed"))

@@ -130,6 +130,7 @@ def _leap(links: DataFrame, scratch: Scratch) -> DataFrame:
     already reached hand a number to that page; then the stride doubles. A page keeps the first
     number that it gets, so cycles end the chain.
     """
+
     def position(page_no: Column, entries_before: Column) -> Column:
         return F.struct(page_no.alias("page_no"), entries_before.cast("long").alias("entries_before"))
 
@@ -158,7 +159,7 @@ def _leap(links: DataFrame, scratch: Scratch) -> DataFrame:
                 "on_the_way": F.col("on_the_way") + F.col("further_entries"),
             }
         )
-        state = scratch.stage(advanced.select(*state.columns))
+        state = scratch.stage(advanced.select(*state.columns), replacing=state)
         stride *= 2
         if state.where(F.col("at.page_no") == stride).isEmpty():
             return state.where(F.col("at").isNotNull()).select("*", "at.*").select(*_CHAIN_COLUMNS)

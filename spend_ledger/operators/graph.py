@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = scratch.stage(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = scratch.stage(_small_star(_large_star(edges)))
+        edges = scratch.stage(_small_star(_large_star(edges)), replacing=edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

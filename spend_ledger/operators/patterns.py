@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import month_start
 from spend_ledger.functions.money import total
+from spend_ledger.functions.text import stem
 from spend_ledger.operators.cards import count_occurrences
 from spend_ledger.operators.keyed import salted_join, skew_join
-from spend_ledger.schemas import MERCHANT, MONEY, TOTAL
+from spend_ledger.schemas import CASH_CARD, MERCHANT, MONEY, TOTAL
 from spend_ledger.session import Scratch
 
 # Medians are searched in bands of this width, which hold at most 10,000 different amounts.
@@ -121,3 +122,19 @@ def unusual_purchases(history: DataFrame, deviations: int = 15, min_rows: int =
         .where(F.col("debit") - F.col("median_debit") > deviations * F.col("median_deviation"))
         .select(*purchases.columns, "median_debit", "median_deviation")
     )
+
+
+def cash_card_duplicates(cash_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Cash that looks like a card purchase noted by mistake: same household, day, amount and merchant letters.
+
+    Unless both are spelt exactly alike, the merge keeps the two and the purchase counts twice.
+    """
+    match = ["household_id", "txn_date", "debit", "stem"]
+    letters = stem(F.col("business_or_person_original"))
+    noted = cash_rows.select(*match[:3], "business_or_person_original").distinct().withColumn("stem", letters)
+    charged = (
+        history.where(F.col("card_number") != CASH_CARD)
+        .groupBy(*match[:3], letters.alias("stem"))
+        .agg(F.count("*").alias("card_rows"), F.min("row_id").alias("first_card_row_id"))
+    )
+    return skew_join(noted.where(F.col("stem") != ""), charged, match).drop("stem")

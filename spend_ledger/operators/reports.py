@@ -75,7 +75,10 @@ def spend_by_account(history: DataFrame) -> DataFrame:
 
 
 def top_merchants(history: DataFrame, places: int = 5) -> DataFrame:
-    """The merchants with the highest spend per household and year. Spark trims each task to ``places`` before shuffling."""
+    """The merchants with the highest spend per household and year.
+
+    Spark trims each task's merchants to ``places`` before it shuffles them for the ranking.
+    """
     ranking = Window.partitionBy("household_id", "spend_year").orderBy(F.desc("spend"), "business_or_person")
     return (
         _dated_debits(history)

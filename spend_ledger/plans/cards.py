@@ -33,7 +33,8 @@ def validate_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_card_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows with a debit, typed, lower-cased and given a merchant key."""
-    return cards.clean_purchases(Tables(spark, data_dir).statement_rows.select("row_id", *FILE, *STATEMENT_FIELDS.names))
+    rows = Tables(spark, data_dir).statement_rows
+    return cards.clean_purchases(rows.select("row_id", *FILE, *STATEMENT_FIELDS.names))
 
 
 def number_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ file_lines AS (
 file_fields AS (
     SELECT file_id, row_no, list_transform(
         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda field: nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')) AS fields
+        lambda field: nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, ''))
+            AS fields
     FROM file_lines),
 file_verdicts AS (
     SELECT f.*, h.fields AS header,
@@ -43,7 +44,8 @@ file_records AS (
 CLEANING_STEPS = r"""
 card_fields AS (
     SELECT row_id, household_id, file_id,
-        unnest(['transaction_date', 'posted_date', 'card_no', 'description', 'category', 'debit', 'credit']) AS column_name,
+        unnest(['transaction_date', 'posted_date', 'card_no', 'description', 'category', 'debit', 'credit'])
+            AS column_name,
         nullif(unnest([transaction_date, posted_date, card_no, description, category, debit, credit]), '') AS value
     FROM card_rows),
 card_violations AS (
@@ -112,7 +114,9 @@ FROM classed GROUP BY ALL"""
 
 STATEMENT_COVERAGE_GAPS = f"""
 WITH {PURCHASE_STEPS},
-spans AS (SELECT household_id, min(posted_date) AS opens, max(posted_date) AS closes FROM cleaned GROUP BY household_id, file_id),
+spans AS (
+    SELECT household_id, min(posted_date) AS opens, max(posted_date) AS closes
+    FROM cleaned GROUP BY household_id, file_id),
 gaps AS (
     SELECT a.household_id, a.closes + 1 AS gap_start, min(b.opens) - 1 AS gap_end
     FROM spans a JOIN spans b ON a.household_id = b.household_id AND b.closes > a.closes GROUP BY ALL)
@@ -128,7 +132,8 @@ connected AS (
     UNION
     SELECT c.household_id, c.file_id, t.other
     FROM connected c JOIN touching t ON t.household_id = c.household_id AND t.file_id = c.other),
-spans AS (SELECT household_id, file_id AS other, min(txn_date) AS opens, max(txn_date) AS closes FROM purchases GROUP BY ALL),
+spans AS (
+    SELECT household_id, file_id AS other, min(txn_date) AS opens, max(txn_date) AS closes FROM purchases GROUP BY ALL),
 direct AS (SELECT household_id, file_id, count(*) - 1 AS overlapping_files FROM touching GROUP BY ALL)
 SELECT household_id, file_id, overlapping_files, min(other) AS group_file_id, count(*) AS group_files,
     min(opens) AS first_date, max(closes) AS last_date

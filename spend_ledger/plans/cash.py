@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.jobs import maintenance, outputs
-from spend_ledger.operators import cash, fetches
+from spend_ledger.operators import cash, fetches, patterns
 from spend_ledger.plans.sandbox import new_ledger, new_store
 from spend_ledger.schemas import FETCH
-from spend_ledger.sources.cash_pages import flatten_entries, parse_responses, unusable_responses
+from spend_ledger.session import Scratch
+from spend_ledger.sources.cash_pages import entries_of, failures_of, flatten_entries, parse_responses, unpack
 from spend_ledger.sources.store import Write
 from spend_ledger.sources.tables import Tables
 
@@ -17,10 +18,10 @@ _TRANSACTION = ("txn_date", "business_or_person_original", "debit", "credit")
 def flatten_cash_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of the usable responses. The other responses are reported to quarantine."""
     tables = Tables(spark, data_dir)
-    pages = parse_responses(tables.cash_pages)
-    new_store(tables).commit([Write(outputs.REJECTED_RESPONSES, unusable_responses(pages))])
+    unpacked = Scratch(spark).stage(unpack(parse_responses(tables.cash_pages)))
+    new_store(tables).commit([Write(outputs.REJECTED_RESPONSES, failures_of(unpacked))])
     content = ("entry_id", "payee", "date_text", "txn_date", "category_name", "debit", "credit")
-    return flatten_entries(pages).select(*_ENTRY, "fetch_id", "household_id", *content)
+    return entries_of(unpacked).select(*_ENTRY, "fetch_id", "household_id", *content)
 
 
 def validate_cash_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +32,23 @@ def validate_cash_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.select(*_ENTRY, "column_name", "household_id", "rule")
 
 
+def _cash_rows(tables: Tables) -> DataFrame:
+    entries = flatten_entries(parse_responses(tables.cash_pages))
+    return cash.to_ledger_rows(cash.entry_checks(tables.vocabulary).accepted(entries))
+
+
 def number_cash_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid entry with its number among the identical ones of its fetch."""
-    tables = Tables(spark, data_dir)
-    valid = cash.entry_checks(tables.vocabulary).accepted(flatten_entries(parse_responses(tables.cash_pages)))
-    rows = cash.to_ledger_rows(valid).select(*_ENTRY, *FETCH, *_TRANSACTION, "sequence_no", "entry_id")
+    rows = _cash_rows(Tables(spark, data_dir)).select(*_ENTRY, *FETCH, *_TRANSACTION, "sequence_no", "entry_id")
     return cash.number_entries(rows).drop("entry_id")
 
 
+def cash_card_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash entries that match a card purchase in the ledger, and were probably noted by mistake."""
+    tables = Tables(spark, data_dir)
+    return patterns.cash_card_duplicates(_cash_rows(tables), tables.history)
+
+
 def audit_cash_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetches came back whole, so that the others can be made again."""
     return fetches.audit_fetches(parse_responses(Tables(spark, data_dir).cash_pages)).drop("started_at")

@@ -5,7 +5,8 @@ from spend_ledger.plans.cards_sql import VOCABULARY_STEPS
 ENTRY_STEPS = r"""
 usable AS (
     SELECT *, body ->> '$.next_cursor' AS next_cursor, json_extract(body, '$.results[*]') AS results
-    FROM (SELECT * EXCLUDE (response_body), try_cast(response_body AS JSON) AS body FROM cash_pages WHERE http_status = 200)
+    FROM (SELECT * EXCLUDE (response_body), try_cast(response_body AS JSON) AS body
+          FROM cash_pages WHERE http_status = 200)
     WHERE json_type(body, '$.results') = 'ARRAY'),
 raw_entries AS (
     SELECT response_id, entry_no, fetch_id, household_id, fetched_at, entry ->> '$.id' AS entry_id,
@@ -48,7 +49,8 @@ answered AS (
             AND list_has_all(list(start_cursor), list(next_cursor)) AS is_complete
     FROM usable GROUP BY ALL),
 fetches AS (
-    FROM (SELECT household_id, fetch_id, count(*) AS responses, min(fetched_at) AS started_at FROM cash_pages GROUP BY ALL)
+    FROM (SELECT household_id, fetch_id, count(*) AS responses, min(fetched_at) AS started_at
+          FROM cash_pages GROUP BY ALL)
     LEFT JOIN answered USING (household_id, fetch_id))"""
 
 FLATTEN_CASH_JSON = f"""
@@ -64,7 +66,8 @@ kept AS (
     FROM valid_entries
     QUALIFY entry_id IS NULL
         OR row_number() OVER (PARTITION BY household_id, fetch_id, entry_id ORDER BY response_id, entry_no) = 1)
-SELECT response_id, entry_no, household_id, fetch_id, txn_date, lower(payee) AS business_or_person_original, debit, credit,
+SELECT response_id, entry_no, household_id, fetch_id, txn_date, lower(payee)
+    AS business_or_person_original, debit, credit,
     (row_number() OVER (PARTITION BY household_id, fetch_id, txn_date, lower(payee), debit, credit
                         ORDER BY response_id, entry_no))::INT AS sequence_no
 FROM kept"""
@@ -85,7 +88,8 @@ walk AS (
     SELECT *, [response_id] AS visited, 0::BIGINT AS entries_before FROM links WHERE start_cursor IS NULL
     UNION ALL
     SELECT l.*, list_append(w.visited, l.response_id), w.entries_before + w.size
-    FROM walk w JOIN links l ON l.household_id = w.household_id AND l.fetch_id = w.fetch_id AND l.start_cursor = w.next_cursor
+    FROM walk w JOIN links l
+        ON l.household_id = w.household_id AND l.fetch_id = w.fetch_id AND l.start_cursor = w.next_cursor
     WHERE NOT list_contains(w.visited, l.response_id))
 SELECT household_id, fetch_id, len(visited)::INT AS page_no, response_id, size AS entries, entries_before FROM walk"""
 
@@ -119,3 +123,16 @@ WHERE card_number = -1 AND business_or_person_original IS NOT NULL
         FROM entries e
         WHERE e.household_id = h.household_id AND e.fetch_id = f.fetch_id AND e.txn_date = h.txn_date
             AND e.debit IS NOT DISTINCT FROM h.debit AND lower(e.payee) = h.business_or_person_original)"""
+
+CASH_CARD_DUPLICATES = rf"""
+WITH {VOCABULARY_STEPS}, {VALID_ENTRY_STEPS},
+noted AS (
+    SELECT DISTINCT household_id, txn_date, debit, lower(payee) AS payee,
+        regexp_replace(lower(payee), '\PL', '', 'g') AS letters
+    FROM valid_entries)
+SELECT household_id, txn_date, debit, payee AS business_or_person_original, count(*) AS card_rows,
+    min(row_id) AS first_card_row_id
+FROM noted JOIN transaction_history h USING (household_id, txn_date, debit)
+WHERE card_number <> -1 AND letters <> ''
+    AND letters = regexp_replace(lower(h.business_or_person_original), '\PL', '', 'g')
+GROUP BY ALL"""

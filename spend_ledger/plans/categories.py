@@ -37,7 +37,8 @@ def lookup_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorize_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its category from the map, else the model, else a person."""
-    return _categorized(Tables(spark, data_dir)).select("row_id", *MERCHANT, "category_original", "category", "decided_by")
+    categorized = _categorized(Tables(spark, data_dir))
+    return categorized.select("row_id", *MERCHANT, "category_original", "category", "decided_by")
 
 
 def learn_merchant_mappings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ LABEL_STEPS = f"""{VOCABULARY_STEPS},
 mapped AS (
     SELECT {MERCHANT}, min(category) AS map_category FROM merchant_map
     WHERE business_or_person IS NOT NULL AND category IN (FROM vocabulary) GROUP BY ALL),
-replies AS (SELECT DISTINCT *, lower(regexp_replace(answer, {_SURROUNDING_SPACE}, '', 'g')) AS label FROM model_replies),
+replies AS (
+    SELECT DISTINCT *, lower(regexp_replace(answer, {_SURROUNDING_SPACE}, '', 'g')) AS label FROM model_replies),
 typed AS (
     SELECT DISTINCT *, lower(regexp_replace(typed_category, {_SURROUNDING_SPACE}, '', 'g')) AS label
     FROM category_corrections WHERE business_or_person IS NOT NULL),
@@ -62,9 +63,11 @@ WITH {CATEGORY_STEPS},
 terms AS (SELECT category, trim(unnest(string_split(hint_terms, ',')), ' ') AS term FROM spend_categories)
 SELECT {MERCHANT},
     CASE WHEN length(description) <= 100 THEN coalesce(
-        (SELECT min(category) FROM terms WHERE term <> '' AND contains(description, term)), 'no category') END AS answer,
+        (SELECT min(category) FROM terms WHERE term <> '' AND contains(description, term)), 'no category') END
+            AS answer,
     CASE WHEN length(description) > 100 THEN 'error'
-         WHEN EXISTS (FROM terms WHERE category IS NOT NULL AND term <> '' AND contains(description, term)) THEN 'accepted'
+         WHEN EXISTS (FROM terms WHERE category IS NOT NULL AND term <> '' AND contains(description, term))
+             THEN 'accepted'
          ELSE 'rejected' END AS outcome
 FROM requests"""
 
@@ -84,7 +87,8 @@ last_replies AS (
     SELECT {MERCHANT}, last(error_text IS NOT NULL OR answer IS NULL ORDER BY replied_at, reply_id) AS failed
     FROM replies GROUP BY ALL),
 tried AS (SELECT DISTINCT {MERCHANT}, true AS corrected FROM typed)
-SELECT row_id, household_id, txn_date, business_or_person_original, business_or_person, category_original, debit, sequence_no,
+SELECT row_id, household_id, txn_date, business_or_person_original, business_or_person, category_original, debit,
+    sequence_no,
     CASE WHEN corrected THEN 'invalid_correction' WHEN failed IS NULL THEN 'not_asked'
          WHEN failed THEN 'model_error' ELSE 'invalid_answer' END AS reason
 FROM categorized LEFT JOIN last_replies USING ({MERCHANT}) LEFT JOIN tried USING ({MERCHANT})
@@ -94,7 +98,8 @@ APPLY_CORRECTIONS = f"""
 WITH {CATEGORY_STEPS},
 tries AS (
     SELECT {MERCHANT}, coalesce(min(attempt) FILTER (label IN (FROM vocabulary)), count(*)) AS attempts
-    FROM (SELECT *, row_number() OVER (PARTITION BY {MERCHANT} ORDER BY entered_at, correction_id) AS attempt FROM typed)
+    FROM (SELECT *, row_number() OVER (PARTITION BY {MERCHANT} ORDER BY entered_at, correction_id) AS attempt
+          FROM typed)
     GROUP BY {MERCHANT}),
 released AS (
     SELECT {MERCHANT}, count(*) AS freed, sum(debit) AS debit FROM categorized WHERE decided_by = 'human' GROUP BY ALL)
@@ -125,7 +130,8 @@ SELECT *, merchants / sum(merchants) OVER (PARTITION BY human_category) AS share
 
 CATEGORY_USAGE = f"""
 WITH {VOCABULARY_STEPS},
-carried AS (SELECT category, household_id FROM merchant_map UNION SELECT category, household_id FROM transaction_history)
+carried AS (
+    SELECT category, household_id FROM merchant_map UNION SELECT category, household_id FROM transaction_history)
 SELECT category, category IN (FROM vocabulary) AS in_vocabulary,
     (SELECT count(*) FROM merchant_map m WHERE m.category = c.category) AS map_rows,
     (SELECT count(*) FROM transaction_history h WHERE h.category = c.category) AS ledger_rows,

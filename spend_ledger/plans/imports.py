@@ -3,14 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spend_ledger.jobs import exports
 from spend_ledger.jobs.imports import CardImport, CashImport, consolidate, run_import
+from spend_ledger.operators.cards import statement_checks
+from spend_ledger.operators.cash import entry_checks
 from spend_ledger.operators.categorize import resolved
+from spend_ledger.operators.keyed import union_all
+from spend_ledger.operators.ledger import ledger_checks
 from spend_ledger.plans.categories import numbered_and_categorized
 from spend_ledger.plans.sandbox import RUN_DATE, new_ledger, new_store
-from spend_ledger.schemas import LEDGER_COLUMNS
-from spend_ledger.session import Scratch
+from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER_COLUMNS
+from spend_ledger.session import Scratch, empty_table
+from spend_ledger.sources.cash_pages import flatten_entries, parse_responses
 from spend_ledger.sources.tables import Tables
 
 
@@ -22,14 +28,28 @@ def import_card_statements(spark: SparkSession, data_dir: str, run_date: date =
     return ledger.read()
 
 
-def import_cash_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_review_queue(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The ledger after two runs: one before anybody has typed a category, and one after, with no new file."""
+    tables = Tables(spark, data_dir)
+    ledger = new_ledger(tables)
+    for corrections in (empty_table(spark, CATEGORY_CORRECTIONS), tables.corrections):
+        run_import(ledger, CardImport(tables.statement_files, tables.replies, corrections, run_date), upsert=True)
+    return ledger.read()
+
+
+def import_cash_entries(spark: SparkSession, data_dir: str, count_repeats: bool = False) -> DataFrame:
     """The ledger as written after the responses of the cash service were imported."""
     tables = Tables(spark, data_dir)
     ledger = new_ledger(tables)
-    run_import(ledger, CashImport(tables.cash_pages))
+    run_import(ledger, CashImport(tables.cash_pages, count_repeats))
     return ledger.read()
 
 
+def import_cash_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same import, but two equal cash purchases on one day both count."""
+    return import_cash_entries(spark, data_dir, count_repeats=True)
+
+
 def consolidate_sources(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The ledger as written after one run over cash and cards."""
     return consolidate(spark, data_dir, Scratch(spark).path("store"), run_date).read()
@@ -40,3 +60,17 @@ def write_import_snapshot(spark: SparkSession, data_dir: str, run_date: date = R
     tables = Tables(spark, data_dir)
     batch = Scratch(spark).stage(resolved(numbered_and_categorized(tables)).select("row_id", *LEDGER_COLUMNS))
     return exports.write_snapshot(new_store(tables), batch, tables.vocabulary, run_date, "statement_rows")
+
+
+def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that an import would quarantine, counted by table, column and rule."""
+    tables = Tables(spark, data_dir)
+    entries = flatten_entries(parse_responses(tables.cash_pages))
+    for_ledger = ledger_checks(tables.vocabulary)
+    summaries = {
+        "statement_rows": statement_checks().summary(tables.statement_rows),
+        "cash_pages": entry_checks(tables.vocabulary).summary(entries),
+        "import_batches": for_ledger.summary(tables.batches),
+        "transaction_history": for_ledger.summary(tables.history),
+    }
+    return union_all(summary.select(F.lit(name).alias("table_name"), "*") for name, summary in summaries.items())

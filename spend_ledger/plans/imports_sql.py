@@ -1,9 +1,9 @@
 """The results of :mod:`spend_ledger.plans.imports` in DuckDB SQL."""
 
-from spend_ledger.plans.cards_sql import CLEANING_STEPS, FILE_STEPS, LEDGER_KEY
-from spend_ledger.plans.cash_sql import VALID_ENTRY_STEPS
+from spend_ledger.plans.cards_sql import CLEANING_STEPS, FILE_STEPS, LEDGER_KEY, VALIDATE_CARD_ROWS
+from spend_ledger.plans.cash_sql import NUMBER_CASH_OCCURRENCES, VALID_ENTRY_STEPS, VALIDATE_CASH_ENTRIES
 from spend_ledger.plans.categories_sql import CATEGORY_STEPS, DECISION_STEPS, LABEL_STEPS
-from spend_ledger.plans.ledger_sql import COLUMNS, VALID_ROW_STEPS
+from spend_ledger.plans.ledger_sql import BATCH_VIOLATIONS, COLUMNS, VALID_ROW_STEPS, VALIDATE_LEDGER
 
 _OFFER_STEPS = f"""{LABEL_STEPS}, {FILE_STEPS},
 card_rows AS (SELECT *, row_number() OVER (ORDER BY file_id, row_no) AS row_id FROM file_records),
@@ -24,9 +24,21 @@ _WINNERS_ONLY = f"QUALIFY row_number() OVER (PARTITION BY {LEDGER_KEY} ORDER BY
 IMPORT_CARD_STATEMENTS = f"""
 WITH {_OFFER_STEPS} SELECT {COLUMNS} FROM (FROM from_cards UNION ALL FROM from_ledger) {_WINNERS_ONLY}"""
 
+RELEASE_REVIEW_QUEUE = IMPORT_CARD_STATEMENTS
+
 IMPORT_CASH_ENTRIES = f"""
 WITH {_OFFER_STEPS} SELECT {COLUMNS} FROM (FROM from_cash UNION ALL FROM from_ledger) {_WINNERS_ONLY}"""
 
+IMPORT_CASH_WITH_REPEATS = f"""
+WITH {_OFFER_STEPS},
+numbered AS (
+    SELECT response_id, entry_no, row_number() OVER (ORDER BY fetched_at DESC, response_id, entry_no) AS place
+    FROM valid_entries),
+repeats AS (
+    SELECT c.* REPLACE (n.sequence_no AS sequence_no)
+    FROM from_cash c JOIN numbered USING (place) JOIN ({NUMBER_CASH_OCCURRENCES}) n USING (response_id, entry_no))
+SELECT {COLUMNS} FROM (FROM repeats UNION ALL FROM from_ledger) {_WINNERS_ONLY}"""
+
 CONSOLIDATE_SOURCES = f"""
 WITH {_OFFER_STEPS}
 SELECT {COLUMNS} FROM (FROM from_cards UNION ALL FROM from_cash UNION ALL FROM from_ledger) {_WINNERS_ONLY}"""
@@ -34,3 +46,11 @@ SELECT {COLUMNS} FROM (FROM from_cards UNION ALL FROM from_cash UNION ALL FROM f
 WRITE_IMPORT_SNAPSHOT = f"""
 WITH {CATEGORY_STEPS}
 SELECT 'transactions_2025-03-31' AS snapshot_name, row_id, {COLUMNS} FROM categorized WHERE category IS NOT NULL"""
+
+VIOLATION_REPORT = f"""
+SELECT table_name, column_name, rule, count(*) AS violations
+FROM (SELECT 'statement_rows' AS table_name, column_name, rule FROM ({VALIDATE_CARD_ROWS})
+      UNION ALL SELECT 'cash_pages', column_name, rule FROM ({VALIDATE_CASH_ENTRIES})
+      UNION ALL SELECT 'import_batches', column_name, rule FROM ({BATCH_VIOLATIONS})
+      UNION ALL SELECT 'transaction_history', column_name, rule FROM ({VALIDATE_LEDGER}))
+GROUP BY ALL"""

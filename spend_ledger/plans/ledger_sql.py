@@ -35,7 +35,11 @@ violations AS (
     SELECT row_id, 'category', household_id, 'vocabulary', category FROM checked_rows
     WHERE category IS NOT NULL AND category NOT IN (FROM vocabulary))"""
 
-VALIDATE_LEDGER = f"WITH {VOCABULARY_STEPS}, checked_rows AS (FROM transaction_history), {_VIOLATION_STEPS} FROM violations"
+VALIDATE_LEDGER = f"""
+WITH {VOCABULARY_STEPS}, checked_rows AS (FROM transaction_history), {_VIOLATION_STEPS} FROM violations"""
+
+BATCH_VIOLATIONS = f"""
+WITH {VOCABULARY_STEPS}, checked_rows AS (FROM import_batches), {_VIOLATION_STEPS} FROM violations"""
 
 MERGE_INTO_HISTORY = f"""
 WITH {_BATCH_STEPS}
@@ -43,7 +47,8 @@ SELECT {COLUMNS} FROM pooled QUALIFY row_number() OVER (PARTITION BY {LEDGER_KEY
 
 MERGE_HISTORY_FULL_KEY = f"""
 WITH {_BATCH_STEPS}
-SELECT {COLUMNS} FROM pooled QUALIFY row_number() OVER (PARTITION BY {LEDGER_KEY}, card_number, credit {_WINNER_FIRST}) = 1"""
+SELECT {COLUMNS} FROM pooled QUALIFY row_number() OVER (PARTITION BY {LEDGER_KEY}, card_number,
+    credit {_WINNER_FIRST}) = 1"""
 
 MERGE_CHANGE_LOG = f"""
 WITH {_BATCH_STEPS},
@@ -81,7 +86,8 @@ offered AS (
                                 ELSE 3 END, 4))::INT AS version_no
     FROM pooled),
 published AS (FROM offered QUALIFY row_number() OVER (PARTITION BY version_no, {LEDGER_KEY} {_WINNER_FIRST}) = 1)
-SELECT version_no, household_id, category, count(*) AS ledger_rows, coalesce(sum(debit), 0)::DECIMAL(28,2) AS total_debit
+SELECT version_no, household_id, category, count(*) AS ledger_rows, coalesce(sum(debit), 0)::DECIMAL(28,2)
+    AS total_debit
 FROM published GROUP BY ALL"""
 
 REBUILD_HISTORY_FROM_SNAPSHOTS = f"""
@@ -93,7 +99,8 @@ QUALIFY row_number() OVER (PARTITION BY {LEDGER_KEY} {_WINNER_FIRST}) = 1"""
 EXPORT_HISTORY_CSV = f"""
 WITH {VOCABULARY_STEPS}, {VALID_ROW_STEPS}
 SELECT household_id,
-    row_number() OVER (PARTITION BY household_id ORDER BY txn_date DESC, category, business_or_person, row_id) AS line_no,
+    row_number() OVER (PARTITION BY household_id ORDER BY txn_date DESC, category, business_or_person, row_id)
+        AS line_no,
     txn_date, card_number, business_or_person_original, category_original, debit, credit, business_or_person, category,
     sequence_no
 FROM valid_history"""

@@ -31,7 +31,8 @@ FROM conflicts LEFT JOIN mapped USING ({MERCHANT}) LEFT JOIN transaction_history
 MERCHANT_CATEGORY_CONSENSUS = f"""
 WITH {LABEL_STEPS},
 tallies AS (SELECT business_or_person, map_category AS category, count(*) AS votes FROM mapped GROUP BY ALL)
-SELECT *, (sum(votes) OVER (PARTITION BY business_or_person))::BIGINT AS voters, votes / voters AS agreement FROM tallies
+SELECT *, (sum(votes) OVER (PARTITION BY business_or_person))::BIGINT AS voters, votes / voters AS agreement
+FROM tallies
 QUALIFY voters >= 3 AND row_number() OVER (PARTITION BY business_or_person ORDER BY votes DESC, category) = 1"""
 
 MERCHANT_ALIAS_GROUPS = f"""

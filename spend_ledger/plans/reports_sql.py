@@ -12,7 +12,8 @@ _TOTALS = "count(*) AS purchases, sum(debit)::DECIMAL(28,2) AS spend"
 
 SPENDING_OVERVIEW = f"""
 WITH {_DEBIT_STEPS}
-SELECT household_id, 'month' AS period_kind, spend_year, month(txn_date)::INT AS spend_month, {_TOTALS} FROM debits GROUP BY ALL
+SELECT household_id, 'month' AS period_kind, spend_year, month(txn_date)::INT AS spend_month, {_TOTALS}
+FROM debits GROUP BY ALL
 UNION ALL SELECT household_id, 'year', spend_year, NULL, {_TOTALS} FROM debits GROUP BY ALL
 UNION ALL SELECT household_id, 'all', NULL, NULL, {_TOTALS} FROM debits GROUP BY ALL"""
 
@@ -26,7 +27,8 @@ WITH {_DEBIT_STEPS},
 years AS (SELECT household_id, category, spend_year, {_TOTALS} FROM debits WHERE category IS NOT NULL GROUP BY ALL)
 SELECT y.household_id, y.category, y.spend_year, y.spend, p.spend AS prior_spend,
     (y.spend - p.spend)::DECIMAL(28,2) AS spend_change, y.spend::DOUBLE / nullif(p.spend, 0)::DOUBLE AS spend_ratio
-FROM years y LEFT JOIN years p ON p.household_id = y.household_id AND p.category = y.category AND p.spend_year = y.spend_year - 1"""
+FROM years y LEFT JOIN years p
+    ON p.household_id = y.household_id AND p.category = y.category AND p.spend_year = y.spend_year - 1"""
 
 SPEND_BY_ACCOUNT = """
 SELECT *, spend::DOUBLE / nullif(sum(spend) OVER (PARTITION BY household_id, spend_year), 0)::DOUBLE AS year_share
@@ -38,7 +40,8 @@ FROM (SELECT household_id, year(txn_date)::INT AS spend_year, card_number,
 TOP_MERCHANTS = f"""
 WITH {_DEBIT_STEPS}
 SELECT household_id, spend_year,
-    (row_number() OVER (PARTITION BY household_id, spend_year ORDER BY spend DESC, business_or_person))::INT AS spend_rank,
+    (row_number() OVER (PARTITION BY household_id, spend_year ORDER BY spend DESC, business_or_person))::INT
+        AS spend_rank,
     business_or_person, spend, purchases, last_date
 FROM (SELECT {MERCHANT}, spend_year, {_TOTALS}, max(txn_date) AS last_date
       FROM debits WHERE business_or_person IS NOT NULL GROUP BY ALL)
@@ -47,13 +50,15 @@ QUALIFY spend_rank <= 5"""
 SPENDING_TREND = f"""
 WITH {_DEBIT_STEPS},
 calendar AS (
-    SELECT household_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT household_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+        AS month_start
     FROM debits GROUP BY household_id),
 months AS (
     SELECT household_id, month_start, coalesce(sum(debit), 0)::DECIMAL(28,2) AS spend
     FROM calendar LEFT JOIN debits USING (household_id, month_start) GROUP BY ALL)
 SELECT *,
-    (sum(spend) OVER (PARTITION BY household_id, year(month_start) ORDER BY month_start))::DECIMAL(28,2) AS year_to_date,
+    (sum(spend) OVER (PARTITION BY household_id, year(month_start) ORDER BY month_start))::DECIMAL(28,2)
+        AS year_to_date,
     CASE WHEN count(*) OVER twelve = 12 THEN sum(spend) OVER twelve END::DECIMAL(28,2) AS trailing_12,
     lag(spend, 12) OVER (PARTITION BY household_id ORDER BY month_start) AS year_before
 FROM months WINDOW twelve AS (PARTITION BY household_id ORDER BY month_start ROWS 11 PRECEDING)"""
@@ -94,7 +99,9 @@ FROM movements GROUP BY household_id, month_start"""
 
 RECURRING_CHARGES = f"""
 WITH {_DEBIT_STEPS},
-days AS (SELECT {MERCHANT}, txn_date, max(debit) AS amount FROM debits WHERE business_or_person IS NOT NULL AND debit > 0 GROUP BY ALL),
+days AS (
+    SELECT {MERCHANT}, txn_date, max(debit) AS amount
+    FROM debits WHERE business_or_person IS NOT NULL AND debit > 0 GROUP BY ALL),
 steps AS (
     SELECT *, coalesce(txn_date - lag(txn_date) OVER dated BETWEEN 27 AND 33, false) AS continues,
         amount <> lag(amount) OVER dated AS differs

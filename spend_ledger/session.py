@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+import spend_ledger
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -67,21 +68,27 @@ class Scratch:
         self.spark = spark
         self._root = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
         self._files, self._folder = hadoop_path(spark, self._root)
+        self._stages: dict[DataFrame, str] = {}
         self._files.mkdirs(self._folder)
         self._files.deleteOnExit(self._folder)
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a Parquet table.
 
         Unlike a cache this survives the loss of executors and cuts the lineage, and unlike a
         checkpoint it gives later steps column pruning and true sizes to plan their joins with.
+        A loop passes its previous stage as ``replacing``, to free that space.
         """
         location = self.path(uuid.uuid4().hex)
         rows.write.parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        if superseded := self._stages.pop(replacing, None):
+            self._files.delete(hadoop_path(self.spark, superseded)[1], True)
+        staged = self.spark.read.schema(rows.schema).parquet(location)
+        self._stages[staged] = location
+        return staged
 
     def __enter__(self) -> Scratch:
         return self
@@ -100,7 +107,6 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Seque
         return [future.result() for future in running]
 
 
-def ship_with_tasks(*classes: type) -> None:
-    """Send the modules of these classes along with tasks, so that executors need not install the package."""
-    for shipped in classes:
-        cloudpickle.register_pickle_by_value(inspect.getmodule(shipped))
+def ship_with_tasks() -> None:
+    """Have tasks carry the few functions of this package that they call, so that executors need not install it."""
+    cloudpickle.register_pickle_by_value(spend_ledger)

@@ -8,6 +8,8 @@ from spend_ledger.functions.money import json_money
 
 ENTRIES_PER_PAGE = 100
 
+_RESPONSE = ("response_id", "fetch_id", "household_id", "fetched_at")
+
 # The parts of a response that the jobs read. Amounts stay variants, so that a word in place of a
 # number can be reported instead of passing for an absent amount.
 PAGE_SCHEMA = """struct<
@@ -46,39 +48,55 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def unusable_responses(pages: DataFrame) -> DataFrame:
-    """The parsed responses that failed or cannot be read, which must not pass for empty pages."""
+def _failure() -> Column:
     status = F.col("http_status")
     reason = F.when(status.isNull(), "no_response").when(status != 200, "http_error").otherwise("unreadable_body")
-    return pages.where(F.col("results").isNull()).drop("results", "next_cursor").withColumn("reason", reason)
+    return F.when(F.col("results").isNull(), F.struct("start_cursor", status, "response_body", reason.alias("reason")))
 
 
-def flatten_entries(pages: DataFrame) -> DataFrame:
-    """One row per entry of the parsed responses, valid or not.
+def unpack(pages: DataFrame) -> DataFrame:
+    """One row per entry, and one per response without entries, so that a single parse serves all outputs.
 
-    ``debit_json`` and ``credit_json`` keep the amounts as they were sent.
+    Take it apart with :func:`entries_of` and :func:`failures_of`.
     """
-    response = ("response_id", "fetch_id", "household_id", "fetched_at")
     properties = F.col("entry.properties")
 
     def sent(amount: str) -> Column:
         number = properties[amount]["number"]
         return F.when(~F.is_variant_null(number), F.to_json(number)).alias(f"{amount}_json")
 
-    entries = pages.select(*response, F.posexplode("results").alias("index", "entry")).select(
-        *response,
-        (F.col("index") + 1).alias("entry_no"),
-        F.col("entry.id").alias("entry_id"),
-        F.get(properties["person_or_business"]["title"], 0)["plain_text"].alias("payee"),
-        properties["date"]["date"]["start"].alias("date_text"),
-        properties["category"]["select"]["name"].alias("category_name"),
-        sent("debit"),
-        sent("credit"),
-    )
-    return entries.withColumns(
-        {
-            "txn_date": iso_day(F.substring("date_text", 1, 10)),
-            "debit": json_money(F.col("debit_json")),
-            "credit": json_money(F.col("credit_json")),
-        }
+    return (
+        pages.withColumn("failure", _failure())
+        .select(*_RESPONSE, "failure", F.posexplode_outer("results").alias("index", "entry"))
+        .select(
+            *_RESPONSE,
+            "failure",
+            (F.col("index") + 1).alias("entry_no"),
+            F.col("entry.id").alias("entry_id"),
+            F.get(properties["person_or_business"]["title"], 0)["plain_text"].alias("payee"),
+            properties["date"]["date"]["start"].alias("date_text"),
+            properties["category"]["select"]["name"].alias("category_name"),
+            sent("debit"),
+            sent("credit"),
+        )
     )
+
+
+def failures_of(unpacked: DataFrame) -> DataFrame:
+    """The responses that failed or cannot be read, with the ``reason``. They must not pass for empty pages."""
+    return unpacked.where(F.col("failure").isNotNull()).select(*_RESPONSE, "failure.*")
+
+
+def entries_of(unpacked: DataFrame) -> DataFrame:
+    """The entries, valid or not, typed. ``debit_json`` and ``credit_json`` keep the amounts as they were sent."""
+    typed = {
+        "txn_date": iso_day(F.substring("date_text", 1, 10)),
+        "debit": json_money(F.col("debit_json")),
+        "credit": json_money(F.col("credit_json")),
+    }
+    return unpacked.where(F.col("entry_no").isNotNull()).drop("failure").withColumns(typed)
+
+
+def flatten_entries(pages: DataFrame) -> DataFrame:
+    """One typed row per entry of the parsed responses."""
+    return entries_of(unpack(pages))

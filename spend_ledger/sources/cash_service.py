@@ -53,13 +53,18 @@ def request_pages(accounts: DataFrame, service: CashService, concurrency: int) -
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
-            {"household_id": pa.int64(), "start_cursor": pa.string(), "http_status": pa.int32(), "response_body": pa.string()}
+            {
+                "household_id": pa.int64(),
+                "start_cursor": pa.string(),
+                "http_status": pa.int32(),
+                "response_body": pa.string(),
+            }
         )
         for batch in batches:
             for account in batch.to_pylist():
                 for response in service.read_all(**account):
                     yield pa.record_batch([[value] for value in (account["household_id"], *response)], schema=schema)
 
-    ship_with_tasks(CashService, Client)
+    ship_with_tasks()
     columns = "household_id long, start_cursor string, http_status int, response_body string"
     return accounts.select("household_id", "url").repartition(concurrency, "household_id").mapInArrow(fetch, columns)

@@ -1,6 +1,7 @@
-"""Card statement downloads: finding them, checking their headers and splitting them into records."""
+"""Downloaded CSV files: finding them, checking their headers and splitting them into records."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +9,37 @@ from pyspark.sql import functions as F
 from spend_ledger.functions import csv_text
 from spend_ledger.schemas import STATEMENT_HEADINGS
 
-ENCODING = "ISO-8859-1"
-
 # A large file leaves its first task in runs of this many records.
 _RECORDS_PER_RUN = 2_000
 
 _INBOX_LISTING = "path string, modificationTime timestamp, length long, content binary, household_id long"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A kind of CSV file: the heading under which each of our columns stands, and the encoding."""
+
+    headings: Mapping[str, str]
+    encoding: str
+
+    def text(self) -> Column:
+        return F.decode("file_bytes", self.encoding)
+
+    def lacking(self, header: Column) -> Column:
+        return F.array_except(F.lit(list(self.headings.values())), header)
+
+    def positions(self, header: Column) -> Column:
+        return F.array(*[F.array_position(header, heading).cast("int") - 1 for heading in self.headings.values()])
+
+
+CARD_STATEMENT = Layout(STATEMENT_HEADINGS, "ISO-8859-1")
+
+
 def read_inbox(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per file in ``<folder>/household_id=<id>/``, as a table or as a stream.
 
-    A file is identified by its path and modification time. Spark skips names that start with a
-    dot or an underscore, and a stream takes each path only once.
+    A file is identified by its path and modification time. Spark skips empty files and names that
+    start with a dot or an underscore, and a stream takes each path only once.
     """
     reader = spark.readStream if streaming else spark.read
     listing = reader.format("binaryFile").schema(_INBOX_LISTING).load(folder)
@@ -37,31 +56,23 @@ def _named_csv() -> Column:
     return F.col("file_name").rlike(r"(?i)csv\z")
 
 
-def _text() -> Column:
-    return F.decode("file_bytes", ENCODING)
-
-
-def _with_header(files: DataFrame) -> DataFrame:
+def _with_header(files: DataFrame, layout: Layout) -> DataFrame:
     """Add the ``header`` names. Coming from a generator, they are not parsed again in each filter."""
-    names = F.transform(csv_text.fields(csv_text.first_line(_text())), csv_text.field_value)
+    names = F.transform(csv_text.fields(csv_text.first_line(layout.text())), csv_text.field_value)
     return files.select("*", F.explode(F.array(F.when(_named_csv(), names))).alias("header"))
 
 
-def _lacking(headings: Mapping[str, str]) -> Column:
-    return F.array_except(F.lit(list(headings.values())), F.col("header"))
-
-
-def discover(files: DataFrame, headings: Mapping[str, str] = STATEMENT_HEADINGS) -> DataFrame:
+def discover(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
     """Give each file a ``verdict``: ignored (not named as CSV), empty, bad_header or accepted."""
-    lacking = _lacking(headings)
+    lacking = layout.lacking(F.col("header"))
     verdict = (
         F.when(~_named_csv(), "ignored")
         .when(F.size(lacking) == 0, "accepted")
-        .when(_text().rlike(r"[^\r\n]"), "bad_header")
+        .when(layout.text().rlike(r"[^\r\n]"), "bad_header")
         .otherwise("empty")
     )
     return (
-        _with_header(files)
+        _with_header(files, layout)
         .withColumn("verdict", verdict)
         .select(
             "file_id",
@@ -75,29 +86,28 @@ def discover(files: DataFrame, headings: Mapping[str, str] = STATEMENT_HEADINGS)
 
 
 def rejected_files(discovered: DataFrame) -> DataFrame:
-    """The files that are named as statements but cannot be read as such."""
+    """The files that are named as CSV but cannot be read in the layout."""
     return discovered.where(F.col("verdict").isin("empty", "bad_header"))
 
 
-def read_records(files: DataFrame, headings: Mapping[str, str] = STATEMENT_HEADINGS) -> DataFrame:
+def read_records(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
     """One row of text fields per data record of the accepted files, numbered by ``row_no``.
 
     Columns are matched by heading, file by file. The task that holds a file only finds its
     record boundaries; the records are then spread over the cluster for all further work.
     """
-    positions = F.array(*[F.array_position("header", heading).cast("int") - 1 for heading in headings.values()])
-    origin = ("file_id", "household_id", "arrived_at")
+    origin, header = ("file_id", "household_id", "arrived_at"), F.col("header")
     records = (
-        _with_header(files.where(_named_csv()))
-        .where(F.size(_lacking(headings)) == 0)
-        .select(*origin, positions.alias("positions"), "file_bytes")
-        .select(*origin, "positions", F.posexplode(csv_text.records(_text())).alias("row_no", "record"))
+        _with_header(files.where(_named_csv()), layout)
+        .where(F.size(layout.lacking(header)) == 0)
+        .withColumn("positions", layout.positions(header))
+        .select(*origin, "positions", F.posexplode(csv_text.records(layout.text())).alias("row_no", "record"))
         .where(F.col("row_no") > 0)
         .repartition("file_id", F.floor(F.col("row_no") / _RECORDS_PER_RUN))
         .withColumn("fields", csv_text.fields(F.col("record")))
     )
     values = [
         csv_text.field_value(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(headings)
+        for index, name in enumerate(layout.headings)
     ]
     return records.select("file_id", F.col("row_no").cast("long"), "household_id", "arrived_at", *values)

@@ -133,7 +133,8 @@ class _Dice(random.Random):
         for cursor, following in zip(cursors, [*cursors[1:], self.mostly([None], ["p", "q", "z"], 0.2)]):
             for _ in range(self.mostly([1], [0, 2, 2, 3], 0.2)):
                 entries = [self.entry() for _ in range(self.randrange(6))]
-                failure = self.choice([{"http_status": self.choice([None, 429])}, {"response_body": self.choice(BAD_BODIES)}])
+                bad_status, bad_body = self.choice([None, 429]), self.choice(BAD_BODIES)
+                failure = self.choice([{"http_status": bad_status}, {"response_body": bad_body}])
                 timing = {"fetched_at": self.mostly([started], INSTANTS, 0.1), "start_cursor": cursor}
                 changes = shared | timing | self.mostly([{}], [failure], 0.1)
                 pages.append(support.page(self.ids(1)[0], *entries, next_cursor=following, **changes))

@@ -13,7 +13,8 @@ def purchases(spark, *rows):
 
 
 def test_cleaning_refuses_a_table_with_misnamed_columns(spark):
-    rows = table(spark, STATEMENT_ROWS, [statement_row(1)]).withColumnsRenamed({"description": "payee", "debit": "Debit"})
+    misnamed = {"description": "payee", "debit": "Debit"}
+    rows = table(spark, STATEMENT_ROWS, [statement_row(1)]).withColumnsRenamed(misnamed)
     with pytest.raises(ValidationError) as raised:
         cards.clean_purchases(rows)
     assert raised.value.problems == ["column description is missing", "column debit is missing"]

@@ -6,7 +6,7 @@ import pytest
 from spend_ledger.operators import cash, fetches
 from spend_ledger.plans import cash_sql
 from spend_ledger.schemas import CASH_PAGES
-from spend_ledger.sources.cash_pages import flatten_entries, parse_responses, unusable_responses
+from spend_ledger.sources.cash_pages import failures_of, flatten_entries, parse_responses, unpack
 from spend_ledger.sources.tables import Tables
 from tests.support import VOCABULARY, assert_matches_sql, entry, page, table, values
 
@@ -17,10 +17,10 @@ def parsed(spark, *pages):
 
 def test_failed_responses_are_reported_and_an_empty_page_is_not(spark):
     # The broken bodies are made up for the test.
-    bodies = ['{"results": [{"id": "a"}', '{"results": []} x', "{'results': []}", '[{"results": []}]', '{"results": {}}']
+    bodies = ['{"results": [{"id": "a"}', '{"results": []} x', "{'results': []}", '[{"results": []}]', '{"results":{}}']
     pages = [page(1), page(2, http_status=None), page(3, entry("a"), http_status=429)]
     pages += [page(number, response_body=body) for number, body in enumerate(bodies, 4)]
-    reasons = values(unusable_responses(parsed(spark, *pages)), "response_id", "reason")
+    reasons = values(failures_of(unpack(parsed(spark, *pages))), "response_id", "reason")
     assert reasons == [(2, "no_response"), (3, "http_error"), *((number, "unreadable_body") for number in range(4, 9))]
 
 

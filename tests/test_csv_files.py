@@ -17,7 +17,8 @@ from tests.support import DAY, VOCABULARY, assert_matches_sql, ledger_row, mappi
 
 def test_every_short_text_survives_the_map_export(spark, store):
     letters = ['"', ",", "\n", "\r", "\\", " ", "\t", "é", "\0", "#"]
-    texts = [None, "na", "null", *("".join(text) for size in range(4) for text in itertools.product(letters, repeat=size))]
+    texts = [None, "na", "null"]
+    texts += ["".join(text) for size in range(4) for text in itertools.product(letters, repeat=size)]
     merchant_map = table(spark, MERCHANT_MAP, [mapping(text, text) for text in texts])
     assert values(exports.export_merchant_map(store, merchant_map)) == values(merchant_map)
 
@@ -32,7 +33,8 @@ def test_the_ledger_export_is_plain_csv_in_reading_order(spark, store):
     ]
     exports.export_ledger(store, table(spark, TRANSACTION_HISTORY, rows), VOCABULARY)
     (folder,) = store.parts(outputs.LEDGER_EXPORT).values()
-    written = [row for file in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(file.read_text().splitlines())]
+    files = [file.read_text().splitlines() for file in sorted(Path(folder).glob("*.csv"))]
+    written = [row for lines in files for row in csv.DictReader(lines)]
     assert [row["business_or_person"] for row in written] == ["d", "c", 'a, "the" shop ', "b"]
     assert tuple(written[0]) == LEDGER_COLUMNS
     assert (written[0]["txn_date"], written[0]["debit"], written[2]["debit"]) == ("2024-06-01", "5.00", "")
@@ -73,7 +75,7 @@ def test_snapshots_keep_other_days_and_batches_and_absorb_replays(spark, store):
     back_up(2, DAY, "morning")
     back_up(3, DAY, "evening")
     replayed = back_up(2, DAY, "morning")
-    assert values(replayed, "snapshot_name", "row_id") == [("transactions_2024-05-09", 2), ("transactions_2024-05-09", 3)]
+    assert values(replayed, "snapshot_name", "row_id") == [("transactions_2024-05-09", row_id) for row_id in (2, 3)]
     assert values(store.read("snapshots/transactions_2024-05-08"), "row_id") == [1]
 
 

@@ -39,7 +39,8 @@ def spellings(count: int, seed: int) -> list[str]:
         key = dice.choice(keys[-12:])
         for _ in range(dice.choice([1, 1, 1, 2])):
             cut = dice.randrange(len(key) + 1)
-            key = key[:cut] + dice.choice(["", "a", "B", "é", "市", "\U00010428", " ", "7"]) + key[cut + dice.randrange(2) :]
+            inserted = dice.choice(["", "a", "B", "é", "市", "\U00010428", " ", "7"])
+            key = key[:cut] + inserted + key[cut + dice.randrange(2) :]
         keys += [key] * (key not in keys)
     return keys + ["", "short", "short!"]
 
@@ -78,7 +79,8 @@ def test_categories_spread_along_the_shortest_chain_within_a_household(spark):
         known_rows += [mapping(key, category, household) for key, category in known.items()]
         neighbours = {key: [other for other in keys if linked(key, other)] for key in keys}
         for key in keys[25:]:
-            reached = [(hops, known[other]) for other, hops in distances([key], neighbours.get).items() if other in known]
+            reachable = distances([key], neighbours.get)
+            reached = [(hops, known[other]) for other, hops in reachable.items() if other in known]
             hops, category = min(reached, default=(None, None))
             unknown_rows.append(mapping(key, None, household))
             expected.append((household, key, category, hops))

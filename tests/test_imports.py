@@ -79,7 +79,7 @@ def test_a_second_run_writes_nothing(spark, household_dir, imported):
 
 
 @pytest.mark.parametrize("stop_at", [outputs.MERCHANT_MAP, outputs.LEDGER, outputs.CONSUMED_FILES])
-def test_a_rerun_after_a_stop_ends_with_the_same_outputs(spark, household_dir, imported, tmp_path, monkeypatch, stop_at):
+def test_a_rerun_after_a_stop_gives_the_same_outputs(spark, household_dir, imported, tmp_path, monkeypatch, stop_at):
     write_table = Store._write
 
     def stopping(store, write):
@@ -102,7 +102,8 @@ def test_a_late_correction_releases_the_queue_and_is_learned(spark, household_di
     run_import(ledger, card_import(tables, corrections=typed))
     assert ledger.store.read(outputs.REVIEW_QUEUE).isEmpty()
     assert ("riddle 9", "home") in values(ledger.read(), "business_or_person_original", "category")
-    assert values(ledger.store.read(outputs.MERCHANT_MAP), "business_or_person") == ["bistro", "grocer", "riddle ", "shop "]
+    mapped = values(ledger.store.read(outputs.MERCHANT_MAP), "business_or_person")
+    assert mapped == ["bistro", "grocer", "riddle ", "shop "]
     assert ledger.store.read(snapshot_table(DAY)).count() == 6
 
 

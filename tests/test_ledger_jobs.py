@@ -40,11 +40,13 @@ def test_a_missing_ledger_is_an_error_until_one_is_created(spark, store):
 
 
 def test_merging_twice_equals_merging_once(spark, ledger_of):
-    ledger = ledger_of(ledger_row(1), ledger_row(2, "gift", None), ledger_row(3, "gift", None), ledger_row(4, txn_date=None))
+    pasted_twice = [ledger_row(2, "gift", None), ledger_row(3, "gift", None)]
+    ledger = ledger_of(ledger_row(1), *pasted_twice, ledger_row(4, txn_date=None))
     incoming = batches(spark, batch_row(1, category="dining"), batch_row(2, "new"), batch_row(3, "bad", category="car"))
     for _ in range(2):
         merge_batches(ledger, incoming)
-        assert values(ledger.read(), "business_or_person", "category") == [("gift", "home"), ("new", "home"), ("shop", "dining")]
+        merged = values(ledger.read(), "business_or_person", "category")
+        assert merged == [("gift", "home"), ("new", "home"), ("shop", "dining")]
         for quarantine, expected in [
             (outputs.REJECTED_LEDGER_ROWS, (4, ["txn_date"], ["missing"])),
             (outputs.REJECTED_BATCH_ROWS, (3, ["category"], ["vocabulary"])),
@@ -55,7 +57,8 @@ def test_merging_twice_equals_merging_once(spark, ledger_of):
 @pytest.mark.parametrize(("key", "rows"), [(LEDGER_KEY, 2), (FULL_LEDGER_KEY, 4)])
 def test_the_full_key_tells_cards_and_credits_apart(spark, ledger_of, key, rows):
     ledger = ledger_of(ledger_row(1), ledger_row(2, "aunt", None, credit=Decimal(10)), key=key)
-    merge_batches(ledger, batches(spark, batch_row(1, card_number=2222), batch_row(2, "aunt", None, credit=Decimal(20))))
+    incoming = batches(spark, batch_row(1, card_number=2222), batch_row(2, "aunt", None, credit=Decimal(20)))
+    merge_batches(ledger, incoming)
     assert ledger.read().count() == rows
 
 
@@ -137,5 +140,6 @@ def test_recategorizing_changes_nothing_but_the_reported_categories(spark, awkwa
     changes = dict(values(maintenance.recategorize(ledger, tables.corrections), "row_id", "new_category"))
     assert changes
     assert values(ledger.stored().drop("category")) == values(tables.history.drop("category"))
-    assert dict(values(ledger.stored(), "row_id", "category")) == dict(values(tables.history, "row_id", "category")) | changes
+    before, after = (dict(values(rows, "row_id", "category")) for rows in (tables.history, ledger.stored()))
+    assert after == before | changes
     assert maintenance.recategorize(ledger, tables.corrections).isEmpty()

@@ -1,7 +1,6 @@
 """The models on held-out data, and the guarantee that what is held out does not reach them."""
 
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -52,7 +51,9 @@ def test_later_categories_do_not_reach_the_classifier(spark, tmp_path):
 def test_the_first_suggestion_is_mostly_what_people_chose(spark, folder):
     suggested = models.suggest_unknown_categories(spark, folder).toPandas().sort_values([*MERCHANT, "choice_no"])
     first = suggested[suggested.choice_no == 1]
-    requests = f"WITH {CATEGORY_STEPS} SELECT household_id, business_or_person, human_category FROM requests NATURAL LEFT JOIN by_human"
+    requests = f"""
+        WITH {CATEGORY_STEPS}
+        SELECT household_id, business_or_person, human_category FROM requests NATURAL LEFT JOIN by_human"""
     assert set(first[[*MERCHANT, "human_category"]].itertuples(index=False)) == set(duck(folder, requests).fetchall())
     assert list(suggested.choice_no) == [1, 2, 3] * len(first)
     assert not suggested.duplicated([*MERCHANT, "suggested_category"]).any()
@@ -90,7 +91,8 @@ def test_the_forecast_beats_the_last_quarter_and_zero(spark, folder):
         FROM transaction_history WHERE debit IS NOT NULL AND category IN (FROM vocabulary)
         GROUP BY ALL HAVING bool_or(year(txn_date) = 2023)"""
     assert values(forecast.drop("forecast_spend")) == sorted(duck(folder, facts).fetchall())
-    previous, actual, predicted = np.array(values(forecast, "previous_spend", "actual_spend", "forecast_spend"), float).T
+    amounts = values(forecast, "previous_spend", "actual_spend", "forecast_spend")
+    previous, actual, predicted = np.array(amounts, float).T
     assert (predicted >= 0).all()
     assert np.abs(predicted - actual).sum() <= 0.9 * min(np.abs(previous - actual).sum(), np.abs(actual).sum())
 
@@ -116,7 +118,8 @@ def test_segments_are_tight_and_households_are_in_the_nearest(spark, folder):
     assert list(means.index) == [0, 1, 2, 3, 4]
     squared = ((profiles.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert (squared.argmin(axis=1) == segments.segment_no).mean() >= 0.95
-    assert squared[np.arange(len(squared)), segments.segment_no].sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    overall = ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert squared[np.arange(len(squared)), segments.segment_no].sum() <= 0.7 * overall
 
 
 @pytest.mark.parametrize("households", [1, 3])

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spend_ledger.operators import keyed, vocabulary
+from spend_ledger.operators import keyed, ledger, vocabulary
 from spend_ledger.plans import cards, cash, categories, reports
-from tests.support import values
+from spend_ledger.schemas import IMPORT_BATCHES, TRANSACTION_HISTORY
+from tests.support import batch_row, ledger_row, table, values
 
 
 def final_plan(rows) -> str:
@@ -49,6 +50,30 @@ def test_a_hot_join_key_is_split_even_between_two_aggregates(lopsided, configure
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count"))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, lopsided, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left = lopsided.withColumn("key", F.when(F.col("id") % 5 != 1, F.col("key")))
+    right = spark.range(3000).select((F.col("id") % 2000).cast("int").alias("key"), F.col("id").alias("value"))
+    assert values(keyed.salted_join(left, right, ["key"], how, limit=1000)) == values(left.join(right, "key", how))
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, lopsided, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joined = keyed.salted_join(lopsided, spark.range(5000).toDF("key"), ["key"], limit=200)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < lopsided.count() / 5
+
+
+@pytest.mark.parametrize(("small_merge_rows", "broadcast"), [(2, True), (1, False)])
+def test_a_merge_broadcasts_only_keys_that_it_has_counted(spark, monkeypatch, small_merge_rows, broadcast):
+    monkeypatch.setattr(ledger, "SMALL_MERGE_ROWS", small_merge_rows)
+    stored = table(spark, TRANSACTION_HISTORY, [ledger_row(1, "kept"), ledger_row(2, "gift", None)])
+    incoming = table(spark, IMPORT_BATCHES, [batch_row(1, "gift", None, category="dining"), batch_row(2, "new")])
+    merged = ledger.merge_into_unique(ledger.rank_stored_rows(stored), ledger.rank_batch_rows(incoming))
+    assert values(merged, "business_or_person", "category") == [("gift", "dining"), ("kept", "home"), ("new", "home")]
+    assert ("BroadcastExchange" in final_plan(merged)) == broadcast
+
+
 def test_join_keys_of_different_width_still_match(spark):
     narrow = spark.range(5).select(F.col("id").cast("int"))
     assert keyed.skew_join(spark.range(5), narrow, ["id"]).count() == 5
@@ -62,7 +87,9 @@ def test_an_oversized_vocabulary_is_refused(spark):
     assert vocabulary.Vocabulary.from_table(listed.withColumn("category", F.lit("home"))).categories == ["home"]
 
 
-@pytest.mark.parametrize("query", [cards.read_card_statements, cash.validate_cash_entries, categories.categorize_purchases])
+@pytest.mark.parametrize(
+    "query", [cards.read_card_statements, cash.validate_cash_entries, categories.categorize_purchases]
+)
 def test_parsing_and_categorising_stay_in_the_jvm(spark, sample_dir, query):
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", final_plan(query(spark, sample_dir)))
 

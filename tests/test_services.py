@@ -60,7 +60,8 @@ def test_landed_fetches_can_be_audited(spark, store):
         number = int(payload.get("start_cursor", 0))
         if url == "broken" and number:
             return 500, None
-        return 200, json.dumps({"results": [{"id": str(number)}], "next_cursor": str(number + 1) if number < 2 else None})
+        following = str(number + 1) if number < 2 else None
+        return 200, json.dumps({"results": [{"id": str(number)}], "next_cursor": following})
 
     accounts = spark.createDataFrame([(1, "whole"), (2, "broken")], "household_id long, url string")
     for _ in range(2):
@@ -73,7 +74,7 @@ def test_landed_fetches_can_be_audited(spark, store):
 
 def test_the_chat_classifier_sends_instruction_and_description():
     client, received = scripted((429, ""), (200, '{"choices": [{"message": {"content": "Dining"}}]}'), (400, ""))
-    classify = ChatClassifier("https://chat.invalid", "small", "Be brief.", lambda: {"Authorization": "x"}, client=client)
+    classify = ChatClassifier("https://chat.invalid", "small", "Be brief.", lambda: {"Key": "x"}, client=client)
     assert classify("100% café 12") == "Dining"
     system, user = received[-1][2]["messages"]
     assert system == {"role": "system", "content": "Be brief."} and "'100% café 12'" in user["content"]

@@ -27,7 +27,8 @@ def test_records_are_what_a_csv_writer_was_given(spark, downloads):
         files.append(statement_file(file_id, file_bytes=content.getvalue().encode("latin-1")))
         for row_no, record in enumerate(filter(None, records), 1):
             padded = record + [""] * len(header)
-            expected.append((file_id, row_no, *[padded[header.index(name)] or None for name in STATEMENT_HEADINGS.values()]))
+            fields = [padded[header.index(name)] or None for name in STATEMENT_HEADINGS.values()]
+            expected.append((file_id, row_no, *fields))
     read = statements.read_records(table(spark, STATEMENT_FILES, files))
     assert values(read, "file_id", "row_no", *STATEMENT_FIELDS.names) == expected
 
@@ -64,8 +65,10 @@ def test_a_long_file_with_a_huge_field_is_read_whole_and_in_order(spark):
 
 
 def test_another_issuers_headings(spark):
-    files = table(spark, STATEMENT_FILES, [statement_file(1, line("SHOP"), header=HEADER.replace("Description", "Payee"))])
-    assert values(statements.read_records(files, STATEMENT_HEADINGS | {"description": "Payee"}), "description") == ["SHOP"]
+    content = "\n".join([HEADER.replace("Description", "Payee"), line("CAFÉ")]).encode("utf-8-sig")
+    files = table(spark, STATEMENT_FILES, [statement_file(1, file_bytes=content)])
+    layout = statements.Layout(STATEMENT_HEADINGS | {"description": "Payee"}, "UTF-8")
+    assert values(statements.read_records(files, layout), "description") == ["CAFÉ"]
 
 
 @pytest.mark.parametrize("name", ["export.csv", "Export (2) 100%.CSV"])

@@ -25,7 +25,7 @@ def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, store):
 
 def test_a_write_that_fails_midway_publishes_no_table(spark, store):
     store.commit([Write("first", spark.range(1))])
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
         store.commit([Write("first", spark.range(5)), Write("second", failing)])
     for reader in (store, store.reopen()):
