@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # A stray quote in mid-field is thus ordinary text, and cannot swallow the records after it.
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_ENDS = r"(?:\r?\n)*+"
 
 
 def first_line(text: Column) -> Column:
@@ -22,7 +23,12 @@ def first_line(text: Column) -> Column:
 
 def records(text: Column) -> Column:
     """Split at the line ends outside quotes, skipping empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(rf"\G{_LINE_ENDS}({_RECORD})"), 1)
+
+
+def runs(text: Column, size: int) -> Column:
+    """Cut a text into pieces of ``size`` whole records each, but for the last."""
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_LINE_ENDS}{_RECORD}){{1,{size}}}+"), 0)
 
 
 def fields(record: Column) -> Column:

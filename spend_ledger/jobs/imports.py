@@ -37,6 +37,19 @@ class Intake:
     writes: Sequence[Write] = ()
 
 
+def _pending(store: Store, consumed: str, deliveries: DataFrame, key: Sequence[str], received: str) -> DataFrame:
+    """The deliveries that are not consumed yet.
+
+    The oldest of them is found from the ids alone. A filter on its time then reaches the scan, so
+    that the content of everything older is neither read nor shuffled.
+    """
+    if consumed not in store:
+        return deliveries
+    oldest = store.unseen(consumed, deliveries, key).agg(F.min(F.unix_micros(received))).first()[0]
+    since = F.timestamp_micros(F.lit(oldest).cast("long"))
+    return store.unseen(consumed, deliveries.where(F.col(received) >= since), key)
+
+
 @dataclass(frozen=True)
 class CardImport:
     """Statement files to import, with the logged model replies and people's corrections.
@@ -54,7 +67,7 @@ class CardImport:
 
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
         store, vocabulary = ledger.store, ledger.vocabulary
-        files = store.unseen(outputs.CONSUMED_FILES, self.files, FILE)
+        files = _pending(store, outputs.CONSUMED_FILES, self.files, FILE, "arrived_at")
         readings = [statements.discover(files, self.layout), statements.read_records(files, self.layout)]
         verdicts, records = map_concurrently(store.spark, scratch.stage, readings)
 
@@ -105,7 +118,7 @@ class CashImport:
 
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
         store, checks = ledger.store, cash.entry_checks(ledger.vocabulary)
-        responses = store.unseen(outputs.CONSUMED_RESPONSES, self.responses, ["response_id"])
+        responses = _pending(store, outputs.CONSUMED_RESPONSES, self.responses, ["response_id"], "fetched_at")
         unpacked = scratch.stage(cash_pages.unpack(cash_pages.parse_responses(responses)))
         entries = cash_pages.entries_of(unpacked)
         rows = cash.to_ledger_rows(checks.accepted(entries))

@@ -12,6 +12,8 @@ from spend_ledger.session import Scratch
 # Shorter names are too often one letter away from a different merchant.
 MIN_STEM_LENGTH = 8
 
+_BLOCK_LETTERS = 128
+
 _SPELLING = ("household_id", "node")
 
 
@@ -31,22 +33,41 @@ def _pattern(first: Column, second: Column) -> Column:
     return F.struct(first.alias("first"), second.alias("second"))
 
 
+def _wildcard_patterns(nodes: DataFrame) -> DataFrame:
+    """Every way to put one wildcard on a stem's letters or between them, as a 128-bit hash.
+
+    A pattern is hashed as the block that holds its wildcard, and a digest of what lies around that
+    block. The digest is shared by the whole block, which keeps very long names cheap.
+    """
+    text, start, replaced = F.col("stem"), F.col("start"), F.col("replaced")
+    block, cut = F.col("block"), F.col("cut")
+    width = _BLOCK_LETTERS - 1 + replaced
+    head, tail = F.left(block, cut), F.substr(block, cut + replaced + 1)
+    return (
+        nodes.select("*", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK_LETTERS))).alias("start"))
+        .select("*", F.explode(F.lit([0, 1])).alias("replaced"))
+        .select(
+            "node",
+            replaced,
+            F.substr(text, start + 1, width).alias("block"),
+            F.xxhash64(F.left(text, start), F.substr(text, start + width + 1)).alias("around"),
+        )
+        .where(F.length(block) >= replaced)
+        .repartition(nodes.sparkSession.sparkContext.defaultParallelism, "node", "around")
+        .select("*", F.explode(F.sequence(F.lit(0), F.length(block) - replaced)).alias("cut"))
+        .withColumns({"first": F.xxhash64("around", head, tail), "second": F.xxhash64(tail, head, "around")})
+    )
+
+
 def _shared_patterns(nodes: DataFrame) -> DataFrame:
     """``pattern, hub, node`` for each wildcard pattern that two or more stems match.
 
-    A stem matches the patterns that put a wildcard on one of its letters or between two. Stems
-    share a pattern exactly if they are at most one edit apart, so the stems of a pattern are all
-    linked and no pair has to be formed or compared. They differ in a single letter, so the
-    alphabet bounds their number. Patterns travel as 128-bit hashes, however long the stem.
+    Stems share a pattern exactly if they are at most one edit apart, so the stems of a pattern are
+    all linked and no pair has to be formed or compared. They differ in a single letter, so the
+    alphabet bounds their number.
     """
-    text, cut = F.col("stem"), F.col("cut")
-    head = F.left(text, cut)
-    tails = [F.substr(text, cut + 1), F.substr(text, cut + 2)]
-    patterns = F.array(*[_pattern(F.xxhash64(head, tail), F.xxhash64(tail, head)) for tail in tails])
     return (
-        nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "node")
-        .select("*", F.explode(F.sequence(F.lit(0), F.length(text))).alias("cut"))
-        .select("node", F.inline(patterns))
+        _wildcard_patterns(nodes)
         .groupBy("first", "second")
         .agg(F.collect_set("node").alias("nodes"))
         .where(F.size("nodes") > 1)

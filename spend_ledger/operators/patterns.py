@@ -53,6 +53,7 @@ def net_spend(cleaned: DataFrame, refund_days: int = 90) -> DataFrame:
     movements = cleaned.where(debit.isNotNull() | (credit > 0)).withColumn("credit", F.when(debit.isNull(), credit))
     day = [*MERCHANT, "txn_date"]
     counted = count_occurrences(movements, [*day, "business_or_person_original", "debit", "credit"])
+    counted = Scratch(cleaned.sparkSession).stage(counted.drop("business_or_person_original"))
     lookback = Window.partitionBy(*MERCHANT).orderBy(F.unix_date("txn_date")).rangeBetween(-refund_days, 0)
     ceilings = (
         counted.groupBy(*day)
@@ -63,7 +64,8 @@ def net_spend(cleaned: DataFrame, refund_days: int = 90) -> DataFrame:
     )
     is_refund = F.coalesce(credit <= F.col("refundable"), F.lit(False))
     return (
-        skew_join(counted, ceilings, day, "left")
+        skew_join(counted.where(credit.isNotNull()), ceilings, day, "left")
+        .unionByName(counted.where(debit.isNotNull()), allowMissingColumns=True)
         .groupBy("household_id", month_start("txn_date").alias("month_start"))
         .agg(
             total(debit * times).alias("gross_spend"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from spend_ledger.functions import csv_text
 from spend_ledger.schemas import STATEMENT_HEADINGS
 
-# A large file leaves its first task in runs of this many records.
+# A file above this size leaves its first task in runs of so many records.
+_SMALL_FILE_BYTES = 1 << 17
 _RECORDS_PER_RUN = 2_000
 
 _INBOX_LISTING = "path string, modificationTime timestamp, length long, content binary, household_id long"
@@ -93,21 +94,25 @@ def rejected_files(discovered: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
     """One row of text fields per data record of the accepted files, numbered by ``row_no``.
 
-    Columns are matched by heading, file by file. The task that holds a file only finds its
-    record boundaries; the records are then spread over the cluster for all further work.
+    Columns are matched by heading, file by file. The task that holds a large file only cuts it
+    into runs of records, which are spread over the cluster for all further work.
     """
-    origin, header = ("file_id", "household_id", "arrived_at"), F.col("header")
+    origin, header, text = ("file_id", "household_id", "arrived_at"), F.col("header"), layout.text()
+    is_small = F.octet_length("file_bytes") <= _SMALL_FILE_BYTES
+    runs = F.when(is_small, F.array(text)).otherwise(csv_text.runs(text, _RECORDS_PER_RUN))
     records = (
         _with_header(files.where(_named_csv()), layout)
         .where(F.size(layout.lacking(header)) == 0)
         .withColumn("positions", layout.positions(header))
-        .select(*origin, "positions", F.posexplode(csv_text.records(layout.text())).alias("row_no", "record"))
+        .select(*origin, "positions", F.posexplode(runs).alias("run_no", "run"))
+        .repartition("file_id", "run_no")
+        .select("*", F.posexplode(csv_text.records(F.col("run"))).alias("place", "record"))
+        .withColumn("row_no", F.col("run_no").cast("long") * _RECORDS_PER_RUN + F.col("place"))
         .where(F.col("row_no") > 0)
-        .repartition("file_id", F.floor(F.col("row_no") / _RECORDS_PER_RUN))
         .withColumn("fields", csv_text.fields(F.col("record")))
     )
     values = [
         csv_text.field_value(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(layout.headings)
     ]
-    return records.select("file_id", F.col("row_no").cast("long"), "household_id", "arrived_at", *values)
+    return records.select("file_id", "row_no", "household_id", "arrived_at", *values)

@@ -1,7 +1,7 @@
 """Keeping the ledger current as files and responses arrive.
 
 Each micro-batch is an ordinary import that upserts. Input that the store has consumed is skipped,
-so neither a replayed batch nor a second delivery of the same file changes anything.
+so neither a replayed batch nor a later delivery of the same file changes anything.
 """
 
 from dataclasses import replace

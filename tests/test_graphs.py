@@ -58,7 +58,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert values(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
-def test_alias_groups(spark):
+@pytest.mark.parametrize("block_letters", [1, 3, 128])
+def test_alias_groups(spark, monkeypatch, block_letters):
+    monkeypatch.setattr(aliases, "_BLOCK_LETTERS", block_letters)
     keys = spellings(150, seed=1)
     neighbours = {key: [other for other in keys if linked(key, other)] for key in keys}
     groups = {key: distances([key], neighbours.get) for key in keys}

@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spend_ledger.plans import cards, cards_sql
 from spend_ledger.schemas import STATEMENT_FIELDS, STATEMENT_FILES, STATEMENT_HEADINGS
 from spend_ledger.sources import statements
-from tests.support import HEADER, line, statement_file, table, values
+from tests.support import HEADER, assert_matches_sql, line, statement_file, table, values
 
 _FIELD = st.text('a",\n\r\\ \t\x85é\0', max_size=5)
 _FILE = st.tuples(
@@ -64,6 +65,12 @@ def test_a_long_file_with_a_huge_field_is_read_whole_and_in_order(spark):
     assert read == [*((number, f"N{number}") for number in range(1, 9000)), (9000, huge.replace('""', '"'))]
 
 
+def test_runs_may_end_at_any_record(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(statements, "_SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(statements, "_RECORDS_PER_RUN", 2)
+    assert_matches_sql(cards.read_card_statements(spark, awkward_dir), awkward_dir, cards_sql.READ_CARD_STATEMENTS)
+
+
 def test_another_issuers_headings(spark):
     content = "\n".join([HEADER.replace("Description", "Payee"), line("CAFÉ")]).encode("utf-8-sig")
     files = table(spark, STATEMENT_FILES, [statement_file(1, file_bytes=content)])
