@@ -1,35 +1,78 @@
 """Run a job from a scheduler: ``python -m spend_ledger``, or this file under ``spark-submit``."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from spend_ledger.jobs import exports, outputs
 from spend_ledger.jobs.adopt import adopt_files
-from spend_ledger.jobs.imports import CardImport, consolidate, open_ledger
+from spend_ledger.jobs.imports import OPTIONAL_TABLES, CardImport, consolidate, open_ledger
+from spend_ledger.jobs.merchants import record_corrections
 from spend_ledger.session import build_session
+from spend_ledger.sources.csv_files import read_worksheets
 from spend_ledger.sources.statements import read_inbox
 from spend_ledger.sources.store import Store
 from spend_ledger.sources.tables import Tables
 from spend_ledger.streaming.ingest import ingest_statements
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spend_ledger")
-    jobs = parser.add_subparsers(dest="job", required=True)
-    adopt = jobs.add_parser("adopt", help="start a store from households' own ledger and merchant files")
-    run = jobs.add_parser("import", help="import new cash responses and card statements")
-    follow = jobs.add_parser("follow", help="upsert the statements that have reached the inbox since the last start")
-    export = jobs.add_parser("export", help="write the ledger and the merchant map as CSV")
-    for job in (adopt, run, follow, export):
-        job.add_argument("--store", required=True, help="folder of the output tables")
-    for job in (run, follow, export):
-        job.add_argument("--tables", required=True, help="folder of the input tables")
-    for job in (run, follow):
-        job.add_argument("--inbox", required=job is follow, help="folder of household_id=<id>/*.csv statements")
-        job.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="names the backup")
-    adopt.add_argument("--histories", required=True, help="folder of household_id=<id>/*.csv ledgers")
-    adopt.add_argument("--merchants", required=True, help="folder of household_id=<id>/*.csv merchant maps")
+def _adopt(spark: SparkSession, given: Namespace) -> None:
+    """Start a store from households' own ledger and merchant files."""
+    histories, merchants = (read_inbox(spark, folder, given.household) for folder in (given.histories, given.merchants))
+    adopt_files(Store(spark, given.store), histories, merchants)
+
+
+def _import(spark: SparkSession, given: Namespace) -> None:
+    """Import new cash responses and card statements."""
+    consolidate(spark, given.tables, given.store, given.run_date, given.inbox, given.household)
+
+
+def _follow(spark: SparkSession, given: Namespace) -> None:
+    """Upsert the statements that have reached the inbox since the last start."""
+    tables = Tables(spark, given.tables, OPTIONAL_TABLES)
+    files = read_inbox(spark, given.inbox, given.household, streaming=True)
+    source = CardImport(files, tables.replies, tables.corrections, given.run_date)
+    ingest_statements(open_ledger(tables, given.store), source)
+
+
+def _export(spark: SparkSession, given: Namespace) -> None:
+    """Write the ledger, the merchant map and a worksheet of the review queue as CSV."""
+    ledger = open_ledger(Tables(spark, given.tables, OPTIONAL_TABLES), given.store)
+    exports.export_ledger(ledger.store, ledger.stored(), ledger.vocabulary)
+    exports.export_merchant_map(ledger.store, ledger.store.read(outputs.MERCHANT_MAP))
+    if outputs.REVIEW_QUEUE in ledger.store:
+        exports.export_worksheet(ledger.store)
+
+
+def _correct(spark: SparkSession, given: Namespace) -> None:
+    """Record the categories typed into worksheets, for the next import to apply."""
+    record_corrections(Store(spark, given.store), read_worksheets(spark, given.worksheets))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="spend_ledger")
+    jobs = parser.add_subparsers(required=True)
+
+    def job(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        options = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.add_argument("--store", required=True, help="folder of the output tables")
+        options.set_defaults(run=run)
+        return options
+
+    adopt, batch, follow = job("adopt", _adopt), job("import", _import), job("follow", _follow)
+    export, correct = job("export", _export), job("correct", _correct)
+    for options in (batch, follow, export):
+        options.add_argument("--tables", required=True, help="folder of the input tables")
+    for options in (batch, follow):
+        options.add_argument("--inbox", required=options is follow, help="folder of statement files")
+        options.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="names the backup")
+    for options in (adopt, batch, follow):
+        options.add_argument("--household", type=int, help="owner of all files, if not in household_id=<id>/ folders")
+    adopt.add_argument("--histories", required=True, help="folder of ledger files")
+    adopt.add_argument("--merchants", required=True, help="folder of merchant map files")
+    correct.add_argument("--worksheets", required=True, help="a filled-in worksheet, or a folder of them")
     return parser
 
 
@@ -37,19 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job, and print where the tables that it changed were written."""
     given, spark = _parser().parse_args(argv), build_session()
     before = Store(spark, given.store)
-    if given.job == "adopt":
-        adopt_files(before.reopen(), read_inbox(spark, given.histories), read_inbox(spark, given.merchants))
-    elif given.job == "import":
-        consolidate(spark, given.tables, given.store, given.run_date, given.inbox)
-    elif given.job == "follow":
-        tables, files = Tables(spark, given.tables), read_inbox(spark, given.inbox, streaming=True)
-        source = CardImport(files, tables.replies, tables.corrections, given.run_date)
-        ingest_statements(open_ledger(tables, given.store), source)
-    else:
-        ledger = open_ledger(Tables(spark, given.tables), given.store)
-        exports.export_ledger(ledger.store, ledger.stored(), ledger.vocabulary)
-        exports.export_merchant_map(ledger.store, ledger.store.read(outputs.MERCHANT_MAP))
-
+    given.run(spark, given)
     after = before.reopen()
     print(f"published version {after.version}" if after.version > before.version else "nothing new")
     for table in after.tables():

@@ -8,11 +8,10 @@ patterns are possessive: they never backtrack and take linear time on any input.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is a quoted part, if it starts with one, and then anything up to a comma or line end.
-# A stray quote in mid-field is thus ordinary text, and cannot swallow the records after it.
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+"
+# Quoting starts only at the start of a field. A stray quote in mid-field is thus ordinary text,
+# and cannot swallow the records after it.
+_QUOTED = r'(?:"[^"]*+")++'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
 
 
@@ -33,7 +32,7 @@ def runs(text: Column, size: int) -> Column:
 
 def fields(record: Column) -> Column:
     """Split at the commas outside quotes. The fields keep their quotes; see :func:`field_value`."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"), 1)
 
 
 def field_value(field: Column) -> Column:

@@ -22,12 +22,17 @@ from spend_ledger.operators.classify import Classifier
 from spend_ledger.operators.keyed import union_all
 from spend_ledger.operators.ledger import rank_card_rows, rank_cash_rows
 from spend_ledger.operators.review import first_descriptions
-from spend_ledger.schemas import FILE, LEDGER_COLUMNS, LEDGER_KEY, MERCHANT_MAP, MODEL_REPLIES
+from spend_ledger.schemas import FETCH, FILE, LEDGER_COLUMNS, LEDGER_KEY, MERCHANT_MAP
 from spend_ledger.session import Scratch, map_concurrently
 from spend_ledger.sources import cash_pages, statements
 from spend_ledger.sources.store import Store, Write
 from spend_ledger.sources.tables import Tables
 
+# The input tables that an import can do without.
+OPTIONAL_TABLES = ("cash_pages", "merchant_map", "model_replies", "category_corrections")
+
+_RESPONSE = (*FETCH, "response_id")
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -37,6 +42,11 @@ class Intake:
     writes: Sequence[Write] = ()
 
 
+def _with_stored(store: Store, table: str, given: DataFrame) -> DataFrame:
+    """The given rows of a log, and those that other jobs have put into the store."""
+    return given.unionByName(store.read(table), allowMissingColumns=True) if table in store else given
+
+
 def _pending(store: Store, consumed: str, deliveries: DataFrame, key: Sequence[str], received: str) -> DataFrame:
     """The deliveries that are not consumed yet.
 
@@ -94,10 +104,9 @@ class CardImport:
 
     def _sources(self, ledger: Ledger) -> CategorySources:
         merchant_map = ledger.store.read(outputs.MERCHANT_MAP, or_empty=MERCHANT_MAP)
-        replies = self.replies.select(*MODEL_REPLIES.names)
-        if outputs.MODEL_REPLIES in ledger.store:
-            replies = replies.unionByName(ledger.store.read(outputs.MODEL_REPLIES))
-        return CategorySources(ledger.vocabulary, merchant_map, replies, self.corrections)
+        replies = _with_stored(ledger.store, outputs.MODEL_REPLIES, self.replies)
+        corrections = _with_stored(ledger.store, outputs.CORRECTIONS, self.corrections)
+        return CategorySources(ledger.vocabulary, merchant_map, replies, corrections)
 
     def _ask_classifier(self, ledger: Ledger, purchases: DataFrame) -> None:
         merchants = categorize(first_descriptions(purchases, ["file_id", "row_no"]), self._sources(ledger))
@@ -118,7 +127,7 @@ class CashImport:
 
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
         store, checks = ledger.store, cash.entry_checks(ledger.vocabulary)
-        responses = _pending(store, outputs.CONSUMED_RESPONSES, self.responses, ["response_id"], "fetched_at")
+        responses = _pending(store, outputs.CONSUMED_RESPONSES, self.responses, _RESPONSE, "fetched_at")
         unpacked = scratch.stage(cash_pages.unpack(cash_pages.parse_responses(responses)))
         entries = cash_pages.entries_of(unpacked)
         rows = cash.to_ledger_rows(checks.accepted(entries))
@@ -128,7 +137,7 @@ class CashImport:
         writes = [
             store.extend(outputs.REJECTED_RESPONSES, cash_pages.failures_of(unpacked)),
             store.extend(outputs.REJECTED_CASH_ENTRIES, checks.rejected(entries)),
-            store.extend(outputs.CONSUMED_RESPONSES, responses.select("response_id")),
+            store.extend(outputs.CONSUMED_RESPONSES, responses.select(*_RESPONSE)),
         ]
         if no_rows:
             return Intake(writes=writes)
@@ -165,15 +174,18 @@ def consolidate(
     store_root: str,
     run_date: date,
     inbox: str | None = None,
+    household_id: int | None = None,
     classifier: Classifier | None = None,
 ) -> Ledger:
     """The entry point: import cash and cards from the tables in ``data_dir`` into the store at ``store_root``.
 
-    Statements come from the folder ``inbox`` if one is given, else from the table of statement files.
+    Statements come from the table of statement files, or else from the folder ``inbox``, which
+    belongs to one household if ``household_id`` is given. Cash responses that were fetched into
+    the store are imported too.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, OPTIONAL_TABLES)
     ledger = open_ledger(tables, store_root)
-    files = statements.read_inbox(spark, inbox) if inbox else tables.statement_files
-    card_import = CardImport(files, tables.replies, tables.corrections, run_date, classifier)
-    run_import(ledger, CashImport(tables.cash_pages), card_import)
+    files = statements.read_inbox(spark, inbox, household_id) if inbox else tables.statement_files
+    cash_import = CashImport(_with_stored(ledger.store, outputs.CASH_PAGES, tables.cash_pages))
+    run_import(ledger, cash_import, CardImport(files, tables.replies, tables.corrections, run_date, classifier))
     return ledger

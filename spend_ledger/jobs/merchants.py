@@ -9,7 +9,7 @@ from spend_ledger.operators.classify import Classifier, ask
 from spend_ledger.operators.ledger import ledger_checks
 from spend_ledger.operators.review import instruction
 from spend_ledger.operators.vocabulary import Vocabulary
-from spend_ledger.schemas import MERCHANT, MERCHANT_MAP, MODEL_REPLIES
+from spend_ledger.schemas import CATEGORY_CORRECTIONS, MERCHANT, MERCHANT_MAP, MODEL_REPLIES
 from spend_ledger.session import Scratch
 from spend_ledger.sources.store import Store, Write
 
@@ -36,6 +36,14 @@ def classify_requests(
     store.commit([store.extend(outputs.MODEL_REPLIES, replies.select(*MODEL_REPLIES.names))])
 
 
+def record_corrections(store: Store, typed: DataFrame) -> None:
+    """Log ``household_id, business_or_person, typed_category`` rows as they are. The next import applies them."""
+    entries = typed.withColumns(
+        {"correction_id": store.fresh_ids(outputs.CORRECTIONS, "correction_id"), "entered_at": F.current_timestamp()}
+    )
+    store.commit([store.extend(outputs.CORRECTIONS, entries.select(*CATEGORY_CORRECTIONS.names))])
+
+
 def map_update(store: Store, categorized: DataFrame, vocabulary: Vocabulary) -> Write:
     """The write that saves newly settled merchants. ``categorized`` must come from the store's own map.
 

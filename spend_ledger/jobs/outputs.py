@@ -7,6 +7,7 @@ RELEASED_PURCHASES = "released_purchases"
 CLASSIFIER_REQUESTS = "classifier_requests"
 CLASSIFIER_INSTRUCTION = "classifier_instruction"
 MODEL_REPLIES = "model_replies"
+CORRECTIONS = "category_corrections"
 CASH_PAGES = "cash_pages"
 ADMITTED_BATCHES = "admitted_batches"
 BATCH_VERDICTS = "batch_verdicts"
@@ -30,3 +31,4 @@ UNEXPORTED_ROWS = "quarantine/unexported_rows"
 SNAPSHOTS = "snapshots"
 LEDGER_EXPORT = "exports/ledger"
 MERCHANT_MAP_EXPORT = "exports/merchant_map"
+WORKSHEET_EXPORT = "exports/review_worksheet"

@@ -58,6 +58,17 @@ def judge_answers(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return replies.withColumn("label", normalize_label(F.col("answer"))).withColumn("verdict", verdict)
 
 
+def worksheet(queue: DataFrame) -> DataFrame:
+    """The review queue as one line per merchant: what a person needs to see, and a blank to fill in."""
+    latest = F.max(F.struct("txn_date", "business_or_person_original", "category_original")).alias("latest")
+    return (
+        queue.groupBy(*MERCHANT, "reason")
+        .agg(latest, F.count("*").alias("purchases"), total("debit").alias("spend"))
+        .select(*MERCHANT, "latest.*", "purchases", "spend", "reason")
+        .withColumn("typed_category", F.lit(None).cast("string"))
+    )
+
+
 def _entries(corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each correction's ``place`` in time and, if it names an allowed category, its ``choice``."""
     place = F.struct("entered_at", "correction_id").alias("place")

@@ -46,6 +46,13 @@ def read_categories(spark: SparkSession, location: str) -> DataFrame:
     return require_columns(listed, SPEND_CATEGORIES).select(*SPEND_CATEGORIES.names)
 
 
+def read_worksheets(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of review worksheets on which somebody has typed a category."""
+    sheets = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(location)
+    filled = sheets.where(F.col("typed_category").isNotNull()).fillna({"business_or_person": ""})
+    return filled.select(F.col("household_id").cast("long"), "business_or_person", "typed_category")
+
+
 def in_reading_order(ledger: DataFrame) -> DataFrame:
     """Sort ledger rows for export. A large household continues over as many files as it needs."""
     return ledger.orderBy(*reading_order()).select(*LEDGER_COLUMNS)

@@ -13,7 +13,7 @@ from spend_ledger.schemas import STATEMENT_HEADINGS
 _SMALL_FILE_BYTES = 1 << 17
 _RECORDS_PER_RUN = 2_000
 
-_INBOX_LISTING = "path string, modificationTime timestamp, length long, content binary, household_id long"
+_INBOX_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -36,17 +36,20 @@ class Layout:
 CARD_STATEMENT = Layout(STATEMENT_HEADINGS, "ISO-8859-1")
 
 
-def read_inbox(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per file in ``<folder>/household_id=<id>/``, as a table or as a stream.
+def read_inbox(spark: SparkSession, folder: str, household_id: int | None = None, streaming: bool = False) -> DataFrame:
+    """One row per file in ``<folder>/household_id=<id>/``, or in ``folder`` itself for one given household.
 
     A file is identified by its path and modification time. Spark skips empty files and names that
     start with a dot or an underscore, and a stream takes each path only once.
     """
-    reader = spark.readStream if streaming else spark.read
-    listing = reader.format("binaryFile").schema(_INBOX_LISTING).load(folder)
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    if household_id is None:
+        listing = reader.schema(f"{_INBOX_LISTING}, household_id long").load(folder)
+    else:
+        listing = reader.schema(_INBOX_LISTING).load(folder).withColumn("household_id", F.lit(household_id))
     return listing.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        "household_id",
+        F.col("household_id").cast("long"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("file_bytes"),

@@ -9,6 +9,7 @@ versions stay readable, and the folders of a stopped run are simply never listed
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ from spend_ledger.sources.csv_files import read_csv, write_csv
 # A table that grows by parts is rewritten as one when it has this many.
 MAX_PARTS = 32
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTable(LookupError):
     """A table was never written and has no seed."""
@@ -167,6 +170,7 @@ class Store:
         if files.exists(final) or not files.rename(draft, final):
             raise ConcurrentWrite(f"Version {manifest['version']} of {self.root} already exists.")
         self._manifest = manifest
+        _log.info("Published version %d of %s", self.version, self.root)
 
     def _write(self, write: Write) -> str:
         folder = f"{write.table}/{self.next_part}-{uuid.uuid4().hex}"
@@ -177,6 +181,7 @@ class Store:
             write.rows.write.parquet(location)
         if write.check:
             write.check(self._scan([location], write.rows.schema, write.csv))
+        _log.info("Wrote %s to %s", write.table, location)
         return folder
 
     def _scan(self, locations: list[str], schema: StructType, csv: bool) -> DataFrame:

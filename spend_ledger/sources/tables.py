@@ -1,5 +1,6 @@
 """The input tables, as one Parquet dataset each in a common folder."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,29 @@ from spend_ledger import schemas
 from spend_ledger.operators.categorize import CategorySources
 from spend_ledger.operators.validation import require_columns
 from spend_ledger.operators.vocabulary import Vocabulary
+from spend_ledger.session import empty_table, hadoop_path
+from spend_ledger.sources.csv_files import read_categories
 
 
 class Tables:
-    """Opens ``<folder>/<table>.parquet`` on first use, and fails if it or one of its columns is missing."""
+    """Opens ``<folder>/<table>.parquet`` on first use, and fails if it or one of its columns is missing.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables named in ``optional`` count as empty while they do not exist. The hand-kept category
+    list may also be a CSV file, ``spend_categories.csv``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, optional: Collection[str] = ()):
         self.spark = spark
         self.folder = folder
+        self.optional = optional
+
+    def _exists(self, file_name: str) -> bool:
+        files, path = hadoop_path(self.spark, f"{self.folder}/{file_name}")
+        return files.exists(path)
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
+        if name in self.optional and not self._exists(f"{name}.parquet"):
+            return empty_table(self.spark, schema)
         return require_columns(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), schema)
 
     @cached_property
@@ -55,6 +69,8 @@ class Tables:
 
     @cached_property
     def categories(self) -> DataFrame:
+        if self._exists("spend_categories.csv"):
+            return read_categories(self.spark, f"{self.folder}/spend_categories.csv")
         return self._open("spend_categories", schemas.SPEND_CATEGORIES)
 
     @cached_property

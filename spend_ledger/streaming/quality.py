@@ -13,6 +13,7 @@ from spend_ledger.streaming.runner import drain
 
 VIOLATION_REPORT = "live/violation_report"
 
+_STATE_PARTITIONS = 4
 _REPORT = "arrival_day date, column_name string, rule string, violations long, first_row_id long, rows_checked long"
 
 
@@ -41,7 +42,7 @@ def track_violations(store: Store, rows: DataFrame) -> None:
         report = days.select("arrival_day", F.inline("tallies"), "rows_checked").where(F.col("violations") > 0)
         store.commit([Write(VIOLATION_REPORT, report)])
 
-    drain(counts, store, "violation_report", publish, output_mode="complete")
+    drain(counts, store, "violation_report", publish, output_mode="complete", state_partitions=_STATE_PARTITIONS)
 
 
 def violation_report(store: Store) -> DataFrame:

@@ -7,23 +7,38 @@ from pyspark.sql import DataFrame
 from spend_ledger.session import Scratch
 from spend_ledger.sources.store import Store, Write
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def drain(
-    stream: DataFrame, store: Store, job: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    job: str,
+    handle: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand all waiting input to ``handle``, batch by batch, and return when there is none left.
 
     The checkpoint lives in the store, so the two are moved, backed up and lost together. No job
-    sets a watermark: statements arrive years late and still count.
+    sets a watermark: statements arrive years late and still count. ``state_partitions`` spares a
+    small state from being kept in as many files as the session has shuffle partitions.
     """
-    (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{job}")
         .trigger(availableNow=True)
         .foreachBatch(handle)
-        .start()
-        .awaitTermination()
     )
+    # A query copies the session's settings as it starts.
+    settings = stream.sparkSession.conf
+    partitions = settings.get(_PARTITIONS)
+    settings.set(_PARTITIONS, state_partitions or partitions)
+    try:
+        query = writer.start()
+    finally:
+        settings.set(_PARTITIONS, partitions)
+    query.awaitTermination()
 
 
 def drain_exactly_once(
