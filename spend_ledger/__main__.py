@@ -26,7 +26,7 @@ def _adopt(spark: SparkSession, given: Namespace) -> None:
 
 def _import(spark: SparkSession, given: Namespace) -> None:
     """Import new cash responses and card statements."""
-    consolidate(spark, given.tables, given.store, given.run_date, given.inbox, given.household)
+    consolidate(spark, given.tables, given.store, given.run_date, given.inbox, given.household, upsert=given.upsert)
 
 
 def _follow(spark: SparkSession, given: Namespace) -> None:
@@ -70,6 +70,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="names the backup")
     for options in (adopt, batch, follow):
         options.add_argument("--household", type=int, help="owner of all files, if not in household_id=<id>/ folders")
+    batch.add_argument("--upsert", action="store_true", help="write only the new rows, not the whole ledger")
     adopt.add_argument("--histories", required=True, help="folder of ledger files")
     adopt.add_argument("--merchants", required=True, help="folder of merchant map files")
     correct.add_argument("--worksheets", required=True, help="a filled-in worksheet, or a folder of them")

@@ -176,6 +176,7 @@ def consolidate(
     inbox: str | None = None,
     household_id: int | None = None,
     classifier: Classifier | None = None,
+    upsert: bool = False,
 ) -> Ledger:
     """The entry point: import cash and cards from the tables in ``data_dir`` into the store at ``store_root``.
 
@@ -187,5 +188,6 @@ def consolidate(
     ledger = open_ledger(tables, store_root)
     files = statements.read_inbox(spark, inbox, household_id) if inbox else tables.statement_files
     cash_import = CashImport(_with_stored(ledger.store, outputs.CASH_PAGES, tables.cash_pages))
-    run_import(ledger, cash_import, CardImport(files, tables.replies, tables.corrections, run_date, classifier))
+    card_import = CardImport(files, tables.replies, tables.corrections, run_date, classifier)
+    run_import(ledger, cash_import, card_import, upsert=upsert)
     return ledger

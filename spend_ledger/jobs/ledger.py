@@ -24,8 +24,8 @@ from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, LEDGER_COLUMNS, LEDGER_KEY, TRANSACTION_HISTORY
 from spend_ledger.sources.store import MAX_PARTS, Store, Write
 
-# Spark's increasing ids stay below this bit; the bits above it tell a ledger's parts apart.
-_PART_BIT = 57
+# Spark's increasing ids stay below this bit; the bits above it tell the upserts apart.
+_UPSERT_BIT = 57
 
 _SCHEDULED_MERGE = "scheduled_merge"
 
@@ -76,21 +76,29 @@ class Ledger:
 
         They compete with earlier ones by precedence, so an old delivery that comes late loses.
         """
-        parts = len(self.store.parts(outputs.LEDGER))
         if not self._is_merged:
             return self.merge(ranked)
-        if parts >= MAX_PARTS:
+        if self._upserts + 1 >= MAX_PARTS:
             return self._rewrite(ranked, lambda stored: stored.drop("row_id"))
-        return [self._write(keep_winners(ranked, self.key), after_parts=parts)]
+        return [self._write(keep_winners(ranked, self.key), as_part=True)]
+
+    def compact(self) -> list[Write]:
+        """Fold the upserts in now, so that heavy reporting need not resolve them on every read."""
+        return [self.amend(self.stored())] if len(self.store.parts(outputs.LEDGER)) > 1 else []
 
     def amend(self, rows: DataFrame) -> Write:
-        """Replace the ledger by ``rows``, which come from :meth:`stored` with no key changed."""
+        """Replace the ledger by ``rows``, which come from :meth:`stored` with no key or id changed."""
         return Write(outputs.LEDGER, rows, notes=self.store.notes(outputs.LEDGER))
 
     @property
     def _merged_under(self) -> list[str] | None:
         return self.store.notes(outputs.LEDGER).get("key")
 
+    @property
+    def _upserts(self) -> int:
+        """How many upserts there have been since all rows were last numbered."""
+        return self.store.notes(outputs.LEDGER)["upserts"]
+
     @property
     def _is_merged(self) -> bool:
         return self._merged_under == list(self.key)
@@ -105,14 +113,15 @@ class Ledger:
             winners = keep_winners(valid.unionByName(ranked), self.key)
         return [self._write(winners), self.store.extend(outputs.REJECTED_LEDGER_ROWS, invalid)]
 
-    def _write(self, winners: DataFrame, after_parts: int = 0) -> Write:
-        row_id = F.monotonically_increasing_id() + (after_parts << _PART_BIT)
+    def _write(self, winners: DataFrame, as_part: bool = False) -> Write:
+        upserts = self._upserts + 1 if as_part else 0
+        row_id = F.monotonically_increasing_id() + (upserts << _UPSERT_BIT)
         return Write(
             outputs.LEDGER,
             winners.select(row_id.alias("row_id"), "*"),
-            part=self.store.next_part if after_parts else None,
+            part=self.store.next_part if as_part else None,
             check=self.checks.enforce,
-            notes={"key": list(self.key)},
+            notes={"key": list(self.key), "upserts": upserts},
         )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.ledger import Ledger
 from spend_ledger.operators.cash import stale_rows
-from spend_ledger.operators.review import restate_categories
-from spend_ledger.schemas import CASH_CARD, MERCHANT
+from spend_ledger.operators.review import category_changes
+from spend_ledger.schemas import CASH_CARD
 from spend_ledger.session import Scratch
 from spend_ledger.sources.cash_pages import parse_responses
 from spend_ledger.sources.store import Write
@@ -26,10 +26,10 @@ def remove_stale_cash(ledger: Ledger, responses: DataFrame) -> DataFrame:
 
 def recategorize(ledger: Ledger, corrections: DataFrame) -> DataFrame:
     """Restate past card purchases under the category that people last chose for their merchant."""
-    restated = restate_categories(ledger.stored(), corrections, ledger.vocabulary)
-    changes = restated.where(~F.col("new_category").eqNullSafe(F.col("category"))).select(
-        "row_id", *MERCHANT, "debit", F.col("category").alias("old_category"), "new_category"
-    )
-    rewritten = restated.withColumn("category", F.col("new_category")).drop("new_category")
-    ledger.store.commit([ledger.amend(rewritten), Write(outputs.RESTATED_ROWS, changes)])
+    stored = ledger.stored()
+    with Scratch(ledger.store.spark) as scratch:
+        changes = scratch.stage(category_changes(stored, corrections, ledger.vocabulary))
+        restated = stored.join(changes.select("row_id", "new_category"), "row_id", "left")
+        restated = restated.withColumn("category", F.coalesce("new_category", "category")).select(*stored.columns)
+        ledger.store.commit([ledger.amend(restated), Write(outputs.RESTATED_ROWS, changes)])
     return ledger.store.read(outputs.RESTATED_ROWS)

@@ -9,6 +9,7 @@ from spend_ledger.operators.cards import clean_purchases, number_occurrences, st
 from spend_ledger.operators.categorize import mapped_categories
 from spend_ledger.operators.keyed import skew_join, union_all
 from spend_ledger.operators.ledger import ledger_checks
+from spend_ledger.operators.prefilter import split_by_batch
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, FILE, LEDGER_KEY, MERCHANT
 
@@ -25,8 +26,10 @@ def reconcile_statements(rows: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(~F.col("invalid") & F.col("no_debit")).alias("no_debit_rows"),
         )
     )
-    stored = history.select(*LEDGER_KEY, F.lit(True).alias("known")).distinct()
-    purchases = skew_join(number_occurrences(clean_purchases(rows)), stored, LEDGER_KEY, "left").select(
+    cleaned = clean_purchases(rows)
+    relevant, _ = split_by_batch(history, cleaned, [name for name in LEDGER_KEY if name != "sequence_no"])
+    stored = relevant.select(*LEDGER_KEY, F.lit(True).alias("known")).distinct()
+    purchases = skew_join(number_occurrences(cleaned), stored, LEDGER_KEY, "left").select(
         *FILE, "debit", F.col("known").isNotNull().alias("known")
     )
     known = F.col("known")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spend_ledger.functions.hashing import key_hash
 from spend_ledger.schemas import ROW_IDS
 
 # A key with more rows than this is hot, and is worked on in slices of about this size.
@@ -20,14 +21,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A hash of the key as ``rows`` types it, so that it agrees on both sides of a join."""
-    types = rows.schema
-    return F.xxhash64(*[F.col(name).try_cast(types[name].dataType) for name in key])
-
-
 def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
-    return F.pmod(_key_hash(rows, key), F.lit(_BUCKETS)).cast("int")
+    return F.pmod(key_hash(rows.schema, key), F.lit(_BUCKETS)).cast("int")
 
 
 def _heavy_buckets(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[dict[int, int], float]:
@@ -54,8 +49,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     the join. Joining on the key's hash as well gives the join a partitioning of its own. There is
     no hint: Spark still broadcasts a side whose size it finds to be small.
     """
-    key_hash = _key_hash(left, key)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
+    hashed = key_hash(left.schema, key)
+    left, right = left.withColumn("_key_hash", hashed), right.withColumn("_key_hash", hashed)
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 

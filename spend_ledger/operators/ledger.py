@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import latest_first
 from spend_ledger.operators.keyed import first_per_key
+from spend_ledger.operators.prefilter import split_by_batch
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
 
-# Up to this many incoming rows, their 8-byte key hashes are broadcast.
-SMALL_MERGE_ROWS = 1_000_000
-
 
 class Source(IntEnum):
     """Where a row comes from. A lower value wins a merge."""
@@ -73,14 +71,10 @@ def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFram
 def merge_into_unique(unique: DataFrame, incoming: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """:func:`keep_winners` over two ranked tables, the first of which has one row per key already.
 
-    If the incoming rows are counted and found few, only the rows that they touch are shuffled.
+    Only those of its rows that an incoming one may contest are shuffled.
     """
-    if incoming.count() > SMALL_MERGE_ROWS:
-        return keep_winners(unique.unionByName(incoming), key)
-    touched = F.broadcast(incoming.select(F.xxhash64(*key).alias("_touched")))
-    is_touched = F.xxhash64(*key) == F.col("_touched")
-    contested = unique.join(touched, is_touched, "left_semi").unionByName(incoming)
-    return unique.join(touched, is_touched, "left_anti").unionByName(keep_winners(contested, key))
+    contested, untouched = split_by_batch(unique, incoming, key)
+    return untouched.unionByName(keep_winners(contested.unionByName(incoming), key))
 
 
 def reading_order() -> list[Column]:
@@ -105,8 +99,9 @@ def change_log(batches: DataFrame, history: DataFrame) -> DataFrame:
     content = F.struct(*[name for name in LEDGER_COLUMNS if name not in LEDGER_KEY])
     incoming = F.struct(_latest_import_first().alias("place"), "batch_id", content.alias("content"))
     stored = F.struct("row_id", content.alias("content"))
+    contested, _ = split_by_batch(history, batches, LEDGER_KEY)
     sides = batches.select(*LEDGER_KEY, incoming.alias("new")).unionByName(
-        history.select(*LEDGER_KEY, stored.alias("old")), allowMissingColumns=True
+        contested.select(*LEDGER_KEY, stored.alias("old")), allowMissingColumns=True
     )
     kind = (
         F.when(F.col("old").isNull(), "insert")

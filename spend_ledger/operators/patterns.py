@@ -139,4 +139,4 @@ def cash_card_duplicates(cash_rows: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*match[:3], letters.alias("stem"))
         .agg(F.count("*").alias("card_rows"), F.min("row_id").alias("first_card_row_id"))
     )
-    return skew_join(noted.where(F.col("stem") != ""), charged, match).drop("stem")
+    return noted.where(F.col("stem") != "").join(charged, match).drop("stem")

@@ -1,0 +1,33 @@
+"""Sparing most of a long history the shuffle when a batch of transactions is matched against it.
+
+The batch's keys go into a Bloom filter that has a section for each day. A batch lies mostly in
+recent days, whose sections may fill up; the sections of all older days stay sparse, late rows
+notwithstanding, and let nearly all old rows through as unmatched. The filter is a table of at most
+``DAYS * WORDS_PER_DAY`` 64-bit words however large the batch is, so it is safe to broadcast.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_ledger.functions.hashing import bit_for, key_hash
+
+# Days further apart than this share a section.
+DAYS = 2048
+WORDS_PER_DAY = 1024
+
+
+def split_by_batch(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``history`` whose key may be in ``batch``, and those whose key certainly is not.
+
+    The key must include ``txn_date``. Nulls in it equal each other, and rows of one key stay together.
+    """
+    hashed = key_hash(history.schema, key)
+    section = F.pmod(F.coalesce(F.unix_date("txn_date"), F.lit(0)), F.lit(DAYS))
+    word = section * WORDS_PER_DAY + F.pmod(F.shiftright(hashed, 12), F.lit(WORDS_PER_DAY))
+    bits = bit_for(hashed).bitwiseOR(bit_for(F.shiftright(hashed, 6)))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    probed = history.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(bloom), "_word", "left")
+    possible = F.coalesce("_set", F.lit(0)).bitwiseAND(F.col("_bits")) == F.col("_bits")
+    return probed.where(possible).select(*history.columns), probed.where(~possible).select(*history.columns)

@@ -101,12 +101,16 @@ def correction_outcomes(corrections: DataFrame, released: DataFrame, vocabulary:
     )
 
 
-def restate_categories(history: DataFrame, corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``new_category`` to every ledger row: for card rows the latest valid correction, else the stored one."""
+def category_changes(history: DataFrame, corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The card rows of the ledger whose category is not the latest valid correction for their merchant."""
     valid = _entries(corrections, vocabulary).where(F.col("choice").isNotNull())
-    latest = valid.groupBy(*MERCHANT).agg(F.max("choice")["category"].alias("_latest"))
-    new_category = F.coalesce(F.when(F.col("card_number") != CASH_CARD, F.col("_latest")), F.col("category"))
-    return salted_join(history, latest, MERCHANT, "left").select(*history.columns, new_category.alias("new_category"))
+    latest = valid.groupBy(*MERCHANT).agg(F.max("choice")["category"].alias("new_category"))
+    card_rows = history.where(F.col("card_number") != CASH_CARD).withColumnRenamed("category", "old_category")
+    return (
+        salted_join(card_rows, latest, MERCHANT)
+        .where(~F.col("new_category").eqNullSafe(F.col("old_category")))
+        .select("row_id", *MERCHANT, "debit", "old_category", "new_category")
+    )
 
 
 def coverage(categorized: DataFrame) -> DataFrame:

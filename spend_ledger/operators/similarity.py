@@ -14,6 +14,7 @@ The search is exact, yet avoids comparing all names that look alike:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spend_ledger.functions.hashing import bit_for
 from spend_ledger.functions.text import triples
 from spend_ledger.operators.keyed import skew_join
 from spend_ledger.session import Scratch
@@ -27,12 +28,7 @@ def _jaccard(shared: Column) -> Column:
 
 def _bitmap(hashes: Column) -> Column:
     """A 64-bit digest of a set. Each bit in which two digests differ proves an unshared element."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        hashes,
-        F.lit(0).cast("long"),
-        lambda bits, value: bits.bitwiseOR(F.call_function("shiftleft", one, F.pmod(value, 64).cast("int"))),
-    )
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseOR(bit_for(hashed)))
 
 
 def _prefixes(names: DataFrame, threshold: float) -> DataFrame:

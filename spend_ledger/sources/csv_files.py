@@ -16,7 +16,13 @@ from spend_ledger.schemas import LEDGER_COLUMNS, SPEND_CATEGORIES
 ROWS_PER_FILE = 1_000_000
 
 # Quotes are doubled and no other character escapes anything, as in RFC 4180.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def write_csv(rows: DataFrame, location: str) -> None:

@@ -8,6 +8,7 @@ from spend_ledger.functions.money import total
 from spend_ledger.operators.cards import clean_purchases
 from spend_ledger.operators.categorize import mapped_categories
 from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.prefilter import split_by_batch
 from spend_ledger.operators.reports import monthly_totals
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
@@ -35,7 +36,7 @@ def _sum_totals(increments: DataFrame) -> DataFrame:
 
 def _newly_counted(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """How many more ``times`` each purchase counts now: the rise in the most that one file shows on one card."""
-    earlier = skew_join(seen, arrived.select(*_PURCHASE).distinct(), _PURCHASE, "left_semi")
+    earlier, _ = split_by_batch(seen, arrived, _PURCHASE)
     sightings = earlier.withColumn("before", F.col("count")).unionByName(arrived.withColumn("before", F.lit(0)))
     return (
         sightings.groupBy(*_SIGHTING)

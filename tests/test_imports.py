@@ -1,8 +1,9 @@
 import pytest
 
 from spend_ledger.jobs import outputs
-from spend_ledger.jobs.exports import snapshot_table
+from spend_ledger.jobs.exports import read_backups, snapshot_table
 from spend_ledger.jobs.imports import CardImport, CashImport, consolidate, open_ledger, run_import
+from spend_ledger.jobs.ledger import Ledger, rebuild_from_backups
 from spend_ledger.plans import imports_sql
 from spend_ledger.schemas import CATEGORY_CORRECTIONS
 from spend_ledger.sources.store import Store
@@ -74,6 +75,12 @@ def test_side_output(imported, name, columns, expected):
     assert values(imported.store.read(name), *columns) == expected
 
 
+def test_the_card_rows_can_be_restored_from_the_snapshots(imported, store):
+    rebuild_from_backups(store, read_backups(imported.store), imported.vocabulary, support.at(1))
+    from_cards = imported.read().where("card_number > 0 AND business_or_person <> 'old'")
+    assert values(Ledger(store, imported.vocabulary).read()) == values(from_cards)
+
+
 def test_a_second_run_writes_nothing(spark, household_dir, imported):
     assert consolidate(spark, household_dir, imported.store.root, DAY).store.version == imported.store.version
 

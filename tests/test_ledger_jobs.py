@@ -97,6 +97,24 @@ def test_upserts_write_only_their_rows_and_late_ones_lose(spark, ledger_of, monk
     assert len(set(values(ledger.stored(), "row_id"))) == ledger.read().count() == 7
 
 
+def test_row_ids_stay_unique_when_upserts_follow_a_compaction(spark, ledger_of):
+    ledger = ledger_of(ledger_row(1))
+    for name in "abc":
+        ledger.store.commit(ledger.upsert(rank_batch_rows(batches(spark, batch_row(1, name)))))
+        ledger.store.commit(ledger.compact())
+    assert len(ledger.store.parts(outputs.LEDGER)) == 1
+    assert len(set(values(ledger.stored(), "row_id"))) == 4
+
+
+def test_a_ledger_merged_under_the_full_key_can_go_back_to_the_narrow_one(spark, ledger_of):
+    wide = ledger_of(ledger_row(1), ledger_row(2, card_number=2222), key=FULL_LEDGER_KEY)
+    merge_batches(wide, batches(spark))
+    narrow = Ledger(wide.store, VOCABULARY)
+    assert (wide.read().count(), narrow.read().count()) == (2, 1)
+    merge_batches(narrow, batches(spark))
+    assert narrow.stored().count() == 1
+
+
 def test_a_restart_repeats_only_the_unfinished_run(spark, ledger_of):
     ledger = ledger_of(ledger_row(1, "a"))
     incoming = batches(spark, *(batch_row(hour, name, imported_at=at(hour)) for hour, name in enumerate("bcd")))

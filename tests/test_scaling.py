@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spend_ledger.operators import keyed, ledger, vocabulary
+from spend_ledger.operators import keyed, prefilter, vocabulary
 from spend_ledger.plans import cards, cash, categories, reports
-from spend_ledger.schemas import IMPORT_BATCHES, TRANSACTION_HISTORY
-from tests.support import batch_row, ledger_row, table, values
+from tests.support import values
 
 
 def final_plan(rows) -> str:
@@ -64,14 +63,19 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, lopsided, c
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < lopsided.count() / 5
 
 
-@pytest.mark.parametrize(("small_merge_rows", "broadcast"), [(2, True), (1, False)])
-def test_a_merge_broadcasts_only_keys_that_it_has_counted(spark, monkeypatch, small_merge_rows, broadcast):
-    monkeypatch.setattr(ledger, "SMALL_MERGE_ROWS", small_merge_rows)
-    stored = table(spark, TRANSACTION_HISTORY, [ledger_row(1, "kept"), ledger_row(2, "gift", None)])
-    incoming = table(spark, IMPORT_BATCHES, [batch_row(1, "gift", None, category="dining"), batch_row(2, "new")])
-    merged = ledger.merge_into_unique(ledger.rank_stored_rows(stored), ledger.rank_batch_rows(incoming))
-    assert values(merged, "business_or_person", "category") == [("gift", "dining"), ("kept", "home"), ("new", "home")]
-    assert ("BroadcastExchange" in final_plan(merged)) == broadcast
+@pytest.mark.parametrize(("words_per_day", "most_shuffled"), [(1024, 0.03), (1, 0.06)])
+def test_a_batch_of_recent_and_a_few_late_rows_leaves_old_history_alone(
+    spark, monkeypatch, words_per_day, most_shuffled
+):
+    monkeypatch.setattr(prefilter, "WORDS_PER_DAY", words_per_day)
+    day = F.when(F.col("id") > 0, F.date_from_unix_date((F.col("id") / 200 - 100).cast("int")))
+    history = spark.range(200_000).withColumns({"txn_date": day, "debit": F.lit(None).cast("int")})
+    batch = history.where("id >= 196000 OR id % 150 = 0")
+    possible, impossible = prefilter.split_by_batch(history, batch, history.columns)
+    possible, impossible = values(possible, "id"), values(impossible, "id")
+    assert sorted(possible + impossible) == list(range(200_000))
+    assert set(values(batch, "id")) <= set(possible)
+    assert len(possible) <= most_shuffled * 200_000
 
 
 def test_join_keys_of_different_width_still_match(spark):
