@@ -150,8 +150,6 @@ def run_import(ledger: Ledger, *sources: CardImport | CashImport, upsert: bool =
     A card row beats a cash row, and both beat a stored one. With ``upsert`` the rows are added
     through :meth:`Ledger.upsert`, which suits small and frequent runs.
     """
-    if len({type(source) for source in sources}) < len(sources):
-        raise ValueError("Pass the files, and the responses, of one run as one table each.")
     store = ledger.store
     ledger.require()
     with Scratch(store.spark) as scratch:

@@ -69,7 +69,7 @@ def with_line_numbers(export: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     file_order = F.struct(
         F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("task"),
-        F.regexp_extract(name, r"c(\d+)\.csv$", 1).cast("int").alias("continuation"),
+        F.regexp_extract(name, r"c(\d+)\.csv", 1).cast("int").alias("continuation"),
     )
     placed = export.select("*", file_order.alias("file"), F.monotonically_increasing_id().alias("place"))
     numbered = running_total(placed, ["household_id"], F.col("file"), ["place"], F.lit(1), "line_no")

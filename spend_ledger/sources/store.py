@@ -150,6 +150,8 @@ class Store:
 
     def prepare(self, writes: Sequence[Write], progress: Mapping[str, int] | None = None) -> dict:
         """Write the data, unseen by readers, and return the manifest that would publish it."""
+        if len({write.table for write in writes}) < len(writes):
+            raise ValueError("A commit can write each table only once.")
         tables = dict(self._manifest["tables"])
         for write, folder in zip(writes, map_concurrently(self.spark, self._write, writes)):
             kept = tables[write.table]["parts"] if write.part and write.table in tables else {}

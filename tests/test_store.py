@@ -40,6 +40,11 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store.reopen().read("numbers").count() == 1
 
 
+def test_two_writes_to_one_table_are_refused(spark, store):
+    with pytest.raises(ValueError, match="only once"):
+        store.commit([store.extend("numbers", spark.range(1)), store.extend("numbers", spark.range(2))])
+
+
 def test_extending_keeps_the_seed_and_bounds_the_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     store = Store(spark, str(tmp_path), {"numbers": lambda: spark.range(1)})
@@ -66,3 +71,11 @@ def test_scratch_removes_its_own_folder_and_no_other(spark):
         assert staged.exists()
     assert not staged.exists()
     assert neighbour.count() == 3
+
+
+def test_a_stage_replaces_only_an_earlier_stage_of_its_own(spark):
+    scratch, foreign = Scratch(spark), Scratch(spark).stage(spark.range(3))
+    first = scratch.stage(foreign, replacing=foreign)
+    superseded = Path(urlparse(first.inputFiles()[0]).path)
+    assert scratch.stage(first, replacing=first).count() == foreign.count() == 3
+    assert not superseded.exists()
