@@ -78,8 +78,9 @@ class CardImport:
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
         store, vocabulary = ledger.store, ledger.vocabulary
         files = _pending(store, outputs.CONSUMED_FILES, self.files, FILE, "arrived_at")
-        readings = [statements.discover(files, self.layout), statements.read_records(files, self.layout)]
-        verdicts, records = map_concurrently(store.spark, scratch.stage, readings)
+        verdicts, records = scratch.stage_all(
+            statements.discover(files, self.layout), statements.read_records(files, self.layout)
+        )
 
         purchases = cards.number_occurrences(cards.clean_purchases(records), "row_no")
         if outputs.REVIEW_QUEUE in store:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import stem
 from spend_ledger.operators.graph import connected_components, with_roots
-from spend_ledger.operators.keyed import skew_join, union_all
+from spend_ledger.operators.keyed import salted_join, union_all
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.session import Scratch
 
@@ -86,10 +86,10 @@ def alias_groups(merchants: DataFrame) -> DataFrame:
     keys = scratch.stage(_with_stem(merchants.where(key.isNotNull()).select(key).distinct()))
     nodes = _stem_nodes(keys, scratch)
     links = _shared_patterns(nodes).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    grouped = skew_join(keys, with_roots(nodes, connected_components(links, scratch)), ["stem"])
+    grouped = salted_join(keys, with_roots(nodes, connected_components(links, scratch)), ["stem"])
     groups = grouped.groupBy("root").agg(F.min(key).alias("group_key"), F.count("*").alias("group_size"))
     loners = keys.where(F.col("stem").isNull()).select(key, key.alias("group_key"), F.lit(1).alias("group_size"))
-    return skew_join(grouped, groups, ["root"]).select(*loners.columns).unionByName(loners)
+    return salted_join(grouped, groups, ["root"]).select(*loners.columns).unionByName(loners)
 
 
 def _search(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -105,7 +105,7 @@ def _search(members: DataFrame, scratch: Scratch) -> DataFrame:
         waiting = members.where(~has_category).drop("category")
         reached = waiting.join(offers, meeting).groupBy(*_SPELLING).agg(F.min("category").alias("category"))
         searching = members.where(has_category).select("household_id").distinct()
-        waiting = skew_join(waiting, searching, ["household_id"], "left_semi")
+        waiting = salted_join(waiting, searching, ["household_id"], "left_semi")
         members = scratch.stage(waiting.join(reached, list(_SPELLING), "left"))
         steps.append(members.where(has_category).select(*_SPELLING, "category", F.lit(len(steps) + 1).alias("hops")))
     return union_all(steps).distinct()
@@ -124,8 +124,8 @@ def spread_categories(known: DataFrame, unknown: DataFrame) -> DataFrame:
     own_patterns = nodes.select("node", _pattern(F.col("node"), F.col("node")).alias("pattern"))
     patterns = _shared_patterns(nodes).drop("hub").unionByName(own_patterns)
 
-    spellings = skew_join(keys, nodes, ["stem"], "left")
-    members = skew_join(spellings.select(*_SPELLING, "category").distinct(), patterns, ["node"])
+    spellings = scratch.stage(salted_join(keys, nodes, ["stem"], "left").drop("stem"))
+    members = salted_join(spellings.select(*_SPELLING, "category").distinct(), patterns, ["node"])
     found = _search(scratch.stage(members), scratch)
     asked = spellings.where(F.col("category").isNull()).drop("category")
-    return skew_join(asked, found, _SPELLING, "left").select(*MERCHANT, "category", "hops")
+    return salted_join(asked, found, _SPELLING, "left").select(*MERCHANT, "category", "hops")

@@ -7,11 +7,12 @@ from spend_ledger.functions.money import ratio, total
 from spend_ledger.functions.text import is_missing
 from spend_ledger.operators.cards import clean_purchases, number_occurrences, statement_checks
 from spend_ledger.operators.categorize import mapped_categories
-from spend_ledger.operators.keyed import skew_join, union_all
+from spend_ledger.operators.keyed import salted_join, union_all
 from spend_ledger.operators.ledger import ledger_checks
 from spend_ledger.operators.prefilter import split_by_batch
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, FILE, LEDGER_KEY, MERCHANT
+from spend_ledger.session import Scratch
 
 
 def reconcile_statements(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -26,10 +27,11 @@ def reconcile_statements(rows: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(~F.col("invalid") & F.col("no_debit")).alias("no_debit_rows"),
         )
     )
-    cleaned = clean_purchases(rows)
-    relevant, _ = split_by_batch(history, cleaned, [name for name in LEDGER_KEY if name != "sequence_no"])
+    numbered = number_occurrences(clean_purchases(rows)).select("file_id", *LEDGER_KEY)
+    numbered = Scratch(rows.sparkSession).stage(numbered)
+    relevant, _ = split_by_batch(history, numbered, LEDGER_KEY)
     stored = relevant.select(*LEDGER_KEY, F.lit(True).alias("known")).distinct()
-    purchases = skew_join(number_occurrences(cleaned), stored, LEDGER_KEY, "left").select(
+    purchases = salted_join(numbered, stored, LEDGER_KEY, "left").select(
         *FILE, "debit", F.col("known").isNotNull().alias("known")
     )
     known = F.col("known")

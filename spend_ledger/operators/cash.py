@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import utc_day
 from spend_ledger.functions.text import is_missing
 from spend_ledger.operators.fetches import complete_fetches, consecutive_fetches, current_fetches
-from spend_ledger.operators.keyed import SLICE_ROWS, first_per_key, number_repeats, salted_join, skew_join
+from spend_ledger.operators.keyed import SLICE_ROWS, first_per_key, number_repeats, salted_join
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CASH_CARD, CASH_ENTRY_FIELDS, FETCH
@@ -72,12 +72,9 @@ def entry_changes(pages: DataFrame) -> DataFrame:
         "household_id", comparison, F.explode(F.array("fetch_id", "previous_fetch_id")).alias("fetch_id")
     )
     content = F.struct("payee", "date_text", "category_name", "debit", "credit").alias("content")
-    entries = (
-        flatten_entries(pages)
-        .where(F.col("entry_id").isNotNull())
-        .groupBy(*FETCH, "entry_id")
-        .agg(F.min(F.struct(*_PLACE, content)).alias("sighting"))
-    )
+    entries = flatten_entries(pages).where(F.col("entry_id").isNotNull()).select(*FETCH, "entry_id", *_PLACE, content)
+    entries, roles = Scratch(pages.sparkSession).stage_all(entries, roles)
+    sighting = F.struct(*_PLACE, "content")
     is_later = F.col("fetch_id") == F.col("comparison.fetch_id")
     kind = (
         F.when(F.col("before").isNull(), "added")
@@ -85,11 +82,11 @@ def entry_changes(pages: DataFrame) -> DataFrame:
         .when(F.col("before.content") != F.col("after.content"), "edited")
     )
     return (
-        skew_join(entries, roles, FETCH)
+        salted_join(entries, roles, FETCH)
         .groupBy("household_id", "comparison.fetch_id", "entry_id", "comparison.previous_fetch_id")
         .agg(
-            F.min(F.when(~is_later, F.col("sighting"))).alias("before"),
-            F.min(F.when(is_later, F.col("sighting"))).alias("after"),
+            F.min(F.when(~is_later, sighting)).alias("before"),
+            F.min(F.when(is_later, sighting)).alias("after"),
         )
         .withColumn("change_kind", kind)
         .where(F.col("change_kind").isNotNull())
@@ -102,20 +99,17 @@ def stale_rows(history: DataFrame, pages: DataFrame) -> DataFrame:
 
     Only a household's last complete fetch is evidence, and only for the days before it was made.
     """
-    current = Scratch(history.sparkSession).stage(current_fetches(complete_fetches(pages)))
     entry_key = ["household_id", "txn_date", "business_or_person_original", "_debit"]
     nullable_debit = F.struct("debit")
-    listed = (
-        flatten_entries(skew_join(pages, current, FETCH, "left_semi"))
+    entries = (
+        flatten_entries(pages)
         .withColumns({"business_or_person_original": F.lower("payee"), "_debit": nullable_debit})
-        .select(*entry_key, F.lit(True).alias("listed"))
-    )
-    cash = history.where(F.col("card_number") == CASH_CARD).withColumn("_debit", nullable_debit)
-    unlisted = (
-        listed.unionByName(cash.select(*entry_key, F.lit(False).alias("listed")))
-        .groupBy(*entry_key)
-        .agg(F.bool_or("listed").alias("listed"))
-        .where(~F.col("listed"))
+        .select(*entry_key, "fetch_id", *_PLACE)
     )
-    gone = skew_join(unlisted, current, ["household_id"]).where(F.col("txn_date") < utc_day("started_at"))
-    return salted_join(cash, gone.select(*entry_key), entry_key, "left_semi").select(*history.columns)
+    entries, current = Scratch(pages.sparkSession).stage_all(entries, current_fetches(complete_fetches(pages)))
+    listed = salted_join(entries, current, FETCH, "left_semi").select(*entry_key).distinct()
+
+    cash = history.where((F.col("card_number") == CASH_CARD) & F.col("business_or_person_original").isNotNull())
+    covered = salted_join(cash, current, ["household_id"]).where(F.col("txn_date") < utc_day("started_at"))
+    stale = salted_join(covered.withColumn("_debit", nullable_debit), listed, entry_key, "left_anti")
+    return stale.select(*history.columns)

@@ -8,7 +8,7 @@ ever takes a minimum over a node's neighbours, so long chains and giant hubs are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import salted_join, skew_join
 from spend_ledger.session import Scratch
 
 
@@ -19,7 +19,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return skew_join(edges, below, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return salted_join(edges, below, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -49,5 +49,5 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, which is the node itself if nothing lower is linked to it."""
-    return skew_join(rows, components, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    """Add the ``root`` to a table of one row per ``node``. It is the node itself if none lower is linked."""
+    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))

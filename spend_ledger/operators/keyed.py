@@ -57,7 +57,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
 def salted_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", limit: int = SLICE_ROWS
 ) -> DataFrame:
-    """A :func:`skew_join` for transactions, whose hot keys are found by counting rows and then salted.
+    """A :func:`skew_join` whose hot keys are found by counting rows and then salted.
 
     Adaptive execution judges skew by compressed bytes, and overlooks a million copies of one row.
     Here the rows of a hot key are dealt out by their ids, which a retried task does alike, and only
@@ -71,7 +71,7 @@ def salted_join(
         return skew_join(left, right, key, how)
     salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_by_bucket, _bucket(left, key)), F.lit(1))
-    identity = [name for name in left.columns if name in ROW_IDS] or left.columns
+    identity = [name for name in left.columns if name in ROW_IDS and name not in key] or left.columns
     left = left.withColumn("_salt", F.pmod(F.hash(*identity), salts))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return skew_join(left, right, [*key, "_salt"], how).drop("_salt")

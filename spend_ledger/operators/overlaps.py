@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.operators.cards import SAME_PURCHASE
 from spend_ledger.operators.graph import connected_components, with_roots
-from spend_ledger.operators.keyed import skew_join
+from spend_ledger.operators.keyed import SLICE_ROWS, running_total, salted_join
 from spend_ledger.schemas import FILE
 from spend_ledger.session import Scratch
 
@@ -20,14 +20,22 @@ WIDELY_SHARED = 32
 _PURCHASE = ("household_id", *SAME_PURCHASE)
 
 
-def _line_up(sightings: DataFrame, widely_shared: int) -> DataFrame:
-    """One row per file with its place in line as ``node``.
+def _sightings(purchases: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per file and purchase. Those in several files carry the ``purchase`` and its number of ``holders``."""
+    distinct = scratch.stage(purchases.select("file_id", *_PURCHASE).distinct())
+    shared = distinct.groupBy(*_PURCHASE).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    purchase = F.when(F.col("holders").isNotNull(), F.struct(*_PURCHASE)).alias("purchase")
+    counted = salted_join(distinct, shared, _PURCHASE, "left")
+    return scratch.stage(counted.select(*FILE, "txn_date", "holders", purchase))
+
 
-    Files with the same widely shared purchases stand together, and otherwise dates decide. The
-    numbers jump between partitions, which merely splits a range in two.
+def _line_up(sightings: DataFrame, widely_shared: int, scratch: Scratch) -> DataFrame:
+    """One row per file, with a unique ``node`` number and its ``place`` in the household's line.
+
+    Files with the same widely shared purchases stand together, and otherwise dates decide.
     """
     is_wide = F.col("holders") > widely_shared
-    return (
+    files = scratch.stage(
         sightings.groupBy(*FILE)
         .agg(
             F.min(F.when(is_wide, F.col("txn_date"))).alias("wide_from"),
@@ -39,33 +47,22 @@ def _line_up(sightings: DataFrame, widely_shared: int) -> DataFrame:
         .orderBy("household_id", "wide_from", "wide_until", "wide_set", "first_date", "last_date", "file_id")
         .select(*FILE, "first_date", "last_date", F.monotonically_increasing_id().alias("node"))
     )
+    return running_total(files, ["household_id"], F.floor(F.col("node") / SLICE_ROWS), ["node"], F.lit(1), "place")
 
 
-def _range_edges(members: DataFrame) -> DataFrame:
-    """Where each purchase's ranges of files open (+1) and close (-1). Inner edges cancel out."""
-    return (
-        members.select("purchase", F.posexplode(F.array("node", F.col("node") + 1)).alias("closes", "edge"))
+def _neighbour_counts(members: DataFrame) -> DataFrame:
+    """For each file, how many others share a purchase with it."""
+    # Where each purchase's ranges of files open (+1) and close (-1). Inner edges cancel out.
+    edges = (
+        members.select("purchase", F.posexplode(F.array("place", F.col("place") + 1)).alias("closes", "edge"))
         .groupBy("purchase", "edge")
         .agg(F.sum(1 - 2 * F.col("closes")).alias("step"))
         .where(F.col("step") != 0)
     )
-
-
-def overlap_groups(purchases: DataFrame, widely_shared: int = WIDELY_SHARED) -> DataFrame:
-    """Per file: how many files it overlaps directly, and the group that chains of overlaps put it in."""
-    scratch = Scratch(purchases.sparkSession)
-    distinct = purchases.select("file_id", *_PURCHASE).distinct()
-    shared = distinct.groupBy(*_PURCHASE).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    purchase = F.when(F.col("holders").isNotNull(), F.struct(*_PURCHASE)).alias("purchase")
-    sightings = skew_join(distinct, shared, _PURCHASE, "left").select(*FILE, "txn_date", "holders", purchase)
-    sightings = scratch.stage(sightings)
-    files = scratch.stage(_line_up(sightings, widely_shared))
-    members = skew_join(sightings.where(F.col("holders").isNotNull()), files, FILE).select("purchase", "node")
-
     along_line = Window.partitionBy("node").orderBy("edge")
     covered = F.when(F.sum("step").over(along_line) > 0, F.lead("edge").over(along_line) - F.col("edge"))
-    neighbours = (
-        skew_join(members, _range_edges(members), ["purchase"])
+    return (
+        salted_join(members, edges, ["purchase"])
         .groupBy("node", "edge")
         .agg(F.sum("step").alias("step"))
         .withColumn("covered", covered)
@@ -73,14 +70,23 @@ def overlap_groups(purchases: DataFrame, widely_shared: int = WIDELY_SHARED) ->
         .agg((F.sum("covered") - 1).alias("overlapping_files"))
     )
 
+
+def overlap_groups(purchases: DataFrame, widely_shared: int = WIDELY_SHARED) -> DataFrame:
+    """Per file: how many files it overlaps directly, and the group that chains of overlaps put it in."""
+    scratch = Scratch(purchases.sparkSession)
+    sightings = _sightings(purchases, scratch)
+    files = _line_up(sightings, widely_shared, scratch)
+    shared = sightings.where(F.col("holders").isNotNull())
+    members = scratch.stage(salted_join(shared, files, FILE).select("purchase", "node", "place"))
+
     hubs = members.groupBy("purchase").agg(F.min("node").alias("b"))
-    links = skew_join(members.withColumnRenamed("node", "a"), hubs, ["purchase"])
-    grouped = with_roots(files, connected_components(links, scratch))
+    links = salted_join(members.withColumnRenamed("node", "a"), hubs, ["purchase"])
+    grouped = with_roots(files.drop("place"), connected_components(links, scratch))
     groups = grouped.groupBy("root").agg(
         F.min("file_id").alias("group_file_id"),
         F.count("*").alias("group_files"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
-    counted = grouped.drop("first_date", "last_date").join(neighbours, "node", "left").fillna({"overlapping_files": 0})
-    return skew_join(counted, groups, ["root"]).drop("root", "node")
+    counted = grouped.drop("first_date", "last_date").join(_neighbour_counts(members), "node", "left")
+    return salted_join(counted.fillna({"overlapping_files": 0}), groups, ["root"]).drop("root", "node")

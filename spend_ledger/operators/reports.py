@@ -11,7 +11,6 @@ from spend_ledger.functions.dates import month_from_number, month_number, month_
 from spend_ledger.functions.money import ratio, total
 from spend_ledger.operators.cards import count_occurrences
 from spend_ledger.operators.categorize import mapped_categories
-from spend_ledger.operators.keyed import skew_join
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CASH_CARD, MERCHANT, TOTAL
 
@@ -119,17 +118,28 @@ def spending_trend(history: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals(counted: DataFrame) -> DataFrame:
-    """Purchases and spend per household, month and category, from rows that each count ``times``."""
-    return counted.groupBy("household_id", month_start("txn_date").alias("month_start"), "category").agg(
+def monthly_totals(counted: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Purchases and spend at known merchants per household, month and category, from rows that each count ``times``.
+
+    Merchants are summed by month before they are looked up, so that none is a hot key of the join.
+    """
+    per_merchant = counted.groupBy(*MERCHANT, month_start("txn_date").alias("month_start")).agg(
         F.sum("times").alias("purchases"), total(F.col("debit") * F.col("times")).alias("spend")
     )
+    return sum_by_category(per_merchant.join(mapped_categories(merchant_map, vocabulary), list(MERCHANT)))
+
+
+def sum_by_category(subtotals: DataFrame) -> DataFrame:
+    """Add up ``purchases`` and ``spend`` per household, month and category."""
+    return subtotals.groupBy("household_id", "month_start", "category").agg(
+        F.sum("purchases").alias("purchases"), total("spend").alias("spend")
+    )
 
 
 def statement_spend(purchases: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Monthly spend at known merchants straight from statements, counting re-downloaded purchases once."""
     counted = count_occurrences(purchases, [*MERCHANT, "txn_date", "business_or_person_original", "debit"])
-    return monthly_totals(skew_join(counted, mapped_categories(merchant_map, vocabulary), MERCHANT))
+    return monthly_totals(counted, merchant_map, vocabulary)
 
 
 def issuer_crosswalk(history: DataFrame) -> DataFrame:

@@ -91,6 +91,10 @@ class Scratch:
         self._stages[staged] = location
         return staged
 
+    def stage_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """Stage independent tables side by side."""
+        return map_concurrently(self.spark, self.stage, tables)
+
     def __enter__(self) -> Scratch:
         return self
 

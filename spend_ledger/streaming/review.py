@@ -11,7 +11,7 @@ from spend_ledger.operators.keyed import salted_join
 from spend_ledger.operators.review import classifier_requests, human_categories
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, MERCHANT
-from spend_ledger.session import Scratch, empty_table, map_concurrently
+from spend_ledger.session import Scratch, empty_table
 from spend_ledger.sources.store import Store, Write
 from spend_ledger.streaming.runner import drain_exactly_once
 
@@ -61,7 +61,7 @@ def track_backlog(
     def writes_for(events: DataFrame, scratch: Scratch) -> list[Write]:
         arrived = unresolved(categorize(events.where(~is_correction).select(*purchases.columns), automatic))
         typed = store.unseen(CORRECTED, human_categories(events.where(is_correction), vocabulary), MERCHANT)
-        arrived, typed = map_concurrently(store.spark, scratch.stage, [arrived, typed])
+        arrived, typed = scratch.stage_all(arrived, typed)
         held = arrived.unionByName(store.read(WAITING, or_empty=arrived.schema))
         corrected = typed.unionByName(store.read(CORRECTED, or_empty=typed.schema))
         released = salted_join(held, corrected, MERCHANT).drop("reason").withColumnRenamed("human_category", "category")

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spend_ledger.functions.money import total
 from spend_ledger.operators.cards import clean_purchases
-from spend_ledger.operators.categorize import mapped_categories
-from spend_ledger.operators.keyed import skew_join
 from spend_ledger.operators.prefilter import split_by_batch
-from spend_ledger.operators.reports import monthly_totals
+from spend_ledger.operators.reports import monthly_totals, sum_by_category
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.session import Scratch
@@ -28,12 +25,6 @@ def _sum_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_SIGHTING).agg(F.sum("count").alias("count"))
 
 
-def _sum_totals(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("household_id", "month_start", "category").agg(
-        F.sum("purchases").alias("purchases"), total("spend").alias("spend")
-    )
-
-
 def _newly_counted(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """How many more ``times`` each purchase counts now: the rise in the most that one file shows on one card."""
     earlier, _ = split_by_batch(seen, arrived, _PURCHASE)
@@ -53,12 +44,15 @@ def track_monthly_spend(store: Store, rows: DataFrame, merchant_map: DataFrame,
     def writes_for(purchases: DataFrame, scratch: Scratch) -> list[Write]:
         arrived = scratch.stage(purchases.groupBy(*_SIGHTING).count())
         counted = _newly_counted(arrived, store.read(SIGHTINGS, or_empty=arrived.schema))
-        increments = monthly_totals(skew_join(counted, mapped_categories(merchant_map, vocabulary), MERCHANT))
-        return [store.extend(SIGHTINGS, arrived, _sum_sightings), store.extend(MONTHLY_SPEND, increments, _sum_totals)]
+        increments = monthly_totals(counted, merchant_map, vocabulary)
+        return [
+            store.extend(SIGHTINGS, arrived, _sum_sightings),
+            store.extend(MONTHLY_SPEND, increments, sum_by_category),
+        ]
 
     drain_exactly_once(clean_purchases(rows).select(*_SIGHTING), store, "monthly_spend", writes_for)
 
 
 def monthly_spend(store: Store) -> DataFrame:
     """The totals as of the last finished batch."""
-    return _sum_totals(store.read(MONTHLY_SPEND, or_empty=StructType.fromDDL(_TOTALS)))
+    return sum_by_category(store.read(MONTHLY_SPEND, or_empty=StructType.fromDDL(_TOTALS)))
