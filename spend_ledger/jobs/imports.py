@@ -87,7 +87,7 @@ class CardImport:
             purchases = purchases.unionByName(store.read(outputs.REVIEW_QUEUE).drop("reason"))
         if self.classifier:
             self._ask_classifier(ledger, purchases)
-        categorized = scratch.stage(categorize(purchases, self._sources(ledger)))
+        categorized = scratch.stage(categorize(purchases, self._sources(ledger, purchases)))
 
         batch = resolved(categorized).select(*LEDGER_COLUMNS, "file_id", "row_no", "arrived_at")
         snapshot = snapshot_writes(batch, vocabulary, self.run_date, store.next_part)
@@ -103,14 +103,14 @@ class CardImport:
         ]
         return Intake(rank_card_rows(batch) if snapshot else None, writes)
 
-    def _sources(self, ledger: Ledger) -> CategorySources:
+    def _sources(self, ledger: Ledger, purchases: DataFrame) -> CategorySources:
         merchant_map = ledger.store.read(outputs.MERCHANT_MAP, or_empty=MERCHANT_MAP)
         replies = _with_stored(ledger.store, outputs.MODEL_REPLIES, self.replies)
         corrections = _with_stored(ledger.store, outputs.CORRECTIONS, self.corrections)
-        return CategorySources(ledger.vocabulary, merchant_map, replies, corrections)
+        return CategorySources(ledger.vocabulary, merchant_map, replies, corrections).about(purchases)
 
     def _ask_classifier(self, ledger: Ledger, purchases: DataFrame) -> None:
-        merchants = categorize(first_descriptions(purchases, ["file_id", "row_no"]), self._sources(ledger))
+        merchants = categorize(first_descriptions(purchases, ["file_id", "row_no"]), self._sources(ledger, purchases))
         unanswered = merchants.where(F.col("reason").isin("not_asked", "model_error"))
         classify_requests(ledger.store, unanswered, self.classifier)
 

@@ -1,5 +1,7 @@
 """A household's own category for each purchase: from its map, else the model, else a person."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import normalize_label
 from spend_ledger.operators.keyed import salted_join, union_all
+from spend_ledger.operators.prefilter import narrow_to_batch
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 
@@ -24,6 +27,11 @@ class CategorySources:
     replies: DataFrame
     corrections: DataFrame
 
+    def about(self, batch: DataFrame) -> CategorySources:
+        """Just enough to categorise ``batch``, so that a small batch does not shuffle all that is known."""
+        tables = (self.merchant_map, self.replies, self.corrections)
+        return CategorySources(self.vocabulary, *(narrow_to_batch(table, batch, MERCHANT) for table in tables))
+
 
 def call_failed() -> Column:
     """True for a logged model reply that holds no answer to go by."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import latest_first
 from spend_ledger.operators.keyed import first_per_key
-from spend_ledger.operators.prefilter import split_by_batch
+from spend_ledger.operators.prefilter import narrow_to_batch, split_by_batch
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
@@ -99,7 +99,7 @@ def change_log(batches: DataFrame, history: DataFrame) -> DataFrame:
     content = F.struct(*[name for name in LEDGER_COLUMNS if name not in LEDGER_KEY])
     incoming = F.struct(_latest_import_first().alias("place"), "batch_id", content.alias("content"))
     stored = F.struct("row_id", content.alias("content"))
-    contested, _ = split_by_batch(history, batches, LEDGER_KEY)
+    contested = narrow_to_batch(history, batches, LEDGER_KEY)
     sides = batches.select(*LEDGER_KEY, incoming.alias("new")).unionByName(
         contested.select(*LEDGER_KEY, stored.alias("old")), allowMissingColumns=True
     )

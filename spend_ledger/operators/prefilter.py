@@ -21,13 +21,19 @@ WORDS_PER_DAY = 1024
 def split_by_batch(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ``history`` whose key may be in ``batch``, and those whose key certainly is not.
 
-    The key must include ``txn_date``. Nulls in it equal each other, and rows of one key stay together.
+    Nulls in the key equal each other, and rows of one key stay together. A key without ``txn_date``
+    is spread evenly over all sections.
     """
     hashed = key_hash(history.schema, key)
-    section = F.pmod(F.coalesce(F.unix_date("txn_date"), F.lit(0)), F.lit(DAYS))
-    word = section * WORDS_PER_DAY + F.pmod(F.shiftright(hashed, 12), F.lit(WORDS_PER_DAY))
+    day = F.coalesce(F.unix_date("txn_date"), F.lit(0)) if "txn_date" in key else F.shiftright(hashed, 32)
+    word = F.pmod(day, F.lit(DAYS)) * WORDS_PER_DAY + F.pmod(F.shiftright(hashed, 12), F.lit(WORDS_PER_DAY))
     bits = bit_for(hashed).bitwiseOR(bit_for(F.shiftright(hashed, 6)))
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
     probed = history.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(bloom), "_word", "left")
     possible = F.coalesce("_set", F.lit(0)).bitwiseAND(F.col("_bits")) == F.col("_bits")
     return probed.where(possible).select(*history.columns), probed.where(~possible).select(*history.columns)
+
+
+def narrow_to_batch(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of ``history`` whose key is in ``batch``, and few others."""
+    return split_by_batch(history, batch, key)[0]

@@ -36,12 +36,11 @@ def first_descriptions(purchases: DataFrame, order: Sequence[str] = ("row_id",))
     )
 
 
-def classifier_requests(purchases: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One ``question`` per merchant that a household has no category for, however many purchases it has."""
+def classifier_requests(merchants: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A ``question`` for each of the :func:`first_descriptions` that its household has no category for."""
     known = usable_mappings(merchant_map, vocabulary).select(*MERCHANT, F.lit(True).alias("known")).distinct()
-    # An anti join would be pushed below the aggregation, and shuffle every purchase by its merchant.
-    merchants = first_descriptions(purchases).join(known, list(MERCHANT), "left")
-    unknown = merchants.where(F.col("known").isNull()).drop("known")
+    # Spark could push an anti join below the aggregation into merchants, and so join every purchase.
+    unknown = merchants.join(known, list(MERCHANT), "left").where(F.col("known").isNull()).drop("known")
     return unknown.withColumn("question", F.format_string(QUESTION, "description"))
 
 

@@ -24,7 +24,8 @@ def numbered_and_categorized(tables: Tables) -> DataFrame:
 
 def open_requests(tables: Tables) -> DataFrame:
     """The questions for all unknown merchants of the statement rows."""
-    return review.classifier_requests(clean_purchases(tables.statement_rows), tables.merchant_map, tables.vocabulary)
+    met = review.first_descriptions(clean_purchases(tables.statement_rows))
+    return review.classifier_requests(met, tables.merchant_map, tables.vocabulary)
 
 
 def lookup_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:

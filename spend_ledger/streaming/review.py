@@ -8,7 +8,8 @@ from spend_ledger.functions.money import total
 from spend_ledger.operators.cards import clean_purchases
 from spend_ledger.operators.categorize import CategorySources, categorize, unresolved
 from spend_ledger.operators.keyed import salted_join
-from spend_ledger.operators.review import classifier_requests, human_categories
+from spend_ledger.operators.prefilter import narrow_to_batch
+from spend_ledger.operators.review import classifier_requests, first_descriptions, human_categories
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, MERCHANT
 from spend_ledger.session import Scratch, empty_table
@@ -29,9 +30,11 @@ def request_unknown_merchants(store: Store, rows: DataFrame, merchant_map: DataF
     The table of requests is also the memory, so a merchant is never asked about twice.
     """
 
-    def writes_for(purchases: DataFrame, _: Scratch) -> list[Write]:
-        requests = classifier_requests(purchases, merchant_map, vocabulary).drop("purchases")
-        return [store.extend(REQUESTS, store.unseen(REQUESTS, requests, MERCHANT))]
+    def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
+        met = scratch.stage(first_descriptions(batch).drop("purchases"))
+        requests = classifier_requests(met, narrow_to_batch(merchant_map, met, MERCHANT), vocabulary)
+        made = narrow_to_batch(requests_made(store), met, MERCHANT)
+        return [store.extend(REQUESTS, requests.join(made, list(MERCHANT), "left_anti"))]
 
     purchases = clean_purchases(rows).select("row_id", *MERCHANT, "business_or_person_original")
     drain_exactly_once(purchases, store, "unknown_merchants", writes_for)
@@ -59,11 +62,12 @@ def track_backlog(
     is_correction = F.col("correction_id").isNotNull()
 
     def writes_for(events: DataFrame, scratch: Scratch) -> list[Write]:
-        arrived = unresolved(categorize(events.where(~is_correction).select(*purchases.columns), automatic))
+        new = events.where(~is_correction).select(*purchases.columns)
         typed = store.unseen(CORRECTED, human_categories(events.where(is_correction), vocabulary), MERCHANT)
-        arrived, typed = scratch.stage_all(arrived, typed)
-        held = arrived.unionByName(store.read(WAITING, or_empty=arrived.schema))
-        corrected = typed.unionByName(store.read(CORRECTED, or_empty=typed.schema))
+        new, typed = scratch.stage_all(new, typed)
+        arrived = unresolved(categorize(new, automatic.about(new)))
+        held = scratch.stage(arrived.unionByName(store.read(WAITING, or_empty=arrived.schema)))
+        corrected = typed.unionByName(narrow_to_batch(store.read(CORRECTED, or_empty=typed.schema), held, MERCHANT))
         released = salted_join(held, corrected, MERCHANT).drop("reason").withColumnRenamed("human_category", "category")
         return [
             store.extend(CORRECTED, typed),

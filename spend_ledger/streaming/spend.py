@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_ledger.operators.cards import clean_purchases
-from spend_ledger.operators.prefilter import split_by_batch
+from spend_ledger.operators.prefilter import narrow_to_batch
 from spend_ledger.operators.reports import monthly_totals, sum_by_category
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
@@ -27,7 +27,7 @@ def _sum_sightings(sightings: DataFrame) -> DataFrame:
 
 def _newly_counted(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """How many more ``times`` each purchase counts now: the rise in the most that one file shows on one card."""
-    earlier, _ = split_by_batch(seen, arrived, _PURCHASE)
+    earlier = narrow_to_batch(seen, arrived, _PURCHASE)
     sightings = earlier.withColumn("before", F.col("count")).unionByName(arrived.withColumn("before", F.lit(0)))
     return (
         sightings.groupBy(*_SIGHTING)
@@ -44,7 +44,7 @@ def track_monthly_spend(store: Store, rows: DataFrame, merchant_map: DataFrame,
     def writes_for(purchases: DataFrame, scratch: Scratch) -> list[Write]:
         arrived = scratch.stage(purchases.groupBy(*_SIGHTING).count())
         counted = _newly_counted(arrived, store.read(SIGHTINGS, or_empty=arrived.schema))
-        increments = monthly_totals(counted, merchant_map, vocabulary)
+        increments = monthly_totals(counted, narrow_to_batch(merchant_map, arrived, MERCHANT), vocabulary)
         return [
             store.extend(SIGHTINGS, arrived, _sum_sightings),
             store.extend(MONTHLY_SPEND, increments, sum_by_category),

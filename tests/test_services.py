@@ -12,7 +12,7 @@ from spend_ledger.jobs.fetch import fetch_cash
 from spend_ledger.jobs.merchants import classify_requests
 from spend_ledger.operators.cards import clean_purchases
 from spend_ledger.operators.fetches import audit_fetches
-from spend_ledger.operators.review import classifier_requests, instruction
+from spend_ledger.operators.review import classifier_requests, first_descriptions, instruction
 from spend_ledger.schemas import MERCHANT_MAP, STATEMENT_ROWS
 from spend_ledger.sources.cash_pages import parse_responses
 from spend_ledger.sources.cash_service import CashService
@@ -97,8 +97,8 @@ def test_the_classifier_is_called_once_per_unknown_merchant_and_again_only_after
         return {"new 1": "home", "silent": None}[description]
 
     rows = [statement_row(n, name) for n, name in enumerate(["KNOWN", "NEW 1", "NEW 2", "BOOM", "SILENT"])]
-    purchases = clean_purchases(table(spark, STATEMENT_ROWS, rows))
-    requests = classifier_requests(purchases, table(spark, MERCHANT_MAP, [mapping("known", "home")]), VOCABULARY)
+    merchants = first_descriptions(clean_purchases(table(spark, STATEMENT_ROWS, rows)))
+    requests = classifier_requests(merchants, table(spark, MERCHANT_MAP, [mapping("known", "home")]), VOCABULARY)
     classify_requests(store, requests, classifier)
     for _ in range(2):
         assert values(store.read(outputs.MODEL_REPLIES), "business_or_person", "answer", "error_text") == [
