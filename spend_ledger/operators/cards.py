@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import iso_day, latest_first
 from spend_ledger.functions.money import is_amount, to_money
 from spend_ledger.functions.text import is_missing, merchant_key
-from spend_ledger.operators.keyed import first_per_key, number_repeats
+from spend_ledger.operators.keyed import first_per_key, number_within
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.schemas import FILE, LEDGER_KEY, STATEMENT_FIELDS
 
@@ -65,7 +65,7 @@ def number_occurrences(purchases: DataFrame, position: str = "row_id") -> DataFr
     Counting restarts in each file. A true repeat thus gets a ledger key of its own, while a
     purchase that returns in another download gets the key that it had before.
     """
-    return number_repeats(purchases, [*FILE, *SAME_PURCHASE], [position])
+    return number_within(purchases, [*FILE, *SAME_PURCHASE], [position], "sequence_no")
 
 
 def dedup_downloads(numbered: DataFrame) -> DataFrame:

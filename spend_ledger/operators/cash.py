@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import utc_day
 from spend_ledger.functions.text import is_missing
 from spend_ledger.operators.fetches import complete_fetches, consecutive_fetches, current_fetches
-from spend_ledger.operators.keyed import SLICE_ROWS, first_per_key, number_repeats, salted_join
+from spend_ledger.operators.keyed import first_per_key, number_within, salted_join
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CASH_CARD, CASH_ENTRY_FIELDS, FETCH
 from spend_ledger.session import Scratch
-from spend_ledger.sources.cash_pages import ENTRIES_PER_PAGE, flatten_entries
+from spend_ledger.sources.cash_pages import flatten_entries
 
 _PLACE = ("response_id", "entry_no")
 
@@ -56,24 +56,21 @@ def number_entries(ledger_rows: DataFrame) -> DataFrame:
     identified = ledger_rows.withColumn("_anonymous", F.when(F.col("entry_id").isNull(), place))
     distinct = first_per_key(identified, [*FETCH, "entry_id", "_anonymous"], place).drop("_anonymous")
     distinct = Scratch(ledger_rows.sparkSession).stage(distinct)
-    numbered = number_repeats(
-        distinct.withColumn("_amounts", F.struct("debit", "credit")).drop("sequence_no"),
-        [*FETCH, "txn_date", "business_or_person_original", "_amounts"],
-        _PLACE,
-        slice_width=SLICE_ROWS // ENTRIES_PER_PAGE,
-    )
+    identical = [*FETCH, "txn_date", "business_or_person_original", "_amounts"]
+    keyed = distinct.withColumn("_amounts", F.struct("debit", "credit")).drop("sequence_no")
+    numbered = number_within(keyed, identical, _PLACE, "sequence_no")
     return numbered.select(*ledger_rows.columns)
 
 
 def entry_changes(pages: DataFrame) -> DataFrame:
     """The entries added, edited or deleted between each complete fetch and the one before it."""
+    content = F.struct("payee", "date_text", "category_name", "debit", "credit").alias("content")
+    entries = flatten_entries(pages).where(F.col("entry_id").isNotNull()).select(*FETCH, "entry_id", *_PLACE, content)
+    entries, fetches = Scratch(pages.sparkSession).stage_all(entries, complete_fetches(pages))
     comparison = F.struct("fetch_id", "previous_fetch_id").alias("comparison")
-    roles = consecutive_fetches(complete_fetches(pages)).select(
+    roles = consecutive_fetches(fetches).select(
         "household_id", comparison, F.explode(F.array("fetch_id", "previous_fetch_id")).alias("fetch_id")
     )
-    content = F.struct("payee", "date_text", "category_name", "debit", "credit").alias("content")
-    entries = flatten_entries(pages).where(F.col("entry_id").isNotNull()).select(*FETCH, "entry_id", *_PLACE, content)
-    entries, roles = Scratch(pages.sparkSession).stage_all(entries, roles)
     sighting = F.struct(*_PLACE, "content")
     is_later = F.col("fetch_id") == F.col("comparison.fetch_id")
     kind = (

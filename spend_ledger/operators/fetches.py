@@ -6,8 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.dates import utc_day
-from spend_ledger.operators.keyed import first_per_key, skew_join
+from spend_ledger.operators.keyed import first_per_key, number_within, skew_join
 from spend_ledger.schemas import FETCH
 from spend_ledger.session import Scratch
 
@@ -75,18 +74,12 @@ def current_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def consecutive_fetches(fetches: DataFrame) -> DataFrame:
-    """Pair each fetch but a household's first with its ``previous_fetch_id``.
-
-    Fetches are paired within each day, and days with each other, so that no task has to sort all
-    fetches of a household.
-    """
-    dated = fetches.withColumns({"day": utc_day("started_at"), "place": F.struct("started_at", "fetch_id")})
-    within_day = Window.partitionBy("household_id", "day").orderBy("place")
-    same_day = dated.select(*FETCH, F.lag("fetch_id").over(within_day).alias("previous_fetch_id"))
-    days = dated.groupBy("household_id", "day").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    day_before = F.lag("last.fetch_id").over(Window.partitionBy("household_id").orderBy("day"))
-    overnight = days.select("household_id", "first.fetch_id", day_before.alias("previous_fetch_id"))
-    return same_day.unionByName(overnight).where(F.col("previous_fetch_id").isNotNull())
+    """Pair each fetch but a household's first with its ``previous_fetch_id``."""
+    numbered = number_within(fetches, ["household_id"], ["started_at", "fetch_id"], "turn")
+    previous = numbered.select(
+        "household_id", (F.col("turn") + 1).alias("turn"), F.col("fetch_id").alias("previous_fetch_id")
+    )
+    return numbered.join(previous, ["household_id", "turn"]).select(*FETCH, "previous_fetch_id")
 
 
 def follow_cursors(pages: DataFrame, short_fetch_pages: int = SHORT_FETCH_PAGES) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.hashing import key_hash
 from spend_ledger.schemas import ROW_IDS
+from spend_ledger.session import Scratch
 
-# A key with more rows than this is hot, and is worked on in slices of about this size.
-SLICE_ROWS = 50_000
+# A key with more rows than this may be hot, and is then split over several tasks.
+HOT_ROWS = 50_000
 
 _BUCKETS = 1 << 14
 
@@ -55,7 +56,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", limit: int = SLICE_ROWS
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", limit: int = HOT_ROWS
 ) -> DataFrame:
     """A :func:`skew_join` whose hot keys are found by counting rows and then salted.
 
@@ -87,48 +88,51 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Column, *measures:
     return grouped.select("*", "_first.*").select(*rows.columns, *grouped.columns[len(key) + 1 :])
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], slice_by: Column, order: Sequence[Column | str], value: Column, name: str
+def number_in_slices(
+    rows: DataFrame, group: Sequence[str], slice_by: str, order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` up to each row, without sorting a whole group in one task.
+    """Add ``name``, counting the rows of each group from 1, without sorting a whole group in one task.
 
-    Rows follow ``slice_by`` and then ``order``. Each slice is summed by itself and then lifted by
-    the total of the slices before it, for which a group needs just one row per slice. Group
-    columns must not be null; wrap nullable ones in a struct.
+    Rows follow ``slice_by`` and then ``order``. Each slice is numbered by itself and then lifted by
+    the size of the slices before it, for which a group needs just one row per slice. Group columns
+    must not be null; wrap nullable ones in a struct.
     """
-    cell = [*group, "_slice"]
-    sliced = rows.withColumn("_slice", slice_by)
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    cell = [*group, slice_by]
+    earlier_slices = Window.partitionBy(*group).orderBy(slice_by).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sliced.groupBy(*cell)
-        .agg(F.sum(value).alias("_slice_total"))
-        .select(*cell, F.sum("_slice_total").over(earlier_slices).alias("_offset"))
+        rows.groupBy(*cell)
+        .count()
+        .select(*cell, F.sum("count").over(earlier_slices).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn(name, F.sum(value).over(so_far))
+        rows.withColumn(name, F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
         .join(offsets, cell, "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
     )
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str], limit: int = SLICE_ROWS) -> bool:
-    """Tell whether some group lifts its bucket by more than ``limit`` rows, and by more than chance would."""
-    heavy, mean = _heavy_buckets(rows, group, limit)
-    return any(size - mean > max(limit, 10 * math.sqrt(mean)) for size in heavy.values())
-
-
-def number_repeats(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_width: int = SLICE_ROWS, limit: int = SLICE_ROWS
+def number_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, limit: int = HOT_ROWS
 ) -> DataFrame:
-    """Add ``sequence_no``, counting the rows of each group from 1 by the integer ``order`` columns.
+    """Add ``name``, counting the rows of each group from 1 by the ``order`` columns.
 
-    Groups of repeats are nearly always tiny, and then one window does it. That is measured rather
-    than assumed: beyond ``limit`` rows, groups are cut every ``slice_width`` values of the first
-    order column and numbered by :func:`running_total`. Both ways give the same numbers.
+    Groups are nearly always small, and then one window does it. That is measured rather than
+    assumed: a bucket of groups that stands out by more than ``limit`` rows, and by more than chance
+    would have it, is cut into even ranges and numbered by :func:`number_in_slices` instead. The ranges
+    come from a sample, so they are staged to stay the same for every reader.
     """
-    if not has_hot_group(rows, group, limit):
-        return rows.withColumn("sequence_no", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    numbered = running_total(rows, group, F.floor(F.col(order[0]) / slice_width), order, F.lit(1), "sequence_no")
-    return numbered.withColumn("sequence_no", F.col("sequence_no").cast("int"))
+    heavy, mean = _heavy_buckets(rows, group, limit)
+    hot = {bucket: size for bucket, size in heavy.items() if size - mean > max(limit, 10 * math.sqrt(mean))}
+    row_number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    if not hot:
+        return rows.withColumn(name, row_number)
+
+    scratch, is_hot = Scratch(rows.sparkSession), _bucket(rows, group).isin(list(hot))
+    ranges = min(math.ceil(sum(hot.values()) / limit), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cut = scratch.stage(rows.where(is_hot)).repartitionByRange(ranges, *group, *order)
+    cut = scratch.stage(cut.withColumn("_range", F.spark_partition_id()))
+    # Copies compress so well that Spark would put all ranges back into one task, unless given their number.
+    counted = number_in_slices(cut.repartition(ranges, *group, "_range"), group, "_range", order, name)
+    ordinary = rows.where(~is_hot).withColumn(name, row_number)
+    return ordinary.unionByName(counted.select(*rows.columns, F.col(name).cast("int")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.operators.cards import SAME_PURCHASE
 from spend_ledger.operators.graph import connected_components, with_roots
-from spend_ledger.operators.keyed import SLICE_ROWS, running_total, salted_join
+from spend_ledger.operators.keyed import number_within, salted_join
 from spend_ledger.schemas import FILE
 from spend_ledger.session import Scratch
 
@@ -35,19 +35,16 @@ def _line_up(sightings: DataFrame, widely_shared: int, scratch: Scratch) -> Data
     Files with the same widely shared purchases stand together, and otherwise dates decide.
     """
     is_wide = F.col("holders") > widely_shared
-    files = scratch.stage(
-        sightings.groupBy(*FILE)
-        .agg(
-            F.min(F.when(is_wide, F.col("txn_date"))).alias("wide_from"),
-            F.max(F.when(is_wide, F.col("txn_date"))).alias("wide_until"),
-            F.bit_xor(F.when(is_wide, F.xxhash64("purchase"))).alias("wide_set"),
-            F.min("txn_date").alias("first_date"),
-            F.max("txn_date").alias("last_date"),
-        )
-        .orderBy("household_id", "wide_from", "wide_until", "wide_set", "first_date", "last_date", "file_id")
-        .select(*FILE, "first_date", "last_date", F.monotonically_increasing_id().alias("node"))
+    files = sightings.groupBy(*FILE).agg(
+        F.min(F.when(is_wide, F.col("txn_date"))).alias("wide_from"),
+        F.max(F.when(is_wide, F.col("txn_date"))).alias("wide_until"),
+        F.bit_xor(F.when(is_wide, F.xxhash64("purchase"))).alias("wide_set"),
+        F.min("txn_date").alias("first_date"),
+        F.max("txn_date").alias("last_date"),
     )
-    return running_total(files, ["household_id"], F.floor(F.col("node") / SLICE_ROWS), ["node"], F.lit(1), "place")
+    order = ["wide_from", "wide_until", "wide_set", "first_date", "last_date", "file_id"]
+    nodes = scratch.stage(files.withColumn("node", F.monotonically_increasing_id()))
+    return number_within(nodes, ["household_id"], order, "place").drop("wide_from", "wide_until", "wide_set")
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spend_ledger.operators.keyed import running_total
+from spend_ledger.operators.keyed import number_in_slices
 from spend_ledger.operators.ledger import reading_order
 from spend_ledger.operators.validation import require_columns
 from spend_ledger.schemas import LEDGER_COLUMNS, SPEND_CATEGORIES
@@ -72,5 +72,4 @@ def with_line_numbers(export: DataFrame) -> DataFrame:
         F.regexp_extract(name, r"c(\d+)\.csv", 1).cast("int").alias("continuation"),
     )
     placed = export.select("*", file_order.alias("file"), F.monotonically_increasing_id().alias("place"))
-    numbered = running_total(placed, ["household_id"], F.col("file"), ["place"], F.lit(1), "line_no")
-    return numbered.drop("file", "place")
+    return number_in_slices(placed, ["household_id"], "file", ["place"], "line_no").drop("file", "place")

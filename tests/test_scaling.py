@@ -1,6 +1,7 @@
 """The properties that matter on large, skewed data, checked on plans and with lowered thresholds."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -23,16 +24,19 @@ def lopsided(spark):
     return spark.range(-9000, 21_000, numPartitions=8).withColumn("key", key)
 
 
-def test_a_hot_group_is_detected_and_an_even_spread_is_not(lopsided):
-    assert keyed.has_hot_group(lopsided, ["key"], limit=1000)
-    assert not keyed.has_hot_group(lopsided, ["id"], limit=1000)
+def test_evenly_spread_groups_are_numbered_in_one_shuffle(lopsided):
+    plan = final_plan(keyed.number_within(lopsided.where("key > 0"), ["key"], ["id"], "number", limit=1000))
+    assert plan.count("Exchange") == 1
 
 
-def test_a_hot_group_is_numbered_in_slices_with_the_same_result(lopsided):
-    sliced = keyed.number_repeats(lopsided, ["key"], ["id"], slice_width=700, limit=1000)
-    plain = lopsided.withColumn("sequence_no", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+@pytest.mark.parametrize("id_spacing", [1, 10**12])
+def test_a_hot_group_is_numbered_in_slices_with_the_same_result(lopsided, id_spacing):
+    rows = lopsided.withColumn("id", F.col("id") * id_spacing)
+    sliced = keyed.number_within(rows, ["key"], ["id"], "number", limit=1000)
+    plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     assert sliced.dtypes == plain.dtypes and values(sliced) == values(plain)
-    assert re.search(r"hashpartitioning\(key#\d+L, _slice", final_plan(sliced))
+    tasks = Counter(task for key, task in sliced.select("key", F.spark_partition_id()).collect() if key == 0)
+    assert max(tasks.values()) <= tasks.total() / 2
 
 
 def test_a_hot_join_key_is_split_even_between_two_aggregates(lopsided, configure):
