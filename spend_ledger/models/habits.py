@@ -18,7 +18,7 @@ def forecast_quarter(history: DataFrame, vocabulary: Vocabulary, start: date) ->
 
     The forecast is the median of the four quarters before. Household spending is lumpy, and a
     median neither carries one large purchase forward nor the year-end peak. ``previous_spend`` and
-    ``actual_spend`` stand beside it for judging it once the quarter is over.
+    ``actual_spend`` stand beside it for scoring it once the quarter is over.
     """
     first_day = F.lit(start.replace(day=1))
     in_range = (F.col("txn_date") >= F.add_months(first_day, -12)) & (F.col("txn_date") < F.add_months(first_day, 3))

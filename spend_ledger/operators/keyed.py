@@ -60,7 +60,7 @@ def salted_join(
 ) -> DataFrame:
     """A :func:`skew_join` whose hot keys are found by counting rows and then salted.
 
-    Adaptive execution judges skew by compressed bytes, and overlooks a million copies of one row.
+    Adaptive execution measures skew by compressed bytes, and overlooks a million copies of one row.
     Here the rows of a hot key are dealt out by their ids, which a retried task does alike, and only
     the few matching rows of ``right`` are repeated. The count computes the key of ``left`` once
     more, so ``left`` should be close to a scan. ``how`` is inner, left, left_semi or left_anti.

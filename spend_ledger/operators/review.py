@@ -44,7 +44,7 @@ def classifier_requests(merchants: DataFrame, merchant_map: DataFrame, vocabular
     return unknown.withColumn("question", F.format_string(QUESTION, "description"))
 
 
-def judge_answers(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def with_verdicts(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the normalised ``label`` and a ``verdict``. Only a whole category name is accepted."""
     label = F.col("label")
     verdict = (
@@ -128,7 +128,7 @@ def coverage(categorized: DataFrame) -> DataFrame:
 def model_agreement(replies: DataFrame, corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The confusion table of people's categories against the model's, counted in merchants."""
     answer = F.when(F.col("verdict") == "accepted", F.struct("replied_at", "reply_id", "label"))
-    asked = judge_answers(replies, vocabulary).groupBy(*MERCHANT).agg(F.min(answer)["label"].alias("model_category"))
+    asked = with_verdicts(replies, vocabulary).groupBy(*MERCHANT).agg(F.min(answer)["label"].alias("model_category"))
     whole_category = F.sum("merchants").over(Window.partitionBy("human_category"))
     return (
         human_categories(corrections, vocabulary)

@@ -67,16 +67,16 @@ def classify_unknown_merchants(spark: SparkSession, data_dir: str, classifier: C
     store = new_store(tables)
     classifier = classifier or hint_classifier(tables.vocabulary, max_length=100)
     merchants.classify_requests(store, open_requests(tables), classifier)
-    judged = review.judge_answers(store.read(outputs.MODEL_REPLIES), tables.vocabulary)
+    replies = review.with_verdicts(store.read(outputs.MODEL_REPLIES), tables.vocabulary)
     outcome = F.when(F.col("verdict").isin("error", "accepted"), F.col("verdict")).otherwise("rejected")
-    return judged.select(*MERCHANT, "answer", outcome.alias("outcome"))
+    return replies.select(*MERCHANT, "answer", outcome.alias("outcome"))
 
 
 def accept_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each logged reply of the model."""
     tables = Tables(spark, data_dir)
-    judged = review.judge_answers(tables.replies, tables.vocabulary)
-    return judged.select("reply_id", *MERCHANT, "label", "verdict").distinct()
+    replies = review.with_verdicts(tables.replies, tables.vocabulary)
+    return replies.select("reply_id", *MERCHANT, "label", "verdict").distinct()
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Learned models, each returned beside the facts by which it can be judged."""
+"""Learned models, each returned beside the facts by which it can be scored."""
 
 from datetime import date
 
@@ -12,7 +12,7 @@ from spend_ledger.plans.sandbox import new_store
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.sources.tables import Tables
 
-# By default, models learn from what lies before this day and are judged on what follows.
+# By default, models learn from what lies before this day and are scored on what follows.
 HOLDOUT_START = date(2024, 1, 1)
 
 

@@ -25,14 +25,17 @@ PAGE_SCHEMA = """struct<
 
 
 def _page(body: Column) -> Column:
-    """Parse a body, or give null unless it is one complete JSON value.
+    """Parse a body. It was one complete JSON value if the result is ``closed`` and not ``corrupt``.
 
     The JSON parser stops after the first value, so the body is put in an envelope that has to be
     read to its end. Casting from a variant nulls only the field that has the wrong shape, where
-    ``from_json`` would lose the whole page.
+    ``from_json`` would lose the whole page. The latter takes over for the few bodies that a variant
+    cannot hold, being huge or having a key twice.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}')))
-    return F.try_variant_get(envelope, "$", f"struct<page: {PAGE_SCHEMA}, closed: boolean>")
+    envelope = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
+    schema = f"struct<page: {PAGE_SCHEMA}, closed: boolean, corrupt: string>"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+    return F.coalesce(F.try_variant_get(F.try_parse_json(envelope), "$", schema), F.from_json(envelope, schema, strict))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     parsed = F.when(F.col("http_status") == 200, _page(F.col("response_body")))
     # Coming from a generator, the page is parsed once however many filters look at it.
     opened = responses.select("*", F.inline(F.array(parsed)))
-    usable = F.col("closed") & F.col("page.results").isNotNull()
+    usable = F.col("closed") & F.col("corrupt").isNull() & F.col("page.results").isNotNull()
     return opened.select(
         *responses.columns,
         F.when(usable, F.col("page.results")).alias("results"),

@@ -18,10 +18,11 @@ def parsed(spark, *pages):
 def test_failed_responses_are_reported_and_an_empty_page_is_not(spark):
     # The broken bodies are made up for the test.
     bodies = ['{"results": [{"id": "a"}', '{"results": []} x', "{'results': []}", '[{"results": []}]', '{"results":{}}']
+    bodies += ['{"results": [], "next_cursor": nul}', '{"results": [], "size": NaN}']
     pages = [page(1), page(2, http_status=None), page(3, entry("a"), http_status=429)]
     pages += [page(number, response_body=body) for number, body in enumerate(bodies, 4)]
     reasons = values(failures_of(unpack(parsed(spark, *pages))), "response_id", "reason")
-    assert reasons == [(2, "no_response"), (3, "http_error"), *((number, "unreadable_body") for number in range(4, 9))]
+    assert reasons == [(2, "no_response"), (3, "http_error"), *((n, "unreadable_body") for n in range(4, 11))]
 
 
 def test_one_malformed_entry_does_not_spoil_its_page(spark):
@@ -38,6 +39,12 @@ def test_one_malformed_entry_does_not_spoil_its_page(spark):
     assert values(rows, "business_or_person", "category", "debit", "card_number") == [("stall 7", "dining", 7, -1)]
 
 
+def test_of_a_repeated_key_the_last_counts(spark):
+    body = '{"results": [{"id": "a", "id": "b", "properties": {"debit": {"number": 2.5}, "credit": {"number": null}}}]}'
+    entries = flatten_entries(parsed(spark, page(1, response_body=body)))
+    assert values(entries, "entry_id", "debit", "credit_json") == [("b", 2.5, None)]
+
+
 def test_amounts_do_not_pass_through_floats(spark):
     body = '{"results": [{"properties": {"debit": {"number": 1234567890123456.785}, "credit": {"number": 2.675}}}]}'
     entries = flatten_entries(parsed(spark, page(1, response_body=body)))

@@ -58,8 +58,8 @@ def test_the_first_suggestion_is_mostly_what_people_chose(spark, folder):
     assert list(suggested.choice_no) == [1, 2, 3] * len(first)
     assert not suggested.duplicated([*MERCHANT, "suggested_category"]).any()
     assert suggested.score.between(0, 1).all() and (np.diff(suggested.score.to_numpy().reshape(-1, 3)) <= 0).all()
-    judged = first.dropna(subset="human_category")
-    assert (judged.suggested_category == judged.human_category).mean() >= 0.75
+    scored = first.dropna(subset="human_category")
+    assert (scored.suggested_category == scored.human_category).mean() >= 0.75
 
 
 def test_unseen_and_empty_names_get_the_commonest_categories(spark):
@@ -75,9 +75,9 @@ def test_mappings_against_the_consensus_are_the_suspect_ones(spark, folder):
     assert sorted(flagged[[*MERCHANT, "category"]].itertuples(index=False)) == sorted(mapped)
     assert flagged.suspicion.between(0, 1).all() and flagged.likely_category.notna().all()
     consensus = {row[0]: row[1] for row in duck(folder, MERCHANT_CATEGORY_CONSENSUS).fetchall()}
-    judged = flagged[flagged.business_or_person.isin(consensus)]
-    departs = judged.category != judged.business_or_person.map(consensus)
-    wins = judged.suspicion.rank()[departs].sum() - departs.sum() * (departs.sum() + 1) / 2
+    scored = flagged[flagged.business_or_person.isin(consensus)]
+    departs = scored.category != scored.business_or_person.map(consensus)
+    wins = scored.suspicion.rank()[departs].sum() - departs.sum() * (departs.sum() + 1) / 2
     assert wins / (departs.sum() * (~departs).sum()) >= 0.95
 
 
