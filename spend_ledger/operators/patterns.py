@@ -1,4 +1,4 @@
-"""Patterns in spending: subscriptions, refunds and purchases out of the ordinary."""
+"""Patterns in spending: subscriptions, refunds, and purchases that are out of the ordinary or noted twice."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from spend_ledger.functions.money import total
 from spend_ledger.functions.text import stem
 from spend_ledger.operators.cards import count_occurrences
 from spend_ledger.operators.keyed import salted_join, skew_join
+from spend_ledger.operators.prefilter import narrow_to_batch
 from spend_ledger.schemas import CASH_CARD, MERCHANT, MONEY, TOTAL
 from spend_ledger.session import Scratch
 
@@ -131,12 +132,13 @@ def cash_card_duplicates(cash_rows: DataFrame, history: DataFrame) -> DataFrame:
 
     Unless both are spelt exactly alike, the merge keeps the two and the purchase counts twice.
     """
-    match = ["household_id", "txn_date", "debit", "stem"]
+    payment = ["household_id", "txn_date", "debit"]
     letters = stem(F.col("business_or_person_original"))
-    noted = cash_rows.select(*match[:3], "business_or_person_original").distinct().withColumn("stem", letters)
+    noted = cash_rows.select(*payment, "business_or_person_original").distinct().withColumn("stem", letters)
+    noted = Scratch(history.sparkSession).stage(noted)
     charged = (
-        history.where(F.col("card_number") != CASH_CARD)
-        .groupBy(*match[:3], letters.alias("stem"))
+        narrow_to_batch(history.where(F.col("card_number") != CASH_CARD), noted, payment)
+        .groupBy(*payment, letters.alias("stem"))
         .agg(F.count("*").alias("card_rows"), F.min("row_id").alias("first_card_row_id"))
     )
-    return noted.where(F.col("stem") != "").join(charged, match).drop("stem")
+    return noted.where(F.col("stem") != "").join(charged, [*payment, "stem"]).drop("stem")

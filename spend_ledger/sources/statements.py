@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions import csv_text
 from spend_ledger.schemas import STATEMENT_HEADINGS
+from spend_ledger.session import hadoop_path
 
 # A file above this size leaves its first task in runs of so many records.
 _SMALL_FILE_BYTES = 1 << 17
@@ -39,17 +40,22 @@ CARD_STATEMENT = Layout(STATEMENT_HEADINGS, "ISO-8859-1")
 def read_inbox(spark: SparkSession, folder: str, household_id: int | None = None, streaming: bool = False) -> DataFrame:
     """One row per file in ``<folder>/household_id=<id>/``, or in ``folder`` itself for one given household.
 
-    A file is identified by its path and modification time. Spark skips empty files and names that
-    start with a dot or an underscore, and a stream takes each path only once.
+    Files anywhere else, such as in an archive subfolder, are not part of the inbox. A file is
+    identified by its path and modification time. Spark skips empty files and names that start with
+    a dot or an underscore, and a stream takes each path only once.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    if household_id is None:
-        listing = reader.schema(f"{_INBOX_LISTING}, household_id long").load(folder)
-    else:
-        listing = reader.schema(_INBOX_LISTING).load(folder).withColumn("household_id", F.lit(household_id))
+    files, path = hadoop_path(spark, folder)
+    root = files.makeQualified(path).toUri().getRawPath().rstrip("/")
+    within = "" if household_id is not None else r"/household_id=-?\d+"
+    in_inbox = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?\Q{root}\E{within}/[^/]+\z")
+    owner = F.regexp_extract("path", r"=(-?\d+)/[^/]+\z", 1) if household_id is None else F.lit(household_id)
+
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_INBOX_LISTING)
+    # By default a stream passes over files that are a week older than the newest one.
+    listing = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder).where(in_inbox)
     return listing.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("household_id").cast("long"),
+        owner.cast("long").alias("household_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("file_bytes"),

@@ -86,3 +86,14 @@ def test_inbox_folder(spark, tmp_path, name):
     assert inbox.dtypes == table(spark, STATEMENT_FILES, []).dtypes
     assert values(inbox, "file_name") == [name]
     assert values(statements.read_records(inbox), "household_id", "description") == [(7, "CAFÉ")]
+
+
+@pytest.mark.parametrize(("household_id", "expected"), [(None, [(-2, "b.csv"), (1, "a.csv")]), (0, [(0, "flat.csv")])])
+def test_an_inbox_holds_only_the_files_at_its_own_level(spark, tmp_path, household_id, expected):
+    inbox = tmp_path / "März (in+box) 100%"
+    inbox.mkdir()
+    assert statements.read_inbox(spark, str(inbox), household_id).isEmpty()
+    for name in ["household_id=1/a.csv", "household_id=-2/b.csv", "household_id=1/old/c.csv", "old/d.csv", "flat.csv"]:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(HEADER)
+    assert values(statements.read_inbox(spark, f"{inbox}/", household_id), "household_id", "file_name") == expected
