@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.jobs import outputs
+from spend_ledger.models.categories import CategoryModel, predict
 from spend_ledger.operators.categorize import UNDECIDED, call_failed, extend_map, learned_mappings, resolved, unresolved
 from spend_ledger.operators.classify import Classifier, ask
 from spend_ledger.operators.ledger import ledger_checks
-from spend_ledger.operators.review import instruction
+from spend_ledger.operators.review import instruction, worksheet
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import CATEGORY_CORRECTIONS, MERCHANT, MERCHANT_MAP, MODEL_REPLIES
 from spend_ledger.session import Scratch
@@ -30,7 +31,18 @@ def classify_requests(
     """
     answered = store.read(outputs.MODEL_REPLIES, or_empty=MODEL_REPLIES).where(~call_failed())
     open_requests = requests.select(*MERCHANT, "description").join(answered, list(MERCHANT), "left_anti")
-    replies = ask(open_requests, classifier, concurrency or store.spark.sparkContext.defaultParallelism).withColumns(
+    _log_replies(store, ask(open_requests, classifier, concurrency or store.spark.sparkContext.defaultParallelism))
+
+
+def answer_queue(store: Store, model: CategoryModel, min_confidence: float = 0.95) -> None:
+    """Let a trained model answer for the queued merchants that it is sure of. The next import applies the answers."""
+    predicted = predict(model, worksheet(store.read(outputs.REVIEW_QUEUE)))
+    sure = predicted.where(F.col("confidence") >= min_confidence).withColumnRenamed("predicted_category", "answer")
+    _log_replies(store, sure.withColumn("error_text", F.lit(None).cast("string")))
+
+
+def _log_replies(store: Store, answers: DataFrame) -> None:
+    replies = answers.withColumns(
         {"reply_id": store.fresh_ids(outputs.MODEL_REPLIES, "reply_id"), "replied_at": F.current_timestamp()}
     )
     store.commit([store.extend(outputs.MODEL_REPLIES, replies.select(*MODEL_REPLIES.names))])

@@ -1,7 +1,7 @@
 """A naive Bayes model that tells a category from the words in a merchant's name.
 
 Most of the signal is in brand names, of which there is no end. The model is therefore a table of
-word weights, not a fixed-size vector: training is one aggregation, prediction is a join, and no
+word counts, not a fixed-size vector: training is one aggregation, prediction is a join, and no
 machine ever holds the whole of it.
 """
 
@@ -25,7 +25,7 @@ from spend_ledger.sources.store import Store, Write
 _SMOOTHING = 1.0
 
 _PRIORS = "models/category_priors"
-_WEIGHTS = "models/category_weights"
+_COUNTS = "models/category_counts"
 
 
 def _lookup(values: dict[str, float]) -> Column:
@@ -35,10 +35,10 @@ def _lookup(values: dict[str, float]) -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``priors`` has each allowed category's share; ``weights`` is a ``token, category, weight`` table."""
+    """``priors`` has each allowed category's share; ``counts`` is a ``token, category, count`` table."""
 
     priors: dict[str, float]
-    weights: DataFrame
+    counts: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, tokens: Column, vocabulary: Vocabulary) -> CategoryModel:
@@ -50,32 +50,36 @@ class CategoryModel:
         seen = dict(counts.where(F.col("token").isNull()).select("category", "count").collect())
         smoothed_total = sum(seen.values()) + len(vocabulary.categories)
         priors = {category: (seen.get(category, 0) + 1) / smoothed_total for category in vocabulary.categories}
-        weight = F.log1p(F.col("count") / (_SMOOTHING * _lookup(priors)[F.col("category")]))
-        return cls(priors, counts.where(F.col("token").isNotNull()).select("token", "category", weight.alias("weight")))
+        return cls(priors, counts.where(F.col("token").isNotNull()))
 
     def save(self, store: Store) -> None:
         one_row = store.spark.range(1, numPartitions=1)
         priors = one_row.select(F.explode(_lookup(self.priors)).alias("category", "prior"))
-        store.commit([Write(_PRIORS, priors), Write(_WEIGHTS, self.weights)])
+        store.commit([Write(_PRIORS, priors), Write(_COUNTS, self.counts)])
 
     @classmethod
     def load(cls, store: Store) -> CategoryModel:
-        return cls(dict(store.read(_PRIORS).collect()), store.read(_WEIGHTS))
+        return cls(dict(store.read(_PRIORS).collect()), store.read(_COUNTS))
 
-    def rank(self, rows: DataFrame, tokens: Column) -> DataFrame:
+    def rank(self, rows: DataFrame, tokens: Column, leave_out: bool = False) -> DataFrame:
         """Add ``ranking``: every category with its ``probability``, the likeliest first.
 
-        Each distinct set of tokens is scored once. Without a known token the priors decide.
+        Each distinct set of tokens is scored once. Without a known token the priors decide. With
+        ``leave_out`` the rows are training examples, and none may vouch for its own ``category``.
         """
-        keyed = rows.withColumn("_tokens", tokens).withColumn("_item", F.unhex(F.md5(F.to_json("_tokens"))))
+        own = F.col("category") if leave_out else F.lit(None).cast("string")
+        item = F.unhex(F.md5(F.to_json(F.struct("_tokens", "_own"))))
+        keyed = rows.withColumns({"_tokens": tokens, "_own": own}).withColumn("_item", item)
         keyed = Scratch(rows.sparkSession).stage(keyed)
+        votes = F.col("count") - F.col("category").eqNullSafe(F.col("_own")).cast("int")
+        weight = F.log1p(votes / (_SMOOTHING * _lookup(self.priors)[F.col("category")]))
         evidence = (
-            keyed.select("_item", "_tokens")
+            keyed.select("_item", "_own", "_tokens")
             .distinct()
-            .select("_item", F.explode_outer("_tokens").alias("token"))
-            .transform(skew_join, self.weights, ["token"])
+            .select("_item", "_own", F.explode_outer("_tokens").alias("token"))
+            .transform(skew_join, self.counts, ["token"])
             .groupBy("_item", "category")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum(weight).alias("weight"))
             .groupBy("_item")
             .agg(F.map_from_entries(F.collect_list(F.struct("category", "weight"))).alias("evidence"))
         )
@@ -143,8 +147,8 @@ def suggest(mappings: DataFrame, merchants: DataFrame, vocabulary: Vocabulary, c
 
 
 def suspicion(mappings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the category that each mapping's name suggests, and how unlikely the stored one is."""
-    ranked = CategoryModel.fit(mappings, name_tokens(), vocabulary).rank(mappings, name_tokens())
+    """Add the category that each mapping's name suggests to all other mappings, and how unlikely the stored one is."""
+    ranked = CategoryModel.fit(mappings, name_tokens(), vocabulary).rank(mappings, name_tokens(), leave_out=True)
     stored = F.get(F.filter("ranking", lambda choice: choice["category"] == F.col("category")), 0)
     return ranked.select(
         *mappings.columns,

@@ -25,6 +25,9 @@ class Layout:
     encoding: str
 
     def text(self) -> Column:
+        """The content of a file; null if it is meant to be UTF-8 and is not."""
+        if self.encoding.upper() == "UTF-8":
+            return F.try_validate_utf8(F.col("file_bytes").cast("string"))
         return F.decode("file_bytes", self.encoding)
 
     def lacking(self, header: Column) -> Column:
@@ -73,11 +76,12 @@ def _with_header(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def discover(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
-    """Give each file a ``verdict``: ignored (not named as CSV), empty, bad_header or accepted."""
+    """Give each file a ``verdict``: ignored (not named as CSV), empty, bad_encoding, bad_header or accepted."""
     lacking = layout.lacking(F.col("header"))
     verdict = (
         F.when(~_named_csv(), "ignored")
         .when(F.size(lacking) == 0, "accepted")
+        .when(layout.text().isNull(), "bad_encoding")
         .when(layout.text().rlike(r"[^\r\n]"), "bad_header")
         .otherwise("empty")
     )
@@ -97,7 +101,7 @@ def discover(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
 
 def rejected_files(discovered: DataFrame) -> DataFrame:
     """The files that are named as CSV but cannot be read in the layout."""
-    return discovered.where(F.col("verdict").isin("empty", "bad_header"))
+    return discovered.where(~F.col("verdict").isin("ignored", "accepted"))
 
 
 def read_records(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:

@@ -4,8 +4,10 @@ from spend_ledger.jobs import outputs
 from spend_ledger.jobs.exports import read_backups, snapshot_table
 from spend_ledger.jobs.imports import CardImport, CashImport, consolidate, open_ledger, run_import
 from spend_ledger.jobs.ledger import Ledger, rebuild_from_backups
+from spend_ledger.jobs.merchants import answer_queue
+from spend_ledger.models.categories import CategoryModel, purchase_tokens
 from spend_ledger.plans import imports_sql
-from spend_ledger.schemas import CATEGORY_CORRECTIONS
+from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER
 from spend_ledger.sources.store import Store
 from spend_ledger.sources.tables import Tables
 from tests import support
@@ -120,6 +122,17 @@ def test_the_classifier_is_asked_only_about_unanswered_merchants(spark, househol
     assert ("riddle 9", "home") in values(ledger.read(), "business_or_person_original", "category")
 
 
+def test_a_saved_model_answers_for_the_queue_when_it_is_sure(spark, household_dir, tmp_path):
+    ledger = consolidate(spark, household_dir, str(tmp_path), DAY)
+    examples = table(spark, LEDGER, [support.ledger_row(n, "riddle bar", category="dining") for n in range(30)])
+    CategoryModel.fit(examples, purchase_tokens(), ledger.vocabulary).save(ledger.store)
+    for min_confidence, answers in [(1.0, []), (0.95, ["dining"])]:
+        answer_queue(ledger.store, CategoryModel.load(ledger.store.reopen()), min_confidence)
+        assert values(ledger.store.read(outputs.MODEL_REPLIES), "answer") == answers
+    merged = consolidate(spark, household_dir, str(tmp_path), DAY).read()
+    assert ("riddle 9", "dining") in values(merged, "business_or_person_original", "category")
+
+
 def test_a_batch_without_purchases_writes_neither_snapshot_nor_ledger(spark, tmp_path):
     folder = support.write_tables(tmp_path / "in", statement_files=[statement_file(1, line("PAYMENT", "", "100"))])
     written = consolidate(spark, folder, str(tmp_path / "out"), DAY).store.tables()

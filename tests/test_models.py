@@ -81,6 +81,14 @@ def test_mappings_against_the_consensus_are_the_suspect_ones(spark, folder):
     assert wins / (departs.sum() * (~departs).sum()) >= 0.95
 
 
+def test_a_name_that_only_one_household_has_cannot_vouch_for_itself(spark):
+    bakeries = [mapping(f"{name} bakery", "dining") for name in ("old", "new", "best")]
+    stores = [mapping(f"{name} hardware", "home") for name in ("old", "new", "best")]
+    mappings = table(spark, MERCHANT_MAP, [*bakeries, *stores, mapping("rare little bakery", "home")])
+    *_, most_suspect = values(categories.suspicion(mappings, VOCABULARY), "suspicion", *MERCHANT, "likely_category")
+    assert most_suspect[0] > 0.5 and most_suspect[1:] == (1, "rare little bakery", "dining")
+
+
 def test_the_forecast_beats_the_last_quarter_and_zero(spark, folder):
     forecast = models.forecast_category_spend(spark, folder)
     facts = f"""
