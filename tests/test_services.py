@@ -2,10 +2,13 @@
 
 import io
 import json
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import cloudpickle
 
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.fetch import fetch_cash
@@ -14,6 +17,7 @@ from spend_ledger.operators.cards import clean_purchases
 from spend_ledger.operators.fetches import audit_fetches
 from spend_ledger.operators.review import classifier_requests, first_descriptions, instruction
 from spend_ledger.schemas import MERCHANT_MAP, STATEMENT_ROWS
+from spend_ledger.session import ship_with_tasks
 from spend_ledger.sources.cash_pages import parse_responses
 from spend_ledger.sources.cash_service import CashService
 from spend_ledger.sources.chat_model import ChatClassifier
@@ -82,6 +86,14 @@ def test_the_chat_classifier_sends_instruction_and_description():
         classify("another")
 
 
+def test_a_client_works_where_the_package_is_not_installed(tmp_path):
+    ship_with_tasks()
+    service = CashService(lambda household_id: {}, Client(lambda *request: (200, '{"results": []}')))
+    task = "import pickle, sys; print(len(list(pickle.load(sys.stdin.buffer).read_all(1, 'url'))))"
+    output = subprocess.check_output([sys.executable, "-I", "-c", task], input=cloudpickle.dumps(service), cwd=tmp_path)
+    assert output.strip() == b"1"
+
+
 def test_the_instruction_lists_each_category_once_with_its_hints():
     text = instruction(VOCABULARY)
     assert [text.count(category) for category in VOCABULARY.categories] == [1] * 4
