@@ -14,7 +14,7 @@ from spend_ledger.session import Scratch
 # A key with more rows than this may be hot, and is then split over several tasks.
 HOT_ROWS = 50_000
 
-_BUCKETS = 1 << 14
+_BUCKETS = 4096
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -123,10 +123,14 @@ def change_log(batches: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def key_collisions(rows: DataFrame) -> DataFrame:
-    """Ledger keys that hide several transactions, told apart only by card number or credit."""
-    per_card = (
-        rows.select(*LEDGER_KEY, "card_number", "credit").distinct().groupBy(*LEDGER_KEY, "card_number").count()
-    )
+    """Ledger keys that hide several transactions, told apart only by card number or credit.
+
+    Such keys are rare, so they are first looked for among hashes, and only their rows are counted.
+    """
+    variant = F.xxhash64("card_number", "credit")
+    hashed = rows.select(*LEDGER_KEY, "card_number", "credit", F.xxhash64(*LEDGER_KEY).alias("hashed_key"))
+    mixed = hashed.groupBy("hashed_key").agg((F.min(variant) != F.max(variant)).alias("is_mixed")).where("is_mixed")
+    per_card = narrow_to_batch(hashed, mixed, ["hashed_key"]).distinct().groupBy(*LEDGER_KEY, "card_number").count()
     hidden = F.coalesce(F.col("debit") * (F.col("variants") - 1), F.lit(0)).cast(TOTAL)
     return (
         per_card.groupBy(*LEDGER_KEY)

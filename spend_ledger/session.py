@@ -21,6 +21,9 @@ R = TypeVar("R")
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merchant names repeat and compress well. Unless told so, Spark takes large tables for small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # An import builds many small plans, and builds them again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
