@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.operators.review import NO_CATEGORY
 from spend_ledger.operators.vocabulary import Vocabulary
-from spend_ledger.session import ship_with_tasks
+from spend_ledger.session import ship_package
 
 # Takes a lower-cased description and answers with a category, or raises.
 Classifier = Callable[[str], str]
@@ -47,6 +47,6 @@ def ask(requests: DataFrame, classifier: Classifier, concurrency: int) -> DataFr
     def reply(descriptions: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(attempt, descriptions), columns=["answer", "error_text"])
 
-    ship_with_tasks()
+    ship_package(requests.sparkSession)
     answered = requests.repartition(concurrency).withColumn("_reply", reply.asNondeterministic()("description"))
     return answered.select(*requests.columns, "_reply.*")

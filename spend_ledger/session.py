@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +35,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_shipped, _shipping = weakref.WeakSet(), threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Results do not depend on them."""
@@ -115,6 +123,19 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Seque
         return [future.result() for future in running]
 
 
-def ship_with_tasks() -> None:
-    """Have tasks carry the few functions of this package that they call, so that executors need not install it."""
-    cloudpickle.register_pickle_by_value(spend_ledger)
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors through the shared folder, once, so that they need not install it."""
+    source = Path(spend_ledger.__file__).parent
+    with _shipping:
+        if spark.sparkContext in _shipped or not source.is_dir():
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for module in source.rglob("*.py"):
+                archive.writestr(module.relative_to(source.parent).as_posix(), module.read_bytes())
+        location = Scratch(spark).path(f"{source.name}-{uuid.uuid4().hex}.zip")
+        files, path = hadoop_path(spark, location)
+        with closing(files.create(path)) as stream:
+            stream.write(packed.getvalue())
+        spark.sparkContext.addPyFile(files.makeQualified(path).toString())
+        _shipped.add(spark.sparkContext)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spend_ledger.session import ship_with_tasks
+from spend_ledger.session import ship_package
 from spend_ledger.sources.cash_pages import ENTRIES_PER_PAGE
 from spend_ledger.sources.web import Client
 
@@ -65,6 +65,6 @@ def request_pages(accounts: DataFrame, service: CashService, concurrency: int) -
                 for response in service.read_all(**account):
                     yield pa.record_batch([[value] for value in (account["household_id"], *response)], schema=schema)
 
-    ship_with_tasks()
+    ship_package(accounts.sparkSession)
     columns = "household_id long, start_cursor string, http_status int, response_body string"
     return accounts.select("household_id", "url").repartition(concurrency, "household_id").mapInArrow(fetch, columns)
