@@ -35,7 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of similar texts. Texts without words or an id are in no group."""
+    """Keep one row, with the smallest id, of each group of similar texts. Rows without words or an id pass."""
     return drop_near_duplicates(docs, Scratch(spark), MinHash(shingle_words=5, percent=80))
 
 

@@ -101,7 +101,7 @@ def known_texts() -> list[tuple[str, str]]:
     """Pairs of identifier and text: each full text with and without a title, and each way to word a notice."""
     texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved."), *_TEXTS.items()]
     for licence, others in _NAMES.items():
-        names = [f"{article} {name}" for name in (licence, f"{licence} License", *others) for article in ("", "the", "a")]
+        names = [article + name for name in (licence, f"{licence} License", *others) for article in ("", "the ", "a ")]
         texts.append((licence, f"SPDX-License-Identifier: {licence}"))
         texts += [(licence, f"{subject} {verb} {name}") for subject in _SUBJECTS for verb in _VERBS for name in names]
         texts += [(licence, name + _TEXTS[licence]) for name in names if licence in _TEXTS]

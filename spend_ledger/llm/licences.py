@@ -80,7 +80,7 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """One ``licence`` per ``digest``: the smallest identifier, where several have one text. Blank texts are left out."""
+    """One ``licence`` per ``digest``: the smallest, where several have one text. Blank texts are left out."""
     digests = known.select("licence", canonical_digest(F.col("text")).alias("digest")).dropna()
     meaningful = digests.where(F.col("digest") != _digest(F.lit("")))
     return meaningful.groupBy("digest").agg(F.min("licence").alias("licence"))

@@ -103,7 +103,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     of no use, so a text with enough words of its own drops out, whatever boilerplate it carries.
     """
     entries = sets.select(
-        "node", F.xxhash64("root").alias("part"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "node",
+        F.xxhash64("root").alias("part"),
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("part") < F.max("part")).alias("spans"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")

@@ -39,7 +39,7 @@ _PLAIN_NORMALIZERS = (
 
 
 class WordTokenizer:
-    """The two halves of a ``tokenizers`` JSON file whose pre-tokens are the matches of a pattern, without white space."""
+    """The two halves of a ``tokenizers`` JSON file whose pre-tokens match a pattern and hold no white space."""
 
     def __init__(self, definition: bytes):
         self._tokenizer, settings = Tokenizer.from_buffer(definition), json.loads(definition)
@@ -80,10 +80,11 @@ class WordTokenizer:
         words = Words.split(texts)
         known = words.vocabulary
         cased = pc.utf8_lower(known) if {"type": "Lowercase"} in self._normalizers else known
-        latin = pc.and_not(*(pc.match_substring_regex(known, pattern) for pattern in (_LATIN_WORD, self._added_pattern)))
+        latin = pc.and_not(*(pc.match_substring_regex(known, form) for form in (_LATIN_WORD, self._added_pattern)))
         other = pc.invert(pc.and_(latin, all(step in _PLAIN_NORMALIZERS for step in self._normalizers)))
         singly = pa.array([self._spelt_out[word] for word in known.filter(other).to_pylist()], known.type)
-        return words.respelt(pc.replace_with_mask(pc.replace_substring_regex(cased, self._pattern, r"\0 "), other, singly))
+        in_bulk = pc.replace_substring_regex(cased, self._pattern, r"\0 ")
+        return words.respelt(pc.replace_with_mask(in_bulk, other, singly))
 
     def pieces(self, pre_token: str) -> int:
         if pre_token in self._added:

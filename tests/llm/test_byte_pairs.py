@@ -64,7 +64,8 @@ def test_odd_rows_encode_and_decode_exactly(spark, coders):
 
 
 def test_unknown_and_null_ids_decode_to_null(spark):
-    lists = spark.createDataFrame([([64],), ([64, 99_999],), ([-1],), ([None],), (None,), ([],)], "token_ids array<int>")
+    rows = [([64],), ([64, 99_999],), ([-1],), ([None],), (None,), ([],)]
+    lists = spark.createDataFrame(rows, "token_ids array<int>")
     decoded = decode(lists.coalesce(1), tokenizer_path(BYTE_PAIR_RANKS))
     assert [row.decoded for row in decoded.collect()] == [b"a", None, None, None, None, b""]
 

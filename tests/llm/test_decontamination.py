@@ -19,7 +19,8 @@ def textbook_score(item, passage) -> int:
     for word in item:
         row = [0]
         for place, other in enumerate(passage):
-            row.append(max(0, above[place] + (MATCH if word == other else MISMATCH), above[place + 1] + GAP, row[-1] + GAP))
+            paired = above[place] + (MATCH if word == other else MISMATCH)
+            row.append(max(0, paired, above[place + 1] + GAP, row[-1] + GAP))
         above, best = row, max(best, *row)
     return best
 
@@ -59,11 +60,12 @@ def test_seeds_find_what_aligning_every_pair_does(spark, scratch, monkeypatch, b
 
 
 def test_odd_rows_and_odd_items(spark, scratch):
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "one"), (5, "old salt desert sun")])
+    harmless = [(2, None), (3, ""), (4, "one"), (5, "old salt desert sun")]
+    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), *harmless])
     leaky = [(50, f"Quiz: {ITEM.upper()}"), (50, f"Quiz: {ITEM.upper()}"), (None, "pad " * 1_000_000 + ITEM)]
     docs = documents(spark, [*odd_rows(), *leaky, (50, "a clean text under the same id")])
     assert bag(find_contamination(docs, items, scratch)) == bag(
-        (doc_id, item_id, 22, 1.0, start, start + 11) for doc_id, start in [(50, 1), (None, 1_000_000)] for item_id in (1, None)
+        (n, item, 22, 1.0, start, start + 11) for n, start in [(50, 1), (None, 1_000_000)] for item in (1, None)
     )
     kept = drop_contaminated(docs, items, scratch)
     assert bag(docs.select("doc_id", "text")) - bag(kept.select("doc_id", "text")) == bag(leaky)

@@ -27,7 +27,7 @@ def test_copies_of_a_licence_differ_only_in_what_is_ignored(spark, scratch):
         ("Words\nAll rights reserved.", None, ["LicenseRef-All-Rights-Reserved"]),
     ]
     found = scan_licences(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]), scratch)
-    assert [(row.whole_text_licence, row.licences) for row in found.orderBy("doc_id").collect()] == [c[1:] for c in cases]
+    assert [row[2:] for row in found.orderBy("doc_id").collect()] == [case[1:] for case in cases]
 
 
 def test_odd_rows_match_nothing(spark, scratch):

@@ -33,7 +33,8 @@ def tangled_sequences(seed: int) -> list[list[int]]:
     for _ in range(16):
         source = chance.choice(found)
         start = chance.randrange(len(source))
-        found.append(chance.choices(range(4), k=chance.randint(1, 12)) + source[start : start + 60] + [chance.randrange(9)])
+        opening = chance.choices(range(4), k=chance.randint(1, 12))
+        found.append([*opening, *source[start : start + 60], chance.randrange(9)])
     chance.shuffle(found)
     return found
 
@@ -49,7 +50,8 @@ def test_array_order_and_common_prefixes_equal_plain_sorting(spark, scratch):
     expected = sorted({tuple(own[place:]) for own in sequences for place in range(len(own))})
     assert [entry.place for entry in entries] == list(range(size))
     assert [tuple(sequences[entry.doc_id][entry.position :]) for entry in entries] == expected
-    assert [entry.lcp for entry in entries] == [len(os.path.commonprefix(pair)) for pair in zip([(), *expected], expected)]
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([(), *expected], expected)]
+    assert [entry.lcp for entry in entries] == shared
 
 
 @pytest.mark.parametrize(("block", "min_chars"), [(8, 30), (1024, 100)])

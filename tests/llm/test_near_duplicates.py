@@ -76,7 +76,7 @@ def test_bins_agree_as_often_as_sets_overlap(words):
 
 
 def test_odd_rows_and_the_threshold(spark, scratch):
-    rows = [*odd_rows(), (20, "a b c d e"), (21, "A B c d e f"), (22, "É b"), (23, "é b"), (24, "p q r s"), (25, "p q r s t")]
+    rows = [*odd_rows(), *enumerate(["a b c d e", "A B c d e f", "É b", "é b", "p q r s", "p q r s t"], 20)]
     found = bag(near_duplicate_groups(documents(spark, rows), scratch, MinHash(2)))
     expected = by_brute_force([row for row in rows if row[0] is not None and row[1] != "another text"], 2)
     assert found == expected + bag([(6, 1, 6, True), *[(None, 1, None, True)] * 2, (None, 0, None, True)])

@@ -22,7 +22,8 @@ def counts_by_hand(text: str | None) -> tuple:
 def test_counts_of_odd_rows_and_at_the_limits(spark):
     numbers = [str(n) for n in range(60)]
     limits = [numbers[:49], numbers[:50], numbers[:45] + numbers[:15], numbers[:44] + numbers[:15]]
-    rows = [*odd_rows(), (40, "a a a a"), (41, "x <b>\nx <b>\r\nx <b>\n \n \n#*$%&|"), *enumerate(map(" ".join, limits), 50)]
+    rows = [*odd_rows(), (40, "a a a a"), (41, "x <b>\nx <b>\r\nx <b>\n \n \n#*$%&|")]
+    rows += enumerate(map(" ".join, limits), 50)
     docs = documents(spark, rows)
     found = QualityModel.fit(docs, documents(spark, [])).judge(docs)
     assert bag(found) == bag((n, *counts_by_hand(text), not counts_by_hand(text)[-1], 0.0) for n, text in rows)
@@ -35,7 +36,8 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     raw, trusted = Counter(sum(ngrams.values(), [])), Counter(ngrams[1])
     ratio = {gram: math.log((trusted[gram] + 5) / (raw[gram] * trusted.total() / raw.total() + 5)) for gram in raw}
     docs = documents(spark, rows)
-    found = {row.doc_id: row.log_ratio for row in QualityModel.fit(docs, documents(spark, rows[:1])).judge(docs).collect()}
+    judged = QualityModel.fit(docs, documents(spark, rows[:1])).judge(docs)
+    found = {row.doc_id: row.log_ratio for row in judged.collect()}
     assert found == pytest.approx({n: sum(map(ratio.get, own)) / len(own) for n, own in ngrams.items()})
 
 

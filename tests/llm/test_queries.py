@@ -87,7 +87,8 @@ def test_secrets(spark, sample_dir, sample):
     for n, text in sample:
         spans = scan_everything(text, BASE_RULES)
         listed = ",".join("%s:%d:%d" % span for span in spans)
-        expected.append((n, *[sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES], sha256(listed), listed))
+        counts = [sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES]
+        expected.append((n, *counts, sha256(listed), listed))
     assert bag(queries.secrets(spark, sample_dir)) == bag(expected)
 
 
@@ -143,10 +144,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, scratch, tmp_path):
         before, docs = bag(docs.select("doc_id")), scratch.stage(stage(spark, docs, folder))
         removed.append(before - bag(docs.select("doc_id")))
         assert_extra_columns_kept(docs)
-    assert removed == [bag([(100,), *[row[:1] for row in odd_rows()]]), bag([(101,)]), bag([(52,), (102,)]), bag([(103,)])]
+    poor = [(100,), *[row[:1] for row in odd_rows()]]
+    assert removed == [bag(poor), bag([(101,)]), bag([(52,), (102,)]), bag([(103,)])]
     assert [row.doc_id for row in docs.collect() if footer in row.text] == [104]
     encoded = corpus_pipeline.tokenize(spark, docs, folder)
-    assert bag(encoded.select("doc_id", "decoded_sha256")) == bag((row.doc_id, sha256(row.text)) for row in docs.collect())
+    digests = bag((row.doc_id, sha256(row.text)) for row in docs.collect())
+    assert bag(encoded.select("doc_id", "decoded_sha256")) == digests
 
 
 def test_shortened_texts_get_their_length_restated(spark, tmp_path):

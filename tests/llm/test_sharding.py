@@ -46,7 +46,8 @@ def test_odd_rows_fill_shards_evenly_however_they_are_partitioned(spark, scratch
 
 def test_files_hold_their_shard_in_slot_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    write_shards(documents(spark, [(n, "same") for n in range(90)]).withColumn("slot", F.lit("old")), f"{tmp_path}/out", 3)
+    copies = documents(spark, [(n, "same") for n in range(90)]).withColumn("slot", F.lit("old"))
+    write_shards(copies, f"{tmp_path}/out", 3)
     for shard in range(3):
         files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
         assert len(files) > 1

@@ -52,4 +52,5 @@ def test_odd_rows_and_odd_labels(spark):
 
 def test_without_labels_every_text_scores_alike(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
-    assert [row.score for row in ToxicityModel.fit(docs, labels(spark, [])).score(docs).collect()] == pytest.approx([0.1] * 2)
+    scored = ToxicityModel.fit(docs, labels(spark, [])).score(docs)
+    assert [row.score for row in scored.collect()] == pytest.approx([0.1, 0.1])
