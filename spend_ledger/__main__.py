@@ -6,22 +6,33 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from spend_ledger.jobs import exports, outputs
-from spend_ledger.jobs.adopt import adopt_files
-from spend_ledger.jobs.imports import OPTIONAL_TABLES, CardImport, consolidate, open_ledger
+from spend_ledger.jobs import exports, maintenance, outputs
+from spend_ledger.jobs.adopt import adopt_files, reload_files
+from spend_ledger.jobs.imports import OPTIONAL_TABLES, CardImport, consolidate, import_strictly, open_ledger
 from spend_ledger.jobs.merchants import record_corrections
+from spend_ledger.operators.validation import ValidationError
 from spend_ledger.session import build_session
 from spend_ledger.sources.csv_files import read_worksheets
-from spend_ledger.sources.statements import read_inbox
+from spend_ledger.sources.inbox import read_inbox, stream_inbox
 from spend_ledger.sources.store import Store
 from spend_ledger.sources.tables import Tables
 from spend_ledger.streaming.ingest import ingest_statements
 
 
+def _tables(spark: SparkSession, given: Namespace) -> Tables:
+    return Tables(spark, given.tables, OPTIONAL_TABLES)
+
+
 def _adopt(spark: SparkSession, given: Namespace) -> None:
     """Start a store from households' own ledger and merchant files."""
     histories, merchants = (read_inbox(spark, folder, given.household) for folder in (given.histories, given.merchants))
-    adopt_files(Store(spark, given.store), histories, merchants)
+    adopt_files(Store(spark, given.store), histories, merchants, given.unquoted)
+
+
+def _reload(spark: SparkSession, given: Namespace) -> None:
+    """Replace what households have stored by their edited ledger and merchant files."""
+    histories, merchants = (read_inbox(spark, folder, given.household) for folder in (given.histories, given.merchants))
+    reload_files(open_ledger(_tables(spark, given), given.store), histories, merchants, given.unquoted)
 
 
 def _import(spark: SparkSession, given: Namespace) -> None:
@@ -29,23 +40,49 @@ def _import(spark: SparkSession, given: Namespace) -> None:
     consolidate(spark, given.tables, given.store, given.run_date, given.inbox, given.household, upsert=given.upsert)
 
 
+def _import_strictly(spark: SparkSession, given: Namespace) -> None:
+    """Import each household's new card statements all or nothing, and fail if any household is refused."""
+    tables = _tables(spark, given)
+    files = read_inbox(spark, given.inbox, given.household) if given.inbox else tables.statement_files
+    source = CardImport(files, tables.replies, tables.corrections, given.run_date)
+    import_strictly(open_ledger(tables, given.store), source)
+
+
 def _follow(spark: SparkSession, given: Namespace) -> None:
     """Upsert the statements that have reached the inbox since the last start."""
-    tables = Tables(spark, given.tables, OPTIONAL_TABLES)
-    files = read_inbox(spark, given.inbox, given.household, streaming=True)
+    tables = _tables(spark, given)
+    files = stream_inbox(spark, given.inbox, f"{given.store}/landed_files", given.household)
     source = CardImport(files, tables.replies, tables.corrections, given.run_date)
     ingest_statements(open_ledger(tables, given.store), source)
 
 
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Write the ledger, the merchant map and a worksheet of the review queue as CSV."""
-    ledger = open_ledger(Tables(spark, given.tables, OPTIONAL_TABLES), given.store)
+    ledger = open_ledger(_tables(spark, given), given.store)
     exports.export_ledger(ledger.store, ledger.stored(), ledger.vocabulary)
     exports.export_merchant_map(ledger.store, ledger.store.read(outputs.MERCHANT_MAP))
     if outputs.REVIEW_QUEUE in ledger.store:
         exports.export_worksheet(ledger.store)
 
 
+def _hand_out(spark: SparkSession, given: Namespace) -> None:
+    """Write one ledger file and one merchant file per household, which can be edited and reloaded."""
+    ledger = open_ledger(_tables(spark, given), given.store)
+    merchant_map = ledger.store.read(outputs.MERCHANT_MAP)
+    exports.export_household_files(ledger.store, ledger.stored(), merchant_map, ledger.vocabulary, given.folder)
+
+
+def _readmit(spark: SparkSession, given: Namespace) -> None:
+    """Bring back the quarantined rows that are valid under the current category list."""
+    maintenance.readmit(open_ledger(_tables(spark, given), given.store))
+
+
+def _retire(spark: SparkSession, given: Namespace) -> None:
+    """Fold a category into another one."""
+    tables = _tables(spark, given)
+    maintenance.retire_categories(open_ledger(tables, given.store), tables.categories, {given.category: given.into})
+
+
 def _correct(spark: SparkSession, given: Namespace) -> None:
     """Record the categories typed into worksheets, for the next import to apply."""
     record_corrections(Store(spark, given.store), read_worksheets(spark, given.worksheets))
@@ -61,18 +98,25 @@ def _parser() -> ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    adopt, batch, follow = job("adopt", _adopt), job("import", _import), job("follow", _follow)
+    adopt, reload, hand_out = job("adopt", _adopt), job("reload", _reload), job("hand-out", _hand_out)
+    batch, strict, follow = job("import", _import), job("import-strictly", _import_strictly), job("follow", _follow)
     export, correct = job("export", _export), job("correct", _correct)
-    for options in (batch, follow, export):
+    readmit, retire = job("readmit", _readmit), job("retire", _retire)
+    for options in (reload, hand_out, batch, strict, follow, export, readmit, retire):
         options.add_argument("--tables", required=True, help="folder of the input tables")
-    for options in (batch, follow):
+    for options in (batch, strict, follow):
         options.add_argument("--inbox", required=options is follow, help="folder of statement files")
         options.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="names the backup")
-    for options in (adopt, batch, follow):
+    for options in (adopt, reload, batch, strict, follow):
         options.add_argument("--household", type=int, help="owner of all files, if not in household_id=<id>/ folders")
-    batch.add_argument("--upsert", action="store_true", help="write only the new rows, not the whole ledger")
-    adopt.add_argument("--histories", required=True, help="folder of ledger files")
-    adopt.add_argument("--merchants", required=True, help="folder of merchant map files")
+    for options in (adopt, reload):
+        options.add_argument("--histories", required=True, help="folder of ledger files")
+        options.add_argument("--merchants", required=True, help="folder of merchant map files")
+        options.add_argument("--unquoted", action="store_true", help="the files write empty merchant keys as blanks")
+    batch.add_argument("--upsert", action="store_true", help="let new rows beat only those of earlier deliveries")
+    hand_out.add_argument("--folder", required=True, help="where to create histories/ and merchants/")
+    retire.add_argument("--category", required=True, help="the category to retire")
+    retire.add_argument("--into", required=True, help="its successor")
     correct.add_argument("--worksheets", required=True, help="a filled-in worksheet, or a folder of them")
     return parser
 
@@ -81,7 +125,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job, and print where the tables that it changed were written."""
     given, spark = _parser().parse_args(argv), build_session()
     before = Store(spark, given.store)
-    given.run(spark, given)
+    try:
+        given.run(spark, given)
+    except ValidationError as error:
+        raise SystemExit("\n".join(error.problems)) from error
     after = before.reopen()
     print(f"published version {after.version}" if after.version > before.version else "nothing new")
     for table in after.tables():

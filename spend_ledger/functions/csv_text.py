@@ -35,8 +35,19 @@ def fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"), 1)
 
 
-def field_value(field: Column) -> Column:
-    """The text of a field, untrimmed. An empty field is null, quoted or not."""
+def field_text(field: Column) -> Column:
+    """The text of a field, untrimmed. A bare empty field is null, and a quoted one is the empty text."""
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(quoted, inside).otherwise(field)
+    return F.when(quoted, inside).when(field != "", field)
+
+
+def field_value(field: Column) -> Column:
+    """Like :func:`field_text`, but an empty field is null, quoted or not."""
+    return F.when(field != '""', field_text(field))
+
+
+def as_field(text: Column) -> Column:
+    """The inverse of :func:`field_text`, with quotes only where they are needed."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike('[,"\r\n]'), quoted).otherwise(text)

@@ -20,6 +20,11 @@ def month_number(day: Column | str) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
+def month_partition(day: Column | str) -> Column:
+    """The month as a number that reads yyyyMM; 0 for a null day."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def month_from_number(number: Column) -> Column:
     """The first day of the month that :func:`month_number` gave."""
     return F.add_months(F.date_from_unix_date(F.lit(0)), number)

@@ -1,32 +1,84 @@
-"""Starting a store from the CSV files that households have kept so far."""
+"""Taking in the CSV files that households keep: first to start a store, and later with their edits.
+
+Both kinds of files come as one row per file, as :func:`spend_ledger.sources.inbox.read_inbox` gives
+them. A bare empty field is null and a quoted one is the empty text. For files from a program that
+never writes such quotes, ``unquoted`` reads a blank merchant key as the empty one where it can be.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spend_ledger.jobs import outputs
+from spend_ledger.jobs.ledger import Ledger
+from spend_ledger.jobs.merchants import map_replacement
 from spend_ledger.operators.keyed import union_all
+from spend_ledger.operators.ledger import rank_stored_rows
+from spend_ledger.schemas import FILE, LEDGER_COLUMNS
 from spend_ledger.session import Scratch
 from spend_ledger.sources import household_files
 from spend_ledger.sources.household_files import HISTORY_FILE, MERCHANT_FILE
-from spend_ledger.sources.statements import discover, read_records, rejected_files
+from spend_ledger.sources.statements import records_of, rejected_files, unpack, verdicts_of
 from spend_ledger.sources.store import Store, Write
 
 
-def adopt_files(store: Store, history_files: DataFrame, merchant_files: DataFrame) -> None:
-    """Load ledgers and merchant maps as they are. Files and records that cannot be read go to quarantine.
+class _HandedIn(NamedTuple):
+    """The rows of the readable files, the households that have such a file, and the writes that report the rest."""
 
-    Both inputs have one row per file, as :func:`spend_ledger.sources.statements.read_inbox` gives them.
-    """
+    history: DataFrame
+    mappings: DataFrame
+    history_owners: DataFrame
+    mapping_owners: DataFrame
+    reports: list[Write]
+
+
+def _read(
+    store: Store, history_files: DataFrame, merchant_files: DataFrame, unquoted: bool, scratch: Scratch
+) -> _HandedIn:
+    unpacked = scratch.stage_all(unpack(history_files, HISTORY_FILE), unpack(merchant_files, MERCHANT_FILE))
+    verdicts, records = [verdicts_of(kind) for kind in unpacked], [records_of(kind) for kind in unpacked]
+    histories, merchants = map(household_files.restore_empty_keys, records) if unquoted else records
+    problems = {
+        outputs.REJECTED_FILES: rejected_files(union_all(verdicts)),
+        outputs.REJECTED_HISTORY_RECORDS: household_files.history_file_checks().rejected(histories),
+    }
+    return _HandedIn(
+        household_files.history_rows(histories),
+        household_files.merchant_rows(merchants),
+        *(kind.where(F.col("verdict") == "accepted").select("household_id").distinct() for kind in verdicts),
+        [store.extend(table, store.unseen(table, rows, FILE)) for table, rows in problems.items()],
+    )
+
+
+def adopt_files(store: Store, history_files: DataFrame, merchant_files: DataFrame, unquoted: bool = False) -> None:
+    """Start a store with ledgers and merchant maps as they are. Unreadable files and records go to quarantine."""
     if outputs.LEDGER in store or outputs.MERCHANT_MAP in store:
-        raise FileExistsError(f"{store.root} already holds a ledger or a merchant map.")
-    verdicts = union_all([discover(history_files, HISTORY_FILE), discover(merchant_files, MERCHANT_FILE)])
-    mappings = household_files.merchant_rows(read_records(merchant_files, MERCHANT_FILE))
+        raise FileExistsError(f"{store.root} already holds a ledger or a merchant map; reload the files instead.")
+    with Scratch(store.spark) as scratch:
+        given = _read(store, history_files, merchant_files, unquoted, scratch)
+        tables = [Write(outputs.LEDGER, given.history), Write(outputs.MERCHANT_MAP, given.mappings)]
+        store.commit([*tables, *given.reports])
+
+
+def reload_files(ledger: Ledger, history_files: DataFrame, merchant_files: DataFrame, unquoted: bool = False) -> None:
+    """Let edited files replace all that their households have stored, so that edits and deletions take effect.
+
+    A file with only a header empties its household's table, and one that lacks a column replaces
+    nothing. Invalid records go to quarantine. Other households keep their rows as they are.
+    """
+    store, checks = ledger.store, ledger.checks
     with Scratch(store.spark) as scratch:
-        records = scratch.stage(read_records(history_files, HISTORY_FILE))
+        given = _read(store, history_files, merchant_files, unquoted, scratch)
+        rows = scratch.stage(rank_stored_rows(given.history))
+        invalid = checks.rejected(rows)
+        known = store.read(outputs.REJECTED_LEDGER_ROWS, or_empty=invalid.schema)
+        same_row = [invalid[name].eqNullSafe(known[name]) for name in LEDGER_COLUMNS]
         store.commit(
             [
-                Write(outputs.LEDGER, household_files.history_rows(records)),
-                Write(outputs.MERCHANT_MAP, mappings),
-                Write(outputs.REJECTED_HISTORY_RECORDS, household_files.history_file_checks().rejected(records)),
-                store.extend(outputs.REJECTED_FILES, rejected_files(verdicts)),
+                ledger.replace_households(given.history_owners, checks.accepted(rows)),
+                map_replacement(store, given.mapping_owners, given.mappings, "map"),
+                store.extend(outputs.REJECTED_LEDGER_ROWS, invalid.join(known, same_row, "left_anti")),
+                *given.reports,
             ]
         )

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.exports import snapshot_writes
 from spend_ledger.jobs.ledger import Ledger
-from spend_ledger.jobs.merchants import classify_requests, map_update, queue_update
+from spend_ledger.jobs.merchants import classify_requests, map_update
 from spend_ledger.operators import cards, cash
-from spend_ledger.operators.categorize import CategorySources, categorize, resolved
+from spend_ledger.operators.categorize import CategorySources, categorize, resolved, unresolved
 from spend_ledger.operators.classify import Classifier
-from spend_ledger.operators.keyed import union_all
+from spend_ledger.operators.failures import file_failures, ledger_failures
+from spend_ledger.operators.keyed import new_deliveries, salted_join, union_all
 from spend_ledger.operators.ledger import rank_card_rows, rank_cash_rows
 from spend_ledger.operators.review import first_descriptions
+from spend_ledger.operators.validation import ValidationError
 from spend_ledger.schemas import FETCH, FILE, LEDGER_COLUMNS, LEDGER_KEY, MERCHANT_MAP
 from spend_ledger.session import Scratch, map_concurrently
 from spend_ledger.sources import cash_pages, statements
+from spend_ledger.sources.inbox import read_inbox
 from spend_ledger.sources.store import Store, Write
 from spend_ledger.sources.tables import Tables
 
@@ -34,6 +37,10 @@ OPTIONAL_TABLES = ("cash_pages", "merchant_map", "model_replies", "category_corr
 _RESPONSE = (*FETCH, "response_id")
 
 
+class RefusedImport(ValidationError):
+    """A strict import turned some households away."""
+
+
 @dataclass(frozen=True)
 class Intake:
     """What one source brings to a run: ranked rows for the ledger, if it has any, and its other writes."""
@@ -48,16 +55,12 @@ def _with_stored(store: Store, table: str, given: DataFrame) -> DataFrame:
 
 
 def _pending(store: Store, consumed: str, deliveries: DataFrame, key: Sequence[str], received: str) -> DataFrame:
-    """The deliveries that are not consumed yet.
+    """The deliveries that are not consumed yet."""
+    return new_deliveries(deliveries, store.read(consumed), key, received) if consumed in store else deliveries
 
-    The oldest of them is found from the ids alone. A filter on its time then reaches the scan, so
-    that the content of everything older is neither read nor shuffled.
-    """
-    if consumed not in store:
-        return deliveries
-    oldest = store.unseen(consumed, deliveries, key).agg(F.min(F.unix_micros(received))).first()[0]
-    since = F.timestamp_micros(F.lit(oldest).cast("long"))
-    return store.unseen(consumed, deliveries.where(F.col(received) >= since), key)
+
+def _of_households(rows: DataFrame, households: DataFrame, how: str = "left_semi") -> DataFrame:
+    return salted_join(rows, households, ["household_id"], how).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -76,15 +79,24 @@ class CardImport:
     layout: statements.Layout = statements.CARD_STATEMENT
 
     def take_in(self, ledger: Ledger, scratch: Scratch) -> Intake:
-        store, vocabulary = ledger.store, ledger.vocabulary
+        return self.process(self.open_files(ledger.store, scratch), ledger, scratch)
+
+    def open_files(self, store: Store, scratch: Scratch) -> DataFrame:
+        """The verdicts and records of the files that are not consumed yet."""
         files = _pending(store, outputs.CONSUMED_FILES, self.files, FILE, "arrived_at")
-        verdicts, records = scratch.stage_all(
-            statements.discover(files, self.layout), statements.read_records(files, self.layout)
-        )
+        return scratch.stage(statements.unpack(files, self.layout))
 
-        purchases = cards.number_occurrences(cards.clean_purchases(records), "row_no")
-        if outputs.REVIEW_QUEUE in store:
-            purchases = purchases.unionByName(store.read(outputs.REVIEW_QUEUE).drop("reason"))
+    def process(self, opened: DataFrame, ledger: Ledger, scratch: Scratch, sparing: DataFrame | None = None) -> Intake:
+        """Clean and categorise opened files. Nothing changes for the households in ``sparing``."""
+        store, vocabulary = ledger.store, ledger.vocabulary
+        queued, held = [store.read(outputs.REVIEW_QUEUE)] if outputs.REVIEW_QUEUE in store else [], []
+        if sparing is not None:
+            held = [_of_households(rows, sparing) for rows in queued]
+            opened, *queued = (_of_households(rows, sparing, "left_anti") for rows in (opened, *queued))
+        verdicts, records = statements.verdicts_of(opened), statements.records_of(opened)
+
+        numbered = cards.number_occurrences(cards.clean_purchases(records), "row_no")
+        purchases = scratch.stage(union_all([numbered, *(rows.drop("reason") for rows in queued)]))
         if self.classifier:
             self._ask_classifier(ledger, purchases)
         categorized = scratch.stage(categorize(purchases, self._sources(ledger, purchases)))
@@ -96,8 +108,8 @@ class CardImport:
         writes = [
             store.extend(outputs.REJECTED_FILES, statements.rejected_files(verdicts)),
             store.extend(outputs.REJECTED_CARD_ROWS, cards.statement_checks().rejected(records)),
-            queue_update(categorized),
-            map_update(store, categorized, vocabulary),
+            Write(outputs.REVIEW_QUEUE, union_all([unresolved(categorized), *held])),
+            map_update(store, categorized, vocabulary, sparing),
             *snapshot,
             store.extend(outputs.CONSUMED_FILES, verdicts),
         ]
@@ -120,7 +132,7 @@ class CashImport:
     """Responses of the cash service to import.
 
     Equal entries of one day become one ledger row, unless ``count_repeats`` numbers them. That
-    needs all pages of a fetch in the same run.
+    needs all pages of a fetch in the same run. Even without entries, the stored ledger gets cleaned.
     """
 
     responses: DataFrame
@@ -132,27 +144,29 @@ class CashImport:
         unpacked = scratch.stage(cash_pages.unpack(cash_pages.parse_responses(responses)))
         entries = cash_pages.entries_of(unpacked)
         rows = cash.to_ledger_rows(checks.accepted(entries))
-        no_rows = rows.isEmpty()
-        if no_rows and unpacked.isEmpty():
+        nothing_to_merge = ledger.is_clean and rows.isEmpty()
+        if nothing_to_merge and unpacked.isEmpty():
             return Intake()
         writes = [
             store.extend(outputs.REJECTED_RESPONSES, cash_pages.failures_of(unpacked)),
             store.extend(outputs.REJECTED_CASH_ENTRIES, checks.rejected(entries)),
             store.extend(outputs.CONSUMED_RESPONSES, responses.select(*_RESPONSE)),
         ]
-        if no_rows:
+        if nothing_to_merge:
             return Intake(writes=writes)
-        return Intake(rank_cash_rows(cash.number_entries(rows) if self.count_repeats else rows), writes)
+        if self.count_repeats:
+            rows = cash.number_entries(rows, [amount for amount in ("debit", "credit") if amount in ledger.key])
+        return Intake(rank_cash_rows(rows), writes)
 
 
 def run_import(ledger: Ledger, *sources: CardImport | CashImport, upsert: bool = False) -> None:
-    """Import what is new in the sources, at most one of each kind. Without new rows the ledger is not written.
+    """Import what is new in the sources, at most one of each kind.
 
-    A card row beats a cash row, and both beat a stored one. With ``upsert`` the rows are added
-    through :meth:`Ledger.upsert`, which suits small and frequent runs.
+    A card row beats a cash row, and both beat a stored one. With ``upsert`` they beat only
+    rows of earlier deliveries, which suits deliveries that come out of order.
     """
     store = ledger.store
-    ledger.require()
+    ledger.stored()
     with Scratch(store.spark) as scratch:
         intakes = map_concurrently(store.spark, lambda source: source.take_in(ledger, scratch), sources)
         writes = [write for intake in intakes for write in intake.writes]
@@ -161,10 +175,32 @@ def run_import(ledger: Ledger, *sources: CardImport | CashImport, upsert: bool =
         store.commit(writes)
 
 
+def import_strictly(ledger: Ledger, source: CardImport) -> None:
+    """Import each household's new files all or nothing.
+
+    One bad file, record or stored row refuses the household: nothing of its own changes, and its files
+    stay pending. The others are imported. All failures are written to one report, and if there are
+    any, one :class:`RefusedImport` sums them up after the commit.
+    """
+    store = ledger.store
+    with Scratch(store.spark) as scratch:
+        opened = source.open_files(store, scratch)
+        senders = opened.select("household_id").distinct()
+        in_ledger = _of_households(ledger_failures(ledger.stored(), ledger.vocabulary), senders)
+        failures = scratch.stage(file_failures(opened).unionByName(in_ledger))
+        intake = source.process(opened, ledger, scratch, scratch.stage(failures.select("household_id").distinct()))
+        merged = [] if intake.ranked is None else ledger.merge_own_households(intake.ranked)
+        store.commit([*intake.writes, *merged, Write(outputs.IMPORT_FAILURES, failures)])
+    tally = store.read(outputs.IMPORT_FAILURES).groupBy("table_name", "column_name", "rule").count().collect()
+    if tally:
+        raise RefusedImport(sorted("%s.%s breaks '%s' in %d rows" % tuple(row) for row in tally))
+
+
 def open_ledger(tables: Tables, store_root: str, key: Sequence[str] = LEDGER_KEY) -> Ledger:
     """The ledger under ``store_root``, starting from the history and merchant map in ``tables``."""
     seeds = {outputs.LEDGER: lambda: tables.history, outputs.MERCHANT_MAP: lambda: tables.merchant_map}
-    return Ledger(Store(tables.spark, store_root, seeds), tables.vocabulary, key)
+    store = Store(tables.spark, store_root, seeds)
+    return Ledger(store, tables.vocabulary.changed(dropping=store.notes(outputs.CATEGORIES).get("retired", [])), key)
 
 
 def consolidate(
@@ -185,8 +221,9 @@ def consolidate(
     """
     tables = Tables(spark, data_dir, OPTIONAL_TABLES)
     ledger = open_ledger(tables, store_root)
-    files = statements.read_inbox(spark, inbox, household_id) if inbox else tables.statement_files
     cash_import = CashImport(_with_stored(ledger.store, outputs.CASH_PAGES, tables.cash_pages))
-    card_import = CardImport(files, tables.replies, tables.corrections, run_date, classifier)
-    run_import(ledger, cash_import, card_import, upsert=upsert)
+    with Scratch(spark):
+        files = read_inbox(spark, inbox, household_id) if inbox else tables.statement_files
+        card_import = CardImport(files, tables.replies, tables.corrections, run_date, classifier)
+        run_import(ledger, cash_import, card_import, upsert=upsert)
     return ledger

@@ -8,13 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_ledger.functions.dates import month_partition
 from spend_ledger.jobs import outputs
 from spend_ledger.operators.audits import batch_verdicts
-from spend_ledger.operators.keyed import salted_join, union_all
+from spend_ledger.operators.keyed import salted_join
 from spend_ledger.operators.ledger import (
     keep_winners,
     ledger_checks,
-    merge_into_unique,
+    overrule,
     rank_batch_rows,
     rank_stored_rows,
     restore,
@@ -22,10 +23,7 @@ from spend_ledger.operators.ledger import (
 from spend_ledger.operators.validation import Checks, require_columns
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, LEDGER_COLUMNS, LEDGER_KEY, TRANSACTION_HISTORY
-from spend_ledger.sources.store import MAX_PARTS, Store, Write
-
-# Spark's increasing ids stay below this bit; the bits above it tell the upserts apart.
-_UPSERT_BIT = 57
+from spend_ledger.sources.store import Store, Write, partitions_of
 
 _SCHEDULED_MERGE = "scheduled_merge"
 
@@ -34,6 +32,10 @@ _SCHEDULED_MERGE = "scheduled_merge"
 class Ledger:
     """The ledger table of a store, with the vocabulary and the key that it is kept under.
 
+    It is partitioned by month. The day is part of the key, so a merge reads and rewrites only the
+    months of its batch. The exception is a ledger that is not known to be clean: one that was taken
+    over or reloaded, or whose key or vocabulary has changed. Then every row is checked, once.
+
     The methods that change it return writes, for the caller to commit with its other outputs.
     Merged rows keep the ``precedence`` that they won with and get a fresh ``row_id``.
     """
@@ -46,83 +48,75 @@ class Ledger:
     def checks(self) -> Checks:
         return ledger_checks(self.vocabulary)
 
-    def require(self) -> DataFrame:
-        """The table as it lies in the store. Raises if it is missing or lacks a ledger column."""
-        return require_columns(self.store.read(outputs.LEDGER), TRANSACTION_HISTORY)
+    @property
+    def is_clean(self) -> bool:
+        """Whether the stored rows are known to be valid under this vocabulary and unique under this key."""
+        return self.store.notes(outputs.LEDGER) == self._standard
 
-    def stored(self) -> DataFrame:
-        """All stored columns and rows, with upserts applied."""
-        if len(self.store.parts(outputs.LEDGER)) < 2:
-            return self.require()
-        base, *upserts = self.store.read_parts(outputs.LEDGER)
-        return merge_into_unique(base, union_all(upserts), self._merged_under)
+    def stored(self, months: set[int] | None = None) -> DataFrame:
+        """The rows as they lie in the store. Raises if the table is missing or lacks a ledger column."""
+        return require_columns(self.store.read(outputs.LEDGER, partitions=months), TRANSACTION_HISTORY)
 
     def read(self) -> DataFrame:
-        """One valid row per key, even if the ledger was taken over and never merged."""
+        """One valid row per key, even if the ledger is not clean."""
         rows = self.stored()
-        if not self._is_merged:
+        if not self.is_clean:
             rows = keep_winners(rank_stored_rows(self.checks.accepted(rows)), self.key)
         return rows.select(*LEDGER_COLUMNS)
 
     def merge(self, ranked: DataFrame) -> list[Write]:
-        """Rewrite the ledger with valid ranked rows, which beat all stored ones.
+        """Add valid ranked rows, which beat all stored ones.
 
         Invalid stored rows move to quarantine. The result is checked again as read back.
         """
-        return self._rewrite(ranked, rank_stored_rows)
+        return self._rewrite(ranked, lambda stored: overrule(stored, ranked, self.key))
 
     def upsert(self, ranked: DataFrame) -> list[Write]:
-        """Add valid ranked rows without rewriting the ledger, which only happens every ``MAX_PARTS`` upserts.
+        """Like :meth:`merge`, but new and stored rows compete by precedence: an old delivery that comes late loses."""
+        return self._rewrite(ranked, lambda stored: keep_winners(stored.unionByName(ranked), self.key))
 
-        They compete with earlier ones by precedence, so an old delivery that comes late loses.
-        """
-        if not self._is_merged:
+    def merge_own_households(self, ranked: DataFrame) -> list[Write]:
+        """Like :meth:`merge`, for households whose stored rows are valid. All others' rows stay, however dirty."""
+        if self.is_clean:
             return self.merge(ranked)
-        if self._upserts + 1 >= MAX_PARTS:
-            return self._rewrite(ranked, lambda stored: stored.drop("row_id"))
-        return [self._write(keep_winners(ranked, self.key), as_part=True)]
+        households = ranked.select("household_id").distinct()
+        own = salted_join(rank_stored_rows(self.stored()), households, ["household_id"], "left_semi")
+        return [self.replace_households(households, overrule(own.drop("row_id"), ranked, self.key))]
+
+    def replace_households(self, households: DataFrame, ranked: DataFrame) -> Write:
+        """Put valid ranked rows in place of all that these households have. The ledger is not clean afterwards."""
+        others = salted_join(rank_stored_rows(self.stored()), households, ["household_id"], "left_anti")
+        own = ranked.withColumn("row_id", self.store.fresh_ids(outputs.LEDGER, "row_id"))
 
-    def compact(self) -> list[Write]:
-        """Fold the upserts in now, so that heavy reporting need not resolve them on every read."""
-        return [self.amend(self.stored())] if len(self.store.parts(outputs.LEDGER)) > 1 else []
+        def check(written: DataFrame) -> None:
+            self.checks.enforce(self.checks.rejected(written).join(households, "household_id", "left_semi"))
+
+        return self._write(rank_stored_rows(others.unionByName(own)), check=check)
 
     def amend(self, rows: DataFrame) -> Write:
         """Replace the ledger by ``rows``, which come from :meth:`stored` with no key or id changed."""
-        return Write(outputs.LEDGER, rows, notes=self.store.notes(outputs.LEDGER))
-
-    @property
-    def _merged_under(self) -> list[str] | None:
-        return self.store.notes(outputs.LEDGER).get("key")
+        return self._write(rows, notes=self.store.notes(outputs.LEDGER))
 
     @property
-    def _upserts(self) -> int:
-        """How many upserts there have been since all rows were last numbered."""
-        return self.store.notes(outputs.LEDGER)["upserts"]
+    def _standard(self) -> dict:
+        return {"key": list(self.key), "categories": self.vocabulary.categories}
+
+    def _rewrite(self, ranked: DataFrame, winners_among: Callable[[DataFrame], DataFrame]) -> list[Write]:
+        checked = {"check": self.checks.enforce, "notes": self._standard}
+        if self.is_clean:
+            months = partitions_of(ranked, month_partition("txn_date"))
+            winners = winners_among(self.stored(months).drop("row_id"))
+            rows = winners.select(self.store.fresh_ids(outputs.LEDGER, "row_id").alias("row_id"), "*")
+            return [self._write(rows, part=self.store.next_part, replacing=months, **checked)]
+        stored = rank_stored_rows(self.stored())
+        winners = winners_among(self.checks.accepted(stored).drop("row_id"))
+        return [
+            self._write(winners.select(F.monotonically_increasing_id().alias("row_id"), "*"), **checked),
+            self.store.extend(outputs.REJECTED_LEDGER_ROWS, self.checks.rejected(stored)),
+        ]
 
-    @property
-    def _is_merged(self) -> bool:
-        return self._merged_under == list(self.key)
-
-    def _rewrite(self, ranked: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> list[Write]:
-        stored = self.stored()
-        invalid = self.checks.rejected(stored.select(*TRANSACTION_HISTORY.names))
-        valid = rank(self.checks.accepted(stored))
-        if self._is_merged:
-            winners = merge_into_unique(valid, ranked, self.key)
-        else:
-            winners = keep_winners(valid.unionByName(ranked), self.key)
-        return [self._write(winners), self.store.extend(outputs.REJECTED_LEDGER_ROWS, invalid)]
-
-    def _write(self, winners: DataFrame, as_part: bool = False) -> Write:
-        upserts = self._upserts + 1 if as_part else 0
-        row_id = F.monotonically_increasing_id() + (upserts << _UPSERT_BIT)
-        return Write(
-            outputs.LEDGER,
-            winners.select(row_id.alias("row_id"), "*"),
-            part=self.store.next_part if as_part else None,
-            check=self.checks.enforce,
-            notes={"key": list(self.key), "upserts": upserts},
-        )
+    def _write(self, rows: DataFrame, **options) -> Write:
+        return Write(outputs.LEDGER, rows, partition_by=month_partition("txn_date"), id_column="row_id", **options)
 
 
 def create_ledger(store: Store) -> None:

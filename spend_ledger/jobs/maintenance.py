@@ -1,13 +1,18 @@
-"""Corrections to rows that are already in the ledger. Each job logs and returns the rows it touched."""
+"""Corrections to rows that are already stored. Each job logs and returns the rows it touched."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.ledger import Ledger
-from spend_ledger.operators.cash import stale_rows
-from spend_ledger.operators.review import category_changes
-from spend_ledger.schemas import CASH_CARD
+from spend_ledger.jobs.merchants import map_replacement
+from spend_ledger.operators.cash import entry_checks, stale_rows, to_ledger_rows
+from spend_ledger.operators.keyed import union_all
+from spend_ledger.operators.ledger import rank_cash_rows, rank_stored_rows
+from spend_ledger.operators.review import category_changes, current_choices
+from spend_ledger.schemas import CASH_CARD, MERCHANT, MERCHANT_MAP
 from spend_ledger.session import Scratch
 from spend_ledger.sources.cash_pages import parse_responses
 from spend_ledger.sources.store import Write
@@ -25,11 +30,66 @@ def remove_stale_cash(ledger: Ledger, responses: DataFrame) -> DataFrame:
 
 
 def recategorize(ledger: Ledger, corrections: DataFrame) -> DataFrame:
-    """Restate past card purchases under the category that people last chose for their merchant."""
-    stored = ledger.stored()
-    with Scratch(ledger.store.spark) as scratch:
-        changes = scratch.stage(category_changes(stored, corrections, ledger.vocabulary))
+    """Restate past card purchases under the category that people last chose for their merchant.
+
+    The merchant map takes the choices too, or the next overlapping download would undo them.
+    """
+    store, stored = ledger.store, ledger.stored()
+    with Scratch(store.spark) as scratch:
+        choices = scratch.stage(current_choices(corrections, ledger.vocabulary))
+        changes = scratch.stage(category_changes(stored, choices))
         restated = stored.join(changes.select("row_id", "new_category"), "row_id", "left")
         restated = restated.withColumn("category", F.coalesce("new_category", "category")).select(*stored.columns)
-        ledger.store.commit([ledger.amend(restated), Write(outputs.RESTATED_ROWS, changes)])
-    return ledger.store.read(outputs.RESTATED_ROWS)
+        remapped = map_replacement(store, choices.select(*MERCHANT), choices, "human")
+        store.commit([ledger.amend(restated), remapped, Write(outputs.RESTATED_ROWS, changes)])
+    return store.read(outputs.RESTATED_ROWS)
+
+
+def readmit(ledger: Ledger) -> DataFrame:
+    """Move the quarantined cash entries and ledger rows that are valid by now into the ledger.
+
+    Each competes with the precedence that it had when it was turned away, so the ledger ends up as
+    if it had been valid then. Cash comes back as occurrence 1. The other rows stay in quarantine,
+    with their current reasons.
+    """
+    store, nothing = ledger.store, rank_stored_rows(ledger.stored()).drop("row_id").limit(0)
+    if not ledger.is_clean:
+        store.commit(ledger.merge(nothing))
+    quarantines = [
+        (outputs.REJECTED_LEDGER_ROWS, ledger.checks, lambda rows: rank_stored_rows(rows).drop("row_id")),
+        (outputs.REJECTED_CASH_ENTRIES, entry_checks(ledger.vocabulary), lambda e: rank_cash_rows(to_ledger_rows(e))),
+    ]
+    valid, writes = [nothing], []
+    for table, checks, rank in quarantines:
+        if table in store:
+            valid.append(rank(checks.accepted(store.read(table))))
+            writes.append(Write(table, checks.rejected(store.read(table))))
+    ranked = union_all(valid)
+    store.commit([*ledger.upsert(ranked), *writes, Write(outputs.READMITTED_ROWS, ranked)])
+    return store.read(outputs.READMITTED_ROWS)
+
+
+def retire_categories(ledger: Ledger, categories: DataFrame, successors: Mapping[str, str]) -> DataFrame:
+    """Fold categories into their successors in ledger, merchant map and category list, in one commit.
+
+    Striking a category from the list alone would send its rows to quarantine with the next merge.
+    The store remembers the retired names, and leaves them out of the vocabulary from then on.
+    """
+    store, stored, category = ledger.store, ledger.stored(), F.col("category")
+    retired = sorted({*store.notes(outputs.CATEGORIES).get("retired", []), *successors})
+    if gone := sorted(set(successors.values()) & set(retired)):
+        raise ValueError(f"Successors cannot be retired themselves: {', '.join(gone)}.")
+    names = (F.lit(list(side)).cast("array<string>") for side in (successors, successors.values()))
+    successor = F.coalesce(F.try_element_at(F.map_from_arrays(*names), category), category)
+    merchant_map = store.read(outputs.MERCHANT_MAP, or_empty=MERCHANT_MAP)
+    moved = stored.where(category != successor).withColumns({"old_category": category, "category": successor})
+    still_listed = categories.where(category.isNull() | ~category.isin(retired))
+    store.commit(
+        [
+            ledger.amend(stored.withColumn("category", successor)),
+            Write(outputs.MERCHANT_MAP, merchant_map.withColumn("category", successor).distinct()),
+            Write(outputs.CATEGORIES, still_listed, notes={"retired": retired}),
+            Write(outputs.MOVED_ROWS, moved.select("row_id", "household_id", "old_category", "category")),
+        ]
+    )
+    return store.read(outputs.MOVED_ROWS)

@@ -1,5 +1,7 @@
 """Settling merchants: asking the classifier, learning the answers and keeping the review queue."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from spend_ledger.jobs import outputs
 from spend_ledger.models.categories import CategoryModel, predict
 from spend_ledger.operators.categorize import UNDECIDED, call_failed, extend_map, learned_mappings, resolved, unresolved
 from spend_ledger.operators.classify import Classifier, ask
+from spend_ledger.operators.keyed import salted_join
 from spend_ledger.operators.ledger import ledger_checks
 from spend_ledger.operators.review import instruction, worksheet
 from spend_ledger.operators.vocabulary import Vocabulary
@@ -14,6 +17,9 @@ from spend_ledger.schemas import CATEGORY_CORRECTIONS, MERCHANT, MERCHANT_MAP, M
 from spend_ledger.session import Scratch
 from spend_ledger.sources.store import Store, Write
 
+# About as many calls as a lost task has to repeat.
+CALLS_PER_TASK = 5_000
+
 
 def publish_requests(store: Store, requests: DataFrame, vocabulary: Vocabulary) -> None:
     """Store the questions and their one instruction, for a model that answers in bulk."""
@@ -26,12 +32,20 @@ def classify_requests(
 ) -> None:
     """Ask about each merchant that has no stored answer yet, and log answers and failures.
 
-    The log is committed at once, so that a later failure does not cost the calls again. Failed
-    calls are tried again by the next run.
+    Requests go out in waves of ``concurrency`` tasks of a fixed size. Each wave is committed at once,
+    so that a later failure does not cost its calls again. Failed calls are tried again by the next run.
     """
+    spark, tasks = store.spark, concurrency or store.spark.sparkContext.defaultParallelism
     answered = store.read(outputs.MODEL_REPLIES, or_empty=MODEL_REPLIES).where(~call_failed())
-    open_requests = requests.select(*MERCHANT, "description").join(answered, list(MERCHANT), "left_anti")
-    _log_replies(store, ask(open_requests, classifier, concurrency or store.spark.sparkContext.defaultParallelism))
+    with Scratch(spark) as scratch:
+        pending = scratch.stage(requests.select(*MERCHANT, "description").join(answered, list(MERCHANT), "left_anti"))
+        count = max(1, math.ceil(pending.count() / (tasks * CALLS_PER_TASK)))
+        waves = pending.withColumn("wave", F.pmod(F.xxhash64(*MERCHANT), F.lit(count)))
+        if count > 1:
+            waves.hint("rebalance", "wave").write.partitionBy("wave").parquet(scratch.path("waves"))
+            waves = spark.read.parquet(scratch.path("waves"))
+        for wave in range(count):
+            _log_replies(store, ask(waves.where(F.col("wave") == wave), classifier, tasks))
 
 
 def answer_queue(store: Store, model: CategoryModel, min_confidence: float = 0.95) -> None:
@@ -56,17 +70,30 @@ def record_corrections(store: Store, typed: DataFrame) -> None:
     store.commit([store.extend(outputs.CORRECTIONS, entries.select(*CATEGORY_CORRECTIONS.names))])
 
 
-def map_update(store: Store, categorized: DataFrame, vocabulary: Vocabulary) -> Write:
+def map_update(store: Store, categorized: DataFrame, vocabulary: Vocabulary, sparing: DataFrame | None = None) -> Write:
     """The write that saves newly settled merchants. ``categorized`` must come from the store's own map.
 
-    A map that was taken over is rewritten once, free of repeats; after that it only grows.
+    A map that was taken over is rewritten once, free of repeats but for the households in ``sparing``.
+    After that it only grows.
     """
     stored, learned = store.read(outputs.MERCHANT_MAP, or_empty=MERCHANT_MAP), learned_mappings(categorized)
     if "origin" in stored.columns:
         return store.extend(outputs.MERCHANT_MAP, learned)
+    if sparing is not None:
+        spared = salted_join(stored, sparing, ["household_id"], "left_semi")
+        learned = learned.unionByName(spared.select(*MERCHANT_MAP.names, F.lit("map").alias("origin")))
+        stored = salted_join(stored, sparing, ["household_id"], "left_anti")
     return Write(outputs.MERCHANT_MAP, extend_map(stored, learned, vocabulary))
 
 
+def map_replacement(store: Store, keys: DataFrame, mappings: DataFrame, origin: str) -> Write:
+    """The write that puts ``mappings`` in place of the map rows that agree with any of ``keys`` in its columns."""
+    stored = store.read(outputs.MERCHANT_MAP, or_empty=MERCHANT_MAP)
+    given = mappings.withColumn("origin", F.lit(origin)) if "origin" in stored.columns else mappings
+    kept = salted_join(stored, keys, keys.columns, "left_anti")
+    return Write(outputs.MERCHANT_MAP, kept.unionByName(given, allowMissingColumns=True))
+
+
 def queue_update(categorized: DataFrame) -> Write:
     """The write that makes the unresolved purchases the review queue."""
     return Write(outputs.REVIEW_QUEUE, unresolved(categorized))

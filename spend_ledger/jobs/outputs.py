@@ -14,6 +14,10 @@ BATCH_VERDICTS = "batch_verdicts"
 BATCH_FAILURES = "batch_failures"
 REMOVED_ROWS = "removed_rows"
 RESTATED_ROWS = "restated_rows"
+MOVED_ROWS = "moved_rows"
+READMITTED_ROWS = "readmitted_rows"
+IMPORT_FAILURES = "import_failures"
+CATEGORIES = "spend_categories"
 REACH_SKETCHES = "reach_sketches"
 
 CONSUMED_FILES = "consumed/statement_files"

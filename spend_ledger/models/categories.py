@@ -46,7 +46,7 @@ class CategoryModel:
         # Every example also counts once under the null token, which gives the priors in the same pass.
         token = F.explode(F.array_append(tokens, F.lit(None))).alias("token")
         labelled = examples.where(vocabulary.allows(F.col("category"))).select(token, "category")
-        counts = Scratch(examples.sparkSession).stage(labelled.groupBy("token", "category").count())
+        counts = Scratch.of_job(examples.sparkSession).stage(labelled.groupBy("token", "category").count())
         seen = dict(counts.where(F.col("token").isNull()).select("category", "count").collect())
         smoothed_total = sum(seen.values()) + len(vocabulary.categories)
         priors = {category: (seen.get(category, 0) + 1) / smoothed_total for category in vocabulary.categories}
@@ -70,7 +70,7 @@ class CategoryModel:
         own = F.col("category") if leave_out else F.lit(None).cast("string")
         item = F.unhex(F.md5(F.to_json(F.struct("_tokens", "_own"))))
         keyed = rows.withColumns({"_tokens": tokens, "_own": own}).withColumn("_item", item)
-        keyed = Scratch(rows.sparkSession).stage(keyed)
+        keyed = Scratch.of_job(rows.sparkSession).stage(keyed)
         votes = F.col("count") - F.col("category").eqNullSafe(F.col("_own")).cast("int")
         weight = F.log1p(votes / (_SMOOTHING * _lookup(self.priors)[F.col("category")]))
         evidence = (

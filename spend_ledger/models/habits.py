@@ -60,7 +60,7 @@ def purchase_profiles(history: DataFrame, vocabulary: Vocabulary, min_purchases:
 
 def segment(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Sort households into segments of similar profile with k-means."""
-    profiles = Scratch(profiles.sparkSession).stage(profiles)
+    profiles = Scratch.of_job(profiles.sparkSession).stage(profiles)
     if profiles.isEmpty():
         return profiles.select("household_id", "purchases", F.lit(0).alias("segment_no"))
     points = profiles.withColumn("features", array_to_vector("profile"))

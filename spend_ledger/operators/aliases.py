@@ -1,11 +1,14 @@
 """Spellings of one merchant: keys whose letters are equal or one edit apart."""
 
+import uuid
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import stem
 from spend_ledger.operators.graph import connected_components, with_roots
-from spend_ledger.operators.keyed import salted_join, union_all
+from spend_ledger.operators.keyed import salted_join
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.session import Scratch
 
@@ -81,7 +84,7 @@ def _shared_patterns(nodes: DataFrame) -> DataFrame:
 
 def alias_groups(merchants: DataFrame) -> DataFrame:
     """Group all distinct merchant keys that any chain of near-equal spellings connects."""
-    scratch = Scratch(merchants.sparkSession)
+    scratch = Scratch.of_job(merchants.sparkSession)
     key = F.col("business_or_person")
     keys = scratch.stage(_with_stem(merchants.where(key.isNotNull()).select(key).distinct()))
     nodes = _stem_nodes(keys, scratch)
@@ -95,20 +98,23 @@ def alias_groups(merchants: DataFrame) -> DataFrame:
 def _search(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Breadth-first search from all categorised spellings at once, over ``household_id, node, pattern, category`` rows.
 
-    Categories pass through shared patterns instead of along pairs. A household leaves the search
-    with the first step that reaches nothing in it, so one long chain costs the others nothing.
+    Categories pass through shared patterns instead of along pairs. Only the frontier is written in
+    each hop. Links go both ways, so all that it can lead back to is itself and the frontier before.
     """
-    has_category, meeting = F.col("category").isNotNull(), ["household_id", "pattern"]
-    steps = []
-    while not steps or not members.where(has_category).isEmpty():
-        offers = members.where(has_category).groupBy(*meeting).agg(F.min("category").alias("category"))
-        waiting = members.where(~has_category).drop("category")
+    meeting, folder = ["household_id", "pattern"], scratch.path(uuid.uuid4().hex)
+    waiting, offering = members.where(F.col("category").isNull()).drop("category"), members.dropna(subset="category")
+    reader = members.sparkSession.read.schema("household_id long, node long, category string")
+    frontiers = []
+    for hops in count(1):
+        offers = offering.groupBy(*meeting).agg(F.min("category").alias("category"))
         reached = waiting.join(offers, meeting).groupBy(*_SPELLING).agg(F.min("category").alias("category"))
-        searching = members.where(has_category).select("household_id").distinct()
-        waiting = salted_join(waiting, searching, ["household_id"], "left_semi")
-        members = scratch.stage(waiting.join(reached, list(_SPELLING), "left"))
-        steps.append(members.where(has_category).select(*_SPELLING, "category", F.lit(len(steps) + 1).alias("hops")))
-    return union_all(steps).distinct()
+        for visited in frontiers[-2:]:
+            reached = reached.join(visited, list(_SPELLING), "left_anti")
+        reached.write.parquet(f"{folder}/hops={hops}")
+        frontiers.append(reader.parquet(f"{folder}/hops={hops}"))
+        if frontiers[-1].isEmpty():
+            return reader.parquet(folder)
+        offering = waiting.join(frontiers[-1], list(_SPELLING))
 
 
 def spread_categories(known: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def spread_categories(known: DataFrame, unknown: DataFrame) -> DataFrame:
 
     Patterns are computed once per stem, however many households have it.
     """
-    scratch = Scratch(known.sparkSession)
+    scratch = Scratch.of_job(known.sparkSession)
     keys = known.select(*MERCHANT, "category").unionByName(unknown.select(*MERCHANT), allowMissingColumns=True)
     keys = scratch.stage(_with_stem(keys))
     nodes = _stem_nodes(keys, scratch)

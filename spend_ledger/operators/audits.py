@@ -7,9 +7,8 @@ from spend_ledger.functions.money import ratio, total
 from spend_ledger.functions.text import is_missing
 from spend_ledger.operators.cards import clean_purchases, number_occurrences, statement_checks
 from spend_ledger.operators.categorize import mapped_categories
-from spend_ledger.operators.keyed import salted_join, union_all
+from spend_ledger.operators.keyed import salted_join, union_all, with_key_in
 from spend_ledger.operators.ledger import ledger_checks
-from spend_ledger.operators.prefilter import narrow_to_batch
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, FILE, LEDGER_KEY, MERCHANT
 from spend_ledger.session import Scratch
@@ -28,8 +27,8 @@ def reconcile_statements(rows: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
     numbered = number_occurrences(clean_purchases(rows)).select("file_id", *LEDGER_KEY)
-    numbered = Scratch(rows.sparkSession).stage(numbered)
-    relevant = narrow_to_batch(history, numbered, LEDGER_KEY)
+    numbered = Scratch.of_job(rows.sparkSession).stage(numbered)
+    relevant = with_key_in(history, numbered, LEDGER_KEY)
     stored = relevant.select(*LEDGER_KEY, F.lit(True).alias("known")).distinct()
     purchases = salted_join(numbered, stored, LEDGER_KEY, "left").select(
         *FILE, "debit", F.col("known").isNotNull().alias("known")

@@ -1,5 +1,7 @@
 """Cash entries: their checks, their ledger form, and how they change from fetch to fetch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,23 +52,33 @@ def to_ledger_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def number_entries(ledger_rows: DataFrame) -> DataFrame:
-    """Count identical entries across all pages of a fetch. A page stored twice counts once."""
+def _once_per_fetch(entries: DataFrame) -> DataFrame:
     place = F.struct(*_PLACE)
-    identified = ledger_rows.withColumn("_anonymous", F.when(F.col("entry_id").isNull(), place))
-    distinct = first_per_key(identified, [*FETCH, "entry_id", "_anonymous"], place).drop("_anonymous")
-    distinct = Scratch(ledger_rows.sparkSession).stage(distinct)
+    identified = entries.withColumn("_anonymous", F.when(F.col("entry_id").isNull(), place))
+    return first_per_key(identified, [*FETCH, "entry_id", "_anonymous"], place).drop("_anonymous")
+
+
+def number_entries(ledger_rows: DataFrame, amounts: Sequence[str] = ("debit", "credit")) -> DataFrame:
+    """Count the entries of a fetch that agree in day, payee and ``amounts``. A page stored twice counts once."""
+    distinct = Scratch.of_job(ledger_rows.sparkSession).stage(_once_per_fetch(ledger_rows))
     identical = [*FETCH, "txn_date", "business_or_person_original", "_amounts"]
-    keyed = distinct.withColumn("_amounts", F.struct("debit", "credit")).drop("sequence_no")
+    keyed = distinct.withColumn("_amounts", F.struct(*amounts)).drop("sequence_no")
     numbered = number_within(keyed, identical, _PLACE, "sequence_no")
     return numbered.select(*ledger_rows.columns)
 
 
+def current_entries(pages: DataFrame) -> DataFrame:
+    """The entries of each household's last complete fetch. A page stored twice counts once."""
+    current = current_fetches(complete_fetches(pages)).select(*FETCH)
+    entries, current = Scratch.of_job(pages.sparkSession).stage_all(flatten_entries(pages), current)
+    return _once_per_fetch(salted_join(entries, current, FETCH, "left_semi"))
+
+
 def entry_changes(pages: DataFrame) -> DataFrame:
     """The entries added, edited or deleted between each complete fetch and the one before it."""
     content = F.struct("payee", "date_text", "category_name", "debit", "credit").alias("content")
     entries = flatten_entries(pages).where(F.col("entry_id").isNotNull()).select(*FETCH, "entry_id", *_PLACE, content)
-    entries, fetches = Scratch(pages.sparkSession).stage_all(entries, complete_fetches(pages))
+    entries, fetches = Scratch.of_job(pages.sparkSession).stage_all(entries, complete_fetches(pages))
     comparison = F.struct("fetch_id", "previous_fetch_id").alias("comparison")
     roles = consecutive_fetches(fetches).select(
         "household_id", comparison, F.explode(F.array("fetch_id", "previous_fetch_id")).alias("fetch_id")
@@ -103,7 +115,7 @@ def stale_rows(history: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumns({"business_or_person_original": F.lower("payee"), "_debit": nullable_debit})
         .select(*entry_key, "fetch_id", *_PLACE)
     )
-    entries, current = Scratch(pages.sparkSession).stage_all(entries, current_fetches(complete_fetches(pages)))
+    entries, current = Scratch.of_job(pages.sparkSession).stage_all(entries, current_fetches(complete_fetches(pages)))
     listed = salted_join(entries, current, FETCH, "left_semi").select(*entry_key).distinct()
 
     cash = history.where((F.col("card_number") == CASH_CARD) & F.col("business_or_person_original").isNotNull())

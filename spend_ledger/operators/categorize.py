@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import normalize_label
-from spend_ledger.operators.keyed import salted_join, union_all
-from spend_ledger.operators.prefilter import narrow_to_batch
+from spend_ledger.operators.keyed import in_households_of, salted_join, union_all
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 
@@ -29,8 +28,8 @@ class CategorySources:
 
     def about(self, batch: DataFrame) -> CategorySources:
         """Just enough to categorise ``batch``, so that a small batch does not shuffle all that is known."""
-        tables = (self.merchant_map, self.replies, self.corrections)
-        return CategorySources(self.vocabulary, *(narrow_to_batch(table, batch, MERCHANT) for table in tables))
+        tables, relevant = (self.merchant_map, self.replies, self.corrections), in_households_of(batch)
+        return CategorySources(self.vocabulary, *(table.where(relevant) for table in tables))
 
 
 def call_failed() -> Column:

@@ -87,7 +87,7 @@ def follow_cursors(pages: DataFrame, short_fetch_pages: int = SHORT_FETCH_PAGES)
     usable = pages.where(F.col("results").isNotNull()).select(
         *FETCH, "start_cursor", "next_cursor", "response_id", F.size("results").cast("long").alias("entries")
     )
-    scratch = Scratch(pages.sparkSession)
+    scratch = Scratch.of_job(pages.sparkSession)
     links = scratch.stage(first_per_key(usable, [*FETCH, "start_cursor"], F.col("response_id")))
     long_fetches = links.groupBy(*FETCH).count().where(F.col("count") > short_fetch_pages)
     if long_fetches.isEmpty():

@@ -16,6 +16,9 @@ HOT_ROWS = 50_000
 
 _BUCKETS = 4096
 
+# A batch with more households than this is too broad for a filter on them to pay.
+_FEW_HOUSEHOLDS = 10_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name."""
@@ -37,11 +40,6 @@ def _heavy_buckets(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[dic
     return dict(found), (overall or 0) / _BUCKETS
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key of ``left`` over many tasks.
 
@@ -65,7 +63,7 @@ def salted_join(
     the few matching rows of ``right`` are repeated. The count computes the key of ``left`` once
     more, so ``left`` should be close to a scan. ``how`` is inner, left, left_semi or left_anti.
     """
-    heavy, mean = ({}, 0) if _will_be_broadcast(right) else _heavy_buckets(left, key, limit)
+    heavy, mean = _heavy_buckets(left, key, limit)
     fair_share = max(limit, 4 * mean)
     hot = {bucket: math.ceil(size / fair_share) for bucket, size in heavy.items() if size > fair_share}
     if not hot:
@@ -78,6 +76,32 @@ def salted_join(
     return skew_join(left, right, [*key, "_salt"], how).drop("_salt")
 
 
+def in_households_of(batch: DataFrame) -> Column:
+    """A filter that keeps at least the households of a batch. Being a plain list, it reaches the scan."""
+    found = batch.select("household_id").dropna().distinct().take(_FEW_HOUSEHOLDS + 1)
+    if not 0 < len(found) <= _FEW_HOUSEHOLDS:
+        return F.lit(bool(found))
+    return F.expr(f"household_id IN ({', '.join(str(household) for (household,) in found)})")
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Null key values equal each other."""
+    keys = others.select(F.struct(*key).alias("_key")).distinct()
+    return skew_join(rows.withColumn("_key", F.struct(*key)), keys, ["_key"], "left_semi").drop("_key")
+
+
+def new_deliveries(deliveries: DataFrame, seen: DataFrame, key: Sequence[str], received: str) -> DataFrame:
+    """The deliveries whose key is not in ``seen``.
+
+    The oldest of them is found from the ids alone. A filter on its time then reaches the scan, so
+    that the content of everything older is neither read nor shuffled.
+    """
+    known = seen.select(*key)
+    oldest = skew_join(deliveries, known, key, "left_anti").agg(F.min(F.unix_micros(received))).first()[0]
+    since = F.timestamp_micros(F.lit(oldest).cast("long"))
+    return skew_join(deliveries.where(F.col(received) >= since), known, key, "left_anti")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column, *measures: Column) -> DataFrame:
     """Keep the row that is smallest by ``order`` for each key, with any further aggregates.
 
@@ -128,7 +152,7 @@ def number_within(
     if not hot:
         return rows.withColumn(name, row_number)
 
-    scratch, is_hot = Scratch(rows.sparkSession), _bucket(rows, group).isin(list(hot))
+    scratch, is_hot = Scratch.of_job(rows.sparkSession), _bucket(rows, group).isin(list(hot))
     ranges = min(math.ceil(sum(hot.values()) / limit), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cut = scratch.stage(rows.where(is_hot)).repartitionByRange(ranges, *group, *order)
     cut = scratch.stage(cut.withColumn("_range", F.spark_partition_id()))

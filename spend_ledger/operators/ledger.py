@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import latest_first
-from spend_ledger.operators.keyed import first_per_key
-from spend_ledger.operators.prefilter import narrow_to_batch, split_by_batch
+from spend_ledger.operators.keyed import first_per_key, with_key_in
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
@@ -31,16 +30,19 @@ def ledger_checks(vocabulary: Vocabulary) -> Checks:
     return Checks(LEDGER, [*(Rule(name, "missing", F.col(name).isNull()) for name in required), unlisted])
 
 
-def _ranked(rows: DataFrame, source: Source, received: str | None, unit: str | None, position: str) -> DataFrame:
-    """Ledger columns and a ``precedence``: by source, then latest delivery, then place in it."""
+def _precedence(source: Source, received: str | None, unit: str | None, position: str) -> Column:
+    """By source, then latest delivery, then place in it."""
     zero = F.lit(0).cast("long")
-    precedence = F.struct(
+    return F.struct(
         F.lit(source.value).alias("source"),
         (latest_first(received) if received else zero).alias("age"),
         (F.col(unit) if unit else zero).alias("unit"),
         F.col(position).cast("long").alias("position"),
-    )
-    return rows.select(*LEDGER_COLUMNS, precedence.alias("precedence"))
+    ).alias("precedence")
+
+
+def _ranked(rows: DataFrame, source: Source, received: str, unit: str | None, position: str) -> DataFrame:
+    return rows.select(*LEDGER_COLUMNS, _precedence(source, received, unit, position))
 
 
 def rank_card_rows(purchases: DataFrame) -> DataFrame:
@@ -56,7 +58,9 @@ def rank_batch_rows(batches: DataFrame) -> DataFrame:
 
 
 def rank_stored_rows(history: DataFrame) -> DataFrame:
-    return _ranked(history, Source.STORED, None, None, "row_id")
+    """``row_id`` and the ranked row. One that has been merged before keeps the precedence that it won with."""
+    precedence = "precedence" if "precedence" in history.columns else _precedence(Source.STORED, None, None, "row_id")
+    return history.select("row_id", *LEDGER_COLUMNS, precedence)
 
 
 def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
@@ -68,13 +72,10 @@ def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFram
     return first_per_key(ranked, key, F.col("precedence"))
 
 
-def merge_into_unique(unique: DataFrame, incoming: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
-    """:func:`keep_winners` over two ranked tables, the first of which has one row per key already.
-
-    Only those of its rows that an incoming one may contest are shuffled.
-    """
-    contested, untouched = split_by_batch(unique, incoming, key)
-    return untouched.unionByName(keep_winners(contested.unionByName(incoming), key))
+def overrule(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
+    """:func:`keep_winners` over two ranked tables, where any incoming row beats all stored ones."""
+    both = stored.withColumn("_old", F.lit(True)).unionByName(incoming.withColumn("_old", F.lit(False)))
+    return first_per_key(both, key, F.struct("_old", "precedence")).drop("_old")
 
 
 def reading_order() -> list[Column]:
@@ -99,7 +100,7 @@ def change_log(batches: DataFrame, history: DataFrame) -> DataFrame:
     content = F.struct(*[name for name in LEDGER_COLUMNS if name not in LEDGER_KEY])
     incoming = F.struct(_latest_import_first().alias("place"), "batch_id", content.alias("content"))
     stored = F.struct("row_id", content.alias("content"))
-    contested = narrow_to_batch(history, batches, LEDGER_KEY)
+    contested = with_key_in(history, batches, LEDGER_KEY)
     sides = batches.select(*LEDGER_KEY, incoming.alias("new")).unionByName(
         contested.select(*LEDGER_KEY, stored.alias("old")), allowMissingColumns=True
     )
@@ -130,7 +131,7 @@ def key_collisions(rows: DataFrame) -> DataFrame:
     variant = F.xxhash64("card_number", "credit")
     hashed = rows.select(*LEDGER_KEY, "card_number", "credit", F.xxhash64(*LEDGER_KEY).alias("hashed_key"))
     mixed = hashed.groupBy("hashed_key").agg((F.min(variant) != F.max(variant)).alias("is_mixed")).where("is_mixed")
-    per_card = narrow_to_batch(hashed, mixed, ["hashed_key"]).distinct().groupBy(*LEDGER_KEY, "card_number").count()
+    per_card = with_key_in(hashed, mixed, ["hashed_key"]).distinct().groupBy(*LEDGER_KEY, "card_number").count()
     hidden = F.coalesce(F.col("debit") * (F.col("variants") - 1), F.lit(0)).cast(TOTAL)
     return (
         per_card.groupBy(*LEDGER_KEY)

@@ -1,11 +1,11 @@
 """Statement downloads that share purchases, and the unbroken stretches that they form.
 
-One purchase may turn up in a huge number of files, so files are never paired. They are lined up
-such that overlapping ones stand together; the files of a purchase are then a few ranges of that
-line, and a file's neighbours are the union of the ranges of its purchases.
+One purchase may turn up in a huge number of files, so files are never paired. Each has a place in
+its household's line, and the files of a purchase are a bitmap of those places, 32,768 to a row. A
+file's neighbours are the union of the bitmaps of its purchases.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.operators.cards import SAME_PURCHASE
@@ -14,66 +14,50 @@ from spend_ledger.operators.keyed import number_within, salted_join
 from spend_ledger.schemas import FILE
 from spend_ledger.session import Scratch
 
-# Purchases in more files than this decide the line-up. It affects speed only, never the result.
-WIDELY_SHARED = 32
-
 _PURCHASE = ("household_id", *SAME_PURCHASE)
 
 
 def _sightings(purchases: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per file and purchase. Those in several files carry the ``purchase`` and its number of ``holders``."""
+    """One row per file and purchase. Only those in several files carry the ``purchase``."""
     distinct = scratch.stage(purchases.select("file_id", *_PURCHASE).distinct())
     shared = distinct.groupBy(*_PURCHASE).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     purchase = F.when(F.col("holders").isNotNull(), F.struct(*_PURCHASE)).alias("purchase")
     counted = salted_join(distinct, shared, _PURCHASE, "left")
-    return scratch.stage(counted.select(*FILE, "txn_date", "holders", purchase))
-
+    return scratch.stage(counted.select(*FILE, "txn_date", purchase))
 
-def _line_up(sightings: DataFrame, widely_shared: int, scratch: Scratch) -> DataFrame:
-    """One row per file, with a unique ``node`` number and its ``place`` in the household's line.
 
-    Files with the same widely shared purchases stand together, and otherwise dates decide.
-    """
-    is_wide = F.col("holders") > widely_shared
-    files = sightings.groupBy(*FILE).agg(
-        F.min(F.when(is_wide, F.col("txn_date"))).alias("wide_from"),
-        F.max(F.when(is_wide, F.col("txn_date"))).alias("wide_until"),
-        F.bit_xor(F.when(is_wide, F.xxhash64("purchase"))).alias("wide_set"),
-        F.min("txn_date").alias("first_date"),
-        F.max("txn_date").alias("last_date"),
-    )
-    order = ["wide_from", "wide_until", "wide_set", "first_date", "last_date", "file_id"]
+def _line_up(sightings: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per file, with a unique ``node`` number and its ``place`` in the household's line, by date."""
+    files = sightings.groupBy(*FILE).agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
     nodes = scratch.stage(files.withColumn("node", F.monotonically_increasing_id()))
-    return number_within(nodes, ["household_id"], order, "place").drop("wide_from", "wide_until", "wide_set")
+    return number_within(nodes, ["household_id"], ["first_date", "last_date", "file_id"], "place")
+
+
+def _holder_bitmaps(members: DataFrame) -> DataFrame:
+    """For each file and purchase, the bitmaps of all files with that purchase, without their empty tails."""
+    bit = F.bitmap_bit_position("place")
+    bitmap = F.substr(F.bitmap_construct_agg(bit), F.lit(1), (F.max(bit) / 8 + 1).cast("int"))
+    holders = members.groupBy("purchase", F.bitmap_bucket_number("place").alias("bucket")).agg(bitmap.alias("bitmap"))
+    return salted_join(members, holders, ["purchase"])
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
     """For each file, how many others share a purchase with it."""
-    # Where each purchase's ranges of files open (+1) and close (-1). Inner edges cancel out.
-    edges = (
-        members.select("purchase", F.posexplode(F.array("place", F.col("place") + 1)).alias("closes", "edge"))
-        .groupBy("purchase", "edge")
-        .agg(F.sum(1 - 2 * F.col("closes")).alias("step"))
-        .where(F.col("step") != 0)
-    )
-    along_line = Window.partitionBy("node").orderBy("edge")
-    covered = F.when(F.sum("step").over(along_line) > 0, F.lead("edge").over(along_line) - F.col("edge"))
     return (
-        salted_join(members, edges, ["purchase"])
-        .groupBy("node", "edge")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("covered", covered)
+        _holder_bitmaps(members)
+        .groupBy("node", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("files"))
         .groupBy("node")
-        .agg((F.sum("covered") - 1).alias("overlapping_files"))
+        .agg((F.sum("files") - 1).alias("overlapping_files"))
     )
 
 
-def overlap_groups(purchases: DataFrame, widely_shared: int = WIDELY_SHARED) -> DataFrame:
+def overlap_groups(purchases: DataFrame) -> DataFrame:
     """Per file: how many files it overlaps directly, and the group that chains of overlaps put it in."""
-    scratch = Scratch(purchases.sparkSession)
+    scratch = Scratch.of_job(purchases.sparkSession)
     sightings = _sightings(purchases, scratch)
-    files = _line_up(sightings, widely_shared, scratch)
-    shared = sightings.where(F.col("holders").isNotNull())
+    files = _line_up(sightings, scratch)
+    shared = sightings.where(F.col("purchase").isNotNull())
     members = scratch.stage(salted_join(shared, files, FILE).select("purchase", "node", "place"))
 
     hubs = members.groupBy("purchase").agg(F.min("node").alias("b"))

@@ -9,8 +9,7 @@ from spend_ledger.functions.dates import month_start
 from spend_ledger.functions.money import total
 from spend_ledger.functions.text import stem
 from spend_ledger.operators.cards import count_occurrences
-from spend_ledger.operators.keyed import salted_join, skew_join
-from spend_ledger.operators.prefilter import narrow_to_batch
+from spend_ledger.operators.keyed import salted_join, skew_join, with_key_in
 from spend_ledger.schemas import CASH_CARD, MERCHANT, MONEY, TOTAL
 from spend_ledger.session import Scratch
 
@@ -54,7 +53,7 @@ def net_spend(cleaned: DataFrame, refund_days: int = 90) -> DataFrame:
     movements = cleaned.where(debit.isNotNull() | (credit > 0)).withColumn("credit", F.when(debit.isNull(), credit))
     day = [*MERCHANT, "txn_date"]
     counted = count_occurrences(movements, [*day, "business_or_person_original", "debit", "credit"])
-    counted = Scratch(cleaned.sparkSession).stage(counted.drop("business_or_person_original"))
+    counted = Scratch.of_job(cleaned.sparkSession).stage(counted.drop("business_or_person_original"))
     lookback = Window.partitionBy(*MERCHANT).orderBy(F.unix_date("txn_date")).rangeBetween(-refund_days, 0)
     ceilings = (
         counted.groupBy(*day)
@@ -114,7 +113,8 @@ def unusual_purchases(history: DataFrame, deviations: int = 15, min_rows: int =
     amounts = purchases.groupBy(*group, F.col("debit").alias("amount")).count()
     medians = exact_median(amounts, group, min_rows).withColumnRenamed("median", "median_debit")
     distance = F.abs(F.col("amount") - F.col("median_debit")).cast(MONEY)
-    distances = Scratch(history.sparkSession).stage(skew_join(amounts, medians, group).withColumn("amount", distance))
+    distances = skew_join(amounts, medians, group).withColumn("amount", distance)
+    distances = Scratch.of_job(history.sparkSession).stage(distances)
     yardsticks = (
         exact_median(distances, [*group, "median_debit"])
         .where(F.col("median") > 0)
@@ -130,15 +130,20 @@ def unusual_purchases(history: DataFrame, deviations: int = 15, min_rows: int =
 def cash_card_duplicates(cash_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Cash that looks like a card purchase noted by mistake: same household, day, amount and merchant letters.
 
-    Unless both are spelt exactly alike, the merge keeps the two and the purchase counts twice.
+    ``effect`` says what importing the entry does. If it has the ledger key of one of those card
+    rows it ``replaces`` that row, and otherwise it ``doubles`` the purchase.
     """
-    payment = ["household_id", "txn_date", "debit"]
-    letters = stem(F.col("business_or_person_original"))
-    noted = cash_rows.select(*payment, "business_or_person_original").distinct().withColumn("stem", letters)
-    noted = Scratch(history.sparkSession).stage(noted)
-    charged = (
-        narrow_to_batch(history.where(F.col("card_number") != CASH_CARD), noted, payment)
-        .groupBy(*payment, letters.alias("stem"))
-        .agg(F.count("*").alias("card_rows"), F.min("row_id").alias("first_card_row_id"))
+    payment, name = ["household_id", "txn_date", "debit"], "business_or_person_original"
+    noted = cash_rows.select(*payment, name, "entry_id", stem(F.col(name)).alias("stem")).where(F.col("stem") != "")
+    noted = Scratch.of_job(history.sparkSession).stage(noted)
+    spellings = (
+        with_key_in(history.where(F.col("card_number") != CASH_CARD), noted, payment)
+        .groupBy(*payment, name)
+        .agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.max(F.expr("sequence_no = 1")).alias("hit"))
     )
-    return noted.where(F.col("stem") != "").join(charged, [*payment, "stem"]).drop("stem")
+    charged = spellings.groupBy(*payment, stem(F.col(name)).alias("stem")).agg(
+        F.sum("rows").alias("card_rows"), F.min("row_id").alias("first_card_row_id")
+    )
+    matched = skew_join(skew_join(noted, charged, [*payment, "stem"]), spellings, [*payment, name], "left")
+    effect = F.when(F.col("hit"), "replaces").otherwise("doubles")
+    return matched.select(*payment, name, "entry_id", "card_rows", "first_card_row_id", effect.alias("effect"))

@@ -76,10 +76,21 @@ def _entries(corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return corrections.where(F.col("business_or_person").isNotNull()).select(*MERCHANT, place, choice.alias("choice"))
 
 
+def first_choices(corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each merchant's first ``choice`` of an allowed category. Choices compare by the time they were typed."""
+    valid = _entries(corrections, vocabulary).where(F.col("choice").isNotNull())
+    return valid.groupBy(*MERCHANT).agg(F.min("choice").alias("choice"))
+
+
 def human_categories(corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The first allowed category that was typed for a merchant, as ``human_category``."""
+    return first_choices(corrections, vocabulary).select(*MERCHANT, F.col("choice.category").alias("human_category"))
+
+
+def current_choices(corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The last allowed ``category`` that was typed for a merchant."""
     valid = _entries(corrections, vocabulary).where(F.col("choice").isNotNull())
-    return valid.groupBy(*MERCHANT).agg(F.min("choice")["category"].alias("human_category"))
+    return valid.groupBy(*MERCHANT).agg(F.max("choice")["category"].alias("category"))
 
 
 def correction_outcomes(corrections: DataFrame, released: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,10 +111,9 @@ def correction_outcomes(corrections: DataFrame, released: DataFrame, vocabulary:
     )
 
 
-def category_changes(history: DataFrame, corrections: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The card rows of the ledger whose category is not the latest valid correction for their merchant."""
-    valid = _entries(corrections, vocabulary).where(F.col("choice").isNotNull())
-    latest = valid.groupBy(*MERCHANT).agg(F.max("choice")["category"].alias("new_category"))
+def category_changes(history: DataFrame, choices: DataFrame) -> DataFrame:
+    """The card rows of the ledger whose category is not the one in ``choices`` for their merchant."""
+    latest = choices.withColumnRenamed("category", "new_category")
     card_rows = history.where(F.col("card_number") != CASH_CARD).withColumnRenamed("category", "old_category")
     return (
         salted_join(card_rows, latest, MERCHANT)

@@ -1,14 +1,18 @@
 """The most similar known merchant name, by Jaccard similarity of character triples.
 
-The search is exact, yet avoids comparing all names that look alike:
+Candidates come from banded MinHash, so unrelated names hardly ever meet and the work grows with the
+number of names. A match right at the threshold of 0.6 is missed about once in 800 times, and a
+better one far less often. The similarity of a candidate is exact.
+
+No bucket is capped. The names in crowded ones, such as a shop with many order codes, go through an
+exact search instead that avoids comparing them all:
 
 1. With triples ordered from rare to common, similar names share one among their first few
    (prefix filter), and the place of the first shared one limits their similarity (position
    filter; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 2. Known names with the same triple, place and size form a cell with a common limit. A new name
    is first compared with one member of each of its cells.
-3. The other members are looked at only if the cell's limit beats the best match so far. For a
-   large family of names, such as one shop with many order codes, it does not.
+3. The other members are looked at only if the cell's limit beats the best match so far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +23,11 @@ from spend_ledger.functions.text import triples
 from spend_ledger.operators.keyed import skew_join
 from spend_ledger.session import Scratch
 
+_BANDS, _BAND_ROWS = 48, 4
+
+# A bucket with more known names than this is crowded. That decides how it is searched, not what is found.
+CROWDED = 32
+
 _CELL = ("triple", "known_size", "known_rest")
 
 
@@ -31,6 +40,17 @@ def _bitmap(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseOR(bit_for(hashed)))
 
 
+def _buckets(names: DataFrame) -> DataFrame:
+    """One row per name and band."""
+
+    def smallest(row: int) -> Column:
+        return F.array_min(F.transform("triples", lambda triple: F.xxhash64(triple, F.col("band") * _BAND_ROWS + row)))
+
+    bands = names.repartition("id").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    bucket = F.xxhash64(*map(smallest, range(_BAND_ROWS)))
+    return bands.select("id", "is_known", "size", "bitmap", bucket.alias("bucket"))
+
+
 def _prefixes(names: DataFrame, threshold: float) -> DataFrame:
     """Each name's rarest triples, with the number of triples from each one on as ``rest``."""
     postings = names.select("id", "is_known", "size", "bitmap", F.explode("triples").alias("triple"))
@@ -67,20 +87,8 @@ def _best(matches: DataFrame) -> DataFrame:
     return matches.groupBy("new_id", "new_name").agg(best).select("new_id", "new_name", "best.*")
 
 
-def most_similar(seen: DataFrame, known: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """For each merchant key in ``seen`` but not in ``known``, the known key most like it, if any is close enough."""
-    scratch = Scratch(seen.sparkSession)
-    name = F.col("business_or_person").alias("name")
-    keys = seen.select(name, F.lit(False).alias("is_known")).union(known.select(name, F.lit(True)))
-    names = scratch.stage(
-        keys.where(F.length("name") >= 3)
-        .groupBy("name")
-        .agg(F.bool_or("is_known").alias("is_known"))
-        .withColumn("triples", F.transform(triples(F.col("name")), lambda triple: F.xxhash64(triple)))
-        .withColumns(
-            {"size": F.size("triples"), "bitmap": _bitmap(F.col("triples")), "id": F.monotonically_increasing_id()}
-        )
-    )
+def _search_exactly(names: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Matches among these names that include the best one of each new name."""
     prefixes = scratch.stage(_prefixes(names, threshold))
     probes = _side(prefixes, "new", "id", "size", "rest", "bitmap", shared=("triple",))
     postings = _side(prefixes, "known", "id", "size", "rest", "bitmap", shared=("triple",))
@@ -98,6 +106,33 @@ def most_similar(seen: DataFrame, known: DataFrame, threshold: float = 0.6) -> D
     crowded = cells.where(F.col("members") > 1).select(*_CELL)
     promising = skew_join(probes, crowded, ["triple"]).where((limit >= threshold) & (limit > F.col("similarity")))
     challengers = _compare(skew_join(promising, postings, _CELL), names, threshold)
-    return _best(leaders.unionByName(challengers)).select(
+    return leaders.unionByName(challengers)
+
+
+def most_similar(seen: DataFrame, known: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """For each merchant key in ``seen`` but not in ``known``, the known key most like it, if any is close enough."""
+    scratch = Scratch.of_job(seen.sparkSession)
+    name = F.col("business_or_person").alias("name")
+    keys = seen.select(name, F.lit(False).alias("is_known")).union(known.select(name, F.lit(True)))
+    names = scratch.stage(
+        keys.where(F.length("name") >= 3)
+        .groupBy("name")
+        .agg(F.bool_or("is_known").alias("is_known"))
+        .withColumn("triples", F.transform(triples(F.col("name")), lambda triple: F.xxhash64(triple)))
+        .withColumns(
+            {"size": F.size("triples"), "bitmap": _bitmap(F.col("triples")), "id": F.monotonically_increasing_id()}
+        )
+    )
+    buckets = scratch.stage(_buckets(names))
+    sizes = buckets.groupBy("bucket").agg(F.count_if("is_known").alias("known"), F.count("*").alias("all"))
+    mixed = scratch.stage(skew_join(buckets, sizes.where(F.col("known").between(1, F.col("all") - 1)), ["bucket"]))
+    roomy, crowded = mixed.where(F.col("known") <= CROWDED), mixed.where(F.col("known") > CROWDED)
+
+    sides = (_side(roomy, side, "id", "size", "bitmap", shared=("bucket",)) for side in ("new", "known"))
+    matches = _compare(skew_join(*sides, ["bucket"]), names, threshold)
+    if not crowded.isEmpty():
+        families = scratch.stage(names.join(crowded, "id", "left_semi"))
+        matches = matches.unionByName(_search_exactly(families, threshold, scratch))
+    return _best(matches).select(
         F.col("new_name").alias("business_or_person"), F.col("known_name").alias("similar_key"), "similarity"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,9 @@ class Vocabulary:
     def categories(self) -> list[str]:
         return list(self.hints)
 
+    def changed(self, adding: Collection[str] = (), dropping: Collection[str] = ()) -> Vocabulary:
+        return Vocabulary({name: self.hints.get(name, ()) for name in sorted({*self.hints, *adding} - {*dropping})})
+
     def terms(self, category: str) -> list[str]:
         """The example trades of a category, from all of its comma-separated hints."""
         pieces = (piece.strip(" ") for hint in self.hints[category] for piece in hint.split(","))

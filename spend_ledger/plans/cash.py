@@ -1,5 +1,7 @@
 """Cash entries and the fetches that bring them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.jobs import maintenance, outputs
@@ -32,8 +34,8 @@ def validate_cash_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.select(*_ENTRY, "column_name", "household_id", "rule")
 
 
-def _cash_rows(tables: Tables) -> DataFrame:
-    entries = flatten_entries(parse_responses(tables.cash_pages))
+def _cash_rows(tables: Tables, entries_in: Callable[[DataFrame], DataFrame] = flatten_entries) -> DataFrame:
+    entries = entries_in(parse_responses(tables.cash_pages))
     return cash.to_ledger_rows(cash.entry_checks(tables.vocabulary).accepted(entries))
 
 
@@ -44,9 +46,9 @@ def number_cash_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cash_card_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cash entries that match a card purchase in the ledger, and were probably noted by mistake."""
+    """Current cash entries that match a card purchase in the ledger, and whether importing doubles or replaces it."""
     tables = Tables(spark, data_dir)
-    return patterns.cash_card_duplicates(_cash_rows(tables), tables.history)
+    return patterns.cash_card_duplicates(_cash_rows(tables, cash.current_entries), tables.history)
 
 
 def audit_cash_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

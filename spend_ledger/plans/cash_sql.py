@@ -125,14 +125,23 @@ WHERE card_number = -1 AND business_or_person_original IS NOT NULL
             AND e.debit IS NOT DISTINCT FROM h.debit AND lower(e.payee) = h.business_or_person_original)"""
 
 CASH_CARD_DUPLICATES = rf"""
-WITH {VOCABULARY_STEPS}, {VALID_ENTRY_STEPS},
+WITH {FETCH_STEPS},
+latest AS (
+    FROM fetches WHERE is_complete
+    QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY started_at DESC, fetch_id DESC) = 1),
+current_entries AS (
+    FROM entries SEMI JOIN latest USING (household_id, fetch_id)
+    QUALIFY entry_id IS NULL
+        OR row_number() OVER (PARTITION BY household_id, entry_id ORDER BY response_id, entry_no) = 1),
 noted AS (
-    SELECT DISTINCT household_id, txn_date, debit, lower(payee) AS payee,
+    SELECT household_id, txn_date, debit, lower(payee) AS payee, entry_id, response_id, entry_no,
         regexp_replace(lower(payee), '\PL', '', 'g') AS letters
-    FROM valid_entries)
-SELECT household_id, txn_date, debit, payee AS business_or_person_original, count(*) AS card_rows,
-    min(row_id) AS first_card_row_id
+    FROM current_entries ANTI JOIN ({VALIDATE_CASH_ENTRIES}) USING (response_id, entry_no))
+SELECT household_id, txn_date, debit, payee AS business_or_person_original, entry_id, count(*) AS card_rows,
+    min(row_id) AS first_card_row_id,
+    CASE WHEN bool_or(payee = h.business_or_person_original AND sequence_no = 1) THEN 'replaces' ELSE 'doubles' END
+        AS effect
 FROM noted JOIN transaction_history h USING (household_id, txn_date, debit)
 WHERE card_number <> -1 AND letters <> ''
     AND letters = regexp_replace(lower(h.business_or_person_original), '\PL', '', 'g')
-GROUP BY ALL"""
+GROUP BY household_id, txn_date, debit, payee, entry_id, response_id, entry_no"""

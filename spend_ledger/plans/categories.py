@@ -1,17 +1,23 @@
 """Categorising purchases by merchant map, model and people."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spend_ledger.functions.money import total
 from spend_ledger.jobs import maintenance, merchants, outputs
 from spend_ledger.operators import audits, review
 from spend_ledger.operators.cards import clean_purchases, number_occurrences
 from spend_ledger.operators.categorize import categorize, lookup_category
 from spend_ledger.operators.classify import Classifier, hint_classifier
+from spend_ledger.operators.keyed import union_all
 from spend_ledger.plans.sandbox import new_ledger, new_store
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.sources.tables import Tables
 
+SUCCESSORS = {"exercise": "health care", "pet care": "merchandise", "presents": "merchandise"}
+
 
 def _categorized(tables: Tables) -> DataFrame:
     return categorize(clean_purchases(tables.statement_rows), tables.category_sources)
@@ -97,11 +103,27 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recategorize_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger under people's latest choices, and return the rows whose category changed."""
-    tables = Tables(spark, data_dir)
+    """Write ledger and merchant map under people's latest choices, and return the rows whose category changed."""
+    tables = Tables(spark, data_dir, optional=["merchant_map"])
     return maintenance.recategorize(new_ledger(tables), tables.corrections)
 
 
+def retire_categories(spark: SparkSession, data_dir: str, successors: Mapping[str, str] = SUCCESSORS) -> DataFrame:
+    """Fold categories into their successors, and count each household's rows per category as written."""
+    tables = Tables(spark, data_dir)
+    ledger = new_ledger(tables)
+    moved = maintenance.retire_categories(ledger, tables.categories, successors)
+    counted = {
+        "ledger_rows": ledger.stored(),
+        "moved_rows": moved.withColumn("debit", F.lit(None)),
+        "map_rows": ledger.store.read(outputs.MERCHANT_MAP).withColumn("debit", F.lit(None)),
+    }
+    group = ("household_id", "category")
+    facts = union_all(rows.select(*group, "debit", F.lit(name).alias("kind")) for name, rows in counted.items())
+    ledger_rows, moved_rows, map_rows = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+    return facts.groupBy(*group).agg(ledger_rows, moved_rows, total("debit").alias("total_debit"), map_rows)
+
+
 def categorization_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how much the map, the model and people categorised, and how much waits."""
     return review.coverage(_categorized(Tables(spark, data_dir)))

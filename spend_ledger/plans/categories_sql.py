@@ -137,3 +137,14 @@ SELECT category, category IN (FROM vocabulary) AS in_vocabulary,
     (SELECT count(*) FROM transaction_history h WHERE h.category = c.category) AS ledger_rows,
     (SELECT count(*) FROM carried u WHERE u.category = c.category) AS households
 FROM (FROM vocabulary UNION SELECT category FROM carried) c WHERE category IS NOT NULL"""
+
+_SUCCESSOR = """CASE WHEN category = 'exercise' THEN 'health care'
+    WHEN category IN ('pet care', 'presents') THEN 'merchandise' ELSE category END"""
+
+RETIRE_CATEGORIES = f"""
+SELECT household_id, successor AS category, count(row_id) AS ledger_rows, count(*) FILTER (moved) AS moved_rows,
+    coalesce(sum(debit), 0)::DECIMAL(28,2) AS total_debit, count(*) - count(row_id) AS map_rows
+FROM (SELECT household_id, {_SUCCESSOR} AS successor, row_id, debit, successor <> category AS moved
+      FROM transaction_history
+      UNION ALL BY NAME SELECT DISTINCT household_id, {_SUCCESSOR} AS successor, business_or_person FROM merchant_map)
+GROUP BY household_id, successor"""

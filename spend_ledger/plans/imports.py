@@ -1,24 +1,30 @@
 """The imports, from raw files and responses to the written ledger."""
 
+from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_ledger.jobs import exports
-from spend_ledger.jobs.imports import CardImport, CashImport, consolidate, run_import
-from spend_ledger.operators.cards import statement_checks
-from spend_ledger.operators.cash import entry_checks
+from spend_ledger.functions.money import total
+from spend_ledger.jobs import exports, maintenance, outputs
+from spend_ledger.jobs.imports import CardImport, CashImport, RefusedImport, consolidate, import_strictly, run_import
+from spend_ledger.jobs.ledger import Ledger
 from spend_ledger.operators.categorize import resolved
+from spend_ledger.operators.failures import file_failures, ledger_failures, response_failures
 from spend_ledger.operators.keyed import union_all
-from spend_ledger.operators.ledger import ledger_checks
 from spend_ledger.plans.categories import numbered_and_categorized
 from spend_ledger.plans.sandbox import RUN_DATE, new_ledger, new_store
-from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER_COLUMNS
+from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, LEDGER_COLUMNS
 from spend_ledger.session import Scratch, empty_table
-from spend_ledger.sources.cash_pages import flatten_entries, parse_responses
+from spend_ledger.sources import cash_pages, statements
 from spend_ledger.sources.tables import Tables
 
+ADDED_CATEGORIES = ("presents", "sundries")
+
+_FACT = ("household_id", "kind", "debit")
+
 
 def import_card_statements(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The ledger as written after the inbox of statement files was imported."""
@@ -28,6 +34,37 @@ def import_card_statements(spark: SparkSession, data_dir: str, run_date: date =
     return ledger.read()
 
 
+def import_inbox_strictly(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Import each household's inbox all or nothing, and report its outcome and what is stored for it afterwards."""
+    tables = Tables(spark, data_dir)
+    ledger, files = new_ledger(tables), tables.statement_files
+    # The job fails if it refuses anyone. This report is how a caller then learns whom, and why.
+    with suppress(RefusedImport):
+        import_strictly(ledger, CardImport(files, tables.replies, tables.corrections, run_date))
+
+    store, from_file = ledger.store, F.col("delivery_id").isNotNull()
+    failures = store.read(outputs.IMPORT_FAILURES)
+    consumed = store.read(outputs.CONSUMED_FILES, or_empty=statements.discover(files).schema)
+    counted = {
+        "bad_files": failures.where(from_file & F.col("row_no").isNull()),
+        "record_violations": failures.where(from_file & F.col("row_no").isNotNull()),
+        "ledger_violations": failures.where(~from_file),
+        "snapshot_rows": store.read(exports.snapshot_table(run_date), or_empty=LEDGER),
+        "queued_purchases": store.read(outputs.REVIEW_QUEUE, or_empty=LEDGER),
+        "files_consumed": consumed.where(F.col("verdict") == "accepted"),
+        "ledger_rows": ledger.stored(),
+    }
+    facts = union_all(
+        rows.select("household_id", F.lit(name), "debit" if name == "ledger_rows" else F.lit(None)).toDF(*_FACT)
+        for name, rows in (counted | {"files": files}).items()
+    )
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in (*counted, "files")]
+    is_refused = F.col("bad_files") + F.col("record_violations") + F.col("ledger_violations") > 0
+    outcome = F.when(is_refused, "refused").when(F.col("snapshot_rows") == 0, "nothing_new").otherwise("imported")
+    senders = facts.groupBy("household_id").agg(*counts, total("debit").alias("total_debit")).where(F.col("files") > 0)
+    return senders.select("household_id", outcome.alias("outcome"), *counted, "total_debit")
+
+
 def release_review_queue(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The ledger after two runs: one before anybody has typed a category, and one after, with no new file."""
     tables = Tables(spark, data_dir)
@@ -50,6 +87,17 @@ def import_cash_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_cash_entries(spark, data_dir, count_repeats=True)
 
 
+def readmit_quarantined_rows(spark: SparkSession, data_dir: str, added: Sequence[str] = ADDED_CATEGORIES) -> DataFrame:
+    """The ledger after a cash import and a longer category list, marking the rows that came back from quarantine."""
+    tables = Tables(spark, data_dir)
+    before = new_ledger(tables)
+    run_import(before, CashImport(tables.cash_pages))
+    ledger = Ledger(before.store, tables.vocabulary.changed(adding=added))
+    returned = maintenance.readmit(ledger).select("precedence", F.lit(True).alias("readmitted"))
+    marked = ledger.stored().join(returned, "precedence", "left").fillna({"readmitted": False})
+    return marked.select(*LEDGER_COLUMNS, "readmitted")
+
+
 def consolidate_sources(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The ledger as written after one run over cash and cards."""
     return consolidate(spark, data_dir, Scratch(spark).path("store"), run_date).read()
@@ -63,14 +111,11 @@ def write_import_snapshot(spark: SparkSession, data_dir: str, run_date: date = R
 
 
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that an import would quarantine, counted by table, column and rule."""
+    """Everything that an import of cash and cards would quarantine, counted by table, column and rule."""
     tables = Tables(spark, data_dir)
-    entries = flatten_entries(parse_responses(tables.cash_pages))
-    for_ledger = ledger_checks(tables.vocabulary)
-    summaries = {
-        "statement_rows": statement_checks().summary(tables.statement_rows),
-        "cash_pages": entry_checks(tables.vocabulary).summary(entries),
-        "import_batches": for_ledger.summary(tables.batches),
-        "transaction_history": for_ledger.summary(tables.history),
-    }
-    return union_all(summary.select(F.lit(name).alias("table_name"), "*") for name, summary in summaries.items())
+    files, responses = Scratch(spark).stage_all(
+        statements.unpack(tables.statement_files), cash_pages.unpack(cash_pages.parse_responses(tables.cash_pages))
+    )
+    vocabulary = tables.vocabulary
+    found = file_failures(files), response_failures(responses, vocabulary), ledger_failures(tables.history, vocabulary)
+    return union_all(found).groupBy("table_name", "column_name", "rule").agg(F.count("*").alias("violations"))

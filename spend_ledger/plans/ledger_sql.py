@@ -104,3 +104,25 @@ SELECT household_id,
     txn_date, card_number, business_or_person_original, category_original, debit, credit, business_or_person, category,
     sequence_no
 FROM valid_history"""
+
+_AS_RECORD = r"""array_to_string(list_transform(fields, lambda field: CASE
+    WHEN field = '' OR regexp_matches(field, '[,"\r\n]') THEN '"' || replace(field, '"', '""') || '"'
+    ELSE coalesce(field, '') END), ',')"""
+
+EXPORT_HOUSEHOLD_FILES = f"""
+WITH households AS (SELECT household_id FROM transaction_history UNION SELECT household_id FROM merchant_map),
+records AS (
+    SELECT household_id, 'transactions_history.csv' AS file_name, 0::BIGINT AS line_no,
+        ['date', 'card_number', 'business_or_person_original', 'category_original', 'debit', 'credit',
+         'business_or_person', 'category', 'sequence'] AS fields
+    FROM households
+    UNION ALL
+    SELECT household_id, 'transactions_history.csv', line_no,
+        [txn_date::VARCHAR, card_number::VARCHAR, business_or_person_original, category_original,
+         regexp_replace(debit::VARCHAR, '0$', ''), regexp_replace(credit::VARCHAR, '0$', ''), business_or_person,
+         category, sequence_no::VARCHAR]
+    FROM ({EXPORT_HISTORY_CSV})
+    UNION ALL SELECT household_id, 'categorized_businesses.csv', 0, ['business_or_person', 'category'] FROM households
+    UNION ALL
+    SELECT DISTINCT household_id, 'categorized_businesses.csv', NULL, [business_or_person, category] FROM merchant_map)
+SELECT household_id, file_name, line_no, {_AS_RECORD} AS record_text FROM records"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,8 @@ import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from contextvars import ContextVar, copy_context
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -31,11 +34,14 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # An import builds many small plans, and builds them again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A ledger has a folder per month, which is quicker to list directly than with a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 _shipped, _shipping = weakref.WeakSet(), threading.Lock()
+_open_scratch: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,19 +61,23 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="spend-ledger-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without one, and then gets a temporary folder.
+    Only a single-machine session may go without one, and then gets a folder that lasts until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spend-ledger-"))
-    return context.getCheckpointDir()
+    return _temporary_folder().name
 
 
 class Scratch:
@@ -84,6 +94,11 @@ class Scratch:
         self._files.mkdirs(self._folder)
         self._files.deleteOnExit(self._folder)
 
+    @staticmethod
+    def of_job(spark: SparkSession) -> Scratch:
+        """The scratch of the enclosing ``with`` block, so that what an operator stages goes when its job ends."""
+        return _open_scratch.get() or Scratch(spark)
+
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
@@ -107,9 +122,11 @@ class Scratch:
         return map_concurrently(self.spark, self.stage, tables)
 
     def __enter__(self) -> Scratch:
+        self._opened = _open_scratch.set(self)
         return self
 
     def __exit__(self, *exception) -> None:
+        _open_scratch.reset(self._opened)
         self._files.cancelDeleteOnExit(self._folder)
         self._files.delete(self._folder, True)
 
@@ -119,7 +136,7 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Seque
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -10,44 +10,58 @@ ENTRIES_PER_PAGE = 100
 
 _RESPONSE = ("response_id", "fetch_id", "household_id", "fetched_at")
 
-# The parts of a response that the jobs read. Amounts stay variants, so that a word in place of a
+# The parts of an entry that the jobs read. Amounts stay variants, so that a word in place of a
 # number can be reported instead of passing for an absent amount.
-PAGE_SCHEMA = """struct<
-    results: array<struct<
-        id: string,
-        properties: struct<
-            person_or_business: struct<title: array<struct<plain_text: string>>>,
-            date: struct<date: struct<start: string>>,
-            category: struct<select: struct<name: string>>,
-            debit: struct<number: variant>,
-            credit: struct<number: variant>>>>,
-    next_cursor: string>"""
-
-
-def _page(body: Column) -> Column:
-    """Parse a body. It was one complete JSON value if the result is ``closed`` and not ``corrupt``.
-
-    The JSON parser stops after the first value, so the body is put in an envelope that has to be
-    read to its end. Casting from a variant nulls only the field that has the wrong shape, where
-    ``from_json`` would lose the whole page. The latter takes over for the few bodies that a variant
-    cannot hold, being huge or having a key twice.
+ENTRY_SCHEMA = """struct<
+    id: string,
+    properties: struct<
+        person_or_business: struct<title: array<struct<plain_text: string>>>,
+        date: struct<date: struct<start: string>>,
+        category: struct<select: struct<name: string>>,
+        debit: struct<number: variant>,
+        credit: struct<number: variant>>>"""
+
+_ENVELOPE = "struct<parts: array<struct<results: array<{entry}>, next_cursor: string, seal: string>>, corrupt: string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_AMOUNT = r'"number"[ \t\r\n]*:[ \t\r\n]*(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)'
+
+
+def _parts_entry_by_entry(envelope: Column) -> Column:
+    """What a variant would give, for an envelope that none can hold because it is huge or has a key twice.
+
+    Each entry is cut out as text and parsed by itself, so that a misshapen one spoils no other.
+    Cutting out would turn numbers into floats, so amounts are in quotes meanwhile.
     """
-    envelope = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
-    schema = f"struct<page: {PAGE_SCHEMA}, closed: boolean, corrupt: string>"
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-    return F.coalesce(F.try_variant_get(F.try_parse_json(envelope), "$", schema), F.from_json(envelope, schema, strict))
+
+    def entry(text: Column) -> Column:
+        sent = F.regexp_replace(text, r'"number as text":"([^"]*)"', '"number":$1')
+        return F.coalesce(F.try_variant_get(F.try_parse_json(sent), "$", ENTRY_SCHEMA), F.from_json(sent, ENTRY_SCHEMA))
+
+    quoted = F.regexp_replace(envelope, _AMOUNT, '"number as text":"$1"')
+    opened = F.from_json(quoted, _ENVELOPE.format(entry="string"), _STRICT)
+    parts = F.get(F.filter(F.array(opened), lambda whole: whole.corrupt.isNull()), 0).parts
+    return F.transform(parts, lambda part: part.withField("results", F.transform(part.results, entry)))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``results`` and ``next_cursor``. Only a usable response has results."""
-    parsed = F.when(F.col("http_status") == 200, _page(F.col("response_body")))
+    """Add each response's ``results`` and ``next_cursor``. Only a usable response has results.
+
+    JSON parsers stop after the first value. So the body is put into an array before a seal made from
+    its hash, and was exactly one complete value if the seal turns up in second place. Casting from
+    a variant then nulls only the fields that have the wrong shape. Of a repeated key the last counts.
+    """
+    body = F.when(F.col("http_status") == 200, F.col("response_body"))
+    seal = F.xxhash64("response_body").cast("string")
+    envelope = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parts = F.try_variant_get(F.try_parse_json(envelope), "$", _ENVELOPE.format(entry=ENTRY_SCHEMA)).parts
     # Coming from a generator, the page is parsed once however many filters look at it.
-    opened = responses.select("*", F.inline(F.array(parsed)))
-    usable = F.col("closed") & F.col("corrupt").isNull() & F.col("page.results").isNotNull()
+    opened = responses.withColumn("parts", F.explode(F.array(F.coalesce(parts, _parts_entry_by_entry(envelope)))))
+    page = F.get("parts", 0)
+    usable = (F.get("parts", 1).seal == seal) & page.results.isNotNull()
     return opened.select(
         *responses.columns,
-        F.when(usable, F.col("page.results")).alias("results"),
-        F.when(usable, F.col("page.next_cursor")).alias("next_cursor"),
+        F.when(usable, page.results).alias("results"),
+        F.when(usable, page.next_cursor).alias("next_cursor"),
     )
 
 

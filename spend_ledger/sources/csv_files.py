@@ -1,15 +1,17 @@
 """CSV files for people and spreadsheets, written so that they read back without loss."""
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spend_ledger.operators.keyed import number_in_slices
+from spend_ledger.operators.keyed import skew_join
 from spend_ledger.operators.ledger import reading_order
 from spend_ledger.operators.validation import require_columns
 from spend_ledger.schemas import LEDGER_COLUMNS, SPEND_CATEGORIES
+from spend_ledger.session import Scratch
 
 # A file whose text may hold line breaks is read by one task, and spreadsheets stop at about a
 # million lines, so longer output continues in further files.
@@ -45,11 +47,12 @@ def read_csv(spark: SparkSession, locations: list[str], schema: StructType) -> D
 
 
 def read_categories(spark: SparkSession, location: str) -> DataFrame:
-    """Read the hand-kept category file by column name. Hints are optional; stray columns are dropped."""
+    """Read the hand-kept category file by column name. Hints are optional; columns without a name are dropped."""
     listed = spark.read.options(**_DIALECT, multiLine=True).csv(location)
     if "hint_terms" not in listed.columns:
         listed = listed.withColumn("hint_terms", F.lit(None).cast("string"))
-    return require_columns(listed, SPEND_CATEGORIES).select(*SPEND_CATEGORIES.names)
+    nameless = [name for name in listed.columns if re.fullmatch(r"_c\d+|Unnamed: \d+", name)]
+    return require_columns(listed, SPEND_CATEGORIES).drop(*nameless)
 
 
 def read_worksheets(spark: SparkSession, location: str) -> DataFrame:
@@ -65,11 +68,18 @@ def in_reading_order(ledger: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(export: DataFrame) -> DataFrame:
-    """Number each household's rows of a freshly read export by their place in the files."""
+    """Number each household's rows of a freshly read export by their place in the files.
+
+    The files are parsed once. A household's rows follow each other, so their numbers are a subtraction, not a sort.
+    """
     name = F.col("_metadata.file_name")
     file_order = F.struct(
         F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("task"),
         F.regexp_extract(name, r"c(\d+)\.csv", 1).cast("int").alias("continuation"),
     )
     placed = export.select("*", file_order.alias("file"), F.monotonically_increasing_id().alias("place"))
-    return number_in_slices(placed, ["household_id"], "file", ["place"], "line_no").drop("file", "place")
+    placed, stretch = Scratch.of_job(export.sparkSession).stage(placed), ["household_id", "file"]
+    ends = placed.groupBy(*stretch).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    lift = F.sum("size").over(Window.partitionBy("household_id").orderBy("file")) - F.col("last")
+    lifted = skew_join(placed, ends.select(*stretch, lift.alias("lift")), stretch)
+    return lifted.select(*export.columns, (F.col("place") + F.col("lift")).alias("line_no"))

@@ -1,28 +1,31 @@
-"""Downloaded CSV files: finding them, checking their headers and splitting them into records."""
+"""Downloaded CSV files: checking their headers and splitting them into records."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions import csv_text
 from spend_ledger.schemas import STATEMENT_HEADINGS
-from spend_ledger.session import hadoop_path
 
 # A file above this size leaves its first task in runs of so many records.
 _SMALL_FILE_BYTES = 1 << 17
 _RECORDS_PER_RUN = 2_000
 
-_INBOX_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_ORIGIN = ("file_id", "household_id", "arrived_at")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of CSV file: the heading under which each of our columns stands, and the encoding."""
+    """A kind of CSV file: the heading under which each of our columns stands, and the encoding.
+
+    With ``keeps_empty_text`` a quoted empty field is the empty text. Otherwise it is null, like a bare one.
+    """
 
     headings: Mapping[str, str]
     encoding: str
+    keeps_empty_text: bool = False
 
     def text(self) -> Column:
         """The content of a file; null if it is meant to be UTF-8 and is not."""
@@ -40,31 +43,6 @@ class Layout:
 CARD_STATEMENT = Layout(STATEMENT_HEADINGS, "ISO-8859-1")
 
 
-def read_inbox(spark: SparkSession, folder: str, household_id: int | None = None, streaming: bool = False) -> DataFrame:
-    """One row per file in ``<folder>/household_id=<id>/``, or in ``folder`` itself for one given household.
-
-    Files anywhere else, such as in an archive subfolder, are not part of the inbox. A file is
-    identified by its path and modification time. Spark skips empty files and names that start with
-    a dot or an underscore, and a stream takes each path only once.
-    """
-    files, path = hadoop_path(spark, folder)
-    root = files.makeQualified(path).toUri().getRawPath().rstrip("/")
-    within = "" if household_id is not None else r"/household_id=-?\d+"
-    in_inbox = F.col("_metadata.file_path").rlike(rf"\A[^/]*(//[^/]*)?\Q{root}\E{within}/[^/]+\z")
-    owner = F.regexp_extract("path", r"=(-?\d+)/[^/]+\z", 1) if household_id is None else F.lit(household_id)
-
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_INBOX_LISTING)
-    # By default a stream passes over files that are a week older than the newest one.
-    listing = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder).where(in_inbox)
-    return listing.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        owner.cast("long").alias("household_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
 def _named_csv() -> Column:
     return F.col("file_name").rlike(r"(?i)csv\z")
 
@@ -75,8 +53,7 @@ def _with_header(files: DataFrame, layout: Layout) -> DataFrame:
     return files.select("*", F.explode(F.array(F.when(_named_csv(), names))).alias("header"))
 
 
-def discover(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
-    """Give each file a ``verdict``: ignored (not named as CSV), empty, bad_encoding, bad_header or accepted."""
+def _judgement(layout: Layout) -> Column:
     lacking = layout.lacking(F.col("header"))
     verdict = (
         F.when(~_named_csv(), "ignored")
@@ -85,47 +62,65 @@ def discover(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
         .when(layout.text().rlike(r"[^\r\n]"), "bad_header")
         .otherwise("empty")
     )
-    return (
-        _with_header(files, layout)
-        .withColumn("verdict", verdict)
-        .select(
-            "file_id",
-            "household_id",
-            "file_name",
-            F.octet_length("file_bytes").cast("long").alias("size_bytes"),
-            "verdict",
-            F.when(F.col("verdict") == "bad_header", F.array_join(lacking, "|")).alias("missing_columns"),
-        )
+    return F.struct(
+        "file_name",
+        F.octet_length("file_bytes").cast("long").alias("size_bytes"),
+        verdict.alias("verdict"),
+        F.when(verdict == "bad_header", F.array_join(lacking, "|")).alias("missing_columns"),
     )
 
 
+def discover(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
+    """Give each file a ``verdict``: ignored (not named as CSV), empty, bad_encoding, bad_header or accepted."""
+    return verdicts_of(_with_header(files, layout).withColumn("file", _judgement(layout)))
+
+
 def rejected_files(discovered: DataFrame) -> DataFrame:
     """The files that are named as CSV but cannot be read in the layout."""
     return discovered.where(~F.col("verdict").isin("ignored", "accepted"))
 
 
-def read_records(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
-    """One row of text fields per data record of the accepted files, numbered by ``row_no``.
+def split_files(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
+    """One row per ``record`` of the accepted files, with the header as ``row_no`` 0, and one row per other file.
 
-    Columns are matched by heading, file by file. The task that holds a large file only cuts it
-    into runs of records, which are spread over the cluster for all further work.
+    A file's first row carries the verdict on it. The task that holds a large file only cuts it into
+    runs of records, which are spread over the cluster for all further work.
     """
-    origin, header, text = ("file_id", "household_id", "arrived_at"), F.col("header"), layout.text()
+    header, text = F.col("header"), layout.text()
     is_small = F.octet_length("file_bytes") <= _SMALL_FILE_BYTES
     runs = F.when(is_small, F.array(text)).otherwise(csv_text.runs(text, _RECORDS_PER_RUN))
-    records = (
-        _with_header(files.where(_named_csv()), layout)
-        .where(F.size(layout.lacking(header)) == 0)
-        .withColumn("positions", layout.positions(header))
-        .select(*origin, "positions", F.posexplode(runs).alias("run_no", "run"))
+    accepted_runs = F.when(_named_csv() & (F.size(layout.lacking(header)) == 0), runs)
+    return (
+        _with_header(files, layout)
+        .select(*_ORIGIN, _judgement(layout), layout.positions(header), accepted_runs)
+        .toDF(*_ORIGIN, "file", "positions", "runs")
+        .select(*_ORIGIN, "file", "positions", F.posexplode_outer("runs").alias("run_no", "run"))
         .repartition("file_id", "run_no")
-        .select("*", F.posexplode(csv_text.records(F.col("run"))).alias("place", "record"))
-        .withColumn("row_no", F.col("run_no").cast("long") * _RECORDS_PER_RUN + F.col("place"))
-        .where(F.col("row_no") > 0)
-        .withColumn("fields", csv_text.fields(F.col("record")))
+        .select("*", F.posexplode_outer(csv_text.records(F.col("run"))).alias("place", "record"))
+        .withColumn("row_no", F.coalesce(F.col("run_no").cast("long") * _RECORDS_PER_RUN + F.col("place"), F.lit(0)))
+        .select(*_ORIGIN, "row_no", F.when(F.col("row_no") == 0, F.col("file")).alias("file"), "positions", "record")
     )
-    values = [
-        csv_text.field_value(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(layout.headings)
-    ]
-    return records.select("file_id", "row_no", "household_id", "arrived_at", *values)
+
+
+def unpack(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
+    """Verdicts and text fields from one pass over the files. Columns are matched by heading, file by file.
+
+    Take it apart with :func:`verdicts_of` and :func:`records_of`.
+    """
+    read = csv_text.field_text if layout.keeps_empty_text else csv_text.field_value
+    values = [read(F.get("fields", F.col("positions")[n])).alias(name) for n, name in enumerate(layout.headings)]
+    records = split_files(files, layout).withColumn("fields", csv_text.fields(F.col("record")))
+    return records.select("file_id", "row_no", "household_id", "arrived_at", *values, "file")
+
+
+def verdicts_of(unpacked: DataFrame) -> DataFrame:
+    return unpacked.where(F.col("file").isNotNull()).select("file_id", "household_id", "file.*")
+
+
+def records_of(unpacked: DataFrame) -> DataFrame:
+    return unpacked.where(F.col("row_no") > 0).drop("file")
+
+
+def read_records(files: DataFrame, layout: Layout = CARD_STATEMENT) -> DataFrame:
+    """One row of text fields per data record of the accepted files, numbered by ``row_no``."""
+    return records_of(unpack(files, layout))

@@ -4,6 +4,9 @@ Overwriting a Spark output deletes the old files first, so a job that stops half
 ledger. Here every write goes to a new folder, and a small manifest, renamed into place after the
 last write, tells readers which folders make up each table. Nothing is ever deleted: earlier
 versions stay readable, and the folders of a stopped run are simply never listed.
+
+A table may be partitioned by a whole number, such as a month. The manifest then lists each
+partition's folders, so that a job reads and replaces only the partitions that its batch touches.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +26,11 @@ from spend_ledger.operators.keyed import skew_join
 from spend_ledger.session import empty_table, hadoop_path, map_concurrently
 from spend_ledger.sources.csv_files import read_csv, write_csv
 
-# A table that grows by parts is rewritten as one when it has this many.
+# A table or partition that grows by parts is rewritten as one when it has this many.
 MAX_PARTS = 32
 
+_PARTITION = "partition"
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,8 +47,9 @@ class Write:
     """New content for one table.
 
     Without ``part`` it replaces the table. With it, it is added under that name and replaces only
-    an earlier part of the same name, which makes a replay harmless. ``check`` is given the rows as
-    read back, and can stop the commit by raising. ``notes`` are kept with the table.
+    an earlier part of the same name, which makes a replay harmless, and the partitions listed in
+    ``replacing``. ``check`` is given the rows as read back, and can stop the commit by raising.
+    ``notes`` are kept with the table, and so is the highest value ever written to ``id_column``.
     """
 
     table: str
@@ -51,6 +58,19 @@ class Write:
     csv: bool = False
     check: Callable[[DataFrame], object] | None = None
     notes: dict = field(default_factory=dict)
+    partition_by: Column | None = None
+    replacing: Collection[int | None] = ()
+    id_column: str | None = None
+
+
+def partitions_of(rows: DataFrame, partition_by: Column) -> set[int]:
+    """The partitions that rows fall into."""
+    return {partition for (partition,) in rows.select(partition_by).distinct().collect()}
+
+
+def _partition_of(part: str) -> int | None:
+    _, marked, partition = part.rpartition(f"/{_PARTITION}=")
+    return int(partition) if marked else None
 
 
 class Store:
@@ -108,31 +128,37 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"] or table in self.seeds
 
-    def read(self, table: str, or_empty: StructType | None = None) -> DataFrame:
-        """Read a table. A missing one is an error, unless ``or_empty`` gives a schema for it."""
+    def read(
+        self, table: str, or_empty: StructType | None = None, partitions: Collection[int | None] | None = None
+    ) -> DataFrame:
+        """Read a table, or only some partitions. A missing one is an error, unless ``or_empty`` gives its schema."""
         if table in self._manifest["tables"]:
-            entry = self._manifest["tables"][table]
-            return self._scan(list(self.parts(table).values()), StructType.fromJson(entry["schema"]), entry["csv"])
+            entry, parts = self._manifest["tables"][table], self.parts(table)
+            wanted = [parts[name] for name in parts if partitions is None or _partition_of(name) in partitions]
+            return self._scan(wanted, StructType.fromJson(entry["schema"]), entry["csv"])
         if table in self.seeds:
             return self.seeds[table]()
         if or_empty is None:
             raise MissingTable(f"There is no table '{table}' in {self.root}.")
         return empty_table(self.spark, or_empty)
 
-    def read_parts(self, table: str) -> list[DataFrame]:
-        """The parts of a published table, oldest first."""
-        entry = self._manifest["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        return [self._scan([location], schema, entry["csv"]) for location in self.parts(table).values()]
-
-    def extend(self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Write:
+    def extend(
+        self,
+        table: str,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: Column | None = None,
+    ) -> Write:
         """A write that adds ``rows`` as a new part, at the cost of those rows alone.
 
-        A seed, or a table with too many parts, is instead rewritten with them through ``fold``.
+        A seed, or a table or partition with too many parts, is instead rewritten with them through ``fold``.
         """
-        if table not in self or 0 < len(self.parts(table)) < MAX_PARTS:
-            return Write(table, rows, part=self.next_part)
-        return Write(table, fold(self.read(table).unionByName(rows)))
+        if table in self and table not in self.tables():
+            return Write(table, fold(self.read(table).unionByName(rows)), partition_by=partition_by)
+        sizes = Counter(map(_partition_of, self.parts(table)))
+        if full := {partition for partition, size in sizes.items() if size >= MAX_PARTS}:
+            rows = fold(self.read(table, partitions=full).unionByName(rows))
+        return Write(table, rows, part=self.next_part, partition_by=partition_by, replacing=full)
 
     def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose key is not in the table yet."""
@@ -140,7 +166,9 @@ class Store:
 
     def fresh_ids(self, table: str, column: str) -> Column:
         """Unique ids for rows about to be written, above all that the table holds in ``column``."""
-        highest = self.read(table).agg(F.max(column)).first()[0] if table in self else None
+        highest = self._manifest["tables"].get(table, {}).get("highest_id")
+        if highest is None and table in self:
+            highest = self.read(table).agg(F.max(column)).first()[0]
         return F.monotonically_increasing_id() + (highest or 0) + 1
 
     def commit(self, writes: Sequence[Write], progress: Mapping[str, int] | None = None) -> None:
@@ -152,12 +180,8 @@ class Store:
         """Write the data, unseen by readers, and return the manifest that would publish it."""
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("A commit can write each table only once.")
-        tables = dict(self._manifest["tables"])
-        for write, folder in zip(writes, map_concurrently(self.spark, self._write, writes)):
-            kept = tables[write.table]["parts"] if write.part and write.table in tables else {}
-            parts = {**kept, write.part or self.next_part: folder}
-            schema = write.rows.schema.jsonValue()
-            tables[write.table] = {"parts": parts, "csv": write.csv, "schema": schema, "notes": write.notes}
+        entries = map_concurrently(self.spark, self._write, writes)
+        tables = self._manifest["tables"] | {write.table: entry for write, entry in zip(writes, entries)}
         steps = {**self._manifest["progress"], **(progress or {})}
         return {"version": self.version + 1, "tables": tables, "progress": steps}
 
@@ -174,19 +198,43 @@ class Store:
         self._manifest = manifest
         _log.info("Published version %d of %s", self.version, self.root)
 
-    def _write(self, write: Write) -> str:
+    def _write(self, write: Write) -> dict:
+        """Write one table's rows and return its new entry in the manifest."""
         folder = f"{write.table}/{self.next_part}-{uuid.uuid4().hex}"
-        location = f"{self.root}/{folder}"
+        location, schema = f"{self.root}/{folder}", write.rows.schema
+        subfolders = self._write_files(write, location)
+        _log.info("Wrote %s to %s", write.table, location)
+
+        before = self._manifest["tables"].get(write.table, {}) if write.part else {}
+        kept = {name: at for name, at in before.get("parts", {}).items() if _partition_of(name) not in write.replacing}
+        added = {(write.part or self.next_part) + subfolder: folder + subfolder for subfolder in subfolders}
+        entry = {"parts": kept | added, "csv": write.csv, "schema": schema.jsonValue(), "notes": write.notes}
+        if write.check or write.id_column:
+            written = self._scan([location + subfolder for subfolder in subfolders], schema, write.csv)
+            if write.check:
+                write.check(written)
+            if write.id_column:
+                highest = written.agg(F.max(write.id_column)).first()[0]
+                entry["highest_id"] = max(highest or 0, before.get("highest_id", 0))
+        return entry
+
+    def _write_files(self, write: Write, location: str) -> list[str]:
         if write.csv:
             write_csv(write.rows, location)
-        else:
+        elif write.partition_by is None:
             write.rows.write.parquet(location)
-        if write.check:
-            write.check(self._scan([location], write.rows.schema, write.csv))
-        _log.info("Wrote %s to %s", write.table, location)
-        return folder
+        else:
+            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+            placed = write.rows.withColumn(_PARTITION, write.partition_by).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(location)
+            files, path = hadoop_path(self.spark, location)
+            names = (status.getPath().getName() for status in files.listStatus(path))
+            return [f"/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+        return [""]
 
     def _scan(self, locations: list[str], schema: StructType, csv: bool) -> DataFrame:
+        if not locations:
+            return empty_table(self.spark, schema)
         return read_csv(self.spark, locations, schema) if csv else self.spark.read.schema(schema).parquet(*locations)
 
     def _manifest_path(self, version: int):

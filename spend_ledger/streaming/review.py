@@ -1,19 +1,21 @@
-"""Live work lists: merchants to put to the model, and purchases that wait for a person."""
+"""Live work lists: merchants to put to the model, and purchases that wait for a person.
 
-from pyspark.sql import DataFrame
+Their state is stored in buckets of merchants, and a batch reads and writes only the buckets of its own.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_ledger.functions.money import total
-from spend_ledger.operators.cards import clean_purchases
+from spend_ledger.operators.cards import clean_purchases, number_occurrences
 from spend_ledger.operators.categorize import CategorySources, categorize, unresolved
-from spend_ledger.operators.keyed import salted_join
-from spend_ledger.operators.prefilter import narrow_to_batch
-from spend_ledger.operators.review import classifier_requests, first_descriptions, human_categories
+from spend_ledger.operators.keyed import in_households_of, salted_join
+from spend_ledger.operators.review import classifier_requests, first_choices, first_descriptions
 from spend_ledger.operators.vocabulary import Vocabulary
-from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, MERCHANT
+from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, MERCHANT, STATEMENT_ROWS
 from spend_ledger.session import Scratch, empty_table
-from spend_ledger.sources.store import Store, Write
+from spend_ledger.sources.store import Store, Write, partitions_of
 from spend_ledger.streaming.runner import drain_exactly_once
 
 REQUESTS = "live/classifier_requests"
@@ -23,6 +25,17 @@ CORRECTED = "live/corrected_merchants"
 
 _REQUEST = "household_id long, business_or_person string, description string, question string"
 
+# Part of the stored layout: a store cannot change it later.
+_BUCKETS = 32
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*MERCHANT), F.lit(_BUCKETS))
+
+
+def _earliest(choices: DataFrame) -> DataFrame:
+    return choices.groupBy(*MERCHANT).agg(F.min("choice").alias("choice"))
+
 
 def request_unknown_merchants(store: Store, rows: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> None:
     """Append a request the first time a household meets an unknown merchant.
@@ -32,9 +45,9 @@ def request_unknown_merchants(store: Store, rows: DataFrame, merchant_map: DataF
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         met = scratch.stage(first_descriptions(batch).drop("purchases"))
-        requests = classifier_requests(met, narrow_to_batch(merchant_map, met, MERCHANT), vocabulary)
-        made = narrow_to_batch(requests_made(store), met, MERCHANT)
-        return [store.extend(REQUESTS, requests.join(made, list(MERCHANT), "left_anti"))]
+        requests = classifier_requests(met, merchant_map.where(in_households_of(met)), vocabulary)
+        made = store.read(REQUESTS, requests.schema, partitions_of(met, _bucket()))
+        return [store.extend(REQUESTS, requests.join(made, list(MERCHANT), "left_anti"), partition_by=_bucket())]
 
     purchases = clean_purchases(rows).select("row_id", *MERCHANT, "business_or_person_original")
     drain_exactly_once(purchases, store, "unknown_merchants", writes_for)
@@ -54,8 +67,8 @@ def track_backlog(
 ) -> None:
     """Hold the purchases that neither map nor model settles until a valid correction has arrived.
 
-    ``rows`` and ``corrections`` are streams, in any interleaving. A purchase is released once,
-    under the first valid category that arrived for its merchant.
+    ``rows`` and ``corrections`` are streams, in any interleaving. A purchase is released once.
+    Its category and number can depend on rows that come later, so :func:`released_purchases` adds them.
     """
     purchases = clean_purchases(rows)
     automatic = CategorySources(vocabulary, merchant_map, replies, empty_table(store.spark, CATEGORY_CORRECTIONS))
@@ -63,22 +76,34 @@ def track_backlog(
 
     def writes_for(events: DataFrame, scratch: Scratch) -> list[Write]:
         new = events.where(~is_correction).select(*purchases.columns)
-        typed = store.unseen(CORRECTED, human_categories(events.where(is_correction), vocabulary), MERCHANT)
-        new, typed = scratch.stage_all(new, typed)
+        new, typed = scratch.stage_all(new, first_choices(events.where(is_correction), vocabulary))
+        buckets = partitions_of(new.select(*MERCHANT).union(typed.select(*MERCHANT)), _bucket())
         arrived = unresolved(categorize(new, automatic.about(new)))
-        held = scratch.stage(arrived.unionByName(store.read(WAITING, or_empty=arrived.schema)))
-        corrected = typed.unionByName(narrow_to_batch(store.read(CORRECTED, or_empty=typed.schema), held, MERCHANT))
-        released = salted_join(held, corrected, MERCHANT).drop("reason").withColumnRenamed("human_category", "category")
+        held = scratch.stage(arrived).unionByName(store.read(WAITING, arrived.schema, buckets))
+        corrected = _earliest(typed.unionByName(store.read(CORRECTED, typed.schema, buckets)))
+        released, waiting = (salted_join(held, corrected, MERCHANT, how) for how in ("left_semi", "left_anti"))
         return [
-            store.extend(CORRECTED, typed),
-            store.extend(RELEASED, released),
-            Write(WAITING, salted_join(held, corrected, MERCHANT, "left_anti")),
+            store.extend(CORRECTED, typed, _earliest, _bucket()),
+            store.extend(RELEASED, released.drop("reason")),
+            Write(WAITING, waiting, part=store.next_part, partition_by=_bucket(), replacing=buckets),
         ]
 
     both = purchases.unionByName(corrections.select(*CATEGORY_CORRECTIONS.names), allowMissingColumns=True)
     drain_exactly_once(both, store, "review_backlog", writes_for)
 
 
+def released_purchases(store: Store) -> DataFrame:
+    """The released purchases with all ledger columns, ready to merge, whatever order they and the corrections came in.
+
+    They are numbered within their files, and have the category that was typed first for their merchant.
+    """
+    if RELEASED not in store:
+        none = clean_purchases(empty_table(store.spark, STATEMENT_ROWS))
+        return number_occurrences(none).withColumn("category", F.lit(None).cast("string"))
+    categories = _earliest(store.read(CORRECTED)).select(*MERCHANT, "choice.category")
+    return salted_join(number_occurrences(store.read(RELEASED)), categories, MERCHANT)
+
+
 def backlog(store: Store) -> DataFrame:
     """Per household, what has been released and what still waits."""
     waiting = store.read(WAITING, or_empty=LEDGER).select(*MERCHANT, "debit", F.lit(True).alias("waits"))

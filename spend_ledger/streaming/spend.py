@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spend_ledger.functions.dates import month_partition
 from spend_ledger.operators.cards import clean_purchases
-from spend_ledger.operators.prefilter import narrow_to_batch
+from spend_ledger.operators.keyed import in_households_of
 from spend_ledger.operators.reports import monthly_totals, sum_by_category
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 from spend_ledger.session import Scratch
-from spend_ledger.sources.store import Store, Write
+from spend_ledger.sources.store import Store, Write, partitions_of
 from spend_ledger.streaming.runner import drain_exactly_once
 
 SIGHTINGS = "live/purchase_sightings"
@@ -25,9 +26,8 @@ def _sum_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_SIGHTING).agg(F.sum("count").alias("count"))
 
 
-def _newly_counted(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+def _newly_counted(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """How many more ``times`` each purchase counts now: the rise in the most that one file shows on one card."""
-    earlier = narrow_to_batch(seen, arrived, _PURCHASE)
     sightings = earlier.withColumn("before", F.col("count")).unionByName(arrived.withColumn("before", F.lit(0)))
     return (
         sightings.groupBy(*_SIGHTING)
@@ -39,15 +39,19 @@ def _newly_counted(arrived: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def track_monthly_spend(store: Store, rows: DataFrame, merchant_map: DataFrame, vocabulary: Vocabulary) -> None:
-    """Add the waiting statement rows to the totals. A batch writes only its own sightings and increments."""
+    """Add the waiting statement rows to the totals.
+
+    Sightings are stored by month. A batch reads its own months, and writes only its own sightings and increments.
+    """
 
     def writes_for(purchases: DataFrame, scratch: Scratch) -> list[Write]:
         arrived = scratch.stage(purchases.groupBy(*_SIGHTING).count())
-        counted = _newly_counted(arrived, store.read(SIGHTINGS, or_empty=arrived.schema))
-        increments = monthly_totals(counted, narrow_to_batch(merchant_map, arrived, MERCHANT), vocabulary)
+        month, relevant = month_partition("txn_date"), in_households_of(arrived)
+        earlier = store.read(SIGHTINGS, arrived.schema, partitions_of(arrived, month)).where(relevant)
+        increments = monthly_totals(_newly_counted(arrived, earlier), merchant_map.where(relevant), vocabulary)
         return [
-            store.extend(SIGHTINGS, arrived, _sum_sightings),
-            store.extend(MONTHLY_SPEND, increments, sum_by_category),
+            store.extend(SIGHTINGS, arrived, _sum_sightings, month),
+            store.extend(MONTHLY_SPEND, increments, sum_by_category, month_partition("month_start")),
         ]
 
     drain_exactly_once(clean_purchases(rows).select(*_SIGHTING), store, "monthly_spend", writes_for)

@@ -63,3 +63,22 @@ def test_a_long_chain_that_loops_back_is_followed_once(spark):
     pages = [page(i, entry("a"), start_cursor=cursors[n], next_cursor=cursors[n + 1]) for n, i in enumerate(ids)]
     chain = fetches.follow_cursors(parsed(spark, *pages))
     assert values(chain, "page_no", "response_id", "entries_before") == [(n + 1, i, n) for n, i in enumerate(ids)]
+
+
+@pytest.mark.parametrize("repeated", ['"x": 1, "x": 2, ', ""])
+@pytest.mark.parametrize("tail", [',"has_more":false', ", {}", "]}", ',{"seal":"0"}]}', "}", " x"])
+def test_text_after_the_object_makes_a_response_unusable(spark, repeated, tail):
+    # The broken bodies are made up for the test.
+    body = f'{{{repeated}"results": [{{"id": "a"}}]}}'
+    pages = parsed(spark, page(1, response_body=body + " \n"), page(2, response_body=body + tail))
+    assert values(failures_of(unpack(pages)), "response_id") == [2]
+
+
+@pytest.mark.parametrize("place", ['"results"', '"id"', '"number"'])
+def test_a_repeated_key_changes_no_entry(spark, place):
+    hollow = {"id": "b", "properties": {"person_or_business": {"title": 3}, "category": 5, "debit": {"number": "2.5"}}}
+    plain = page(1, entry("a", debit=0.125, credit="1e3"), hollow, 7, None, entry("c", 'say "number": 1', debit=[1]))
+    body = plain["response_body"].replace("0.125", "1234567890123456.785")
+    bodies = [body, body.replace("{" + place, '{"x": 1, "x": 2, ' + place)]
+    without, repeated = (values(flatten_entries(parsed(spark, page(1, response_body=text)))) for text in bodies)
+    assert len(without) == 5 and repeated == without

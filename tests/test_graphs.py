@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 
 import pytest
 
@@ -91,8 +92,7 @@ def test_categories_spread_along_the_shortest_chain_within_a_household(spark):
     assert values(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("widely_shared", [1, 4, 1000])
-def test_overlaps_do_not_depend_on_the_line_up(spark, tmp_path, configure, widely_shared):
+def test_overlaps_of_files_with_random_purchases(spark, tmp_path, configure):
     dice = random.Random(3)
     rows = [
         statement_row(row_id, debit=str(int(dice.expovariate(0.01))), file_id=dice.randrange(150))
@@ -100,7 +100,7 @@ def test_overlaps_do_not_depend_on_the_line_up(spark, tmp_path, configure, widel
     ]
     folder = write_tables(tmp_path, statement_rows=rows)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    groups = overlaps.overlap_groups(clean_purchases(Tables(spark, folder).statement_rows), widely_shared)
+    groups = overlaps.overlap_groups(clean_purchases(Tables(spark, folder).statement_rows))
     assert_matches_sql(groups, folder, cards_sql.STATEMENT_OVERLAP_GROUPS)
 
 
@@ -111,12 +111,45 @@ def test_a_purchase_in_very_many_files_is_counted_without_pairing_them(spark):
     assert values(found.count()) == [(files - 1, 0, files, files)]
 
 
+def rows_through(monkeypatch, module, step: str) -> list[int]:
+    """Note how many rows go into or, if more, come out of each call of a step."""
+    counts, original = [], getattr(module, step)
+
+    def counting(rows, *others):
+        result = original(rows, *others)
+        counts.append(max(rows.count(), result.count()))
+        return result
+
+    monkeypatch.setattr(module, step, counting)
+    return counts
+
+
+def test_twice_the_overlapping_files_make_twice_the_joined_rows(spark, monkeypatch):
+    dice, joined = random.Random(5), rows_through(monkeypatch, overlaps, "_holder_bitmaps")
+    for files in (400, 800):
+        held = [(n, debit) for n in range(files) for debit in dice.sample(range(20), 10)]
+        rows = [statement_row(0, debit=str(debit), file_id=n) for n, debit in held]
+        overlaps.overlap_groups(clean_purchases(table(spark, STATEMENT_ROWS, rows)))
+    assert joined == [4000, 8000]
+
+
+def test_twice_the_names_make_about_twice_the_candidates(spark, monkeypatch):
+    dice, candidates = random.Random(6), rows_through(monkeypatch, similarity, "_compare")
+    for size in (5000, 10_000):
+        names = ["".join(dice.choices(string.ascii_lowercase, k=14)) for _ in range(2 * size)]
+        sides = names[:size] + [f"{name}x" for name in names[size::10]], names[size:]
+        similarity.most_similar(*(table(spark, MERCHANT_MAP, [mapping(key, None) for key in side]) for side in sides))
+    assert len(candidates) == 2 and candidates[1] < 2.1 * candidates[0]
+
+
 def jaccard(first: str, second: str) -> float:
     a, b = ({key[start : start + 3] for start in range(len(key) - 2)} for key in (first, second))
     return len(a & b) / len(a | b) if a and b else 0.0
 
 
-def test_the_most_similar_name_is_always_found(spark):
+@pytest.mark.parametrize("crowded", [0, 32, 1000])
+def test_the_most_similar_name_is_always_found(spark, monkeypatch, crowded):
+    monkeypatch.setattr(similarity, "CROWDED", crowded)
     family = [f"mail order house*{a}{b}{c}" for a, b, c in itertools.product("abcdef", repeat=3)]
     keys = list(dict.fromkeys(spellings(400, seed=4) + family))
     random.Random(4).shuffle(keys)

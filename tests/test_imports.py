@@ -1,13 +1,14 @@
 import pytest
 
-from spend_ledger.jobs import outputs
+from spend_ledger.jobs import imports, maintenance, outputs
 from spend_ledger.jobs.exports import read_backups, snapshot_table
-from spend_ledger.jobs.imports import CardImport, CashImport, consolidate, open_ledger, run_import
+from spend_ledger.jobs.imports import CardImport, CashImport, RefusedImport, consolidate, open_ledger, run_import
 from spend_ledger.jobs.ledger import Ledger, rebuild_from_backups
 from spend_ledger.jobs.merchants import answer_queue
 from spend_ledger.models.categories import CategoryModel, purchase_tokens
 from spend_ledger.plans import imports_sql
-from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER
+from spend_ledger.plans.imports import violation_report
+from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, STATEMENT_FILES
 from spend_ledger.sources.store import Store
 from spend_ledger.sources.tables import Tables
 from tests import support
@@ -135,13 +136,15 @@ def test_a_saved_model_answers_for_the_queue_when_it_is_sure(spark, household_di
 
 def test_a_batch_without_purchases_writes_neither_snapshot_nor_ledger(spark, tmp_path):
     folder = support.write_tables(tmp_path / "in", statement_files=[statement_file(1, line("PAYMENT", "", "100"))])
-    written = consolidate(spark, folder, str(tmp_path / "out"), DAY).store.tables()
+    ledger = open_ledger(Tables(spark, folder), str(tmp_path / "out"))
+    run_import(ledger, card_import(Tables(spark, folder)))
+    written = ledger.store.tables()
     assert outputs.CONSUMED_FILES in written
     assert outputs.LEDGER not in written and snapshot_table(DAY) not in written
 
 
 def test_files_from_an_inbox_folder_are_consumed_once_and_left_in_place(spark, household_dir, tmp_path):
-    download = tmp_path / "inbox" / "household_id=1" / "may.csv"
+    download = tmp_path / "inbox" / "household_id=1" / "_may.csv"
     download.parent.mkdir(parents=True)
     download.write_bytes(statement_file(1, line("SHOP 77"))["file_bytes"])
     for _ in range(2):
@@ -163,3 +166,103 @@ def test_cash_and_then_cards_equals_one_run_over_both(spark, awkward_dir, tmp_pa
     run_import(ledger, CashImport(tables.cash_pages))
     run_import(ledger, card_import(tables))
     support.assert_matches_sql(ledger.read(), awkward_dir, imports_sql.CONSOLIDATE_SOURCES)
+
+
+def opened(spark, folder, **rows) -> tuple[Tables, Ledger]:
+    tables = Tables(spark, support.write_tables(folder / "in", **rows))
+    return tables, open_ledger(tables, str(folder / "out"))
+
+
+def test_credits_of_20_10_and_10_on_one_day_all_count(spark, tmp_path):
+    gifts = [entry(name, "Aunt", debit=None, credit=credit) for name, credit in zip("abc", (20, 10, 10))]
+    tables, ledger = opened(spark, tmp_path, cash_pages=[page(1, *gifts)])
+    run_import(ledger, CashImport(tables.cash_pages, count_repeats=True))
+    assert values(ledger.read(), "sequence_no", "credit") == [(1, 20), (2, 10), (3, 10)]
+
+
+def test_a_cash_import_without_entries_still_cleans_the_stored_ledger(spark, tmp_path):
+    stored = [support.ledger_row(1), support.ledger_row(2), support.ledger_row(3, category="car")]
+    tables, ledger = opened(spark, tmp_path, transaction_history=stored)
+    for _ in range(2):
+        run_import(ledger, CashImport(tables.cash_pages))
+    assert (ledger.store.version, ledger.stored().count()) == (0, 1)
+    assert values(ledger.store.read(outputs.REJECTED_LEDGER_ROWS), "row_id") == [3]
+
+
+def test_the_violation_report_counts_what_an_import_quarantines(spark, awkward_dir, tmp_path):
+    read, expected = consolidate(spark, awkward_dir, str(tmp_path), DAY).store.read, []
+    for name, reasons in [
+        ("statement_files", read(outputs.REJECTED_FILES).selectExpr("'file_bytes' AS column_name", "verdict AS rule")),
+        ("statement_files", read(outputs.REJECTED_CARD_ROWS).selectExpr("inline(reasons)")),
+        ("cash_pages", read(outputs.REJECTED_RESPONSES).selectExpr("'response_body' AS column_name", "reason AS rule")),
+        ("cash_pages", read(outputs.REJECTED_CASH_ENTRIES).selectExpr("inline(reasons)")),
+        ("transaction_history", read(outputs.REJECTED_LEDGER_ROWS).selectExpr("inline(reasons)")),
+    ]:
+        assert not reasons.isEmpty()
+        expected += [(name, *row) for row in values(reasons.groupBy("column_name", "rule").count())]
+    assert values(violation_report(spark, awkward_dir)) == sorted(expected)
+
+
+def test_a_strict_import_reports_all_failures_and_leaves_a_refused_household_alone(spark, tmp_path):
+    files = [statement_file(1, line("SHOP 1"), line("RIDDLE"), line("OOPS", "$5")), statement_file(2, header="Payee")]
+    files.append(statement_file(3, line("SHOP 2"), line("RIDDLE"), household_id=2))
+    stored = [support.ledger_row(n, "old", household_id=1 + n % 2) for n in range(4)]
+    stored.append(support.ledger_row(4, "old", category="car"))
+    mappings = [support.mapping("shop ", "home", household) for household in (1, 1, 2, 2)]
+    tables, ledger = opened(spark, tmp_path, statement_files=files, transaction_history=stored, merchant_map=mappings)
+    for _ in range(2):
+        with pytest.raises(RefusedImport) as refusal:
+            imports.import_strictly(ledger, card_import(tables))
+        assert refusal.value.problems == [
+            "statement_files.debit breaks 'type' in 1 rows",
+            "statement_files.file_bytes breaks 'bad_header' in 1 rows",
+            "transaction_history.category breaks 'vocabulary' in 1 rows",
+        ]
+    read = ledger.store.read
+    assert values(read(outputs.IMPORT_FAILURES), "delivery_id", "row_no") == [(None, 4), (1, 3), (2, None)]
+    assert values(ledger.stored().where("household_id = 1"), "row_id") == [0, 2, 4]
+    assert values(ledger.stored().where("household_id = 2"), "business_or_person_original") == ["old", "shop 2"]
+    assert values(read(outputs.MERCHANT_MAP), "household_id") == [1, 1, 2]
+    for name in (snapshot_table(DAY), outputs.REVIEW_QUEUE, outputs.CONSUMED_FILES):
+        assert values(read(name), "household_id") == [2]
+
+
+def test_a_restated_purchase_survives_a_second_download(spark, tmp_path):
+    tables, ledger = opened(spark, tmp_path, merchant_map=[support.mapping("shop", "home")])
+    first, second = (table(spark, STATEMENT_FILES, [statement_file(n, line("SHOP"))]) for n in (1, 2))
+    run_import(ledger, card_import(tables, files=first))
+    maintenance.recategorize(ledger, table(spark, CATEGORY_CORRECTIONS, [correction(1, "shop", "Dining")]))
+    run_import(ledger, card_import(tables, files=second))
+    assert values(ledger.read(), "category") == ["dining"]
+
+
+def test_readmitted_rows_take_their_old_place_and_the_rest_get_current_reasons(spark, tmp_path):
+    pasted = [("a", "gifts"), ("a", "home"), ("b", "home"), ("b", "gifts"), ("c", "home")]
+    stored = [support.ledger_row(n, name, category=category) for n, (name, category) in enumerate(pasted)]
+    entries = [entry("x", "C", category="Gifts"), entry("y", category="gifts", day="soon")]
+    tables, before = opened(spark, tmp_path, transaction_history=stored, cash_pages=[page(1, *entries)])
+    run_import(before, CashImport(tables.cash_pages))
+    ledger = Ledger(before.store, tables.vocabulary.changed(adding=["gifts"]))
+    for returning in (3, 0):
+        assert maintenance.readmit(ledger).count() == returning
+        merged = values(ledger.read(), "business_or_person", "category")
+        assert merged == [("a", "gifts"), ("b", "home"), ("c", "gifts")]
+        assert ledger.store.read(outputs.REJECTED_LEDGER_ROWS).isEmpty()
+        assert values(ledger.store.read(outputs.REJECTED_CASH_ENTRIES), "reasons.column_name") == [["txn_date"]]
+
+
+def test_no_spending_is_lost_by_merging_after_a_category_is_retired(spark, tmp_path):
+    stored = [support.ledger_row(1, category="dining"), support.ledger_row(2, "other")]
+    mappings = [support.mapping("shop", "dining"), support.mapping("shop", "home")]
+    tables, before = opened(spark, tmp_path, transaction_history=stored, merchant_map=mappings)
+    listed = tables.categories.selectExpr("*", "'kept' AS note")
+    assert [maintenance.retire_categories(before, listed, {"dining": "home"}).count() for _ in range(2)] == [1, 0]
+    ledger = open_ledger(tables, before.store.root)
+    run_import(ledger, CashImport(tables.cash_pages))
+    remaining = [(name, "kept") for name in ("car/bike/metro", "groceries", "home")]
+    assert values(ledger.store.read(outputs.CATEGORIES), "category", "note") == remaining
+    assert "dining" not in ledger.vocabulary.categories
+    assert values(ledger.read(), "category") == ["home", "home"]
+    assert values(ledger.store.read(outputs.MERCHANT_MAP)) == [(1, "shop", "home")]
+    with pytest.raises(ValueError, match="dining"):
+        maintenance.retire_categories(ledger, listed, {"groceries": "dining"})

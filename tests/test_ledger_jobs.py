@@ -1,3 +1,4 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -84,26 +85,44 @@ def test_winners_do_not_depend_on_batching(spark, drawn, cut):
     assert values(stepwise, "precedence.position") == sorted(row_id for _, row_id in best.values())
 
 
-def test_upserts_write_only_their_rows_and_late_ones_lose(spark, ledger_of, monkeypatch):
-    monkeypatch.setattr(ledger_jobs, "MAX_PARTS", 3)
-    ledger = ledger_of(ledger_row(1), ledger_row(2, "untouched"))
-    parts = []
+def test_late_upserts_lose_and_row_ids_stay_unique(spark, ledger_of):
+    ledger = ledger_of(ledger_row(1), ledger_row(2, "untouched", txn_date=date(2020, 1, 1)))
     for step, (hour, category) in enumerate([(1, "groceries"), (5, "dining"), (2, "home"), (3, "home"), (4, "home")]):
-        incoming = batches(spark, batch_row(1, category=category, imported_at=at(hour)), batch_row(2, f"new {step}"))
+        new = batch_row(2, "new", txn_date=date(2023, step + 1, 1))
+        incoming = batches(spark, batch_row(1, category=category, imported_at=at(hour)), new)
         ledger.store.commit(ledger.upsert(rank_batch_rows(incoming)))
-        parts.append(len(ledger.store.parts(outputs.LEDGER)))
-    assert parts == [1, 2, 3, 1, 2]
     assert values(ledger.read().where("business_or_person = 'shop'"), "category") == ["dining"]
     assert len(set(values(ledger.stored(), "row_id"))) == ledger.read().count() == 7
 
 
-def test_row_ids_stay_unique_when_upserts_follow_a_compaction(spark, ledger_of):
-    ledger = ledger_of(ledger_row(1))
-    for name in "abc":
-        ledger.store.commit(ledger.upsert(rank_batch_rows(batches(spark, batch_row(1, name)))))
-        ledger.store.commit(ledger.compact())
-    assert len(ledger.store.parts(outputs.LEDGER)) == 1
-    assert len(set(values(ledger.stored(), "row_id"))) == 4
+@pytest.mark.parametrize("how", [Ledger.merge, Ledger.upsert])
+def test_a_second_merge_neither_scans_nor_rewrites_other_months(spark, ledger_of, capsys, how):
+    ledger = ledger_of(*(ledger_row(month, txn_date=date(2024, month, 9)) for month in (3, 4, 5)))
+    merge_batches(ledger, batches(spark))
+    before = set(ledger.read().inputFiles())
+    (may,) = (file for file in before if "=202405/" in file)
+
+    (write,) = how(ledger, rank_batch_rows(batches(spark, batch_row(1, category="dining"), batch_row(2, "new"))))
+    assert write.rows.inputFiles() == [may]
+    ledger.store.commit([write])
+    after = set(ledger.read().inputFiles())
+    assert len(after) == 3 and before - after == {may}
+    merged = values(ledger.read(), "business_or_person", "category")
+    assert merged == [("new", "home"), ("shop", "dining"), ("shop", "home"), ("shop", "home")]
+    ledger.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("max_parts", [1, 32])
+def test_the_first_upsert_after_a_category_is_struck_checks_every_row(spark, ledger_of, monkeypatch, max_parts):
+    monkeypatch.setattr("spend_ledger.sources.store.MAX_PARTS", max_parts)
+    before = ledger_of(ledger_row(1), ledger_row(2, "bistro", category="dining", txn_date=date(2020, 1, 1)))
+    merge_batches(before, batches(spark))
+    ledger = Ledger(before.store, VOCABULARY.changed(dropping=["dining"]))
+    for _ in range(3):
+        ledger.store.commit(ledger.upsert(rank_batch_rows(batches(spark, batch_row(1, "new")))))
+        assert values(ledger.stored(), "business_or_person") == ["new", "shop"]
+        assert values(ledger.store.read(outputs.REJECTED_LEDGER_ROWS), "business_or_person") == ["bistro"]
 
 
 def test_a_ledger_merged_under_the_full_key_can_go_back_to_the_narrow_one(spark, ledger_of):

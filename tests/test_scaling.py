@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spend_ledger.operators import keyed, prefilter, vocabulary
+from spend_ledger.operators import keyed, vocabulary
 from spend_ledger.plans import cards, cash, categories, reports
 from tests.support import values
 
@@ -67,19 +67,12 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, lopsided, c
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < lopsided.count() / 5
 
 
-@pytest.mark.parametrize(("words_per_day", "most_shuffled"), [(1024, 0.03), (1, 0.06)])
-def test_a_batch_of_recent_and_a_few_late_rows_leaves_old_history_alone(
-    spark, monkeypatch, words_per_day, most_shuffled
-):
-    monkeypatch.setattr(prefilter, "WORDS_PER_DAY", words_per_day)
-    day = F.when(F.col("id") > 0, F.date_from_unix_date((F.col("id") / 200 - 100).cast("int")))
-    history = spark.range(200_000).withColumns({"txn_date": day, "debit": F.lit(None).cast("int")})
-    batch = history.where("id >= 196000 OR id % 150 = 0")
-    possible, impossible = prefilter.split_by_batch(history, batch, history.columns)
-    possible, impossible = values(possible, "id"), values(impossible, "id")
-    assert sorted(possible + impossible) == list(range(200_000))
-    assert set(values(batch, "id")) <= set(possible)
-    assert len(possible) <= most_shuffled * 200_000
+@pytest.mark.parametrize(("few", "kept"), [(10, [2, 3]), (1, [1, 2, 3, 4])])
+def test_a_filter_on_a_batchs_households_loses_none_of_them(spark, monkeypatch, few, kept):
+    monkeypatch.setattr(keyed, "_FEW_HOUSEHOLDS", few)
+    history = spark.range(1, 5).toDF("household_id")
+    relevant = keyed.in_households_of(history.where("household_id IN (2, 3)"))
+    assert values(history.where(relevant), "household_id") == kept
 
 
 def test_join_keys_of_different_width_still_match(spark):
@@ -103,7 +96,8 @@ def test_parsing_and_categorising_stay_in_the_jvm(spark, sample_dir, query):
 
 
 def test_a_response_is_parsed_once(spark, sample_dir):
-    assert final_plan(cash.validate_cash_entries(spark, sample_dir)).count("parseJson") == 1
+    plan = final_plan(cash.validate_cash_entries(spark, sample_dir))
+    assert plan.count("parseJson(concat(") == sum("parseJson" in step for step in plan.splitlines()) == 1
 
 
 def test_reports_read_only_their_columns_and_push_their_filters(spark, sample_dir):

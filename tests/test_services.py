@@ -6,9 +6,10 @@ import subprocess
 import sys
 import urllib.error
 import urllib.request
+from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.fetch import fetch_cash
@@ -17,7 +18,7 @@ from spend_ledger.operators.cards import clean_purchases
 from spend_ledger.operators.fetches import audit_fetches
 from spend_ledger.operators.review import classifier_requests, first_descriptions, instruction
 from spend_ledger.schemas import MERCHANT_MAP, STATEMENT_ROWS
-from spend_ledger.session import ship_with_tasks
+from spend_ledger.session import ship_package
 from spend_ledger.sources.cash_pages import parse_responses
 from spend_ledger.sources.cash_service import CashService
 from spend_ledger.sources.chat_model import ChatClassifier
@@ -86,10 +87,13 @@ def test_the_chat_classifier_sends_instruction_and_description():
         classify("another")
 
 
-def test_a_client_works_where_the_package_is_not_installed(tmp_path):
-    ship_with_tasks()
+def test_a_client_works_where_the_package_is_not_installed(spark, tmp_path):
+    ship_package(spark)
+    ship_package(spark)
+    (archive,) = Path(SparkFiles.getRootDirectory()).glob("spend_ledger-*.zip")
     service = CashService(lambda household_id: {}, Client(lambda *request: (200, '{"results": []}')))
-    task = "import pickle, sys; print(len(list(pickle.load(sys.stdin.buffer).read_all(1, 'url'))))"
+    task = f"import pickle, sys; sys.path.append({str(archive)!r}); "
+    task += "print(len(list(pickle.load(sys.stdin.buffer).read_all(1, 'url'))))"
     output = subprocess.check_output([sys.executable, "-I", "-c", task], input=cloudpickle.dumps(service), cwd=tmp_path)
     assert output.strip() == b"1"
 
@@ -134,3 +138,11 @@ def test_the_default_transport_turns_failures_into_responses(monkeypatch, failur
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert post_json("https://cash.invalid", {"Authorization": "x"}, {"a": 1}) == expected
+
+
+def test_requests_are_answered_and_committed_in_waves(spark, store, monkeypatch):
+    monkeypatch.setattr("spend_ledger.jobs.merchants.CALLS_PER_TASK", 5)
+    requests = spark.range(30).selectExpr("id AS household_id", "'shop' AS business_or_person", "'shop' AS description")
+    classify_requests(store, requests, str.upper, concurrency=2)
+    assert store.versions() == [0, 1, 2]
+    assert values(store.read(outputs.MODEL_REPLIES), "household_id", "answer") == [(n, "SHOP") for n in range(30)]

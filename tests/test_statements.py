@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from spend_ledger.plans import cards, cards_sql
 from spend_ledger.schemas import STATEMENT_FIELDS, STATEMENT_FILES, STATEMENT_HEADINGS
 from spend_ledger.sources import statements
+from spend_ledger.sources.inbox import read_inbox
 from tests.support import HEADER, assert_matches_sql, line, statement_file, table, values
 
 _FIELD = st.text('a",\n\r\\ \t\x85é\0', max_size=5)
@@ -78,11 +79,11 @@ def test_another_issuers_headings(spark):
     assert values(statements.read_records(files, layout), "description") == ["CAFÉ"]
 
 
-@pytest.mark.parametrize("name", ["export.csv", "Export (2) 100%.CSV"])
+@pytest.mark.parametrize("name", ["export.csv", "Export (2) 100%.CSV", "_may.csv", ".may 100%.csv"])
 def test_inbox_folder(spark, tmp_path, name):
     (tmp_path / "household_id=7").mkdir()
     (tmp_path / "household_id=7" / name).write_bytes(statement_file(1, line("CAFÉ"))["file_bytes"])
-    inbox = statements.read_inbox(spark, str(tmp_path))
+    inbox = read_inbox(spark, str(tmp_path))
     assert inbox.dtypes == table(spark, STATEMENT_FILES, []).dtypes
     assert values(inbox, "file_name") == [name]
     assert values(statements.read_records(inbox), "household_id", "description") == [(7, "CAFÉ")]
@@ -92,8 +93,15 @@ def test_inbox_folder(spark, tmp_path, name):
 def test_an_inbox_holds_only_the_files_at_its_own_level(spark, tmp_path, household_id, expected):
     inbox = tmp_path / "März (in+box) 100%"
     inbox.mkdir()
-    assert statements.read_inbox(spark, str(inbox), household_id).isEmpty()
+    assert read_inbox(spark, str(inbox), household_id).isEmpty()
     for name in ["household_id=1/a.csv", "household_id=-2/b.csv", "household_id=1/old/c.csv", "old/d.csv", "flat.csv"]:
         (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_text(HEADER)
-    assert values(statements.read_inbox(spark, f"{inbox}/", household_id), "household_id", "file_name") == expected
+    assert values(read_inbox(spark, f"{inbox}/", household_id), "household_id", "file_name") == expected
+
+
+def test_a_file_without_bytes_is_reported_as_empty(spark, tmp_path):
+    for name, content in {"none.csv": "", "_none.csv": "", "some.csv": HEADER}.items():
+        (tmp_path / name).write_text(content)
+    verdicts = values(statements.discover(read_inbox(spark, str(tmp_path), 1)), "file_name", "size_bytes", "verdict")
+    assert verdicts == [("_none.csv", 0, "empty"), ("none.csv", 0, "empty"), ("some.csv", len(HEADER), "accepted")]
