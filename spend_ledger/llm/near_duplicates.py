@@ -101,6 +101,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     ``room`` is the most that the two can then share. Shingles that occur in one component only are
     of no use, so a text with enough words of its own drops out, whatever boilerplate it carries.
+    Sets that differ only in such shingles have the same ``shape``.
     """
     entries = sets.select(
         "node",
@@ -110,13 +111,25 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
     spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("part") < F.max("part")).alias("spans"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
+    shape = F.xxhash64(F.bit_xor("shingle").over(Window.partitionBy("node")), "size").alias("shape")
     return (
         skew_join(entries, spread.where("spans"), ["shingle"])
-        .select("shingle", "node", "part", "size", F.row_number().over(commonest_first).alias("room"))
+        .select("shingle", "node", "part", "size", F.row_number().over(commonest_first).alias("room"), shape)
         .where(_is_enough(F.col("room"), F.col("size"), F.col("room"), percent))
     )
 
 
+def _twin_edges(prefixes: DataFrame, percent: int) -> DataFrame:
+    """A star for each shape whose sets are similar, such as a template with one field filled in.
+
+    Whatever is similar to one of them is similar to its centre, so the others need no further edges.
+    """
+    similar = _is_enough(F.col("room"), F.col("size"), F.col("size"), percent)
+    twins = prefixes.where(similar).select("shape", F.col("node").alias("b")).distinct()
+    edges = skew_join(twins, twins.groupBy("shape").agg(F.min("b").alias("a")), ["shape"])
+    return edges.where(F.col("a") != F.col("b")).select("a", "b")
+
+
 def _crossing_edges(prefixes: DataFrame, percent: int) -> DataFrame:
     """Every edge between two components that sizes and rarest shared shingle allow, from the smaller set ``a``.
 
@@ -139,7 +152,10 @@ def _components(docs: DataFrame, nodes: DataFrame, method: MinHash, scratch: Scr
     components = connected_components(_confirm(stars, sets, method.percent), scratch)
 
     unsettled = scratch.stage(sets.join(_unsettled(buckets, components), "node"))
-    crossing = scratch.stage(_crossing_edges(scratch.stage(_prefixes(unsettled, method.percent)), method.percent))
+    prefixes = scratch.stage(_prefixes(unsettled, method.percent))
+    twins = scratch.stage(_twin_edges(prefixes, method.percent))
+    distinct = prefixes.join(twins.select(F.col("b").alias("node")), "node", "left_anti").select(*prefixes.columns)
+    crossing = scratch.stage(_crossing_edges(distinct.drop("shape"), method.percent).unionByName(twins))
     if crossing.isEmpty():
         return components
     missed = _confirm(crossing, unsettled.select("node", "shingles"), method.percent)

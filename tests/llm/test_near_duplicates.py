@@ -58,6 +58,20 @@ def test_links_that_the_stars_miss_are_recovered(spark, scratch, monkeypatch):
     assert bag(near_duplicate_groups(documents(spark, rows), scratch, MinHash(2))) == by_brute_force(rows, 2)
 
 
+def test_a_large_family_just_below_the_threshold_is_not_compared_in_pairs(spark, scratch, monkeypatch):
+    template, compared, confirm = prose(random.Random(0), 50).split(), [], near_duplicates._confirm
+
+    def counting(edges, *others):
+        compared.append(edges.count())
+        return confirm(edges, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    rows = [(n, " ".join([*template[: 10 + n % 30], f"field{n}", *template[11 + n % 30 :]])) for n in range(1500)]
+    found = near_duplicate_groups(documents(spark, rows), scratch)
+    assert bag(found) == bag((n, 46, n % 30, n < 30) for n, _ in rows)
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_a_bucket_makes_one_edge_per_further_member(spark):
     bucket = spark.range(3000).select(F.lit(1).alias("bucket"), F.col("id").alias("node"), F.lit(3000).alias("members"))
     assert star_edges(bucket).count() == 2999
