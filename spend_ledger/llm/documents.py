@@ -36,6 +36,6 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[findings[name] for name in KEY])
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in another table."""
-    return docs.join(_sized(ids.select("doc_id")), "doc_id", "left_semi")
+def join_labels(docs: DataFrame, labels: DataFrame, how: str) -> DataFrame:
+    """Join documents to a table of narrow rows by ``doc_id``."""
+    return docs.join(_sized(labels), "doc_id", how)

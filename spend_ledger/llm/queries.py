@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.llm.byte_pairs import encode_and_decode
 from spend_ledger.llm.decontamination import find_contamination
-from spend_ledger.llm.documents import text_of, with_ids
+from spend_ledger.llm.documents import join_labels, text_of
 from spend_ledger.llm.licences import scan_licences
 from spend_ledger.llm.line_dedup import deduplicate_lines
 from spend_ledger.llm.minhash import MinHash
@@ -117,7 +117,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The model whose raw corpus is ``docs``, and whose trusted text is those of them that are labelled good."""
     good = read_table(docs.sparkSession, data_dir, "labels").where(F.col("quality") == 1)
-    return QualityModel.fit(docs, with_ids(docs, good))
+    return QualityModel.fit(docs, join_labels(docs, good.select("doc_id"), "left_semi"))
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A tokenizer cuts a text into pre-tokens and then encodes each by itself. So the
 distinct pre-token of the corpus, and a document's count is a sum over its pre-token frequencies.
 
 Pre-tokens are heavily skewed. The most frequent ones, a fixed number of short strings, are joined
-by broadcast and summed on the spot. Only the long tail is shuffled, and no key of it is hot.
+by broadcast and summed on the spot. Only the long tail is shuffled.
 """
 
 import json

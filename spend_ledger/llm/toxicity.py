@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.llm.documents import KEY, join_findings, keyed_texts
+from spend_ledger.llm.documents import join_labels, keyed_texts
 from spend_ledger.llm.factorization import FactorizationMachine, FeatureSets, Training
 from spend_ledger.llm.tasks import map_texts, text_column
 from spend_ledger.llm.words import Words, as_lists, bucket_of, count_pairs, hash_strings, offsets_of, scramble
@@ -52,27 +52,22 @@ def _feature_sets(texts: pa.Array, features: np.ndarray) -> FeatureSets:
 def _term_counts(batch: pa.RecordBatch) -> dict:
     owners, terms = _terms(batch["text"])
     distinct = pc.dictionary_encode(pa.array(terms))
-    share, places = 1 / batch["copies"].to_numpy(), distinct.indices.to_numpy()
-    return {
-        "term": distinct.dictionary,
-        "texts": np.bincount(places, share[owners]).astype(float),
-        "toxic": np.bincount(places, (share * batch["toxic"].to_numpy())[owners]).astype(float),
-    }
+    places, is_toxic = distinct.indices.to_numpy(), batch["toxic"].to_numpy()[owners] > 0
+    texts, toxic = (np.bincount(found, minlength=len(distinct.dictionary)) for found in (places, places[is_toxic]))
+    return {"term": distinct.dictionary, "texts": texts, "toxic": toxic}
 
 
-def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """One labelled document per distinct text, and the number of rows that repeat it. Any toxic mark prevails."""
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct labelled text once. Any toxic mark prevails."""
     marks = labels.groupBy("doc_id").agg(F.max((F.col("toxic").cast("double") > 0).cast("int")).alias("toxic"))
-    labelled = texts.groupBy(*KEY).agg(F.count("*").alias("copies")).join(marks.dropna(), "doc_id")
-    return labelled.groupBy("text_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("copies", "doc_id").alias("copies"), F.max("toxic").alias("toxic")
-    )
+    labelled = join_labels(keyed_texts(docs), marks.dropna(), "inner")
+    return labelled.groupBy("text_hash", "text").agg(F.max("toxic").alias("toxic"))
 
 
 def _telling_terms(labelled: DataFrame, size: int, toxic: int, limit: int) -> pa.Table:
     """The terms that go most clearly with either label by the G statistic, and their log odds ``ratio``."""
-    counted = map_texts(labelled, _term_counts, "term long, texts double, toxic double").groupBy("term")
-    counts = counted.agg(F.round(F.sum("texts")).alias("texts"), F.round(F.sum("toxic")).alias("toxic"))
+    counted = map_texts(labelled, _term_counts, "term long, texts long, toxic long").groupBy("term")
+    counts = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     rate = (toxic + 0.5) / (size + 1)
     cells = [(F.col("toxic"), rate), (F.col("texts") - F.col("toxic"), 1 - rate)]
     surprise = sum(seen * F.log(F.greatest(seen, F.lit(1)) / (share * F.col("texts"))) for seen, share in cells)
@@ -102,11 +97,10 @@ class ToxicityModel:
         """
         if not 0 < max_features <= np.iinfo(np.int16).max:
             raise ValueError("Feature numbers must fit in 16 bits.")
-        texts = keyed_texts(docs)
         with Scratch(docs.sparkSession) as scratch:
-            examples = scratch.stage(_examples(texts, labels))
+            examples = scratch.stage(_examples(docs, labels))
             size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-            telling = _telling_terms(join_findings(texts, examples, "inner"), size, toxic, max_features)
+            telling = _telling_terms(examples, size, toxic, max_features)
             features = telling["term"].to_numpy()
 
             def describe(batch: pa.RecordBatch) -> dict:
@@ -114,9 +108,10 @@ class ToxicityModel:
                 lists = as_lists(members.astype(np.int16), offsets)
                 return {"text_hash": batch["text_hash"], "toxic": batch["toxic"], "features": lists}
 
-            drawn = join_findings(texts, scratch.stage(examples.orderBy("text_hash").limit(max_rows)), "inner")
+            last = examples.select("text_hash").orderBy("text_hash").limit(max_rows).agg(F.max("text_hash")).first()[0]
+            drawn = examples.where(F.col("text_hash") <= F.lit(last))
             described = map_texts(drawn, describe, "text_hash long, toxic int, features array<smallint>")
-            sample = described.distinct().toArrow().sort_by("text_hash")
+            sample = described.toArrow().sort_by("text_hash")
         lists = sample["features"].combine_chunks()
         sets = FeatureSets(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
         costs = 1 / (np.abs(telling["ratio"].to_numpy()) + 0.1)
