@@ -211,11 +211,13 @@ class Store:
         entry = {"parts": kept | added, "csv": write.csv, "schema": schema.jsonValue(), "notes": write.notes}
         if write.check or write.id_column:
             written = self._scan([location + subfolder for subfolder in subfolders], schema, write.csv)
-            if write.check:
-                write.check(written)
-            if write.id_column:
-                highest = written.agg(F.max(write.id_column)).first()[0]
+
+            def note_highest_id(rows: DataFrame) -> None:
+                highest = rows.agg(F.max(write.id_column)).first()[0]
                 entry["highest_id"] = max(highest or 0, before.get("highest_id", 0))
+
+            readers = [reader for reader in (write.check, write.id_column and note_highest_id) if reader]
+            map_concurrently(self.spark, lambda reader: reader(written), readers)
         return entry
 
     def _write_files(self, write: Write, location: str) -> list[str]:
