@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from spend_ledger.llm.tasks import Memo, PerWorker, prepare_tasks, text_column
 from spend_ledger.llm.tokenizer_files import load_tokenizer_file
@@ -31,6 +33,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_SPLIT_LATIN, _BEYOND_LATIN = regex.compile(SPLIT_PATTERN), regex.compile(r"[^\x00-\u024f]")
+_SPLIT_ANY = Split(Regex(SPLIT_PATTERN), "isolated")
+
+
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern, with the same letters and digits as tiktoken has.
+
+    ``regex`` is quicker but follows a later Unicode version, so it gets only the Latin blocks, which are full.
+    """
+    if text.isascii() or not _BEYOND_LATIN.search(text):
+        return _SPLIT_LATIN.findall(text)
+    return [piece for piece, _ in _SPLIT_ANY.pre_tokenize_str(text)]
+
 
 def _stretches(texts: pa.Array) -> Words:
     """Cut texts where the split pattern is sure to, so that it need only run on the distinct stretches.
@@ -69,7 +84,6 @@ class BytePairCodec:
         for token, rank in self._ranks.items():
             self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible, self._packed_ids = Memo(self._stay_apart), Memo(self._encode_stretch)
 
     def _longest_proper_prefix(self, token: str) -> int | None:
@@ -103,7 +117,7 @@ class BytePairCodec:
 
     def _encode_stretch(self, stretch: str) -> bytes:
         ids = []
-        for piece in self._split(stretch):
+        for piece in split_pieces(stretch):
             data = piece.encode().decode("latin-1")
             ids += [self._ranks[data]] if data in self._ranks else self._backtrack(data)
         return array("i", ids).tobytes()

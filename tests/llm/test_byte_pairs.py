@@ -33,6 +33,14 @@ def test_ids_equal_those_of_tiktoken(coders, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_code_points_of_every_unicode_version_split_as_in_tiktoken(coders):
+    codec, library = coders
+    # The apostrophe starts an ending after a letter or digit, and joins any other character.
+    texts = [f"{chr(code)}'s" for code in (*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 16))]
+    encoded = codec.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)] == []
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=14), st.text("ab", max_size=40))
 def test_backtracking_equals_merging_for_any_ranks(merged, text):
