@@ -5,6 +5,8 @@ Each stage is called as ``stage(spark, docs, sf_dir)`` and works on all that the
 the last return the columns that they were given, and every stage turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from spend_ledger.llm.line_dedup import drop_repeated_lines
 from spend_ledger.llm.minhash import MinHash
 from spend_ledger.llm.near_duplicates import drop_near_duplicates
 from spend_ledger.llm.queries import BYTE_PAIR_RANKS, labelled_quality_model, read_table, token_digests
+from spend_ledger.llm.stages import funnel, run_stages
 from spend_ledger.llm.tokenizer_files import tokenizer_path
-from spend_ledger.session import Scratch
+from spend_ledger.session import Scratch, build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts and rows without an id pass. Repeated rows are edited alike.
     """
-    cleaned = drop_repeated_lines(docs, Scratch(spark))
+    cleaned = drop_repeated_lines(docs, Scratch.of_job(spark))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -36,12 +39,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of similar texts. Rows without words or an id pass."""
-    return drop_near_duplicates(docs, Scratch(spark), MinHash(shingle_words=5, percent=80))
+    return drop_near_duplicates(docs, Scratch.of_job(spark), MinHash(shingle_words=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a copy of a benchmark item, with or without an id. Null texts pass."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), Scratch(spark))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), Scratch.of_job(spark))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +62,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    scratch, docs = Scratch(spark), read_table(spark, sf_dir)
+    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    Once it is, the result before it and the stage's intermediate tables are freed.
+    """
+    results, docs = Scratch.of_job(spark), read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir), replacing=docs)
+        with Scratch(spark):
+            docs = results.stage(stage(spark, docs, sf_dir), replacing=docs)
     return docs
+
+
+def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Keep every stage's result, go on where an earlier run stopped, and report what each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results of these tables")
+    options, spark = parser.parse_args(arguments), spark or build_session()
+    docs = read_table(spark, options.tables)
+    locations = run_stages(docs, STAGES, options.tables, options.output)
+    results = {name: spark.read.parquet(location) for name, location in locations.items()}
+    funnel({"documents": docs, **results}).show(truncate=False)
+    print(f"Token ids: {locations[STAGES[-1][0]]}")
+
+
+if __name__ == "__main__":
+    main()
