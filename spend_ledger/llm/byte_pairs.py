@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from spend_ledger.llm.tasks import Memo, PerWorker, prepare_tasks, text_column
+from spend_ledger.llm.tasks import Memo, PackedMemo, PerWorker, prepare_tasks, text_column
 from spend_ledger.llm.tokenizer_files import load_tokenizer_file
 from spend_ledger.llm.words import Words, as_lists, offsets_of
 
@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_PAIR_MEMO_BYTES = 18 << 20
+
 _SPLIT_LATIN, _BEYOND_LATIN = regex.compile(SPLIT_PATTERN), regex.compile(r"[^\x00-\u024f]")
 _SPLIT_ANY = Split(Regex(SPLIT_PATTERN), "isolated")
 
@@ -84,7 +86,7 @@ class BytePairCodec:
         for token, rank in self._ranks.items():
             self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
-        self._compatible, self._packed_ids = Memo(self._stay_apart), Memo(self._encode_stretch)
+        self._compatible, self._packed_ids = Memo(self._stay_apart, _PAIR_MEMO_BYTES), PackedMemo(self._encode_stretch)
 
     def _longest_proper_prefix(self, token: str) -> int | None:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
@@ -124,8 +126,9 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         stretches = _stretches(texts)
-        packed = list(map(self._packed_ids.__getitem__, stretches.vocabulary.to_numpy(zero_copy_only=False)))
-        ids, sizes = np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4
+        packed = self._packed_ids.look_up(stretches.vocabulary)
+        joined = pc.binary_join(as_lists(packed, np.array([0, len(packed)])), b"")[0].as_py()
+        ids, sizes = np.frombuffer(joined, np.int32), pc.binary_length(packed).to_numpy() // 4
         return as_lists(*stretches.expand(ids, offsets_of(sizes)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

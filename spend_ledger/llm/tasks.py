@@ -15,7 +15,7 @@ from spend_ledger.llm.documents import text_of
 from spend_ledger.session import ship_package
 
 # Texts are worked on in slices of about this size. A longer text is never cut.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 # What a row counts for on top of its text, so that a slice of tiny texts stays small too.
 _ROW_BYTES = 512
@@ -32,7 +32,10 @@ def prepare_tasks(spark: SparkSession) -> None:
 def _slices(texts: pa.Array) -> Iterator[slice]:
     filled = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    for start, end in pairwise(cuts):
+        yield slice(start, end)
+        # Workers outlive their tasks, and Arrow would keep the memory that it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,3 +112,34 @@ class Memo(dict):
         value = self[key] = self._compute(key)
         self._bytes += getsizeof(key) + getsizeof(value)
         return value
+
+
+class PackedMemo:
+    """Results of a function from strings to bytes, in Arrow arrays, which take a fraction of a dict's memory.
+
+    It keeps the most recently used entries that fit in ``max_bytes``.
+    """
+
+    _OFFSET_BYTES = 12
+
+    def __init__(self, compute: Callable[[str], bytes], max_bytes: int = 14 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self.entries = self._computed(pa.array([], pa.large_string()))
+
+    def _computed(self, keys: pa.LargeStringArray) -> pa.RecordBatch:
+        return pa.record_batch({"key": keys, "value": pa.array(map(self._compute, keys.to_pylist()), pa.binary())})
+
+    def look_up(self, keys: pa.LargeStringArray) -> pa.BinaryArray:
+        is_asked = pc.is_in(self.entries["key"], keys)
+        known = self.entries.filter(is_asked)
+        asked = pa.concat_batches([known, self._computed(keys.filter(pc.invert(pc.is_in(keys, known["key"]))))])
+        self.entries = self.entries.filter(pc.invert(is_asked))
+        self.entries = pa.concat_batches(self._fitting([asked, self.entries]))
+        return asked["value"].take(pc.index_in(keys, asked["key"]))
+
+    def _fitting(self, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room = self._max_bytes
+        for batch in batches:
+            sizes = sum(pc.binary_length(column).to_numpy() for column in batch.columns) + self._OFFSET_BYTES
+            yield batch[: np.searchsorted(np.cumsum(sizes), room, side="right")]
+            room -= sizes.sum()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from spend_ledger.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode, encode, encode_and_decode
 from spend_ledger.llm.queries import BYTE_PAIR_RANKS
-from spend_ledger.llm.tasks import Memo
+from spend_ledger.llm.tasks import Memo, PackedMemo
 from spend_ledger.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import bag, documents, odd_rows
 
@@ -87,3 +87,12 @@ def test_a_full_memo_starts_afresh():
     memo = Memo(str.upper, max_bytes=1000)
     assert [memo[f"word {n}"] for n in range(100)] == [f"WORD {n}" for n in range(100)]
     assert len(memo) < 20
+
+
+def test_a_packed_memo_keeps_what_was_used_last():
+    computed = []
+    memo = PackedMemo(lambda key: computed.append(key) or key.upper().encode(), max_bytes=3 * 14)
+    for keys in (["a", "b", "c"], ["d", "a"], [], ["a", "b", "d"], ["c"], ["long" * 20]):
+        assert memo.look_up(pa.array(keys, pa.large_string())).to_pylist() == [key.upper().encode() for key in keys]
+        assert memo.entries.num_rows <= 3
+    assert computed == ["a", "b", "c", "d", "c", "long" * 20]
