@@ -3,6 +3,7 @@
 They read ``doc_id`` and ``text`` from a table of documents, and agree on these rules:
 
 - A null text is the empty text. Texts are always processed whole.
+- Malformed UTF-8 is read as U+FFFD. A text that is handed on without an edit keeps its bytes.
 - A document is an id together with a text. Rows with one id and different texts are different
   documents, and rows that repeat both get the same result.
 - Other columns are never read, whatever their names. Operators that filter or edit documents

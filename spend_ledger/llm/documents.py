@@ -11,7 +11,8 @@ BROADCAST_KEYS = 1_000_000
 
 
 def text_of(docs: DataFrame) -> Column:
-    return F.coalesce(docs["text"].cast("string"), F.lit(""))
+    """The text as all operators read it. Spark lets malformed UTF-8 through, which Arrow and Python would refuse."""
+    return F.coalesce(F.make_valid_utf8(docs["text"].cast("string")), F.lit(""))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

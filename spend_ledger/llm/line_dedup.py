@@ -81,7 +81,7 @@ def _edited(docs: DataFrame, scratch: Scratch, min_chars: int) -> DataFrame:
     joined = docs.join(found.hint("shuffle_hash"), same_document(docs, found), "left")
     rows = joined.select(F.struct(docs["*"]).alias("row"), found["copies"])
     # Were it known to be deterministic, a filter on the result would make Spark compute it twice.
-    edited = edit.asNondeterministic()(F.when(F.col("copies").isNotNull(), F.col("row.text")), "copies")
+    edited = edit.asNondeterministic()(F.when(F.col("copies").isNotNull(), F.make_valid_utf8("row.text")), "copies")
     return rows.select("row", edited.alias("edit"))
 
 
