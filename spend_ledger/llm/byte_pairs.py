@@ -33,7 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_PAIR_MEMO_BYTES = 18 << 20
+_PAIR_MEMO_BYTES = 9 << 20
+
+# The rank of a merge that never happens.
+_NEVER = 1 << 31
 
 _SPLIT_LATIN, _BEYOND_LATIN = regex.compile(SPLIT_PATTERN), regex.compile(r"[^\x00-\u024f]")
 _SPLIT_ANY = Split(Regex(SPLIT_PATTERN), "isolated")
@@ -86,20 +89,48 @@ class BytePairCodec:
         for token, rank in self._ranks.items():
             self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
+        self._edges = Memo(self._trace_edges)
         self._compatible, self._packed_ids = Memo(self._stay_apart, _PAIR_MEMO_BYTES), PackedMemo(self._encode_stretch)
 
     def _longest_proper_prefix(self, token: str) -> int | None:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
         return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
 
-    def _stay_apart(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and leftmost first, ends with these two."""
-        left, right = self._tokens[pair >> 32], self._tokens[pair & 0xFFFFFFFF]
-        parts, ranks = list(left + right), self._ranks
+    def _trace_edges(self, token: int) -> tuple[tuple, tuple] | None:
+        """How the first and the last part of a token grow as its bytes merge, or None if they never become it.
+
+        Each edge lists its parts, and after each the highest rank that merges until that part is gone.
+        """
+        parts, ranks = list(self._tokens[token]), self._ranks
+        first, last = [parts[0], -1], [parts[-1], -1]
         while merges := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-            place = min(merges)[1]
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == [left, right]
+            rank, place = min(merges)
+            parts[place : place + 2] = [self._tokens[rank]]
+            for edge, edge_place in ((first, 0), (last, len(parts) - 1)):
+                edge[-1] = max(edge[-1], rank)
+                if place == edge_place:
+                    edge += [parts[place], -1]
+        return ((*first[:-1], _NEVER), (*last[:-1], _NEVER)) if len(parts) == 1 else None
+
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens, lowest rank and leftmost first, ends with these two.
+
+        Each merges as it would alone, unless the parts that face each other get their turn before either is gone.
+        """
+        left, right = self._edges[pair >> 32], self._edges[pair & 0xFFFFFFFF]
+        if not (left and right):
+            return False
+        ends, starts, ranks, i, j = left[1], right[0], self._ranks, 0, 0
+        while True:
+            across, end_lasts, start_lasts = ranks.get(ends[i] + starts[j], _NEVER), ends[i + 1], starts[j + 1]
+            if across < end_lasts and across <= start_lasts:
+                return False
+            if start_lasts < end_lasts:
+                j += 2
+            elif end_lasts < _NEVER:
+                i += 2
+            else:
+                return True
 
     def _backtrack(self, data: str) -> list[int]:
         longest = {end - reach: token for end, (reach, token) in self._automaton.iter(data)}

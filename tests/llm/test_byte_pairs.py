@@ -1,5 +1,7 @@
 import base64
 import os
+import random
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,6 +51,22 @@ def test_backtracking_equals_merging_for_any_ranks(merged, text):
     assert BytePairCodec(rank_file).encode(pa.array([text]))[0].as_py() == library_for(rank_file).encode_ordinary(text)
 
 
+def test_pairs_stay_apart_exactly_if_merging_leaves_them():
+    chance = random.Random(0)
+    words = ["".join(letters) for size in range(2, 6) for letters in product("ab", repeat=size)]
+    for _ in range(60):
+        tokens = [*map(chr, range(256)), *chance.sample(words, chance.randint(5, 40))]
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        lines = (b"%s %d" % (base64.b64encode(token.encode("latin-1")), rank) for token, rank in ranks.items())
+        codec = BytePairCodec(b"\n".join(lines))
+        for left, right in product(["a", "b", *tokens[256:]], repeat=2):
+            parts = list(left + right)
+            while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+                rank, at = min(merges)
+                parts[at : at + 2] = [tokens[rank]]
+            assert codec._stay_apart(ranks[left] << 32 | ranks[right]) == (parts == [left, right])
+
+
 def test_a_huge_piece_takes_a_few_checks_per_byte(coders, monkeypatch):
     codec, checks = coders[0], []
 
