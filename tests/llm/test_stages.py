@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spend_ledger.llm.stages import funnel, run_stages
-from spend_ledger.session import Scratch, shared_folder
+from spend_ledger.session import Scratch
 from tests.llm.corpora import assert_extra_columns_kept, bag, documents
 
 ROWS = [(1, "one"), (2, "zwölf"), (3, None), (4, "four")]
@@ -54,13 +54,11 @@ def short_pipeline(spark, tmp_path, monkeypatch) -> str:
     return str(tmp_path)
 
 
-def test_the_pipeline_leaves_only_its_last_result_in_the_shared_folder(spark, short_pipeline):
-    def tables() -> set[Path]:
-        return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
-
-    before = tables()
+def test_the_pipeline_leaves_only_its_last_result_in_the_shared_folder(spark, short_pipeline, monkeypatch):
+    shared = Path(short_pipeline, "shared")
+    monkeypatch.setattr("spend_ledger.session.shared_folder", lambda _: str(shared))
     assert bag(corpus_pipeline.run(spark, short_pipeline).select("doc_id")) == bag([(2,), (3,)])
-    assert len(tables() - before) == 1
+    assert len(list(shared.rglob("_SUCCESS"))) == 1
 
 
 def test_the_command_line_names_the_last_result(spark, short_pipeline, capsys):
