@@ -1,8 +1,12 @@
 """Deleting later copies of repeated runs of lines, within and across documents.
 
 Lines end at ``\\n`` and are compared without their surrounding ASCII white space. Blank lines
-neither count nor interrupt a run. A run must have ``min_chars`` characters, so that a closing brace
-or a short heading goes only as a part of something longer. The first copy of every line stays.
+neither count nor interrupt a run. The first copy of every line stays, and every later copy of a line
+of several words goes, however short or rare it is.
+
+One-word lines also repeat by chance. A run of nothing else goes if it has ``min_chars`` characters,
+or if ``BOILERPLATE_DOCUMENTS`` documents have one of its words as a line. So a closing brace or an
+occasional heading goes only as a part of something longer.
 """
 
 from itertools import accumulate
@@ -20,6 +24,7 @@ from spend_ledger.operators.keyed import skew_join
 from spend_ledger.session import Scratch
 
 MIN_CHARS = 50
+BOILERPLATE_DOCUMENTS = 20
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _RUN = pa.struct([("first_line", pa.int32()), ("last_line", pa.int32()), ("source_id", pa.int64())])
@@ -37,29 +42,47 @@ def _line_digests(batch: pa.RecordBatch) -> dict:
         "position": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
         "symbol": digests[0::2],
         "check": digests[1::2],
+        "unspaced": np.array([b" " not in line for own in lines for line in own], bool),
     }
 
 
-def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    named = keyed_texts(docs).where(F.col("doc_id").isNotNull())
+    return map_texts(named, _line_digests, f"{KEY_SCHEMA}, position int, symbol long, check long, unspaced boolean")
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
     """The lines that occur twice or more, by a 128-bit digest, with half of it as their id.
 
     No repeat reaches across any other line, so most of a corpus never enters the suffix array.
     """
-    named = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    lines = scratch.stage(map_texts(named, _line_digests, f"{KEY_SCHEMA}, position int, symbol long, check long"))
     repeated = lines.groupBy("symbol", "check").count().where(F.col("count") > 1)
-    return skew_join(lines, repeated, ["symbol", "check"], "left_semi").drop("check")
+    return skew_join(lines, repeated, ["symbol", "check"], "left_semi").drop("check", "unspaced")
+
+
+def _widespread_words(lines: DataFrame) -> DataFrame:
+    """For each document, the positions of its one-word lines that are too ``widespread`` to be chance."""
+    words = lines.where("unspaced")
+    holders = words.select(*KEY, "symbol", "check").distinct().groupBy("symbol", "check").count()
+    found = skew_join(words, holders.where(F.col("count") >= BOILERPLATE_DOCUMENTS), ["symbol", "check"], "left_semi")
+    return found.groupBy(*KEY).agg(F.collect_set("position").alias("widespread"))
+
+
+def _goes_by_itself(line: str, is_widespread: bool) -> bool:
+    return len(line.split()) > 1 or (is_widespread and any(map(str.isalnum, line)))
 
 
-def _delete_runs(text: str, copies: list[dict], min_chars: int) -> dict:
+def _delete_runs(text: str, copies: list[dict], widespread: set[int], min_chars: int) -> dict:
     lines = text.split("\n")
     sizes = [len(line.strip(_WHITE_SPACE)) for line in lines]
     filled = [number for number, size in enumerate(sizes) if size]
     chars_before = [0, *accumulate(sizes)]
     kept, runs, next_line = [], [], 0
     for copy in copies:
-        first, last = filled[copy["position"]], filled[copy["position"] + copy["length"] - 1]
-        if chars_before[last + 1] - chars_before[first] >= min_chars:
+        positions = range(copy["position"], copy["position"] + copy["length"])
+        first, last = filled[positions[0]], filled[positions[-1]]
+        is_long = chars_before[last + 1] - chars_before[first] >= min_chars
+        if is_long or any(_goes_by_itself(lines[filled[position]], position in widespread) for position in positions):
             runs.append({"first_line": first, "last_line": last, "source_id": copy["source_id"]})
             kept += lines[next_line:first]
             next_line = last + 1
@@ -71,17 +94,19 @@ def _edited(docs: DataFrame, scratch: Scratch, min_chars: int) -> DataFrame:
     """Every ``row`` as a struct, beside its ``edit``. Only texts with a repeated line go to Python."""
 
     @F.arrow_udf(f"text string, n_lines_removed long, runs {_RUNS_SCHEMA}")
-    def edit(texts: pa.Array, copies: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), copies.to_pylist())
-        return pa.array([own and _delete_runs(text, own, min_chars) for text, own in pairs], _EDIT)
+    def edit(texts: pa.Array, copies: pa.Array, widespread: pa.Array) -> pa.Array:
+        cases = zip(texts.to_pylist(), copies.to_pylist(), (set(words or ()) for words in widespread.to_pylist()))
+        return pa.array([own and _delete_runs(text, own, words, min_chars) for text, own, words in cases], _EDIT)
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "length", "source_id")))
-    runs = later_copies(_repeated_lines(docs, scratch), scratch)
-    found = scratch.stage(runs.groupBy(*KEY).agg(in_order.alias("copies")))
+    lines = scratch.stage(_lines(docs))
+    runs = later_copies(_repeated_lines(lines), scratch)
+    found = scratch.stage(runs.groupBy(*KEY).agg(in_order.alias("copies")).join(_widespread_words(lines), KEY, "left"))
     joined = docs.join(found.hint("shuffle_hash"), same_document(docs, found), "left")
-    rows = joined.select(F.struct(docs["*"]).alias("row"), found["copies"])
+    rows = joined.select(F.struct(docs["*"]).alias("row"), found["copies"], found["widespread"])
+    text = F.when(F.col("copies").isNotNull(), F.make_valid_utf8("row.text"))
     # Were it known to be deterministic, a filter on the result would make Spark compute it twice.
-    edited = edit.asNondeterministic()(F.when(F.col("copies").isNotNull(), F.make_valid_utf8("row.text")), "copies")
+    edited = edit.asNondeterministic()(text, "copies", "widespread")
     return rows.select("row", edited.alias("edit"))
 
 

@@ -73,6 +73,20 @@ def test_short_lines_go_only_within_a_longer_run(spark, scratch):
     assert [[tuple(run) for run in found[n].runs] for n in (1, 2, 3)] == [[], [], [(1, 4, 1)]]
 
 
+def test_short_boilerplate_between_unique_lines_goes(spark, scratch):
+    hot, rare = "Share this page with a friend.", "Read on"
+    rows = [(n, f"opening {n}\n{hot if n < 30 else rare}\nending {n}") for n in range(32)]
+    expected = [(n, text if n in (0, 30) else f"opening {n}\nending {n}") for n, text in rows]
+    assert bag(deduplicate_lines(documents(spark, rows), scratch).select("doc_id", "text")) == bag(expected)
+
+
+def test_a_lone_word_goes_once_many_documents_hold_it(spark, scratch):
+    rows = [(n, f"Advertisement\nopening {n}\n}}\nending {n}" + "\nYes." * (n < 3)) for n in range(20)]
+    rows += [rows[1]] * 20
+    expected = [(n, text.removeprefix("Advertisement\n") if n else text) for n, text in rows]
+    assert bag(drop_repeated_lines(documents(spark, rows), scratch).select("doc_id", "text")) == bag(expected)
+
+
 def test_odd_rows_stay_and_emptied_copies_go(spark, scratch):
     rows = [*odd_rows(), (30, LONG), (30, LONG), (None, LONG)]
     kept = drop_repeated_lines(documents(spark, [*rows, (31, f" {LONG}\n"), (32, rows[13][1])]), scratch)
