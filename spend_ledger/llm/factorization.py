@@ -27,7 +27,8 @@ class FeatureSets(NamedTuple):
         """Sum by set the values, or the rows of values, that are given per feature."""
         filled = np.diff(self.offsets) > 0
         sums = np.zeros((len(filled), *per_feature.shape[1:]))
-        sums[filled] = np.add.reduceat(per_feature[self.members], self.offsets[:-1][filled])
+        for column, values in zip(np.atleast_2d(sums.T), np.atleast_2d(per_feature.T)):
+            column[filled] = np.add.reduceat(values.take(self.members), self.offsets[:-1][filled])
         return sums
 
     def spread(self, per_set: np.ndarray, features: int) -> np.ndarray:
@@ -73,15 +74,26 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, sets: FeatureSets, labels: np.ndarray, costs: np.ndarray, training: Training = Training()
+        cls,
+        sets: FeatureSets,
+        labels: np.ndarray,
+        costs: np.ndarray,
+        training: Training = Training(),
+        factor_costs: np.ndarray | float = 1.0,
     ) -> "FactorizationMachine":
-        """Minimise the log loss. ``costs`` scales each feature's weight penalty. Equal input gives an equal model."""
+        """Minimise the log loss. Equal input gives an equal model.
+
+        ``costs`` scales each feature's weight penalty, and ``factor_costs`` the penalty on its factors.
+        """
         random, rows, features = np.random.default_rng(training.seed), len(labels), len(costs)
         bias = np.log((labels.sum() + 0.1) / (rows - labels.sum() + 0.9))
+        if not len(sets.members):
+            return cls(float(bias), np.zeros(features), np.zeros((features, training.factors)))
         model = cls(float(bias), np.zeros(features), random.normal(0, 0.01, (features, training.factors)))
         bias_history, weight_history, factor_history = 1.0, np.ones(features), np.ones(features)
         batch_rows = min(rows, training.batch_rows)
-        for _ in range(training.steps if features else 0):
+        factor_penalties = training.factor_penalty * np.reshape(factor_costs, (-1, 1))
+        for _ in range(training.steps):
             chosen = random.choice(rows, batch_rows, replace=False)
             batch = sets.take(chosen)
             margins, sums = model._margins(batch)
@@ -104,5 +116,5 @@ class FactorizationMachine:
             rates = training.factor_rate / np.sqrt(factor_history)[:, None]
             moved = model.factors - rates * factor_slopes
             lengths = np.linalg.norm(moved, axis=1, keepdims=True) + 1e-12
-            model.factors = moved * np.maximum(1 - rates * training.factor_penalty * batch_rows / rows / lengths, 0)
+            model.factors = moved * np.maximum(1 - rates * factor_penalties * batch_rows / rows / lengths, 0)
         return model

@@ -4,8 +4,9 @@ Terms are a text's distinct lower-cased words and their first letters, which car
 inflections that were never labelled. Unlike additive weights, the machine can learn that an insult
 and the name of a group are each harmless and together are not.
 
-Spark counts the terms of all labelled texts and picks the telling ones. The machine is fitted on a
-bounded sample of those texts, and then scores every document where it lies.
+Spark counts the terms of all labelled texts, and the telling ones get a feature each. All others are
+hashed into shared features, since a term that says nothing alone may still tell in a pair. The machine
+is fitted on a bounded sample of those texts, and then scores every document where it lies.
 """
 
 from dataclasses import dataclass
@@ -22,14 +23,20 @@ from spend_ledger.llm.tasks import map_texts, text_column
 from spend_ledger.llm.words import Words, as_lists, bucket_of, count_pairs, hash_strings, offsets_of, scramble
 from spend_ledger.session import Scratch
 
-# The fit holds at most this many texts, each as a list of at most this many 2-byte feature numbers.
+# The fit holds at most this many texts, each as a list of distinct 2-byte feature numbers.
 MAX_ROWS = 40_000
+
+# So many terms have a feature of their own, and so many further features are shared by all other terms.
 MAX_FEATURES = 2048
+SHARED_FEATURES = 1 << 15
 
 _HASH_BUCKETS = 1 << 26
 _STEM_LETTERS = (4, 5)
 _FEWEST_TEXTS = 2
 
+# Shared features form far more pairs than the others, so their factors need more evidence, or they would fit noise.
+_SHARED_FACTOR_COST = 3.0
+
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and hashed term, in order."""
@@ -43,10 +50,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _feature_sets(texts: pa.Array, features: np.ndarray) -> FeatureSets:
+    """The terms among ``features`` by their places there, and all others by shared numbers after those."""
     owners, terms = _terms(texts)
-    numbers = pc.index_in(terms, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
-    known = numbers >= 0
-    return FeatureSets(numbers[known], offsets_of(np.bincount(owners[known], minlength=len(texts))))
+    places = pc.index_in(terms, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
+    owners, numbers, _ = count_pairs(owners, np.where(places >= 0, places, len(features) + terms % SHARED_FEATURES))
+    return FeatureSets(numbers, offsets_of(np.bincount(owners, minlength=len(texts))))
 
 
 def _term_counts(batch: pa.RecordBatch) -> dict:
@@ -105,7 +113,7 @@ class ToxicityModel:
 
             def describe(batch: pa.RecordBatch) -> dict:
                 members, offsets = _feature_sets(batch["text"], features)
-                lists = as_lists(members.astype(np.int16), offsets)
+                lists = as_lists(members.astype(np.uint16).view(np.int16), offsets)
                 return {"text_hash": batch["text_hash"], "toxic": batch["toxic"], "features": lists}
 
             last = examples.select("text_hash").orderBy("text_hash").limit(max_rows).agg(F.max("text_hash")).first()[0]
@@ -113,9 +121,11 @@ class ToxicityModel:
             described = map_texts(drawn, describe, "text_hash long, toxic int, features array<smallint>")
             sample = described.toArrow().sort_by("text_hash")
         lists = sample["features"].combine_chunks()
-        sets = FeatureSets(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-        costs = 1 / (np.abs(telling["ratio"].to_numpy()) + 0.1)
-        return cls(features, FactorizationMachine.fit(sets, sample["toxic"].to_numpy(), costs, training))
+        sets = FeatureSets(lists.flatten().to_numpy().view(np.uint16), offsets_of(lists.value_lengths().to_numpy()))
+        ratios = np.concatenate([telling["ratio"].to_numpy(), np.zeros(SHARED_FEATURES)])
+        costs = 1 / (np.abs(ratios) + 0.1)
+        factor_costs = np.repeat([1.0, _SHARED_FACTOR_COST], [len(features), SHARED_FEATURES])
+        return cls(features, FactorizationMachine.fit(sets, sample["toxic"].to_numpy(), costs, training, factor_costs))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.machine.probabilities(_feature_sets(texts, self.features)))
@@ -123,6 +133,6 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for every row, also for repeated ones and those without an id.
 
-        It depends on the text alone. A null or empty text scores as one without any telling term.
+        It depends on the text alone. A null or empty text scores as one without any term.
         """
         return docs.select("doc_id", text_column(docs, self._scores, "double").alias("score"))

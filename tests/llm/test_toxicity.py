@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from spend_ledger.llm.factorization import FactorizationMachine, FeatureSets, Training
-from spend_ledger.llm.toxicity import ToxicityModel
+from spend_ledger.llm.toxicity import MAX_FEATURES, ToxicityModel
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 
@@ -39,6 +39,15 @@ def test_pairs_are_learned_that_additive_weights_cannot_express(spark):
     assert held_out_accuracy(Training(factors=0)) < 0.7
 
 
+def test_pairs_are_learned_among_more_terms_than_have_their_own_feature(spark):
+    # Made up for the test: invented groups and insults, each of them in exactly as many toxic texts as clean ones.
+    chance, pairs = random.Random(0), ["muddy gnomes", "muddy elves", "dusty elves", "dusty gnomes"]
+    docs = documents(spark, [(n, f"{prose(chance, 30)} {pairs[n % 4]}") for n in range(2400)])
+    model = ToxicityModel.fit(docs, labels(spark, [(n, n % 2) for n in range(2000)]))
+    assert len(model.features) == MAX_FEATURES
+    assert np.mean([(score >= 0.5) == n % 2 for n, score in model.score(docs).collect() if n >= 2000]) > 0.97
+
+
 def test_odd_rows_and_odd_labels(spark):
     rows = [*odd_rows(), *[(100 + n, f"grr {n}") for n in range(6)]]
     marks = [(n, 0) for n in range(14)] + [(100 + n, 1) for n in range(6)] + [(100, 0), (3, None), (None, 1), (999, 1)]
