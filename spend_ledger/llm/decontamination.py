@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents, also where they were edited.
 
 Words are lower-cased runs of letters and digits. An item's seeds are its rare n-grams: those that
-the corpus' word frequencies make unlikely by chance, and that few other items share. The count of
+the corpus' word frequencies make unlikely by chance, however many items share them. The count of
 the n-gram itself would not do, since it is highest for the very items that leaked most. Seeds are
 joined to the n-grams of all documents, and the passages around the hits are aligned with the item.
 """
@@ -32,8 +32,9 @@ _BITS_PER_SEED, _MAX_BITS = 1024, 1 << 28
 class Matching:
     """What makes a seed, and what makes a copy.
 
-    A seed has ``seed_words`` words, a chance of at most ``max_chance`` per place, and is in at most
-    ``max_items`` items. Each item also keeps its ``min_seeds`` rarest n-grams, however common.
+    Every n-gram of ``seed_words`` words with a chance of at most ``max_chance`` per place is a seed.
+    Each item also keeps its ``min_seeds`` rarest n-grams, however common. As those may all lie in a
+    shared passage, it keeps as many of its least shared, where up to ``max_items`` items count as one.
 
     A copy scores ``min_similarity`` of what the whole item would, or as much as ``enough_words``
     equal words in a row. It must be worth ``fewest_words``, so shorter items have to be verbatim.
@@ -80,9 +81,10 @@ def _prepared_items(items: DataFrame, word_counts: np.ndarray, matching: Matchin
 def _seeds(prepared: DataFrame, matching: Matching) -> DataFrame:
     ngrams = prepared.select("item", F.inline(F.array_distinct(F.arrays_zip("seed", "chance"))))
     shared_by = ngrams.groupBy("seed").agg(F.greatest(F.count("*"), F.lit(matching.max_items)).alias("items"))
-    rare = (F.col("chance") <= math.log(matching.max_chance)) & (F.col("items") <= matching.max_items)
-    rarest = F.row_number().over(Window.partitionBy("item").orderBy("items", "chance", "seed")) <= matching.min_seeds
-    chosen = skew_join(ngrams, shared_by, ["seed"]).withColumn("chosen", rare | rarest).where("chosen")
+    rare, of_item = F.col("chance") <= math.log(matching.max_chance), Window.partitionBy("item")
+    rarest = F.row_number().over(of_item.orderBy("chance", "seed")) <= matching.min_seeds
+    least_shared = F.row_number().over(of_item.orderBy("items", "chance", "seed")) <= matching.min_seeds
+    chosen = skew_join(ngrams, shared_by, ["seed"]).withColumn("chosen", rare | rarest | least_shared).where("chosen")
     return chosen.select("seed", "item")
 
 
@@ -96,7 +98,11 @@ def _seed_bits(seeds: DataFrame) -> np.ndarray:
 
 
 def _hits(texts: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
-    """For each document and item that share a seed, the word ``positions`` of those seeds in the document."""
+    """For each document and item that share a seed, the word ``positions`` of those seeds in the document.
+
+    Seeds of the same set of items form a ``family``. Its hits are gathered before they go to its items,
+    so a shared passage makes one row per item, and not one per item and word.
+    """
     shared_bits = texts.sparkSession.sparkContext.broadcast(_seed_bits(seeds))
 
     def possible_seeds(batch: pa.RecordBatch) -> dict:
@@ -107,7 +113,11 @@ def _hits(texts: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
         return {**keys_at(batch, rows), "position": starts - words.offsets[rows], "seed": ngrams[starts]}
 
     ngrams = map_texts(texts, possible_seeds, f"{KEY_SCHEMA}, position long, seed long")
-    return skew_join(ngrams, seeds, ["seed"]).groupBy(*KEY, "item").agg(F.collect_set("position").alias("positions"))
+    families = seeds.groupBy("seed").agg(F.bit_xor("item").alias("family"))
+    members = skew_join(seeds, families, ["seed"]).select("family", "item").distinct()
+    found = skew_join(ngrams, families, ["seed"]).groupBy(*KEY, "family").agg(F.collect_set("position").alias("part"))
+    positions = F.flatten(F.collect_list("part")).alias("positions")
+    return skew_join(found, members, ["family"]).groupBy(*KEY, "item").agg(positions)
 
 
 def _best_alignment(item: np.ndarray, words: np.ndarray, hits: list[int]) -> Alignment:

@@ -59,6 +59,19 @@ def test_seeds_find_what_aligning_every_pair_does(spark, scratch, monkeypatch, b
     assert 64 <= len(expected) <= len(leaks)
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_chance=1e-30)], ids=["rare", "common"])
+def test_a_passage_that_many_items_share_is_found_without_a_question(spark, scratch, matching):
+    chance = random.Random(2)
+    passage, questions = prose(chance, 40), [prose(chance, 10) for _ in range(25)]
+    items = [(n, f"{passage} {question}") for n, question in enumerate(questions)]
+    # These make the words of the questions more common than those of the passage.
+    jumbled = " ".join(chance.choices(" ".join(questions).split(), k=2000))
+    rows = [(0, f"{prose(chance, 20)} {passage} {prose(chance, 20)}"), (1, items[7][1]), (2, jumbled)]
+    expected = [(n, k, textbook_score(item.split(), text.split())) for n, text in rows[:2] for k, item in items]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), scratch, matching)
+    assert bag(found.select("doc_id", "item_id", "score")) == bag(expected)
+
+
 def test_odd_rows_and_odd_items(spark, scratch):
     harmless = [(2, None), (3, ""), (4, "one"), (5, "old salt desert sun")]
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), *harmless])
