@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import month_partition
 from spend_ledger.jobs import outputs
 from spend_ledger.operators.audits import batch_verdicts
-from spend_ledger.operators.keyed import salted_join
+from spend_ledger.operators.keyed import BROADCAST_KEYS, salted_join, split_by_keys
 from spend_ledger.operators.ledger import (
     keep_winners,
     ledger_checks,
@@ -23,10 +23,13 @@ from spend_ledger.operators.ledger import (
 from spend_ledger.operators.validation import Checks, require_columns
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import BATCH, LEDGER_COLUMNS, LEDGER_KEY, TRANSACTION_HISTORY
-from spend_ledger.sources.store import Store, Write, partitions_of
+from spend_ledger.sources.store import Store, Write
 
 _SCHEDULED_MERGE = "scheduled_merge"
 
+# A month with fewer rows to a file than this is shuffled whole by a merge, which joins its files.
+_MIN_FILE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -101,11 +104,33 @@ class Ledger:
     def _standard(self) -> dict:
         return {"key": list(self.key), "categories": self.vocabulary.categories}
 
+    def _quiet_months(self, incoming: dict[int, int]) -> set[int]:
+        """The months that get few rows for their size, in which only stored rows with an incoming key are shuffled.
+
+        The quietest come first, for as long as their incoming keys can be broadcast.
+        """
+        stored = self.stored(set(incoming))
+        placed = stored.select(month_partition("txn_date").alias("month"), F.input_file_name().alias("file"))
+        sizes = placed.groupBy("month", "file").count().groupBy("month").agg(F.sum("count"), F.count("*")).collect()
+        quiet, room = set(), BROADCAST_KEYS
+        for month, rows, files in sorted(sizes, key=lambda size: incoming[size[0]] / size[1]):
+            if rows >= files * _MIN_FILE_ROWS and incoming[month] <= min(room, rows):
+                quiet.add(month)
+                room -= incoming[month]
+        return quiet
+
     def _rewrite(self, ranked: DataFrame, winners_among: Callable[[DataFrame], DataFrame]) -> list[Write]:
-        checked = {"check": self.checks.enforce, "notes": self._standard}
+        checked = {"check": self.checks.enforce, "notes": self._standard, "clustered": True}
         if self.is_clean:
-            months = partitions_of(ranked, month_partition("txn_date"))
-            winners = winners_among(self.stored(months).drop("row_id"))
+            incoming = dict(ranked.groupBy(month_partition("txn_date")).count().collect())
+            months, quiet = set(incoming), self._quiet_months(incoming)
+            busy = self.stored(months - quiet).drop("row_id")
+            if quiet:
+                few = ranked.where(month_partition("txn_date").isin(sorted(quiet)))
+                contested, untouched = split_by_keys(self.stored(quiet).drop("row_id"), few, self.key)
+                winners = winners_among(busy.unionByName(contested)).unionByName(untouched)
+            else:
+                winners = winners_among(busy)
             rows = winners.select(self.store.fresh_ids(outputs.LEDGER, "row_id").alias("row_id"), "*")
             return [self._write(rows, part=self.store.next_part, replacing=months, **checked)]
         stored = rank_stored_rows(self.stored())

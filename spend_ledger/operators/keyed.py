@@ -1,10 +1,10 @@
 """Joins, winners and numbering that hold up when one key has a large share of all rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.hashing import key_hash
@@ -14,6 +14,12 @@ from spend_ledger.session import Scratch
 # A key with more rows than this may be hot, and is then split over several tasks.
 HOT_ROWS = 50_000
 
+# So many rows are sorted or grouped in about 100 MB, so that a task need not spill.
+TASK_ROWS = 250_000
+
+# The most key hashes that are sent to every executor.
+BROADCAST_KEYS = 2_000_000
+
 _BUCKETS = 4096
 
 # A batch with more households than this is too broad for a filter on them to pay.
@@ -40,6 +46,44 @@ def _heavy_buckets(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[dic
     return dict(found), (overall or 0) / _BUCKETS
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks to hold ``rows`` in memory, and to keep the cores busy unless the rows are few."""
+    return max(1, math.ceil(rows / TASK_ROWS), min(spark.sparkContext.defaultParallelism, math.ceil(rows / HOT_ROWS)))
+
+
+def _hot_rows_and_tasks(rows: DataFrame, key: Sequence[str]) -> tuple[Column | None, int]:
+    """A filter for the key buckets that stand out, if any does, and the number of tasks for all rows."""
+    heavy, mean = _heavy_buckets(rows, key, HOT_ROWS)
+    hot = [bucket for bucket, size in heavy.items() if size - mean > max(HOT_ROWS, 10 * math.sqrt(mean))]
+    return _bucket(rows, key).isin(hot) if hot else None, tasks_for(rows.sparkSession, mean * _BUCKETS)
+
+
+def reduce_by_key(
+    rows: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+) -> DataFrame:
+    """Apply ``fold``, a grouping by at least ``key`` that leaves most rows, after one shuffle into tasks of even size.
+
+    Folding such rows before the shuffle would sort or hash whole input splits and save nothing, so that is done
+    for hot keys only. ``fold`` must therefore keep the columns, and give the same when applied in steps.
+    With ``in_ranges``, neighbouring keys share a task.
+    """
+    is_hot, tasks = _hot_rows_and_tasks(rows, key)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(fold(rows.where(is_hot)))
+    return fold(rows.repartitionByRange(tasks, *key) if in_ranges else rows.repartition(tasks, *key))
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key does not, without shuffling either.
+
+    Hashes are compared, so the first part needs an exact step. ``others`` has at most ``BROADCAST_KEYS`` rows.
+    """
+    hashed = key_hash(rows.schema, key)
+    hashes = F.broadcast(others.select(hashed.alias("_key_hash")))
+    is_listed = hashed == F.col("_key_hash")
+    return rows.join(hashes, is_listed, "left_semi"), rows.join(hashes, is_listed, "left_anti")
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key of ``left`` over many tasks.
 

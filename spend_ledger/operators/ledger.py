@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import latest_first
-from spend_ledger.operators.keyed import first_per_key, with_key_in
+from spend_ledger.operators.keyed import first_per_key, reduce_by_key, with_key_in
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
@@ -63,19 +63,25 @@ def rank_stored_rows(history: DataFrame) -> DataFrame:
     return history.select("row_id", *LEDGER_COLUMNS, precedence)
 
 
+def _first_by_day(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    """The first row of each key. Each task gets a stretch of days, so writing by month needs no further shuffle."""
+    day_first = sorted(key, key=lambda name: name != "txn_date")
+    return reduce_by_key(rows, day_first, lambda part: first_per_key(part, key, order), in_ranges=True)
+
+
 def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """One ranked row per key.
 
     Taking a minimum is associative, commutative and idempotent, so ranked rows can be merged in
     any order, in any batches and any number of times with the same result.
     """
-    return first_per_key(ranked, key, F.col("precedence"))
+    return _first_by_day(ranked, key, F.col("precedence"))
 
 
 def overrule(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """:func:`keep_winners` over two ranked tables, where any incoming row beats all stored ones."""
     both = stored.withColumn("_old", F.lit(True)).unionByName(incoming.withColumn("_old", F.lit(False)))
-    return first_per_key(both, key, F.struct("_old", "precedence")).drop("_old")
+    return _first_by_day(both, key, F.struct("_old", "precedence")).drop("_old")
 
 
 def reading_order() -> list[Column]:

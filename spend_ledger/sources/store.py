@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,13 @@ MAX_PARTS = 32
 
 _PARTITION = "partition"
 
+# A task writes to so many partitions at once, and sorts only the rows of any further ones.
+_OPEN_FILES = 64
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_setting_open_files = threading.Lock()
+_changed_sessions: list[SparkSession] = []
+_running_writes = 0
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +59,7 @@ class Write:
     an earlier part of the same name, which makes a replay harmless, and the partitions listed in
     ``replacing``. ``check`` is given the rows as read back, and can stop the commit by raising.
     ``notes`` are kept with the table, and so is the highest value ever written to ``id_column``.
+    ``clustered`` rows already lie in tasks by partition, and are written without a shuffle.
     """
 
     table: str
@@ -61,6 +71,7 @@ class Write:
     partition_by: Column | None = None
     replacing: Collection[int | None] = ()
     id_column: str | None = None
+    clustered: bool = False
 
 
 def partitions_of(rows: DataFrame, partition_by: Column) -> set[int]:
@@ -73,6 +84,27 @@ def _partition_of(part: str) -> int | None:
     return int(partition) if marked else None
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep several files open, unless the session has its own setting for that.
+
+    A write fails if the setting goes between its planning and its start, so it stays until the last write has ended.
+    """
+    global _running_writes
+    with _setting_open_files:
+        if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _changed_sessions.append(spark)
+        _running_writes += 1
+    try:
+        yield
+    finally:
+        with _setting_open_files:
+            _running_writes -= 1
+            while _changed_sessions and not _running_writes:
+                _changed_sessions.pop().conf.unset(_OPEN_FILES_SETTING)
+
+
 class Store:
     """The tables under ``root``, as of the latest version or of the given one.
 
@@ -226,9 +258,12 @@ class Store:
         elif write.partition_by is None:
             write.rows.write.parquet(location)
         else:
-            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-            placed = write.rows.withColumn(_PARTITION, write.partition_by).hint("rebalance", _PARTITION)
-            placed.write.partitionBy(_PARTITION).parquet(location)
+            placed = write.rows.withColumn(_PARTITION, write.partition_by)
+            if not write.clustered:
+                # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+                placed = placed.hint("rebalance", _PARTITION)
+            with _without_sorting(placed.sparkSession):
+                placed.write.partitionBy(_PARTITION).parquet(location, compression="zstd")
             files, path = hadoop_path(self.spark, location)
             names = (status.getPath().getName() for status in files.listStatus(path))
             return [f"/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
