@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import normalize_label
-from spend_ledger.operators.keyed import in_households_of, salted_join, union_all
+from spend_ledger.operators.keyed import in_households_of, reduce_by_key, salted_join, union_all
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 
@@ -98,12 +98,12 @@ def merchant_decisions(sources: CategorySources) -> DataFrame:
         place=_place(F.col("entered_at"), F.col("correction_id")),
         objection=F.lit("invalid_correction"),
     )
-    return (
-        union_all([stored, answered, typed])
-        .groupBy(*MERCHANT)
-        .agg(F.min("choice").alias("choice"), F.max("setback").alias("setback"))
-        .select(*MERCHANT, "choice.category", "choice.decided_by", "setback.reason")
-    )
+
+    def settle(opinions: DataFrame) -> DataFrame:
+        return opinions.groupBy(*MERCHANT).agg(F.min("choice").alias("choice"), F.max("setback").alias("setback"))
+
+    settled = reduce_by_key(union_all([stored, answered, typed]), MERCHANT, settle)
+    return settled.select(*MERCHANT, "choice.category", "choice.decided_by", "setback.reason")
 
 
 def categorize(purchases: DataFrame, sources: CategorySources) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spend_ledger.jobs import ledger as ledger_jobs
 from spend_ledger.jobs import outputs
 from spend_ledger.operators import keyed
-from spend_ledger.plans import ledger, ledger_sql
+from spend_ledger.plans import imports_sql, ledger, ledger_sql, streams
 from spend_ledger.plans.sandbox import new_ledger
 from spend_ledger.sources.tables import Tables
 from tests import support
@@ -90,3 +90,8 @@ def test_a_hot_key_is_folded_before_the_shuffle(spark, monkeypatch, in_ranges):
     rows = spark.range(5000, numPartitions=4).withColumn("key", F.when(F.col("id") < 200, F.col("id") % 100))
     folded = keyed.reduce_by_key(rows, ["key"], lowest, in_ranges)
     assert values(folded) == values(lowest(rows)) and shuffled_rows(folded) < 300
+
+
+def test_a_stream_of_statements_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
+    assert_matches_sql(streams.ingest_inbox_incrementally(spark, folder), folder, imports_sql.IMPORT_CARD_STATEMENTS)
+    assert_shuffled_once(ledger_shuffles)
