@@ -37,7 +37,7 @@ class Ledger:
 
     It is partitioned by month. The day is part of the key, so a merge reads and rewrites only the
     months of its batch. The exception is a ledger that is not known to be clean: one that was taken
-    over or reloaded, or whose key or vocabulary has changed. Then every row is checked, once.
+    over or reloaded, whose key has changed or that has lost a category. Then every row is checked, once.
 
     The methods that change it return writes, for the caller to commit with its other outputs.
     Merged rows keep the ``precedence`` that they won with and get a fresh ``row_id``.
@@ -54,7 +54,8 @@ class Ledger:
     @property
     def is_clean(self) -> bool:
         """Whether the stored rows are known to be valid under this vocabulary and unique under this key."""
-        return self.store.notes(outputs.LEDGER) == self._standard
+        met = self.store.notes(outputs.LEDGER)
+        return met.get("key") == list(self.key) and set(met["categories"]) <= set(self.vocabulary.categories)
 
     def stored(self, months: set[int] | None = None) -> DataFrame:
         """The rows as they lie in the store. Raises if the table is missing or lacks a ledger column."""
@@ -98,7 +99,7 @@ class Ledger:
 
     def amend(self, rows: DataFrame) -> Write:
         """Replace the ledger by ``rows``, which come from :meth:`stored` with no key or id changed."""
-        return self._write(rows, notes=self.store.notes(outputs.LEDGER))
+        return self._write(rows, notes=self._standard if self.is_clean else self.store.notes(outputs.LEDGER))
 
     @property
     def _standard(self) -> dict:

@@ -84,6 +84,14 @@ def split_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tup
     return rows.join(hashes, is_listed, "left_semi"), rows.join(hashes, is_listed, "left_anti")
 
 
+def sparse_left_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join that leaves the rows without a match where they are, as long as ``right`` is small enough."""
+    if right.count() > BROADCAST_KEYS:
+        return salted_join(left, right, key, "left")
+    matching, others = split_by_keys(left, right, key)
+    return salted_join(matching, right, key, "left").unionByName(others, allowMissingColumns=True)
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key of ``left`` over many tasks.
 

@@ -13,7 +13,7 @@ from spend_ledger.jobs.imports import CardImport, CashImport, RefusedImport, con
 from spend_ledger.jobs.ledger import Ledger
 from spend_ledger.operators.categorize import resolved
 from spend_ledger.operators.failures import file_failures, ledger_failures, response_failures
-from spend_ledger.operators.keyed import union_all
+from spend_ledger.operators.keyed import sparse_left_join, union_all
 from spend_ledger.plans.categories import numbered_and_categorized
 from spend_ledger.plans.sandbox import RUN_DATE, new_ledger, new_store
 from spend_ledger.schemas import CATEGORY_CORRECTIONS, LEDGER, LEDGER_COLUMNS
@@ -94,7 +94,7 @@ def readmit_quarantined_rows(spark: SparkSession, data_dir: str, added: Sequence
     run_import(before, CashImport(tables.cash_pages))
     ledger = Ledger(before.store, tables.vocabulary.changed(adding=added))
     returned = maintenance.readmit(ledger).select("precedence", F.lit(True).alias("readmitted"))
-    marked = ledger.stored().join(returned, "precedence", "left").fillna({"readmitted": False})
+    marked = sparse_left_join(ledger.stored(), returned, ["precedence"]).fillna({"readmitted": False})
     return marked.select(*LEDGER_COLUMNS, "readmitted")
 
 
