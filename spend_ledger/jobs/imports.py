@@ -167,7 +167,7 @@ def run_import(ledger: Ledger, *sources: CardImport | CashImport, upsert: bool =
     """
     store = ledger.store
     ledger.stored()
-    with Scratch(store.spark) as scratch:
+    with Scratch(store.spark, "zstd") as scratch:
         intakes = map_concurrently(store.spark, lambda source: source.take_in(ledger, scratch), sources)
         writes = [write for intake in intakes for write in intake.writes]
         if new_rows := [intake.ranked for intake in intakes if intake.ranked is not None]:

@@ -84,10 +84,12 @@ class Scratch:
     """A new, private folder inside the shared one, for intermediate tables.
 
     It is removed at the end of a ``with`` block, or else when the application exits.
+    ``compression`` is the Parquet codec of its tables, by default the session's.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self.spark = spark
+        self._compression = compression
         self._root = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
         self._files, self._folder = hadoop_path(spark, self._root)
         self._stages: dict[DataFrame, str] = {}
@@ -110,7 +112,7 @@ class Scratch:
         A loop passes its previous stage as ``replacing``, to free that space.
         """
         location = self.path(uuid.uuid4().hex)
-        rows.write.parquet(location)
+        rows.write.parquet(location, compression=self._compression)
         if superseded := self._stages.pop(replacing, None):
             self._files.delete(hadoop_path(self.spark, superseded)[1], True)
         staged = self.spark.read.schema(rows.schema).parquet(location)

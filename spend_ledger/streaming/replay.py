@@ -22,7 +22,9 @@ class Feed:
         self._scratch = Scratch(self._spark)
         self.waiting = list(range(deliveries))
         delivery = F.pmod(F.xxhash64(id_column), F.lit(deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._scratch.path("waiting"))
+        # A partitioned write would sort, and spill, the whole content of the table.
+        for (number,) in rows.select(delivery).distinct().collect():
+            rows.where(delivery == number).write.parquet(self._scratch.path(f"waiting/{number}"), compression="zstd")
         files, landed = hadoop_path(self._spark, self._scratch.path("landed"))
         files.mkdirs(landed)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
@@ -33,7 +35,7 @@ class Feed:
         if not self.waiting:
             return
         number = self.waiting.pop(0)
-        files, source = hadoop_path(self._spark, self._scratch.path(f"waiting/delivery={number}"))
+        files, source = hadoop_path(self._spark, self._scratch.path(f"waiting/{number}"))
         _, target = hadoop_path(self._spark, self._scratch.path(f"landed/{number}"))
         if files.exists(source) and not files.rename(source, target):
             raise OSError(f"Could not land {source.toString()}.")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spend_ledger.jobs import ledger as ledger_jobs
 from spend_ledger.jobs import outputs
 from spend_ledger.operators import keyed
-from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, streams
+from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, streams, streams_sql
 from spend_ledger.plans.sandbox import new_ledger
 from spend_ledger.sources.tables import Tables
 from tests import support
@@ -103,3 +103,8 @@ def test_a_longer_category_list_costs_no_pass_over_the_ledger(spark, folder, led
     assert_matches_sql(marked, folder, imports_sql.READMIT_QUARANTINED_ROWS)
     assert len(ledger_shuffles) == 2
     assert_shuffled_once([*ledger_shuffles, shuffled_rows(marked)])
+
+
+def test_a_stream_of_cash_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
+    assert_matches_sql(streams.stream_cash_upserts(spark, folder), folder, streams_sql.STREAM_CASH_UPSERTS)
+    assert_shuffled_once(ledger_shuffles)
