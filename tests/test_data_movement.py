@@ -108,3 +108,8 @@ def test_a_longer_category_list_costs_no_pass_over_the_ledger(spark, folder, led
 def test_a_stream_of_cash_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
     assert_matches_sql(streams.stream_cash_upserts(spark, folder), folder, streams_sql.STREAM_CASH_UPSERTS)
     assert_shuffled_once(ledger_shuffles)
+
+
+def test_releasing_queued_purchases_leaves_the_other_rows_in_place(spark, folder, ledger_shuffles):
+    assert_matches_sql(imports.release_review_queue(spark, folder), folder, imports_sql.RELEASE_REVIEW_QUEUE)
+    assert_shuffled_once(ledger_shuffles)
