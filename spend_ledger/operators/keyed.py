@@ -137,9 +137,20 @@ def in_households_of(batch: DataFrame) -> Column:
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Null key values equal each other."""
-    keys = others.select(F.struct(*key).alias("_key")).distinct()
-    return skew_join(rows.withColumn("_key", F.struct(*key)), keys, ["_key"], "left_semi").drop("_key")
+    """The rows whose key occurs in ``others``. Null key values equal each other.
+
+    Both sides are shuffled into tasks that sort them in memory. Hot keys are joined apart, where Spark can split them.
+    """
+    is_hot, tasks = _hot_rows_and_tasks(rows, key)
+    whole_key = F.struct(*key)
+    keys = others.select(*key).distinct().select(whole_key.alias("_key"))
+    ordinary = (rows if is_hot is None else rows.where(~is_hot)).repartition(tasks, whole_key)
+    found = ordinary.join(keys.repartition(tasks, "_key").hint("merge"), whole_key == F.col("_key"))
+    if is_hot is not None:
+        hot = rows.where(is_hot).withColumn("_key", whole_key)
+        hot_keys = others.where(is_hot).select(whole_key.alias("_key")).distinct()
+        found = found.unionByName(skew_join(hot, hot_keys, ["_key"], "left_semi"))
+    return found.drop("_key")
 
 
 def new_deliveries(deliveries: DataFrame, seen: DataFrame, key: Sequence[str], received: str) -> DataFrame:

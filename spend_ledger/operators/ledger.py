@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import latest_first
-from spend_ledger.operators.keyed import first_per_key, reduce_by_key, with_key_in
+from spend_ledger.operators.keyed import first_per_key, reduce_by_key, skew_join, with_key_in
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
@@ -137,7 +137,8 @@ def key_collisions(rows: DataFrame) -> DataFrame:
     variant = F.xxhash64("card_number", "credit")
     hashed = rows.select(*LEDGER_KEY, "card_number", "credit", F.xxhash64(*LEDGER_KEY).alias("hashed_key"))
     mixed = hashed.groupBy("hashed_key").agg((F.min(variant) != F.max(variant)).alias("is_mixed")).where("is_mixed")
-    per_card = with_key_in(hashed, mixed, ["hashed_key"]).distinct().groupBy(*LEDGER_KEY, "card_number").count()
+    suspects = skew_join(hashed, mixed, ["hashed_key"], "left_semi")
+    per_card = suspects.distinct().groupBy(*LEDGER_KEY, "card_number").count()
     hidden = F.coalesce(F.col("debit") * (F.col("variants") - 1), F.lit(0)).cast(TOTAL)
     return (
         per_card.groupBy(*LEDGER_KEY)

@@ -141,6 +141,7 @@ def cash_card_duplicates(cash_rows: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*payment, name)
         .agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.max(F.expr("sequence_no = 1")).alias("hit"))
     )
+    spellings = Scratch.of_job(history.sparkSession).stage(spellings)
     charged = spellings.groupBy(*payment, stem(F.col(name)).alias("stem")).agg(
         F.sum("rows").alias("card_rows"), F.min("row_id").alias("first_card_row_id")
     )

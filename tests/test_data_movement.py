@@ -113,3 +113,13 @@ def test_a_stream_of_cash_shuffles_the_ledger_once(spark, folder, ledger_shuffle
 def test_releasing_queued_purchases_leaves_the_other_rows_in_place(spark, folder, ledger_shuffles):
     assert_matches_sql(imports.release_review_queue(spark, folder), folder, imports_sql.RELEASE_REVIEW_QUEUE)
     assert_shuffled_once(ledger_shuffles)
+
+
+@pytest.mark.parametrize("hot_rows", [500, 50_000])
+def test_rows_are_matched_by_key_in_tasks_of_bounded_size(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(keyed, "HOT_ROWS", hot_rows)
+    monkeypatch.setattr(keyed, "TASK_ROWS", 200, raising=False)
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 3000, F.col("id")))
+    found = keyed.with_key_in(rows, rows.where("id % 10 = 0"), ["key"])
+    assert values(found, "id") == [*range(0, 3000, 10), *range(3000, 4000)]
+    assert shuffled_rows(found) < 5000 and found.rdd.getNumPartitions() >= 20
