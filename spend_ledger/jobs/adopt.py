@@ -26,7 +26,7 @@ from spend_ledger.sources.store import Store, Write
 class _HandedIn(NamedTuple):
     """The rows of the readable files, the households that have such a file, and the writes that report the rest."""
 
-    history: DataFrame
+    history_records: DataFrame
     mappings: DataFrame
     history_owners: DataFrame
     mapping_owners: DataFrame
@@ -44,7 +44,7 @@ def _read(
         outputs.REJECTED_HISTORY_RECORDS: household_files.history_file_checks().rejected(histories),
     }
     return _HandedIn(
-        household_files.history_rows(histories),
+        histories,
         household_files.merchant_rows(merchants),
         *(kind.where(F.col("verdict") == "accepted").select("household_id").distinct() for kind in verdicts),
         [store.extend(table, store.unseen(table, rows, FILE)) for table, rows in problems.items()],
@@ -55,9 +55,10 @@ def adopt_files(store: Store, history_files: DataFrame, merchant_files: DataFram
     """Start a store with ledgers and merchant maps as they are. Unreadable files and records go to quarantine."""
     if outputs.LEDGER in store or outputs.MERCHANT_MAP in store:
         raise FileExistsError(f"{store.root} already holds a ledger or a merchant map; reload the files instead.")
-    with Scratch(store.spark) as scratch:
+    with Scratch(store.spark, "zstd") as scratch:
         given = _read(store, history_files, merchant_files, unquoted, scratch)
-        tables = [Write(outputs.LEDGER, given.history), Write(outputs.MERCHANT_MAP, given.mappings)]
+        history = household_files.history_rows(given.history_records)
+        tables = [Write(outputs.LEDGER, history), Write(outputs.MERCHANT_MAP, given.mappings)]
         store.commit([*tables, *given.reports])
 
 
@@ -68,16 +69,18 @@ def reload_files(ledger: Ledger, history_files: DataFrame, merchant_files: DataF
     nothing. Invalid records go to quarantine. Other households keep their rows as they are.
     """
     store, checks = ledger.store, ledger.checks
-    with Scratch(store.spark) as scratch:
+    with Scratch(store.spark, "zstd") as scratch:
         given = _read(store, history_files, merchant_files, unquoted, scratch)
-        rows = scratch.stage(rank_stored_rows(given.history))
+        ranked = rank_stored_rows(household_files.history_rows(given.history_records, by_month=True))
+        # Staged, the lists of owners show their true size, so that the stored tables need no shuffle to meet them.
+        rows, history_owners, mapping_owners = scratch.stage_all(ranked, given.history_owners, given.mapping_owners)
         invalid = checks.rejected(rows)
         known = store.read(outputs.REJECTED_LEDGER_ROWS, or_empty=invalid.schema)
         same_row = [invalid[name].eqNullSafe(known[name]) for name in LEDGER_COLUMNS]
         store.commit(
             [
-                ledger.replace_households(given.history_owners, checks.accepted(rows)),
-                map_replacement(store, given.mapping_owners, given.mappings, "map"),
+                ledger.replace_households(history_owners, checks.accepted(rows)),
+                map_replacement(store, mapping_owners, given.mappings, "map"),
                 store.extend(outputs.REJECTED_LEDGER_ROWS, invalid.join(known, same_row, "left_anti")),
                 *given.reports,
             ]

@@ -88,14 +88,18 @@ class Ledger:
         return [self.replace_households(households, overrule(own.drop("row_id"), ranked, self.key))]
 
     def replace_households(self, households: DataFrame, ranked: DataFrame) -> Write:
-        """Put valid ranked rows in place of all that these households have. The ledger is not clean afterwards."""
+        """Put valid ranked rows in place of all that these households have. The ledger is not clean afterwards.
+
+        ``ranked`` is written as it lies, so each of its tasks should hold few months.
+        """
         others = salted_join(rank_stored_rows(self.stored()), households, ["household_id"], "left_anti")
+        others = others.withColumn("_month", month_partition("txn_date")).hint("rebalance", "_month").drop("_month")
         own = ranked.withColumn("row_id", self.store.fresh_ids(outputs.LEDGER, "row_id"))
 
         def check(written: DataFrame) -> None:
             self.checks.enforce(self.checks.rejected(written).join(households, "household_id", "left_semi"))
 
-        return self._write(rank_stored_rows(others.unionByName(own)), check=check)
+        return self._write(rank_stored_rows(others.unionByName(own)), check=check, clustered=True)
 
     def amend(self, rows: DataFrame) -> Write:
         """Replace the ledger by ``rows``, which come from :meth:`stored` with no key or id changed."""

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from spend_ledger.jobs import ledger as ledger_jobs
 from spend_ledger.jobs import outputs
+from spend_ledger.jobs.adopt import reload_files
 from spend_ledger.operators import keyed
 from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, streams, streams_sql
 from spend_ledger.plans.sandbox import new_ledger
+from spend_ledger.schemas import STATEMENT_FILES
+from spend_ledger.sources.household_files import HISTORY_FILE
 from spend_ledger.sources.tables import Tables
 from tests import support
 from tests.support import DAY, assert_matches_sql, at, batch_row, ledger_row, values
@@ -123,3 +126,13 @@ def test_rows_are_matched_by_key_in_tasks_of_bounded_size(spark, monkeypatch, ho
     found = keyed.with_key_in(rows, rows.where("id % 10 = 0"), ["key"])
     assert values(found, "id") == [*range(0, 3000, 10), *range(3000, 4000)]
     assert shuffled_rows(found) < 5000 and found.rdd.getNumPartitions() >= 20
+
+
+def test_a_reload_does_not_shuffle_the_rows_that_it_replaces(spark, folder, ledger_shuffles, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    records = [f"{DAY},1111,stall {n**7},retail,{n},,stall {n**5},home,1" for n in range(STORED)]
+    edited = support.statement_file(1, *records, header=",".join(HISTORY_FILE.headings.values()))
+    reloaded = new_ledger(Tables(spark, folder))
+    reload_files(reloaded, *(support.table(spark, STATEMENT_FILES, files) for files in ([edited], [])))
+    assert [debit for _, debit in values(reloaded.stored(), "precedence.position", "debit")] == list(range(STORED))
+    assert ledger_shuffles == [0]
