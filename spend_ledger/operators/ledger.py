@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import latest_first
-from spend_ledger.operators.keyed import first_per_key, reduce_by_key, skew_join, with_key_in
+from spend_ledger.operators.keyed import first_per_key, reduce_by_key, skew_join
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
@@ -106,18 +106,20 @@ def change_log(batches: DataFrame, history: DataFrame) -> DataFrame:
     content = F.struct(*[name for name in LEDGER_COLUMNS if name not in LEDGER_KEY])
     incoming = F.struct(_latest_import_first().alias("place"), "batch_id", content.alias("content"))
     stored = F.struct("row_id", content.alias("content"))
-    contested = with_key_in(history, batches, LEDGER_KEY)
     sides = batches.select(*LEDGER_KEY, incoming.alias("new")).unionByName(
-        contested.select(*LEDGER_KEY, stored.alias("old")), allowMissingColumns=True
+        history.select(*LEDGER_KEY, stored.alias("old")), allowMissingColumns=True
     )
     kind = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("old.content") == F.col("new.content"), "unchanged")
         .otherwise("update")
     )
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LEDGER_KEY).agg(F.min("new").alias("new"), F.min("old").alias("old"))
+
     return (
-        sides.groupBy(*LEDGER_KEY)
-        .agg(F.min("new").alias("new"), F.min("old").alias("old"))
+        reduce_by_key(sides, LEDGER_KEY, winners)
         .where(F.col("new").isNotNull())
         .select(
             *LEDGER_KEY,

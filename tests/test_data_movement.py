@@ -136,3 +136,10 @@ def test_a_reload_does_not_shuffle_the_rows_that_it_replaces(spark, folder, ledg
     reload_files(reloaded, *(support.table(spark, STATEMENT_FILES, files) for files in ([edited], [])))
     assert [debit for _, debit in values(reloaded.stored(), "precedence.position", "debit")] == list(range(STORED))
     assert ledger_shuffles == [0]
+
+
+def test_a_preview_shuffles_each_row_once(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changes = ledger.merge_change_log(spark, folder)
+    assert_matches_sql(changes, folder, ledger_sql.MERGE_CHANGE_LOG)
+    assert shuffled_rows(changes) == STORED + Tables(spark, folder).batches.count()
