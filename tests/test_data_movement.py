@@ -143,3 +143,8 @@ def test_a_preview_shuffles_each_row_once(spark, folder, configure):
     changes = ledger.merge_change_log(spark, folder)
     assert_matches_sql(changes, folder, ledger_sql.MERGE_CHANGE_LOG)
     assert shuffled_rows(changes) == STORED + Tables(spark, folder).batches.count()
+
+
+def test_a_run_over_both_sources_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
+    assert_matches_sql(imports.consolidate_sources(spark, folder), folder, imports_sql.CONSOLIDATE_SOURCES)
+    assert_shuffled_once(ledger_shuffles)
