@@ -9,7 +9,7 @@ from spend_ledger.functions.dates import month_start
 from spend_ledger.functions.money import total
 from spend_ledger.functions.text import stem
 from spend_ledger.operators.cards import count_occurrences
-from spend_ledger.operators.keyed import salted_join, skew_join, with_key_in
+from spend_ledger.operators.keyed import reduce_by_key, salted_join, skew_join, with_key_in
 from spend_ledger.schemas import CASH_CARD, MERCHANT, MONEY, TOTAL
 from spend_ledger.session import Scratch
 
@@ -24,10 +24,14 @@ def recurring_charges(history: DataFrame, days_apart: tuple[int, int] = (27, 33)
     """
     by_date = Window.partitionBy(*MERCHANT).orderBy("txn_date")
     continues = F.datediff("txn_date", F.lag("txn_date").over(by_date)).between(*days_apart)
+    is_charge = F.col("txn_date").isNotNull() & F.col("business_or_person").isNotNull() & (F.col("debit") > 0)
+    charges = history.where(is_charge).select(*MERCHANT, "txn_date", F.col("debit").alias("amount"))
+
+    def one_per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MERCHANT, "txn_date").agg(F.max("amount").alias("amount"))
+
     return (
-        history.where(F.col("txn_date").isNotNull() & F.col("business_or_person").isNotNull() & (F.col("debit") > 0))
-        .groupBy(*MERCHANT, "txn_date")
-        .agg(F.max("debit").alias("amount"))
+        reduce_by_key(charges, MERCHANT, one_per_day)
         .withColumn("previous_amount", F.when(continues, F.lag("amount").over(by_date)))
         .withColumn("first_date", F.max(F.when(F.col("previous_amount").isNull(), F.col("txn_date"))).over(by_date))
         .groupBy(*MERCHANT, "first_date")

@@ -11,7 +11,7 @@ from spend_ledger.jobs import ledger as ledger_jobs
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.adopt import reload_files
 from spend_ledger.operators import keyed
-from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, streams, streams_sql
+from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, reports, reports_sql, streams, streams_sql
 from spend_ledger.plans.sandbox import new_ledger
 from spend_ledger.schemas import STATEMENT_FILES
 from spend_ledger.sources.household_files import HISTORY_FILE
@@ -148,3 +148,12 @@ def test_a_preview_shuffles_each_row_once(spark, folder, configure):
 def test_a_run_over_both_sources_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
     assert_matches_sql(imports.consolidate_sources(spark, folder), folder, imports_sql.CONSOLIDATE_SOURCES)
     assert_shuffled_once(ledger_shuffles)
+
+
+def test_more_charges_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 20, raising=False)
+    charges = [ledger_row(n, f"club {n // 10}", str(n), txn_date=DAY.replace(month=1 + n % 5)) for n in range(1, 401)]
+    folder = support.write_tables(tmp_path, transaction_history=charges)
+    runs = reports.recurring_charges(spark, folder)
+    assert_matches_sql(runs, folder, reports_sql.RECURRING_CHARGES)
+    assert runs.rdd.getNumPartitions() == 20
