@@ -157,3 +157,8 @@ def test_more_charges_get_more_tasks(spark, tmp_path, monkeypatch):
     runs = reports.recurring_charges(spark, folder)
     assert_matches_sql(runs, folder, reports_sql.RECURRING_CHARGES)
     assert runs.rdd.getNumPartitions() == 20
+
+
+def test_a_card_import_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
+    assert_matches_sql(imports.import_card_statements(spark, folder), folder, imports_sql.IMPORT_CARD_STATEMENTS)
+    assert_shuffled_once(ledger_shuffles)
