@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.text import normalize_label
-from spend_ledger.operators.keyed import in_households_of, reduce_by_key, salted_join, union_all
+from spend_ledger.operators.keyed import in_households_of, narrow_to_keys, reduce_by_key, salted_join, union_all
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import MERCHANT
 
@@ -27,9 +27,10 @@ class CategorySources:
     corrections: DataFrame
 
     def about(self, batch: DataFrame) -> CategorySources:
-        """Just enough to categorise ``batch``, so that a small batch does not shuffle all that is known."""
+        """Just enough to categorise ``batch``, so that what is known about other merchants is not shuffled."""
         tables, relevant = (self.merchant_map, self.replies, self.corrections), in_households_of(batch)
-        return CategorySources(self.vocabulary, *(table.where(relevant) for table in tables))
+        narrowed = (narrow_to_keys(table.where(relevant), batch, MERCHANT) for table in tables)
+        return CategorySources(self.vocabulary, *narrowed)
 
 
 def call_failed() -> Column:

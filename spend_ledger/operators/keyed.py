@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.hashing import key_hash
+from spend_ledger.functions.hashing import bit_for, key_hash
 from spend_ledger.schemas import ROW_IDS
 from spend_ledger.session import Scratch
 
@@ -22,6 +22,9 @@ BROADCAST_KEYS = 2_000_000
 
 _BUCKETS = 4096
 
+# The most 64-bit words in a bit set of keys. With a million keys in it, 3 in 100 others pass for one of them.
+_KEY_SET_WORDS = 1 << 19
+
 # A batch with more households than this is too broad for a filter on them to pay.
 _FEW_HOUSEHOLDS = 10_000
 
@@ -84,6 +87,19 @@ def split_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tup
     return rows.join(hashes, is_listed, "left_semi"), rows.join(hashes, is_listed, "left_anti")
 
 
+def narrow_to_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs in ``others``, without shuffling ``rows``. An exact step must follow.
+
+    The keys are broadcast as a bit set of bounded size, so ``others`` may be of any size: more keys only
+    let more unwanted rows through. Rows of one key stay or go together.
+    """
+    hashed = key_hash(rows.schema, key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_KEY_SET_WORDS)), bit_for(hashed)
+    key_set = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(key_set), is_marked, "left_semi")
+
+
 def sparse_left_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join that leaves the rows without a match where they are, as long as ``right`` is small enough."""
     if right.count() > BROADCAST_KEYS:

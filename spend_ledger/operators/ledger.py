@@ -6,12 +6,15 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.dates import latest_first
+from spend_ledger.functions.dates import latest_first, month_number
 from spend_ledger.operators.keyed import first_per_key, reduce_by_key, skew_join
 from spend_ledger.operators.validation import Checks, Rule
 from spend_ledger.operators.vocabulary import Vocabulary
 from spend_ledger.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_KEY, TOTAL
 
+# A task of a merge writes a file for each month of its period. A longer period packs better but gives smaller files.
+_PERIOD_MONTHS = 6
+
 
 class Source(IntEnum):
     """Where a row comes from. A lower value wins a merge."""
@@ -63,10 +66,20 @@ def rank_stored_rows(history: DataFrame) -> DataFrame:
     return history.select("row_id", *LEDGER_COLUMNS, precedence)
 
 
-def _first_by_day(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """The first row of each key. Each task gets a stretch of days, so writing by month needs no further shuffle."""
-    day_first = sorted(key, key=lambda name: name != "txn_date")
-    return reduce_by_key(rows, day_first, lambda part: first_per_key(part, key, order), in_ranges=True)
+def _first_by_period(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    """The first row of each key. Each task gets a few months, so writing by month needs no further shuffle.
+
+    A period is shared out by description, which keeps repeated purchases together, where they compress well.
+    Sharing it out by day would scatter them the more, the larger the ledger, and raise the bytes of every row.
+    """
+    period = F.floor(month_number("txn_date") / _PERIOD_MONTHS) if "txn_date" in key else F.lit(0)
+    by_name = sorted(key, key=lambda name: name != "business_or_person_original")
+
+    def firsts(part: DataFrame) -> DataFrame:
+        return first_per_key(part, [*by_name, "_period"], order)
+
+    placed = rows.withColumn("_period", period)
+    return reduce_by_key(placed, ["_period", *by_name], firsts, in_ranges=True).drop("_period")
 
 
 def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
@@ -75,13 +88,13 @@ def keep_winners(ranked: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFram
     Taking a minimum is associative, commutative and idempotent, so ranked rows can be merged in
     any order, in any batches and any number of times with the same result.
     """
-    return _first_by_day(ranked, key, F.col("precedence"))
+    return _first_by_period(ranked, key, F.col("precedence"))
 
 
 def overrule(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """:func:`keep_winners` over two ranked tables, where any incoming row beats all stored ones."""
     both = stored.withColumn("_old", F.lit(True)).unionByName(incoming.withColumn("_old", F.lit(False)))
-    return _first_by_day(both, key, F.struct("_old", "precedence")).drop("_old")
+    return _first_by_period(both, key, F.struct("_old", "precedence")).drop("_old")
 
 
 def reading_order() -> list[Column]:

@@ -11,9 +11,11 @@ from spend_ledger.jobs import ledger as ledger_jobs
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.adopt import reload_files
 from spend_ledger.operators import keyed
+from spend_ledger.operators.categorize import categorize
+from spend_ledger.operators.ledger import keep_winners, rank_stored_rows
 from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, reports, reports_sql, streams, streams_sql
 from spend_ledger.plans.sandbox import new_ledger
-from spend_ledger.schemas import STATEMENT_FILES
+from spend_ledger.schemas import MERCHANT_MAP, STATEMENT_FILES, TRANSACTION_HISTORY
 from spend_ledger.sources.household_files import HISTORY_FILE
 from spend_ledger.sources.tables import Tables
 from tests import support
@@ -162,3 +164,46 @@ def test_more_charges_get_more_tasks(spark, tmp_path, monkeypatch):
 def test_a_card_import_shuffles_the_ledger_once(spark, folder, ledger_shuffles):
     assert_matches_sql(imports.import_card_statements(spark, folder), folder, imports_sql.IMPORT_CARD_STATEMENTS)
     assert_shuffled_once(ledger_shuffles)
+
+
+def test_repeated_purchases_share_a_task_however_many_tasks_a_merge_has(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 60)
+    bills = [ledger_row(n, f"club {n % 100}", txn_date=DAY.replace(month=1 + n // 100 % 12)) for n in range(1300)]
+    winners = keep_winners(rank_stored_rows(support.table(spark, TRANSACTION_HISTORY, bills)))
+    placed = winners.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.row_id for row in placed) == list(range(1200))
+    tasks = {row.task for row in placed}
+    assert len(tasks) >= 20
+    assert len({(row.task, row.business_or_person) for row in placed}) <= 200 + len(tasks)
+    assert len({(row.task, row.txn_date.month) for row in placed}) <= 6 * (len(tasks) + 1)
+
+
+@pytest.mark.parametrize("few_households", [0, 10])
+def test_only_the_merchants_of_a_batch_are_shuffled(spark, tmp_path, monkeypatch, few_households):
+    monkeypatch.setattr(keyed, "_FEW_HOUSEHOLDS", few_households)
+    known = support.write_tables(
+        tmp_path,
+        merchant_map=[support.mapping(f"shop {n}", "home") for n in range(200)],
+        model_replies=[support.reply(n, f"bar {n}", "dining" if n else "?") for n in range(200)],
+        category_corrections=[support.correction(n, f"stall {n}", "groceries") for n in range(200)],
+    )
+    expected = [
+        (None, None, "not_asked"),
+        ("bar 0", None, "invalid_answer"),
+        ("bar 1", "dining", None),
+        ("new", None, "not_asked"),
+        ("shop 1", "home", None),
+        ("stall 1", "groceries", None),
+    ]
+    batch = support.table(spark, MERCHANT_MAP, [support.mapping(name, None) for name, *_ in expected]).drop("category")
+    categorized = categorize(batch, Tables(spark, known).category_sources.about(batch))
+    assert values(categorized, "business_or_person", "category", "reason") == expected
+    assert shuffled_rows(categorized) < 100
+
+
+def test_a_crowded_bit_set_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_KEY_SET_WORDS", 2)
+    rows = spark.range(-500, 500)
+    wanted = rows.where("id % 10 = 0").select(F.col("id").cast("int"))
+    kept = values(keyed.narrow_to_keys(rows, wanted, ["id"]), "id")
+    assert set(range(-500, 500, 10)) <= set(kept) and len(set(kept)) == len(kept) < 1000
