@@ -65,7 +65,9 @@ def number_occurrences(purchases: DataFrame, position: str = "row_id") -> DataFr
     Counting restarts in each file. A true repeat thus gets a ledger key of its own, while a
     purchase that returns in another download gets the key that it had before.
     """
-    return number_within(purchases, [*FILE, *SAME_PURCHASE], [position], "sequence_no")
+    # A household's purchases at one merchant differ in little, so they compress well side by side.
+    alike = ["household_id", "business_or_person_original"]
+    return number_within(purchases, [*FILE, *SAME_PURCHASE], [position], "sequence_no", together=alike)
 
 
 def dedup_downloads(numbered: DataFrame) -> DataFrame:

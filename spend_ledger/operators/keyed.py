@@ -216,7 +216,13 @@ def number_in_slices(
 
 
 def number_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, limit: int = HOT_ROWS
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    limit: int = HOT_ROWS,
+    *,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``, counting the rows of each group from 1 by the ``order`` columns.
 
@@ -224,18 +230,26 @@ def number_within(
     assumed: a bucket of groups that stands out by more than ``limit`` rows, and by more than chance
     would have it, is cut into even ranges and numbered by :func:`number_in_slices` instead. The ranges
     come from a sample, so they are staged to stay the same for every reader.
+
+    Groups that agree in ``together``, some of the group columns, lie side by side in tasks of bounded size.
     """
-    heavy, mean = _heavy_buckets(rows, group, limit)
+    shared = together or group
+    heavy, mean = _heavy_buckets(rows, shared, limit)
     hot = {bucket: size for bucket, size in heavy.items() if size - mean > max(limit, 10 * math.sqrt(mean))}
-    row_number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    window = Window.partitionBy(*dict.fromkeys([*shared, *group])).orderBy(*order)
+
+    def numbered(part: DataFrame) -> DataFrame:
+        placed = part.repartition(tasks_for(rows.sparkSession, mean * _BUCKETS), *together) if together else part
+        return placed.withColumn(name, F.row_number().over(window))
+
     if not hot:
-        return rows.withColumn(name, row_number)
+        return numbered(rows)
 
-    scratch, is_hot = Scratch.of_job(rows.sparkSession), _bucket(rows, group).isin(list(hot))
+    scratch, is_hot = Scratch.of_job(rows.sparkSession), _bucket(rows, shared).isin(list(hot))
     ranges = min(math.ceil(sum(hot.values()) / limit), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cut = scratch.stage(rows.where(is_hot)).repartitionByRange(ranges, *group, *order)
     cut = scratch.stage(cut.withColumn("_range", F.spark_partition_id()))
     # Copies compress so well that Spark would put all ranges back into one task, unless given their number.
     counted = number_in_slices(cut.repartition(ranges, *group, "_range"), group, "_range", order, name)
-    ordinary = rows.where(~is_hot).withColumn(name, row_number)
+    ordinary = numbered(rows.where(~is_hot))
     return ordinary.unionByName(counted.select(*rows.columns, F.col(name).cast("int")))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from spend_ledger.jobs import ledger as ledger_jobs
 from spend_ledger.jobs import outputs
 from spend_ledger.jobs.adopt import reload_files
-from spend_ledger.operators import keyed
+from spend_ledger.operators import cards, keyed
 from spend_ledger.operators.categorize import categorize
 from spend_ledger.operators.ledger import keep_winners, rank_stored_rows
 from spend_ledger.plans import imports, imports_sql, ledger, ledger_sql, reports, reports_sql, streams, streams_sql
 from spend_ledger.plans.sandbox import new_ledger
-from spend_ledger.schemas import MERCHANT_MAP, STATEMENT_FILES, TRANSACTION_HISTORY
+from spend_ledger.schemas import MERCHANT_MAP, STATEMENT_FILES, STATEMENT_ROWS, TRANSACTION_HISTORY
 from spend_ledger.sources.household_files import HISTORY_FILE
 from spend_ledger.sources.tables import Tables
 from tests import support
@@ -207,3 +207,19 @@ def test_a_crowded_bit_set_loses_no_key(spark, monkeypatch):
     wanted = rows.where("id % 10 = 0").select(F.col("id").cast("int"))
     kept = values(keyed.narrow_to_keys(rows, wanted, ["id"]), "id")
     assert set(range(-500, 500, 10)) <= set(kept) and len(set(kept)) == len(kept) < 1000
+
+
+def test_purchases_are_numbered_merchant_by_merchant_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 40)
+    rows = [support.statement_row(n, f"SHOP {n % 50}", f"{n // 100}.00") for n in range(400)]
+    numbered = cards.number_occurrences(cards.clean_purchases(support.table(spark, STATEMENT_ROWS, rows)))
+    assert values(numbered, "row_id", "sequence_no") == [(n, 1 + n // 50 % 2) for n in range(400)]
+    placed = set(numbered.select("business_or_person_original", F.spark_partition_id()).collect())
+    assert len(placed) == 50 and numbered.rdd.getNumPartitions() == 10
+
+
+def test_groups_too_many_to_lie_together_are_numbered_in_slices(spark):
+    rows = spark.range(3000).withColumns({"shop": F.greatest("id", F.lit(1999)), "fare": F.col("id") % 100})
+    numbered = keyed.number_within(rows, ["shop", "fare"], ["id"], "number", limit=200, together=["shop"])
+    assert values(numbered, "id", "number") == [(n, 1 + n // 100 if n < 2000 else 1) for n in range(3000)]
+    assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) <= 1000
