@@ -102,7 +102,7 @@ class CardImport:
         categorized = scratch.stage(categorize(purchases, self._sources(ledger, purchases)))
 
         batch = resolved(categorized).select(*LEDGER_COLUMNS, "file_id", "row_no", "arrived_at")
-        snapshot = snapshot_writes(batch, vocabulary, self.run_date, store.next_part)
+        snapshot = snapshot_writes(batch, vocabulary, self.run_date, store.next_part, "gzip")
         if not snapshot and verdicts.isEmpty():
             return Intake()
         writes = [

@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write. All rows are made up for the tests."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from spend_ledger.jobs import exports, outputs
 from spend_ledger.jobs import ledger as ledger_jobs
-from spend_ledger.jobs import outputs
 from spend_ledger.jobs.adopt import reload_files
+from spend_ledger.jobs.imports import consolidate
 from spend_ledger.operators import cards, keyed
 from spend_ledger.operators.categorize import categorize
 from spend_ledger.operators.ledger import keep_winners, rank_stored_rows
@@ -223,3 +225,16 @@ def test_groups_too_many_to_lie_together_are_numbered_in_slices(spark):
     numbered = keyed.number_within(rows, ["shop", "fare"], ["id"], "number", limit=200, together=["shop"])
     assert values(numbered, "id", "number") == [(n, 1 + n // 100 if n < 2000 else 1) for n in range(3000)]
     assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) <= 1000
+
+
+def test_an_import_compresses_its_backup_without_loss(spark, tmp_path):
+    name = ' café "du nord",\nquay '
+    statement = support.statement_file(1, *[support.line('" CAFÉ ""DU NORD"",\nQUAY "')] * 200)
+    folder = support.write_tables(tmp_path, statement_files=[statement], merchant_map=[support.mapping(name, "dining")])
+    store, snapshot = consolidate(spark, folder, str(tmp_path / "store"), DAY).store, exports.snapshot_table(DAY)
+    (packed,) = (file.read_bytes() for file in Path(store.root, snapshot).rglob("part-*"))
+    assert 5 * len(packed) < len(gzip.decompress(packed))
+
+    beside_plain = exports.write_snapshot(store, store.read(snapshot), support.VOCABULARY, DAY, "plain")
+    found = values(beside_plain, "row_no", "business_or_person_original", "credit")
+    assert found == [(row_no, name, None) for row_no in range(1, 201) for _ in range(2)]
